@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from touchline.feed import cleaning
 from touchline.functions import cells
 from touchline.functions.columns import named
-from touchline.schema import SOURCE_COLUMNS
+from touchline.plans.shaping import on_all_cores
+from touchline.schema import MAX_LENGTH, NUMERIC_MEASURES, SOURCE_COLUMNS
 
 
 def null_coverage(feed: DataFrame) -> DataFrame:
@@ -41,10 +42,23 @@ def stage_audit(feed: DataFrame, as_of: date) -> DataFrame:
 
 
 def column_limit_violations(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
-    """Every cell of a clean row that the warehouse would refuse, with the limit that it breaks."""
-    verdicts = ", ".join(
-        f"struct('{name}' AS column_name, {cleaning.broken_limit(name)} AS rule, {name} AS cell_value)"
-        for name in cleaning.LIMITED_COLUMNS
-    )
-    offending = F.expr(f"inline(filter(array({verdicts}), verdict -> verdict.rule IS NOT NULL))")
-    return cleaning.clean_rows(feed, fixes, as_of).select("row_id", offending)
+    """Every cell of a clean row that the warehouse would refuse, with the limit that it breaks.
+
+    Only the few rows that fail the load's own check are taken apart into cells.
+    """
+    checked = (*cleaning.TEXT_COLUMNS, *NUMERIC_MEASURES)
+    rows = cleaning.clean_rows(on_all_cores(feed), fixes, as_of)
+    rows = rows.withColumn("text", F.expr(f"struct({', '.join(checked)})"))
+    misfits = cleaning.with_typed_measures(rows).selectExpr("row_id", "inline(IF(fit, NULL, array(text)))")
+    verdicts = ", ".join(f"'{name}', {_broken_limit(name)}, {name}" for name in checked)
+    by_cell = f"stack({len(checked)}, {verdicts}) AS (column_name, rule, cell_value)"
+    return misfits.selectExpr("row_id", by_cell).where("rule IS NOT NULL")
+
+
+def _broken_limit(column: str) -> str:
+    if column in NUMERIC_MEASURES:
+        return f"""CASE WHEN {cells.is_missing(column)} THEN NULL
+                        WHEN NOT {cells.is_number(column)} THEN 'not_number'
+                        WHEN {cleaning.as_stored(column)} IS NULL THEN 'out_of_range' END"""
+    required = f"WHEN {column} IS NULL THEN 'missing'" if column == "division_name" else ""
+    return f"CASE {required} WHEN length({column}) > {MAX_LENGTH[column]} THEN 'too_long' END"

@@ -13,20 +13,22 @@ from touchline.errors import MissingColumnsError
 from touchline.functions import cells, names
 from touchline.functions.columns import named
 from touchline.operators.copies import first_copies
+from touchline.plans.shaping import keep_where, on_all_cores
 from touchline.schema import (
     ELO_MEASURES,
     MATCH_NAMES,
     MAX_LENGTH,
+    NUMERIC_MEASURES,
     SCHEMAS,
     SCORE,
     SOURCE_COLUMNS,
     STORED_MEASURES,
-    WHOLE_MEASURES,
 )
 from touchline.sources.tables import small_table
 
 RULES = ("null_critical", "bad_goals", "bad_date")
 TEAM_COLUMNS = ("home_team", "away_team")
+TEXT_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name in MAX_LENGTH)
 
 # Wrong spellings known from the source files, used where no repair list is given.
 KNOWN_NAME_FIXES = {
@@ -59,26 +61,6 @@ def failed_rule(as_of: date) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def broken_limit(column: str) -> str:
-    """SQL for the limit that a clean row's cell breaks; null if the warehouse can store the cell."""
-    cases = []
-    if column == "division_name":
-        cases.append(f"WHEN {column} IS NULL THEN 'missing'")
-    if column in MAX_LENGTH:
-        cases.append(f"WHEN length({column}) > {MAX_LENGTH[column]} THEN 'too_long'")
-    else:
-        # Short numbers always fit, which saves parsing nearly all of them.
-        convert, always_fits = (cells.as_elo, 5) if column in ELO_MEASURES else (cells.as_whole, 9)
-        too_large = f"octet_length({column}) > {always_fits} AND {convert(column)} IS NULL"
-        cases.append(f"WHEN NOT {cells.is_number(column)} THEN 'not_number'")
-        cases.append(f"WHEN {too_large} THEN 'out_of_range'")
-    return f"CASE {' '.join(cases)} END"
-
-
-LIMITED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "match_date")
-BREAKS_A_LIMIT = f"coalesce({', '.join(map(broken_limit, LIMITED_COLUMNS))}) IS NOT NULL"
-
-
 def repair_name(rows: DataFrame, column: str, fixes: DataFrame) -> DataFrame:
     """Replace a name that is wholly a `bad_name` by its `good_name`, once: repairs don't chain."""
     listed = fixes.selectExpr(f"bad_name AS {column}", "good_name AS _good_name")
@@ -93,32 +75,53 @@ def with_clean_names(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     return rows
 
 
-def with_plain_cells(rows: DataFrame) -> DataFrame:
-    """Turn missing cells into nulls and parse the match date."""
-    plain = {name: cells.as_text(name) for name in SOURCE_COLUMNS}
+def with_plain_text(rows: DataFrame) -> DataFrame:
+    """Turn missing text cells into nulls and parse the match date."""
+    plain = {name: cells.as_text(name) for name in TEXT_COLUMNS}
     return _with(rows, rows.columns, plain | {"match_date": cells.as_date("match_date")})
 
 
 def with_typed_measures(rows: DataFrame) -> DataFrame:
-    """Give the numeric measures their warehouse types, rounding halves away from zero."""
-    whole = {name: cells.as_whole(name) for name in WHOLE_MEASURES}
-    return _with(rows, rows.columns, whole | {name: cells.as_elo(name) for name in ELO_MEASURES})
+    """Give the numbers their warehouse types, halves away from zero, and add whether all cells `fit`.
+
+    One pattern checks the notation of all numbers in a row, which is several times cheaper than one
+    per cell. A cell that holds the separator cannot pass as two numbers, because it does not convert.
+    The `filter` belongs in the converting projection: it makes Spark generate that step as small
+    methods of its own, where fused with the scan it would be too long for the JVM to compile.
+    """
+    numbers = f"filter(array({', '.join(NUMERIC_MEASURES)}), cell -> NOT {cells.is_missing('cell')})"
+    typed = {name: as_stored(name) for name in NUMERIC_MEASURES}
+    conditions = [
+        "division_name IS NOT NULL",
+        *(f"(length({name}) > {MAX_LENGTH[name]}) IS NOT TRUE" for name in TEXT_COLUMNS),
+        f"size(_numbers) = {' + '.join(f'int({name} IS NOT NULL)' for name in typed)}",
+        cells.are_numbers("_numbers"),
+    ]
+    converted = _with(rows, [*rows.columns, "_numbers"], typed | {"_numbers": numbers})
+    return converted.withColumn("fit", F.expr(" AND ".join(conditions))).drop("_numbers")
+
+
+def as_stored(measure: str) -> str:
+    """SQL for a numeric measure in its warehouse type; null if it is missing or out of range."""
+    convert = cells.as_elo if measure in ELO_MEASURES else cells.as_whole
+    return f"IF({cells.is_missing(measure)}, NULL, {convert(measure)})"
 
 
 def passing_rows(feed: DataFrame, as_of: date) -> DataFrame:
     """The clean rows with team names still as delivered, for jobs that don't use them. Works on streams."""
     require_source_columns(feed)
-    return with_plain_cells(feed.where(failed_rule(as_of).isNull()))
+    return with_plain_text(feed.where(failed_rule(as_of).isNull()))
 
 
 def clean_rows(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
-    """The clean rows with cleaned names and a parsed date; measures are still text."""
+    """The clean rows with cleaned names and a parsed date; numbers are still as delivered."""
     return with_clean_names(passing_rows(feed, as_of), fixes)
 
 
 def loadable_rows(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
     """The loadable rows with warehouse types, repeated matches included."""
-    return with_typed_measures(clean_rows(feed, fixes, as_of).where(f"NOT ({BREAKS_A_LIMIT})"))
+    typed = with_typed_measures(clean_rows(on_all_cores(feed), fixes, as_of))
+    return keep_where(typed, "fit").drop("fit")
 
 
 def clean_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:

@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feed import cleaning
 from touchline.functions import cells
 from touchline.functions.columns import named
-from touchline.plans.lineage import materialize
+from touchline.plans.lineage import materialize_with
+from touchline.plans.shaping import on_all_cores
 from touchline.schema import SOURCE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 COLUMN_LIMIT = "column_limit"
 REASONS = (*cleaning.RULES, COLUMN_LIMIT)
 
+_DELIVERED_CELLS = {name: f"delivered[{index}]" for index, name in enumerate(SOURCE_COLUMNS)}
+
 
 @dataclass(frozen=True)
 class Extent:
@@ -54,7 +57,7 @@ class Extent:
 class ScreenedFeed:
     """Every feed row, cleaned, typed and written to shared storage, with the figures of that pass.
 
-    In `rows`, `reason` is null for loadable rows, and `delivered` holds a rejected row as it came.
+    In `rows`, `reason` is null for loadable rows, and `delivered` holds a rejected row's original cells.
     """
 
     rows: DataFrame
@@ -69,7 +72,8 @@ class ScreenedFeed:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.rows.where("reason IS NOT NULL").select("delivered.*", "reason")
+        restored = {name: F.expr(cell) for name, cell in _DELIVERED_CELLS.items()}
+        return self.rows.where("reason IS NOT NULL").withColumns(restored).drop("delivered")
 
 
 def screen(feed: DataFrame, fixes: DataFrame, as_of: date) -> ScreenedFeed:
@@ -78,19 +82,21 @@ def screen(feed: DataFrame, fixes: DataFrame, as_of: date) -> ScreenedFeed:
     Parsing text is the costly part of a load, so it happens once; later steps read typed columns.
     """
     cleaning.require_source_columns(feed)
-    judged = feed.withColumns({"delivered": F.expr("struct(*)"), "reason": cleaning.failed_rule(as_of)})
-    cleaned = cleaning.with_clean_names(cleaning.with_plain_cells(judged), fixes)
-    reason = F.expr(f"coalesce(reason, IF({cleaning.BREAKS_A_LIMIT}, '{COLUMN_LIMIT}', NULL))")
-    typed = cleaning.with_typed_measures(cleaned.withColumn("reason", reason))
-
-    missing = {name: f"count_if({cells.is_missing(f'delivered.{name}')})" for name in SOURCE_COLUMNS}
+    delivered = F.expr(f"array({', '.join(SOURCE_COLUMNS)})")
+    judged = on_all_cores(feed).withColumns({"delivered": delivered, "reason": cleaning.failed_rule(as_of)})
+    typed = (
+        cleaning.with_typed_measures(cleaning.with_clean_names(cleaning.with_plain_text(judged), fixes))
+        .withColumn("reason", F.expr(f"coalesce(reason, IF(fit, NULL, '{COLUMN_LIMIT}'))"))
+        .withColumn("delivered", F.expr("IF(reason IS NULL, NULL, delivered)"))
+        .drop("fit")
+    )
+    missing = {
+        name: f"count_if(IF(reason IS NULL, {name} IS NULL, {cells.is_missing(cell)}))"
+        for name, cell in _DELIVERED_CELLS.items()
+    }
     dropped = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
     extent = Extent.aggregates("reason IS NULL")
-    observation = Observation()
-    observed = typed.observe(observation, *named(received="count(*)", **missing, **dropped, **extent))
-    rows = materialize(observed.withColumn("delivered", F.expr("IF(reason IS NULL, NULL, delivered)")))
-
-    figures = observation.get
+    rows, figures = materialize_with(typed, received="count(*)", **missing, **dropped, **extent)
     screened = ScreenedFeed(
         rows,
         figures["received"],

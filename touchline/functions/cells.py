@@ -12,7 +12,7 @@ NULL_TOKENS = (
 EARLIEST_YEAR = 1678
 
 _NULL_TOKEN_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+_NUMBER = r" *+[+-]?+[0-9]++(?:\.[0-9]++)?+ *+"
 _NOT_NEGATIVE = r"\A *(?:\+?[0-9]+(?:\.[0-9]+)?|-0+(?:\.0+)?) *\z"
 _YEAR_MONTH_DAY = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
@@ -24,7 +24,12 @@ def is_missing(cell: str) -> str:
 
 def is_number(cell: str) -> str:
     """True for plain decimal notation, with optional sign and surrounding spaces."""
-    return f"({cell} RLIKE r'{_NUMBER}')"
+    return rf"({cell} RLIKE r'\A{_NUMBER}\z')"
+
+
+def are_numbers(cells: str) -> str:
+    """True if an array of cells, joined by '|', reads as a list of one or more numbers."""
+    return rf"(concat_ws('|', {cells}) RLIKE r'\A{_NUMBER}(?:\|{_NUMBER})*+\z')"
 
 
 def is_number_from_zero(cell: str) -> str:

@@ -28,7 +28,8 @@ SOURCE_COLUMNS = ("division_name", "match_date", "home_team", "away_team", *MEAS
 SCORE = ("ft_home_goals", "ft_away_goals", "ft_result")
 ELO_MEASURES = ("home_elo", "away_elo")
 RESULT_MEASURES = ("ft_result", "ht_result")
-WHOLE_MEASURES = tuple(name for name in MEASURES if name not in ELO_MEASURES + RESULT_MEASURES)
+NUMERIC_MEASURES = tuple(name for name in MEASURES if name not in RESULT_MEASURES)
+WHOLE_MEASURES = tuple(name for name in NUMERIC_MEASURES if name not in ELO_MEASURES)
 STORED_MEASURES = (*SCORE, *(name for name in MEASURES if name not in SCORE))
 
 # A match is identified by its day and its two teams: by name in the feed, by key in the warehouse.
