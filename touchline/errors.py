@@ -31,3 +31,7 @@ class ConcurrentChangeError(TouchlineError):
 
 class NotConvergedError(TouchlineError):
     """An iterative job used up its steps before reaching its result."""
+
+
+class LostProgressError(TouchlineError):
+    """A stream's checkpoint is older than what the stream has stored, so going on could double rows."""

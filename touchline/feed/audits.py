@@ -50,8 +50,8 @@ def column_limit_violations(feed: DataFrame, fixes: DataFrame, as_of: date) -> D
     rows = cleaning.clean_rows(on_all_cores(feed), fixes, as_of)
     rows = rows.withColumn("text", F.expr(f"struct({', '.join(checked)})"))
     misfits = cleaning.with_typed_measures(rows).selectExpr("row_id", "inline(IF(fit, NULL, array(text)))")
-    verdicts = ", ".join(f"'{name}', {_broken_limit(name)}, {name}" for name in checked)
-    by_cell = f"stack({len(checked)}, {verdicts}) AS (column_name, rule, cell_value)"
+    findings = ", ".join(f"'{name}', {_broken_limit(name)}, {name}" for name in checked)
+    by_cell = f"stack({len(checked)}, {findings}) AS (column_name, rule, cell_value)"
     return misfits.selectExpr("row_id", by_cell).where("rule IS NOT NULL")
 
 

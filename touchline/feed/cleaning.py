@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.errors import MissingColumnsError
 from touchline.functions import cells, names
 from touchline.functions.columns import named
 from touchline.operators.copies import first_copies
 from touchline.plans.shaping import keep_where, on_all_cores
 from touchline.schema import (
     ELO_MEASURES,
+    FEED_COLUMNS,
     MATCH_NAMES,
     MAX_LENGTH,
     NUMERIC_MEASURES,
@@ -24,7 +24,7 @@ from touchline.schema import (
     SOURCE_COLUMNS,
     STORED_MEASURES,
 )
-from touchline.sources.tables import small_table
+from touchline.sources.tables import require_columns, small_table
 
 RULES = ("null_critical", "bad_goals", "bad_date")
 TEAM_COLUMNS = ("home_team", "away_team")
@@ -45,13 +45,6 @@ def known_name_fixes(spark: SparkSession) -> DataFrame:
     return small_table(spark, list(KNOWN_NAME_FIXES.items()), SCHEMAS["team_name_fixes"].simpleString())
 
 
-def require_source_columns(feed: DataFrame) -> None:
-    """Fail with the names of the required columns that the feed lacks."""
-    absent = sorted({"row_id", *SOURCE_COLUMNS} - set(feed.columns))
-    if absent:
-        raise MissingColumnsError(f"The feed lacks required columns: {', '.join(absent)}.")
-
-
 def failed_rule(as_of: date) -> Column:
     """The first rule that a delivered row fails; null if it is clean. Matches after `as_of` are unplayed."""
     goals_valid = " AND ".join(cells.is_number_from_zero(name) for name in ("ft_home_goals", "ft_away_goals"))
@@ -109,7 +102,7 @@ def as_stored(measure: str) -> str:
 
 def passing_rows(feed: DataFrame, as_of: date) -> DataFrame:
     """The clean rows with team names still as delivered, for jobs that don't use them. Works on streams."""
-    require_source_columns(feed)
+    require_columns(feed, FEED_COLUMNS)
     return with_plain_text(feed.where(failed_rule(as_of).isNull()))
 
 
@@ -134,7 +127,7 @@ def clean_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
 
 def first_wins_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
     """One typed row per match: the first loadable one in source order, never filled from later ones."""
-    rows = loadable_rows(feed, fixes, as_of).select("row_id", *SOURCE_COLUMNS)
+    rows = loadable_rows(feed, fixes, as_of).select(*FEED_COLUMNS)
     winners = first_copies(rows, MATCH_NAMES, "row_id")
     return winners.select(*MATCH_NAMES, "row_id", "copies", "division_name", *STORED_MEASURES)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions import cells, names
 from touchline.functions.columns import named
 from touchline.plans.lineage import materialize
+from touchline.plans.shaping import keep_where, on_all_cores
 from touchline.schema import SOURCE_COLUMNS
 from touchline.sources.text_files import first_lines
 
@@ -72,13 +73,13 @@ def parse(lines: DataFrame) -> ParsedFiles:
         )
     )
     split = (
-        lines.join(headers.where("missing_columns = ''"), "file_name")
+        on_all_cores(lines)
+        .join(headers.where("missing_columns = ''"), "file_name")
         .where(r"line_no > first_line_no AND line_text NOT IN ('', '\r')")
         .withColumn("text", _without_carriage_return("line_text"))
         .withColumn("fields", split_fields("text"))
     )
-    # A generator instead of a filter, which Catalyst would push down so that lines are split twice.
-    well_formed = split.withColumn("fields", F.expr("explode(IF(size(fields) BETWEEN 1 AND width, array(fields), NULL))"))
+    well_formed = keep_where(split, "size(fields) BETWEEN 1 AND width")
     by_header = {name: f"get(fields, positions[{index}])" for index, name in enumerate(SOURCE_COLUMNS)}
     records = well_formed.select("line_id", "file_name", "line_no", *named(**by_header)).selectExpr(
         "line_id AS row_id", "file_name", "line_no", *(f"{cells.as_text(name)} AS {name}" for name in by_header)

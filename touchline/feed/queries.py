@@ -32,6 +32,11 @@ def read_match_csv(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.records.drop("row_id")
 
 
+def malformed_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of accepted CSV files that give no record, with the reason, for the source to correct."""
+    return csv_records.parse(read_table(spark, folder, "match_csv_lines")).malformed_lines
+
+
 def null_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """The share of missing cells in every source column."""
     return audits.null_coverage(read_table(spark, folder, "raw_matches"))

@@ -12,7 +12,8 @@ from touchline.functions import cells
 from touchline.functions.columns import named
 from touchline.plans.lineage import materialize_with
 from touchline.plans.shaping import on_all_cores
-from touchline.schema import SOURCE_COLUMNS
+from touchline.schema import FEED_COLUMNS, SOURCE_COLUMNS
+from touchline.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,10 @@ class Extent:
         """Measure typed feed rows."""
         return cls(**matches.agg(*named(**cls.aggregates())).first().asDict())
 
+    @property
+    def row_ids(self) -> tuple[int, int]:
+        return self.first_row_id, self.last_row_id
+
     @property
     def years(self) -> range:
         return range(self.first_day.year, self.last_day.year + 1) if self.rows else range(0)
@@ -77,15 +82,15 @@ class ScreenedFeed:
 
 
 def screen(feed: DataFrame, fixes: DataFrame, as_of: date) -> ScreenedFeed:
-    """Judge and type all rows, and log missing-cell shares and the rows that each rule drops.
+    """Check and type all rows, and log missing-cell shares and the rows that each rule drops.
 
     Parsing text is the costly part of a load, so it happens once; later steps read typed columns.
     """
-    cleaning.require_source_columns(feed)
+    require_columns(feed, FEED_COLUMNS)
     delivered = F.expr(f"array({', '.join(SOURCE_COLUMNS)})")
-    judged = on_all_cores(feed).withColumns({"delivered": delivered, "reason": cleaning.failed_rule(as_of)})
+    checked = on_all_cores(feed).withColumns({"delivered": delivered, "reason": cleaning.failed_rule(as_of)})
     typed = (
-        cleaning.with_typed_measures(cleaning.with_clean_names(cleaning.with_plain_text(judged), fixes))
+        cleaning.with_typed_measures(cleaning.with_clean_names(cleaning.with_plain_text(checked), fixes))
         .withColumn("reason", F.expr(f"coalesce(reason, IF(fit, NULL, '{COLUMN_LIMIT}'))"))
         .withColumn("delivered", F.expr("IF(reason IS NULL, NULL, delivered)"))
         .drop("fit")

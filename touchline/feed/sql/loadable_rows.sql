@@ -1,5 +1,5 @@
 -- The clean rows that break no column limit, with warehouse types.
--- uses: judged_rows, clean_cells, column_limit_violations
+-- uses: checked_rows, clean_cells, column_limit_violations
 WITH numbers AS (
     PIVOT (SELECT row_id, column_name, units FROM clean_cells ANTI JOIN column_limit_violations USING (row_id))
     ON column_name IN (
@@ -15,4 +15,4 @@ SELECT row_id, delivery_id, match_date, home_team, away_team, division_name,
        n.home_form3, n.home_form5, n.away_form3, n.away_form5, n.ht_home_goals, n.ht_away_goals, ht_result,
        n.home_shots, n.away_shots, n.home_target, n.away_target, n.home_fouls, n.away_fouls,
        n.home_corners, n.away_corners, n.home_yellow, n.away_yellow, n.home_red, n.away_red
-FROM judged_rows JOIN numbers n USING (row_id)
+FROM checked_rows JOIN numbers n USING (row_id)

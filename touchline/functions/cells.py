@@ -33,7 +33,7 @@ def are_numbers(cells: str) -> str:
 
 
 def is_number_from_zero(cell: str) -> str:
-    """True for numbers of at least 0. Judged on the digits, so no tiny negative value slips through."""
+    """True for numbers of at least 0. Decided on the digits, so no tiny negative value slips through."""
     return f"({cell} RLIKE r'{_NOT_NEGATIVE}')"
 
 

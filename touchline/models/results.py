@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.models.training import RIDGE, TEST_FROM, Scored, clamped, is_later, judged, linear_term, training_cells
+from touchline.models.training import (
+    RIDGE,
+    TEST_FROM,
+    Scored,
+    clamped,
+    evaluated,
+    is_later,
+    linear_term,
+    training_cells,
+)
 from touchline.sources.tables import Star
 
 # Result -> the column with its chance. A result's class is its position here.
@@ -39,7 +48,7 @@ def predict_match_result(star: Star, test_from: date = TEST_FROM) -> Scored:
     has_several_results = sum(bool(figures[chance]) for chance in shares) > 1
     scored = _with_chances(later, cells) if has_several_results else later.withColumns(baseline)
     rows = scored.select("match_id", "ft_result", *shares)
-    return judged("Log loss", rows, rows, _log_loss([F.col(chance) for chance in shares]), _log_loss([*baseline.values()]))
+    return evaluated("Log loss", rows, rows, _log_loss(*shares), _log_loss(*baseline.values()))
 
 
 def _with_chances(matches: DataFrame, cells: DataFrame) -> DataFrame:
@@ -55,5 +64,5 @@ def _with_chances(matches: DataFrame, cells: DataFrame) -> DataFrame:
     return matches.select("*", *named(**logits)).select("*", *named(**softmax))
 
 
-def _log_loss(chances: list[Column]) -> Column:
+def _log_loss(*chances: Column | str) -> Column:
     return -F.log(F.greatest(F.get(F.array(*chances), F.expr(_CLASS)), F.lit(_LEAST_CHANCE)))

@@ -3,7 +3,7 @@
 from datetime import date
 
 from touchline.functions.columns import named
-from touchline.models.training import TEST_FROM, Scored, clamped, fit_count, is_later, judged, squared_error
+from touchline.models.training import TEST_FROM, Scored, clamped, evaluated, fit_count, is_later, squared_error
 from touchline.operators.sides import both_sides
 from touchline.sources.tables import Star
 
@@ -32,7 +32,7 @@ def expected_goals(star: Star, test_from: date = TEST_FROM) -> Scored:
         "match_id", "side", "team_name", "goals_scored AS goals", "expected_goals"
     )
     errors = squared_error(estimate, "goals_scored"), squared_error(mean, "goals_scored")
-    return judged("Mean squared error of goals", rows, later, *errors)
+    return evaluated("Mean squared error of goals", rows, later, *errors)
 
 
 def impute_shots(star: Star, test_from: date = TEST_FROM) -> Scored:
@@ -51,4 +51,4 @@ def impute_shots(star: Star, test_from: date = TEST_FROM) -> Scored:
     )
     holdout = sides.where(f"shots >= 0 AND {is_later(test_from)}")
     errors = squared_error(estimate, "shots"), squared_error(mean, "shots")
-    return judged("Mean squared error of shots", rows, holdout, *errors)
+    return evaluated("Mean squared error of shots", rows, holdout, *errors)

@@ -46,6 +46,7 @@ def team_style_clusters(star: Star, styles: int = STYLES, min_matches: int = MIN
 
 
 def _with_cluster(points: DataFrame, styles: int) -> DataFrame:
-    learners = {str(seed): KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster") for seed in SEEDS}
-    models = side_by_side(points.sparkSession, {seed: partial(learner.fit, points) for seed, learner in learners.items()})
+    learner = KMeans(k=styles, maxIter=100, tol=0.01, predictionCol="cluster")
+    fits = {f"seed {seed}": partial(learner.fit, points, {learner.seed: seed}) for seed in SEEDS}
+    models = side_by_side(points.sparkSession, fits)
     return min(models.values(), key=lambda model: model.summary.trainingCost).transform(points)

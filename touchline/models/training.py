@@ -15,7 +15,7 @@ from touchline.plans.lineage import materialize_with
 
 log = logging.getLogger(__name__)
 
-# Models learn from the matches before this day and are judged on those from this day on.
+# Models learn from the matches before this day and are evaluated on those from this day on.
 TEST_FROM = date(2021, 7, 1)
 
 # Keeps the fit defined when features are constant or move together, without noticeably shrinking it.
@@ -32,7 +32,7 @@ class Scored:
 
 
 def is_later(test_from: date) -> str:
-    """SQL that is true for the matches on which a model is judged. Parquet can skip files by it."""
+    """SQL that is true for the matches on which a model is evaluated. Parquet can skip files by it."""
     return f"(date_key >= {test_from:%Y%m%d})"
 
 
@@ -78,7 +78,7 @@ def squared_error(estimate: Column | float | None, actual: str) -> Column:
     return F.pow(F.col(actual) - F.lit(estimate).cast("double"), 2)
 
 
-def judged(title: str, rows: DataFrame, later: DataFrame, loss: Column, baseline_loss: Column) -> Scored:
+def evaluated(title: str, rows: DataFrame, later: DataFrame, loss: Column, baseline_loss: Column) -> Scored:
     """Average both losses over the later matches, log them and return them with the output rows."""
     scored = Scored(rows, *later.agg(F.avg(loss), F.avg(baseline_loss)).first())
     log.info("%s on later matches: model %s, baseline %s.", title, scored.loss, scored.baseline_loss)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,11 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run the actions at once, so that small jobs don't leave the cluster idle, and return their results.
 
-    They inherit the caller's job group. All have ended before the first failure is raised.
+    They inherit the caller's job group and scratch folder. All end before the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}

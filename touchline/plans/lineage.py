@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -15,15 +18,23 @@ from touchline.sources.store import TableStore
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`. What is written there lasts until the application ends."""
-    context = spark.sparkContext
-    with _scratch_lock:
-        if context not in _scratch_roots:
-            _scratch_roots[context] = Folder(spark, shared_folder(spark)).new_temporary_child("touchline")
-        return f"{_scratch_roots[context]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under `spark.checkpoint.dir`, kept until the application or `temporary_scratch` ends."""
+    return f"{_temporary_root.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, so that long-running jobs leave none."""
+    with Folder(spark, _scratch_root(spark)).temporary_child("block") as root:
+        token = _temporary_root.set(root)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
@@ -31,16 +42,6 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, purpose))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise TouchlineError("Set spark.checkpoint.dir to a folder that all executors share.")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
@@ -59,3 +60,21 @@ def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**aggregates)))
     return stored, observation.get
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise TouchlineError("Set spark.checkpoint.dir to a folder that all executors share.")
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    with _scratch_lock:
+        if spark.sparkContext not in _scratch_roots:
+            root = Folder(spark, shared_folder(spark)).child_until_exit("touchline")
+            _scratch_roots[spark.sparkContext] = root
+        return _scratch_roots[spark.sparkContext]

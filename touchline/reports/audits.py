@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
+from touchline.functions.dates import from_date_key, season_label
+from touchline.operators.sides import appearances
 from touchline.schema import WHOLE_MEASURES
 from touchline.sources.tables import Star
+from touchline.views.totals import MIN_MATCHES_WITH_DATA
+
+SIDE_STATS = ("shots", "on_target", "fouls", "corners", "yellow", "red", "elo")
 
 # Group of statistics -> its home and away column.
 STAT_GROUPS = {
@@ -48,3 +53,36 @@ def match_consistency_audit(star: Star) -> DataFrame:
     findings = ", ".join(f"IF({test}, '{problem}', NULL)" for problem, test in PROBLEMS.items())
     suspects = star.facts.where(" OR ".join(f"({test})" for test in PROBLEMS.values()))
     return suspects.selectExpr("match_id", f"explode(array({findings})) AS problem").where("problem IS NOT NULL")
+
+
+def season_label_audit(star: Star) -> DataFrame:
+    """Per division and stored season: its span, and the matches that the division's style labels otherwise.
+
+    A league with the wrong style shows up here, as does a style that was changed without restating.
+    """
+    per_day = star.facts.groupBy("division_key", "season", "date_key").count()
+    labelled = (
+        per_day.join(star.divisions, "division_key")
+        .withColumn("full_date", from_date_key())
+        .withColumn("expected", season_label("full_date"))
+    )
+    return labelled.groupBy("division_name", "season_style", "season").agg(
+        *named(
+            matches="sum(count)",
+            first_date="min(full_date)",
+            last_date="max(full_date)",
+            mislabelled_matches="sum(IF(season = expected, 0, count))",
+        )
+    )
+
+
+def stat_coverage_by_team(star: Star, min_matches: int = MIN_MATCHES_WITH_DATA) -> DataFrame:
+    """Per statistic, how many of the teams with a match never record it, and how many often enough to rate."""
+    recorded = {stat: f"count({stat})" for stat in SIDE_STATS}
+    per_team = appearances(star.facts).groupBy("team_key").agg(*named(**recorded))
+    figures = named(
+        teams="count(*)",
+        teams_without_data="count_if(matches = 0)",
+        teams_with_sufficient_data=f"count_if(matches >= {min_matches})",
+    )
+    return per_team.unpivot("team_key", None, "statistic", "matches").groupBy("statistic").agg(*figures)

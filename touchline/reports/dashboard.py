@@ -88,7 +88,7 @@ def team_season_slice(star: Star, season: str, teams: DataFrame) -> DataFrame:
     """
     facts = star.facts.where(F.col("season") == season)
     curves = trends.season_totals_so_far(appearances(facts).join(teams, "team_key", "left_semi"))
-    ranked = curves.join(trends.season_ranks(facts), ["season", "division_key", "team_key"])
+    ranked = curves.join(trends.season_ranks(facts), ["season", "division_key", "team_key"], "left")
     return star.with_team_name(star.with_division_name(ranked)).select(
         "team_name",
         "match_id",

@@ -8,6 +8,7 @@ from touchline.functions.dates import from_date_key
 from touchline.functions.scores import HOME_MARGIN, MATCH_GOALS, expected_score
 from touchline.operators.ranking import with_ranks
 from touchline.operators.sides import both_sides, decided
+from touchline.plans.lineage import materialize
 from touchline.sources.tables import Star
 
 ELO_GAP_STEP = 50
@@ -34,7 +35,9 @@ def season_league_table(star: Star) -> DataFrame:
         "points": "sum(points)",
     }
     records = both_sides(decided(star.facts)).groupBy("season", "division_key", "team_key").agg(*named(**record))
-    placed = with_ranks(records, ["season", "division_key"], {"position": ["points", "goal_difference", "goals_for"]})
+    # Ranking reads only three of these columns, so without a written table it would scan the facts again.
+    order = ["points", "goal_difference", "goals_for"]
+    placed = with_ranks(materialize(records), ["season", "division_key"], {"position": order})
     table = star.with_team_name(star.with_division_name(placed))
     return table.select("season", "division_name", "team_name", "position", *record)
 

@@ -84,6 +84,16 @@ def match_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.match_consistency_audit(read_star(spark, folder))
 
 
+def season_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The span of every division's seasons, and the matches whose label breaks the division's style."""
+    return audits.season_label_audit(read_star(spark, folder))
+
+
+def stat_coverage_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Per statistic, how many teams never record it and how many record it often enough to be rated."""
+    return audits.stat_coverage_by_team(read_star(spark, folder))
+
+
 def daily_match_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and goals for every calendar day, with a trailing four-week match count."""
     return leagues.daily_match_calendar(read_star(spark, folder))

@@ -24,6 +24,8 @@ MEASURES = (
     "home_yellow", "away_yellow", "home_red", "away_red",
 )
 SOURCE_COLUMNS = ("division_name", "match_date", "home_team", "away_team", *MEASURES)
+# What every feed has: a unique position in source order, and the source's cells as text.
+FEED_COLUMNS = ("row_id", *SOURCE_COLUMNS)
 
 SCORE = ("ft_home_goals", "ft_away_goals", "ft_result")
 ELO_MEASURES = ("home_elo", "away_elo")

@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that the cluster's Hadoop client reaches."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._fs.makeQualified(given)
+        self.path: str = self._root.toString()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -49,12 +53,25 @@ class Folder:
         """Make a subfolder unless it exists."""
         self._fs.mkdirs(self._entry(name))
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a fresh name that goes away with the application; returns its path."""
-        child = self._entry(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
+    def child_until_exit(self, prefix: str) -> str:
+        """Make a subfolder with a fresh name that is removed when the application ends; returns its path."""
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name that is removed when the block ends; yields its path."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._entry(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -21,13 +21,15 @@ from touchline.sources.files import Folder
 
 Partitions = Collection[int] | None
 
+WRITE_PREFIX = "write-"
+
 
 class TableStore:
     """The tables at a location. Changes are only allowed inside `with store.transaction():`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = Folder(spark, location).path
         self._manifests = Folder(spark, f"{self.location}/_manifests")
         self._listeners: dict[str, Callable[[], None]] = {}
         self._in_transaction = False
@@ -119,15 +121,19 @@ class TableStore:
         if value is not None:
             marks[key] = value
 
+    def clear_marks(self) -> None:
+        """Remove all marks."""
+        self._draft()["marks"].clear()
+
     def link(self, name: str, path: str) -> None:
         """Make existing Parquet files part of a table without copying them. They are only ever read."""
-        self._draft()["tables"][name]["folders"][path] = None
+        self._draft()["tables"][name]["folders"][Folder(self.spark, path).path] = None
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it with their schema if need be. Returns their number."""
         self.create(name, rows.schema)
         table = self._draft()["tables"][name]
-        folder = f"{self.location}/{name}/{uuid.uuid4().hex}"
+        folder = f"{self.location}/{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
         count, folders = _write(rows.to(self._schema(name)), folder, table["partition_by"])
         table["folders"].update(folders)
         return count

@@ -1,6 +1,6 @@
 """Reading Parquet tables against their declared schemas, and the star schema as one value."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.errors import MissingColumnsError
 from touchline.schema import DATES, DIVISIONS, FACTS, SCHEMAS, TEAMS
 
 
@@ -17,10 +18,29 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder. The declared schema saves the job that would infer it."""
+    """Read one table of a folder.
+
+    The feed comes from outside and is checked. For the others, the declared schema saves that job.
+    """
+    if name == "raw_matches":
+        return read_parquet(spark, table_path(folder, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet as the named kind of table, and fail if it lacks columns that would read as nulls."""
+    rows = spark.read.parquet(path)
+    require_columns(rows, SCHEMAS[name].names)
+    return rows.to(SCHEMAS[name])
+
+
+def require_columns(rows: DataFrame, names: Collection[str]) -> None:
+    """Fail with the names of the required columns that the rows lack."""
+    absent = sorted(set(names) - set(rows.columns))
+    if absent:
+        raise MissingColumnsError(f"The input lacks required columns: {', '.join(absent)}.")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows, such as the summary of a job, as a DataFrame. Arrow spares it the Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -33,7 +53,9 @@ class Star:
 
     Name lookups carry no broadcast hint, because the team dimension grows with the data. Spark
     broadcasts a dimension while its measured size is below the session's threshold; beyond that it
-    shuffles, and adaptive execution splits the partitions of very frequent teams.
+    shuffles, and adaptive execution splits the partitions of very frequent teams. Every key has its
+    row, so the outer joins change no result; they only keep Catalyst from adding null filters that
+    would stop two uses of one aggregate from sharing its shuffle.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
@@ -61,7 +83,7 @@ class Star:
 
     def with_team_name(self, rows: DataFrame, key: str = "team_key", name: str = "team_name") -> DataFrame:
         """Add the name of the team in column `key` as column `name`."""
-        return rows.join(self.teams.selectExpr(f"team_key AS {key}", f"team_name AS {name}"), key)
+        return rows.join(self.teams.selectExpr(f"team_key AS {key}", f"team_name AS {name}"), key, "left")
 
     def with_both_team_names(self, rows: DataFrame) -> DataFrame:
         """Add `home_team` and `away_team` to rows with the two team keys."""
@@ -70,7 +92,7 @@ class Star:
 
     def with_division_name(self, rows: DataFrame) -> DataFrame:
         """Add `division_name` to rows with a division key."""
-        return rows.join(self.divisions.select("division_key", "division_name"), "division_key")
+        return rows.join(self.divisions.select("division_key", "division_name"), "division_key", "left")
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:

@@ -16,12 +16,12 @@ def defined_names(package: str) -> list[str]:
     return [name for name, path in _FILES.items() if path.parent.parent.name == package]
 
 
-def definition(name: str) -> str:
-    """One self-contained statement for a relation, over the input tables under their own names."""
+def definition(name: str, **replacements: str) -> str:
+    """One statement for a relation, over the input tables. `replacements` stand in for files that it uses."""
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
+        text = replacements.get(part) or _FILES[part].read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)

@@ -8,7 +8,6 @@ only those that it touches.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from touchline.feed import cleaning
@@ -22,7 +21,7 @@ from touchline.plans.lineage import materialize_with
 from touchline.schema import MATCH_NAMES
 from touchline.sources.store import TableStore
 from touchline.sources.tables import small_table
-from touchline.streaming.sink import into_store
+from touchline.streaming.sink import StreamJob
 from touchline.views import trends
 from touchline.warehouse.loading import load_feed
 
@@ -33,12 +32,12 @@ RUNNING_TOTALS = "live_running_totals"
 _DIVISION_STATS_COLUMNS = "division_name string, total_matches bigint, total_goals bigint, avg_goals_per_match double"
 
 
-def warehouse_load(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> DataStreamWriter:
+def warehouse_load(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> StreamJob:
     """Load every batch into the warehouse as the batch job would, dimensions, facts and quarantine at once."""
-    return into_store(feed, store, "warehouse_load", lambda batch: load_feed(store, screen(batch, fixes, as_of)))
+    return StreamJob("warehouse_load", feed, store, lambda batch: load_feed(store, screen(batch, fixes, as_of)))
 
 
-def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> DataStreamWriter:
+def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> StreamJob:
     """Keep `live_division_stats`: matches and goals per division, counting only each match's first row."""
     with store.transaction():
         store.create(DIVISION_STATS, StructType.fromDDL(_DIVISION_STATS_COLUMNS))
@@ -62,10 +61,10 @@ def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of:
         together = increments.unionByName(store.read(DIVISION_STATS).select(*increments.columns))
         store.replace(DIVISION_STATS, together.groupBy("division_name").agg(*totals))
 
-    return into_store(feed, store, DIVISION_STATS, apply)
+    return StreamJob(DIVISION_STATS, feed, store, apply)
 
 
-def running_totals(facts: DataFrame, store: TableStore) -> DataStreamWriter:
+def running_totals(facts: DataFrame, store: TableStore) -> StreamJob:
     """Keep `live_running_totals`: each appearance with its team's points and goals so far in the season.
 
     A late match changes the rows after it, so a batch sums the seasons that it touches again, from
@@ -81,4 +80,4 @@ def running_totals(facts: DataFrame, store: TableStore) -> DataStreamWriter:
         log = stored.unionByName(appearances(batch).select(*trends.SEASON_LOG_COLUMNS))
         store.replace(RUNNING_TOTALS, trends.season_totals_so_far(log), years)
 
-    return into_store(facts, store, RUNNING_TOTALS, apply)
+    return StreamJob(RUNNING_TOTALS, facts, store, apply)

@@ -9,27 +9,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.feed import audits, cleaning
 from touchline.functions.columns import named
 from touchline.functions.dates import utc_day
 from touchline.sources.store import TableStore
-from touchline.streaming.sink import into_store
+from touchline.streaming.sink import StreamJob
 
 CLEAN_AUDIT = "daily_clean_audit"
 LATE_ARRIVALS = "weekly_late_arrivals"
 
 ON_TIME_DAYS = 7
 
+# Every reading task sends on only one partial row per day or week, so a few partitions do at any size.
+STATE_PARTITIONS = 4
 
-def clean_audit(feed: DataFrame, store: TableStore, as_of: date) -> DataStreamWriter:
+
+def clean_audit(feed: DataFrame, store: TableStore, as_of: date) -> StreamJob:
     """Keep `daily_clean_audit`: per UTC day of receipt, the rows received, dropped by each rule and kept."""
-    judged = feed.select(utc_day("received_at").alias("received_day"), cleaning.failed_rule(as_of).alias("failed_rule"))
-    return _keep_current(judged.groupBy("received_day").agg(*audits.rule_counts()), store, CLEAN_AUDIT)
+    checked = feed.withColumns({"received_day": utc_day("received_at"), "failed_rule": cleaning.failed_rule(as_of)})
+    return _keep_current(checked.groupBy("received_day").agg(*audits.rule_counts()), store, CLEAN_AUDIT)
 
 
-def late_arrivals(feed: DataFrame, store: TableStore, as_of: date, on_time_days: int = ON_TIME_DAYS) -> DataStreamWriter:
+def late_arrivals(feed: DataFrame, store: TableStore, as_of: date, on_time_days: int = ON_TIME_DAYS) -> StreamJob:
     """Keep `weekly_late_arrivals`: per Monday-to-Sunday week of matches, the clean rows on time and late."""
     delays = cleaning.passing_rows(feed, as_of).select(
         F.trunc("match_date", "week").alias("week_start"),
@@ -43,5 +45,5 @@ def late_arrivals(feed: DataFrame, store: TableStore, as_of: date, on_time_days:
     return _keep_current(delays.groupBy("week_start").agg(*figures), store, LATE_ARRIVALS)
 
 
-def _keep_current(aggregate: DataFrame, store: TableStore, table: str) -> DataStreamWriter:
-    return into_store(aggregate, store, table, partial(store.replace, table), mode="complete")
+def _keep_current(aggregate: DataFrame, store: TableStore, table: str) -> StreamJob:
+    return StreamJob(table, aggregate, store, partial(store.replace, table), "complete", STATE_PARTITIONS)

@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.feed.queries import AS_OF, read_feed
 from touchline.plans.lineage import scratch_path, scratch_store
@@ -18,7 +17,7 @@ from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, read_star, read_table
 from touchline.streaming import matches, monitors
 from touchline.streaming.arrivals import replay
-from touchline.streaming.sink import catch_up
+from touchline.streaming.sink import StreamJob
 from touchline.warehouse import facts
 from touchline.warehouse.queries import working_copy
 
@@ -29,13 +28,13 @@ def backfill(
     table: DataFrame,
     order: str,
     store: TableStore,
-    job: Callable[[DataFrame, TableStore], DataStreamWriter],
+    job: Callable[[DataFrame, TableStore], StreamJob],
     slices: int = SLICES,
 ) -> TableStore:
     """Run a streaming job over a stored table, and return the store as the job left it."""
     for arrivals in replay(table, order, scratch_path(store.spark, "arrivals"), slices):
         store = TableStore(store.spark, store.location)
-        catch_up(job(arrivals, store))
+        job(arrivals, store).catch_up()
     return store
 
 

@@ -1,39 +1,77 @@
 """Applying each batch of a stream to a table store exactly once."""
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from touchline.errors import LostProgressError
+from touchline.plans.lineage import temporary_scratch
 from touchline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
-def into_store(
-    stream: DataFrame, store: TableStore, job: str, apply: Callable[[DataFrame], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that applies each batch in one transaction of the store. Give it a trigger and start it.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream whose every batch is applied in one transaction of a store.
 
-    Spark saves its progress under the store's location only after a batch, so a crash in between makes
-    it offer that batch again. The batch's number is committed with its changes, which tells it apart.
+    Spark saves its progress, under the store's location, only after a batch, so a crash in between
+    makes it offer that batch again. The batch's number is committed with its changes to tell it apart.
     """
-    progress = f"stream:{job}"
 
-    def apply_once(batch: DataFrame, number: int) -> None:
-        # Only appended rows could count twice. Other batches are run again, which Spark's state requires.
-        if mode == "append" and number <= store.mark(progress, -1):
-            log.info("Batch %d of %s is already stored.", number, job)
+    name: str
+    stream: DataFrame
+    store: TableStore
+    apply: Callable[[DataFrame], object]
+    output_mode: str = "append"
+    state_partitions: int | None = None
+    """Over how many partitions Spark keeps the stream's state; by default the session's number."""
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Resume from the saved progress with a trigger, such as `processingTime="1 minute"`."""
+        with self.store.transaction():
+            if self.store.mark(self._progress) is None:
+                folder = f"_checkpoints/{self.name}-{uuid.uuid4().hex}"
+                self.store.set_mark(self._progress, {"folder": folder, "batch": -1})
+        checkpoints = f"{self.store.location}/{self.store.mark(self._progress)['folder']}"
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_once)
+        with _shuffle_partitions(self.stream.sparkSession, self.state_partitions):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoints)
+
+    def catch_up(self) -> None:
+        """Resume from the saved progress, process all that has arrived, and stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def apply_once(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch unless its rows are already stored."""
+        progress = self.store.mark(self._progress)
+        if number < progress["batch"]:
+            raise LostProgressError(f"{self.name} has stored batch {progress['batch']} but was offered {number}.")
+        # Only appended rows could count twice. Whole results are computed again, as Spark's state requires.
+        if number == progress["batch"] and self.output_mode == "append":
+            log.info("Batch %d of %s is already stored.", number, self.name)
             return
-        with store.transaction():
-            apply(batch)
-            store.set_mark(progress, number)
+        with temporary_scratch(self.store.spark), self.store.transaction():
+            self.apply(batch)
+            self.store.set_mark(self._progress, {**progress, "batch": number})
 
-    checkpoints = f"{store.location}/_checkpoints/{job}"
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoints).foreachBatch(apply_once)
+    @property
+    def _progress(self) -> str:
+        return f"stream:{self.name}"
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Resume from the saved progress, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """A stream takes its own copy of the session's settings when it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, number or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

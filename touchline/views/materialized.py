@@ -60,14 +60,6 @@ def refresh(store: TableStore) -> None:
         store.set_mark(_REFLECTED, current)
 
 
-def drop(store: TableStore) -> None:
-    """Drop the stored views, if they exist."""
-    with store.transaction():
-        for name in STORED_VIEWS:
-            store.drop(name)
-        store.set_mark(_REFLECTED, None)
-
-
 def with_change(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
     """Mark each row of a refreshed table as 'new', 'changed' or 'same'. Null equals only null."""
     values = F.struct(*(name for name in after.columns if name not in key))

@@ -10,17 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.feed.screening import Extent
+from touchline.feed import quarantine
+from touchline.feed.screening import Extent, ScreenedFeed
 from touchline.functions.columns import named
 from touchline.functions.dates import MATCH_YEAR, SEASON_STYLES, from_date_key, season_label
 from touchline.operators.copies import last_copies
+from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
-from touchline.schema import DIVISIONS, FACTS, MATCH_KEYS, MATCH_NAMES, SCORE, SOURCE_COLUMNS, TEAMS
+from touchline.schema import DIVISIONS, FACTS, FEED_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.warehouse.dimensions import load_dimensions
-from touchline.warehouse.facts import with_match_keys
-from touchline.warehouse.loading import load_facts
+from touchline.warehouse.facts import append_facts, with_dimension_keys, with_match_keys
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def ignored_corrections(star: Star, loadable: DataFrame) -> DataFrame:
         *named(first="min_by(offered, row_id)", unanimous="min(offered) = max(offered)")
     )
     disputed = materialize(
-        _with_stored_score(per_match, star)
+        per_match.join(_stored_scores(offers, star.teams, star.facts), list(MATCH_NAMES), "left")
         .where("NOT unanimous OR stored != first")
         .select(*MATCH_NAMES, *named(kept_from="nvl2(stored, 'warehouse', 'feed')", kept="nvl(stored, first)"))
     )
@@ -50,24 +51,30 @@ def ignored_corrections(star: Star, loadable: DataFrame) -> DataFrame:
     )
 
 
-def upsert_scores(store: TableStore, loadable: DataFrame) -> DataFrame:
-    """Merge typed feed rows so that each match's latest score stands, in one transaction.
+def upsert_feed(store: TableStore, screened: ScreenedFeed) -> DataFrame:
+    """Merge the feed so that each match's latest score stands, in one transaction.
 
     An unknown match is inserted whole; a stored one gets only its full-time goals and result replaced.
     Returns the inserted and updated matches with their stored score and the one they had before.
     """
-    latest = last_copies(loadable.select("row_id", *SOURCE_COLUMNS), MATCH_NAMES, "row_id")
-    differing = _with_stored_score(latest, Star(store.read)).where(f"NOT stored <=> {_SCORE}")
+    teams = store.read(TEAMS)
+    stored = _stored_scores(screened.loadable, teams, store.read(FACTS, screened.extent.years))
+    latest = last_copies(screened.loadable.select(*FEED_COLUMNS), MATCH_NAMES, "row_id")
+    differing = latest.join(stored, list(MATCH_NAMES), "left").where(f"NOT stored <=> {_SCORE}")
     changes, figures = materialize_with(
         differing, years=_years_of("match_id IS NOT NULL"), **Extent.aggregates("match_id IS NULL")
     )
     years = figures.pop("years")
-    unknown, extent = changes.where("match_id IS NULL").select("row_id", *SOURCE_COLUMNS), Extent(**figures)
+    unknown, extent = changes.where("match_id IS NULL").select(*FEED_COLUMNS), Extent(**figures)
+    steps = {
+        "quarantine": lambda: quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected),
+        "dimensions": lambda: load_dimensions(store, unknown, extent),
+        "updates": lambda: _update_facts(store, changes.where("match_id IS NOT NULL"), SCORE, years),
+    }
     with store.transaction():
-        _update_facts(store, changes.where("match_id IS NOT NULL"), SCORE, years)
+        side_by_side(store.spark, steps)
         if extent.rows:
-            load_dimensions(store, unknown, extent)
-            load_facts(store, unknown, extent)
+            append_facts(store, with_dimension_keys(unknown, Star(store.read)), "row_id", extent.row_ids)
 
     changed = with_match_keys(changes.select(*MATCH_NAMES, "row_id", "match_id", "stored"), store.read(TEAMS))
     now = store.read(FACTS, {*years, *extent.years}).select(*MATCH_KEYS, *SCORE)
@@ -109,10 +116,13 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
     return changes.join(now, "match_id").select("match_id", "division_name", "full_date", "old_season", "new_season")
 
 
-def _with_stored_score(matches: DataFrame, star: Star) -> DataFrame:
-    """Add the `match_id` and the `stored` score to named matches; both null for an unknown match."""
-    stored = star.facts.selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored")
-    return with_match_keys(matches, star.teams).join(stored, list(MATCH_KEYS), "left")
+def _stored_scores(matches: DataFrame, teams: DataFrame, facts: DataFrame) -> DataFrame:
+    """Those of the named matches that are stored, each once, with `match_id` and the `stored` score.
+
+    Their keys are written out first: if they are few, Spark broadcasts them and only scans the facts.
+    """
+    known = materialize(with_match_keys(matches.select(*MATCH_NAMES).distinct(), teams).dropna())
+    return facts.join(known, list(MATCH_KEYS)).selectExpr(*MATCH_NAMES, "match_id", "date_key", f"{_SCORE} AS stored")
 
 
 def _update_facts(store: TableStore, changes: DataFrame, columns: Sequence[str], years: list[int]) -> None:

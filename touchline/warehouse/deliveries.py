@@ -10,16 +10,16 @@ from touchline.feed.screening import COLUMN_LIMIT, Extent, ScreenedFeed
 from touchline.functions.columns import named
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.sources.store import TableStore
-from touchline.sources.tables import Star
 from touchline.warehouse import facts
 from touchline.warehouse.dimensions import load_dimensions
+from touchline.warehouse.loading import new_facts
 
 log = logging.getLogger(__name__)
 
 LOG_TABLE = "delivery_log"
 
 
-def judge_deliveries(screened: ScreenedFeed) -> DataFrame:
+def delivery_statuses(screened: ScreenedFeed) -> DataFrame:
     """Each delivery's counts and its status: 'refused', 'no_valid_rows' or 'loaded'."""
     counts = {
         "rows_received": "count(*)",
@@ -35,18 +35,18 @@ def judge_deliveries(screened: ScreenedFeed) -> DataFrame:
 def load_deliveries(store: TableStore, screened: ScreenedFeed) -> DataFrame:
     """Load the accepted deliveries, and record every delivery's outcome, in one transaction.
 
-    All deliveries are judged in one aggregation before anything is written, and the accepted ones are
+    All deliveries are checked in one aggregation before anything is written, and the accepted ones are
     loaded together. Returns the delivery log, which holds the latest outcome of each delivery.
     """
-    verdicts, figures = materialize_with(judge_deliveries(screened), refused="count_if(status = 'refused')")
+    findings, figures = materialize_with(delivery_statuses(screened), refused="count_if(status = 'refused')")
     log.log(logging.WARNING if figures["refused"] else logging.INFO, "Refused %d deliveries.", figures["refused"])
-    accepted = screened.loadable.join(verdicts.where("status = 'loaded'"), "delivery_id", "left_semi")
+    accepted = screened.loadable.join(findings.where("status = 'loaded'"), "delivery_id", "left_semi")
     with store.transaction():
         quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected)
         inserted = _insert(store, accepted).groupBy("delivery_id").agg(F.count("*").alias("rows_inserted"))
-        outcomes = verdicts.join(inserted, "delivery_id", "left").fillna(0, ["rows_inserted"])
+        outcomes = findings.join(inserted, "delivery_id", "left").fillna(0, ["rows_inserted"])
         store.create(LOG_TABLE, outcomes.schema)
-        earlier = store.read(LOG_TABLE).join(verdicts, "delivery_id", "left_anti")
+        earlier = store.read(LOG_TABLE).join(findings, "delivery_id", "left_anti")
         store.replace(LOG_TABLE, outcomes.unionByName(earlier))
     return store.read(LOG_TABLE)
 
@@ -57,8 +57,6 @@ def _insert(store: TableStore, matches: DataFrame) -> DataFrame:
     if not extent.rows:
         return matches
     load_dimensions(store, matches, extent)
-    mapped = facts.with_dimension_keys(matches, Star(store.read)).select("row_id", "delivery_id", *facts.FACT_VALUES)
-    new = materialize(facts.unstored_matches(store, mapped, "row_id", extent.years))
-    facts.check_mapped(new, strict=True)
-    facts.append_facts(store, new, "row_id", (extent.first_row_id, extent.last_row_id))
+    new = materialize(new_facts(store, matches, extent, keep=["delivery_id"]))
+    facts.append_facts(store, new, "row_id", extent.row_ids)
     return new

@@ -1,16 +1,15 @@
 """From named matches to stored facts and back."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import UnmappedNamesError
-from touchline.functions.columns import named
 from touchline.functions.dates import season_label, to_date_key
 from touchline.operators.copies import first_copies
 from touchline.operators.ranking import with_row_numbers
+from touchline.plans.lineage import materialize_with
 from touchline.schema import FACTS, MATCH_KEYS, SCHEMAS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
@@ -41,26 +40,34 @@ def with_dimension_keys(matches: DataFrame, star: Star) -> DataFrame:
     return keyed.withColumn("season", season_label("match_date"))
 
 
-def check_mapped(mapped: DataFrame, strict: bool) -> dict[str, int]:
-    """Count and log the rows whose home team, away team or division has no key. If strict, any fails."""
+def check_mapped(mapped: DataFrame, strict: bool) -> DataFrame:
+    """Write out key-mapped rows, counting those whose home team, away team or division has no key.
+
+    The three counts are logged; if `strict`, any such row is an error.
+    """
     keys = {"home teams": "home_team_key", "away teams": "away_team_key", "divisions": "division_key"}
     lacking = {label: f"count_if({key} IS NULL)" for label, key in keys.items()}
-    counts = mapped.agg(*named(**lacking)).first().asDict()
+    checked, counts = materialize_with(mapped, **lacking)
     summary = ", ".join(f"{count} {label}" for label, count in counts.items())
     if strict and any(counts.values()):
         raise UnmappedNamesError(f"Rows with names that have no key: {summary}.")
     log.log(logging.WARNING if any(counts.values()) else logging.INFO, "Unmapped rows: %s.", summary)
-    return counts
+    return checked
 
 
-def unstored_matches(store: TableStore, keyed: DataFrame, order: str, years: Collection[int]) -> DataFrame:
-    """The first row of each match that the warehouse lacks. `years` are those that the rows fall in.
+def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored facts of the matches in `offered`, a written table with their keys.
 
-    Choosing the first row and leaving out stored matches share one shuffle on the match's keys, and of
-    the stored facts only those keys are read.
+    An outer or anti join from the offers would always shuffle the whole history. In this semi join,
+    Spark broadcasts the offers if their files are small, and the history is then only scanned.
     """
-    stored = store.read(FACTS, years).select(*MATCH_KEYS)
-    return first_copies(keyed, MATCH_KEYS, order).join(stored, list(MATCH_KEYS), "left_anti")
+    return stored.join(offered.select(*MATCH_KEYS).distinct(), list(MATCH_KEYS), "left_semi")
+
+
+def unstored_matches(keyed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first feed row of each match that is not stored. Both steps share one shuffle."""
+    first_rows = first_copies(keyed, MATCH_KEYS, "row_id")
+    return first_rows.join(stored.select(*MATCH_KEYS), list(MATCH_KEYS), "left_anti")
 
 
 def append_facts(store: TableStore, rows: DataFrame, order: str, bounds: tuple[int, int]) -> int:

@@ -9,17 +9,17 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import PartialSchemaError, ResetNotConfirmedError
-from touchline.feed import cleaning, csv_records, quarantine
+from touchline.feed.cleaning import known_name_fixes
 from touchline.feed.screening import screen
+from touchline.plans.lineage import temporary_scratch
 from touchline.schema import DATES, DIVISIONS, FACTS, STAR_TABLES, TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
-from touchline.sources.text_files import read_lines
-from touchline.views import materialized, publishing
-from touchline.warehouse import deliveries, facts, integrity
+from touchline.views import publishing
+from touchline.warehouse import integrity
 from touchline.warehouse.dimensions import Loaded
 from touchline.warehouse.layout import create_tables
-from touchline.warehouse.loading import load_feed, row_counts
+from touchline.warehouse.loading import load_csv, load_feed, row_counts
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,7 @@ class Inspection:
 
 def inspect(store: TableStore) -> Inspection:
     """Find the state of a warehouse. Reads at most one row of each table."""
-    present = sorted(set(STAR_TABLES) & set(store.tables()))
-    missing = sorted(set(STAR_TABLES) - set(present))
+    present, missing = _present_and_missing(store)
     if missing:
         state = State.PARTIAL if present else State.FRESH
     elif store.mark(_BUILD_OPEN):
@@ -75,29 +74,36 @@ def inspect(store: TableStore) -> Inspection:
     return Inspection(state, present, missing)
 
 
+def ensure_tables(store: TableStore) -> None:
+    """Create the four tables where none exists. If only some exist, somebody has to find out why."""
+    present, missing = _present_and_missing(store)
+    if present and missing:
+        raise PartialSchemaError(
+            f"The warehouse at {store.location} has the tables {present} but lacks {missing}. "
+            "Restore the missing tables, or reset it."
+        )
+    create_tables(store)
+
+
 def build(store: TableStore, load: Callable[[], dict[str, Loaded]]) -> Inspection:
     """Run `load` unless the warehouse is populated. Returns the state in which it was found.
 
-    Tables are created only where none exists. If only some exist, somebody has to find out why, so
-    the build aborts and touches nothing. Completion is recorded last, after the loaded tables have
-    been verified; until then the warehouse does not count as populated and the next build goes on.
+    A partial schema aborts the build before anything is written. Completion is recorded last, once
+    the loaded tables are verified; until then the warehouse is not populated and a new build goes on.
     """
     found = inspect(store)
     log.info("The warehouse at %s is %s: %s.", store.location, found.state.name, found.state.value)
-    if found.state is State.PARTIAL:
-        raise PartialSchemaError(
-            f"The warehouse at {store.location} has the tables {found.present} but lacks {found.missing}. "
-            "Restore the missing tables, or reset it."
-        )
-    if found.state is not State.POPULATED:
-        before = row_counts(store)
-        with store.transaction():
-            create_tables(store)
-            store.set_mark(_BUILD_OPEN, True)
-        expected = {name: before.get(name, 0) + loaded.inserted for name, loaded in load().items()}
-        integrity.verify(Star(store.read), expected)
-        with store.transaction():
-            store.set_mark(_BUILD_OPEN, None)
+    if found.state is State.POPULATED:
+        return found
+    with store.transaction():
+        ensure_tables(store)
+        store.set_mark(_BUILD_OPEN, True)
+    before = row_counts(store)
+    with temporary_scratch(store.spark):
+        expected = {name: before[name] + loaded.inserted for name, loaded in load().items()}
+    integrity.verify(Star(store.read), expected)
+    with store.transaction():
+        store.set_mark(_BUILD_OPEN, None)
     return found
 
 
@@ -116,16 +122,10 @@ def build_from_csv(
     Files count in the order of their paths. Refused files, malformed lines and rejected records are
     quarantined and don't stop the load. Any failure is logged and raised.
     """
-
-    def load() -> dict[str, Loaded]:
-        parsed = csv_records.parse(read_lines(spark, csv_folder))
-        quarantine.set_aside_unreadable(store, parsed)
-        repairs = cleaning.known_name_fixes(spark) if fixes is None else fixes
-        return load_feed(store, screen(parsed.records, repairs, as_of), quarantine.CSV_RECORDS)
-
     try:
         store = TableStore(spark, location)
-        build(store, load)
+        repairs = known_name_fixes(spark) if fixes is None else fixes
+        build(store, lambda: load_csv(store, csv_folder, repairs, as_of))
         publishing.publish_and_follow(store)
     except Exception:
         log.exception("Building the warehouse at %s from %s failed.", location, csv_folder)
@@ -134,7 +134,7 @@ def build_from_csv(
 
 
 def reset(store: TableStore, *, confirm: bool = False) -> None:
-    """Drop the views, the facts, the dimensions and all that was derived from them, if they exist.
+    """Drop the views, the facts, the dimensions and all other tables, and forget every job's progress.
 
     The files stay, because deleting them cannot be undone; no later load will see them.
     """
@@ -142,9 +142,12 @@ def reset(store: TableStore, *, confirm: bool = False) -> None:
         raise ResetNotConfirmedError(f"Resetting {store.location} drops all its tables and must be confirmed.")
     publishing.withdraw(store)
     with store.transaction():
-        materialized.drop(store)
-        for name in (FACTS, DIVISIONS, DATES, TEAMS, *LEGACY_TABLES, *quarantine.KEYS, deliveries.LOG_TABLE):
+        for name in (FACTS, DIVISIONS, DATES, TEAMS, *LEGACY_TABLES, *store.tables()):
             store.drop(name)
-        for mark in (_BUILD_OPEN, facts.ID_CEILING):
-            store.set_mark(mark, None)
+        store.clear_marks()
     log.warning("The warehouse at %s was reset.", store.location)
+
+
+def _present_and_missing(store: TableStore) -> tuple[list[str], list[str]]:
+    required, existing = set(STAR_TABLES), set(store.tables())
+    return sorted(required & existing), sorted(required - existing)

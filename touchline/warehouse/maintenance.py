@@ -1,0 +1,32 @@
+"""Upkeep of a table store that has taken many loads."""
+
+from touchline.sources.files import Folder
+from touchline.sources.store import WRITE_PREFIX, TableStore
+
+
+def compact(store: TableStore, table: str) -> int:
+    """Rewrite those partitions of a table that are spread over several folders. Returns the rows written."""
+    partitions = store.partitions(table)
+    scattered = [partition for partition in partitions if len(store.folders(table, [partition])) > 1]
+    chosen = scattered if partitions else None
+    if len(store.folders(table, chosen)) < 2:
+        return 0
+    with store.transaction():
+        return store.replace(table, store.read(table, chosen), chosen)
+
+
+def unused_folders(store: TableStore) -> list[str]:
+    """The data folders under the store's location that no table needs any more.
+
+    They are left by failed jobs, rewrites and resets. The library only lists them: whether running
+    jobs or older readers still use them, and when to delete them, is for the operator to decide.
+    """
+    used = {folder.partition("/part=")[0] for table in store.tables() for folder in store.folders(table)}
+    tables = [name for name in Folder(store.spark, store.location).names() if not name.startswith("_")]
+    written = [
+        f"{store.location}/{table}/{name}"
+        for table in tables
+        for name in Folder(store.spark, f"{store.location}/{table}").names()
+        if name.startswith(WRITE_PREFIX)
+    ]
+    return [folder for folder in written if folder not in used]

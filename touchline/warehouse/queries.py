@@ -176,9 +176,7 @@ def map_dimension_keys(spark: SparkSession, folder: str, as_of: date = AS_OF, st
     keys = ("division_key", "home_team_key", "away_team_key")
     is_mapped = f"{' AND '.join(f'{key} IS NOT NULL' for key in keys)} AS is_mapped"
     mapped = facts.with_dimension_keys(rows, read_star(spark, folder))
-    mapped = mapped.selectExpr("row_id", "date_key", "season", *keys, is_mapped)
-    facts.check_mapped(mapped, strict)
-    return mapped
+    return facts.check_mapped(mapped.selectExpr("row_id", "date_key", "season", *keys, is_mapped), strict)
 
 
 def load_staged_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +202,11 @@ def key_uniqueness_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.key_uniqueness(read_star(spark, folder))
 
 
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals and the span of days per season and division, to hold against the source's figures."""
+    return integrity.control_totals(read_star(spark, folder))
+
+
 def ignored_corrections(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The feed rows that an insert-only load ignores although they bring another score."""
     loadable = cleaning.loadable_rows(*read_feed(spark, folder), as_of)
@@ -212,8 +215,7 @@ def ignored_corrections(spark: SparkSession, folder: str, as_of: date = AS_OF) -
 
 def upsert_score_corrections(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Merge the feed so that the latest score of each match stands, and list what changed."""
-    loadable = cleaning.loadable_rows(*read_feed(spark, folder), as_of)
-    return corrections.upsert_scores(working_copy(spark, folder), loadable)
+    return corrections.upsert_feed(working_copy(spark, folder), screen(*read_feed(spark, folder), as_of))
 
 
 def restate_seasons(spark: SparkSession, folder: str, styles: Mapping[str, str] = STYLE_CHANGES) -> DataFrame:

@@ -3,7 +3,7 @@ WITH offers AS (
     SELECT DISTINCT *, try_cast(home_elo::VARCHAR AS DECIMAL(7, 2)) AS home_rating,
            try_cast(away_elo::VARCHAR AS DECIMAL(7, 2)) AS away_rating
     FROM staged_matches
-), judged AS (
+), checked AS (
     SELECT offers.*, CASE
         WHEN offers.season IS NULL OR list_count([date_key, offers.division_key, home_team_key, away_team_key]) < 4
             THEN 'null_key'
@@ -18,7 +18,7 @@ WITH offers AS (
     FROM offers LEFT JOIN fact_matches USING (date_key, home_team_key, away_team_key)
 )
 SELECT stage_id,
-       coalesce(refusal, if(stage_id = min(stage_id) OVER (PARTITION BY refusal, date_key, home_team_key, away_team_key),
-                            'inserted', 'repeat')) AS outcome,
+       coalesce(refusal, if(stage_id = min(stage_id) OVER same_match, 'inserted', 'repeat')) AS outcome,
        if(outcome = 'inserted', home_rating, NULL) AS home_elo, if(outcome = 'inserted', away_rating, NULL) AS away_elo
-FROM judged
+FROM checked
+WINDOW same_match AS (PARTITION BY refusal, date_key, home_team_key, away_team_key)

@@ -1,12 +1,12 @@
--- uses: judged_rows, column_limit_violations, named_matches
+-- uses: checked_rows, column_limit_violations, named_matches
 WITH counted AS (
     SELECT delivery_id, count(*) AS rows_received, count(*) FILTER (failed_rule IS NULL) AS rows_clean,
            count(*) FILTER (row_id IN (SELECT row_id FROM column_limit_violations)) AS rows_unloadable,
            count(*) FILTER (failed_rule IS NULL AND division_name IS NULL) AS unmapped_divisions
-    FROM judged_rows GROUP BY delivery_id
+    FROM checked_rows GROUP BY delivery_id
 ), winners AS (
     SELECT match_date AS full_date, home_team, away_team, arg_min(delivery_id, row_id) AS delivery_id
-    FROM judged_rows JOIN counted USING (delivery_id)
+    FROM checked_rows JOIN counted USING (delivery_id)
     WHERE failed_rule IS NULL AND rows_unloadable = 0 GROUP BY ALL
 ), inserted AS (
     SELECT delivery_id, count(*) AS rows_inserted

@@ -21,16 +21,16 @@ def load_staged(store: TableStore, staged: DataFrame) -> DataFrame:
     'column_limit', 'unknown_key', 'already_stored', 'repeat' and 'inserted', and for inserted rows the
     Elo ratings as they were stored.
     """
-    judged, figures = materialize_with(
-        _judged(store, staged.distinct()),
+    checked, figures = materialize_with(
+        _checked(store, staged),
         rows="count(*)",
         lowest="coalesce(min(stage_id), 0)",
         highest="coalesce(max(stage_id), 0)",
     )
-    wanted = judged.where("reason IS NULL AND NOT already_stored")
+    wanted = checked.where("reason IS NULL AND NOT already_stored")
     typed = wanted.withColumns({name: F.col(name).try_cast(ELO_TYPE) for name in ELO_MEASURES})
     winners = first_copies(typed.select("stage_id", *facts.FACT_VALUES), MATCH_KEYS, "stage_id")
-    broken = judged.where("reason IS NOT NULL").drop("already_stored")
+    broken = checked.where("reason IS NOT NULL").drop("already_stored")
 
     earlier_folders = store.folders(FACTS)
     writes = {
@@ -45,17 +45,18 @@ def load_staged(store: TableStore, staged: DataFrame) -> DataFrame:
     inserted = first_ids.join(new_facts, list(MATCH_KEYS)).select("stage_id", "match_id", *ELO_MEASURES)
     outcome = """CASE WHEN reason IS NOT NULL THEN reason WHEN already_stored THEN 'already_stored'
                       WHEN match_id IS NULL THEN 'repeat' ELSE 'inserted' END AS outcome"""
-    verdicts = judged.select("stage_id", "reason", "already_stored")
-    return verdicts.join(inserted, "stage_id", "left").selectExpr("stage_id", outcome, *ELO_MEASURES)
+    findings = checked.select("stage_id", "reason", "already_stored")
+    return findings.join(inserted, "stage_id", "left").selectExpr("stage_id", outcome, *ELO_MEASURES)
 
 
-def _judged(store: TableStore, staged: DataFrame) -> DataFrame:
+def _checked(store: TableStore, staged: DataFrame) -> DataFrame:
     """Add `reason`, the first constraint that a row breaks, and whether its match is `already_stored`."""
-    rows = staged
+    rows = staged.distinct()
     for column, (table, key) in FOREIGN_KEYS.items():
         known = store.read(table).selectExpr(f"{key} AS {column}", f"true AS known_{column}")
         rows = rows.join(known, column, "left")
-    rows = rows.join(store.read(FACTS).selectExpr(*MATCH_KEYS, "true AS stored"), list(MATCH_KEYS), "left")
+    stored = facts.stored_among(store.read(FACTS), staged).selectExpr(*MATCH_KEYS, "true AS stored")
+    rows = rows.join(stored, list(MATCH_KEYS), "left")
 
     breaches = {
         "null_key": [f"{name} IS NULL" for name in ("season", *FOREIGN_KEYS)],
