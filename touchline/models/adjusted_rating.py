@@ -22,9 +22,29 @@ log = logging.getLogger(__name__)
 # Each team counts as having drawn this many more matches against an average one.
 PRIOR_MATCHES = 10
 
-# Per team: `gap` is the right side of its equation minus the left, `direction` the way its rating moves
-# next, and `slope` how fast that move closes the gap. Sums over teams weigh them by `weight`.
-_STATE = ("team_key", "weight", "rating", "gap", "direction", "slope")
+# One step. Per team, `gap` is the right side of its equation minus the left, `direction` is the way its
+# rating moves, `slope` is how fast that move closes the gap, and `gap_slope` is how fast the gap would
+# close if all ratings moved along their gaps. Sums over teams weigh each by `weight`.
+_STEP = """
+    WITH aimed AS (
+        SELECT team_key, weight, rating, gap,
+               gap + :momentum * direction AS direction, gap_slope + :momentum * slope AS slope
+        FROM {state}
+    ), moved AS (
+        SELECT team_key, weight, rating + :step_size * direction AS rating, gap - :step_size * slope AS gap,
+               direction, slope
+        FROM aimed
+    ), terms AS (
+        SELECT *, NULL AS pull FROM moved
+        UNION ALL
+        SELECT pair.team_key, NULL, NULL, NULL, NULL, NULL, matches * gap
+        FROM {pairs} pair LEFT JOIN moved ON moved.team_key = pair.opponent_key
+    )
+    SELECT team_key, max(weight) AS weight, max(rating) AS rating, max(gap) AS gap, max(direction) AS direction,
+           max(slope) AS slope, max(gap) - sum(pull) / max(weight) AS gap_slope
+    FROM terms
+    GROUP BY team_key
+"""
 
 
 def opponent_adjusted_rating(star: Star, tolerance: float = 0.0005, max_steps: int = 1000) -> DataFrame:
@@ -37,9 +57,9 @@ def opponent_adjusted_rating(star: Star, tolerance: float = 0.0005, max_steps: i
     start = pairs.groupBy("team_key").agg(
         weight.alias("weight"),
         ((F.sum("margin") - home_advantage * F.sum("home_surplus")) / weight).alias("gap"),
-        *named(rating="0D", direction="0D", slope="0D"),
+        *named(rating="0D", direction="0D", slope="0D", gap_slope="0D"),
     )
-    ratings = _solve(pairs.select("team_key", "opponent_key", "matches"), start, tolerance, max_steps)
+    ratings = _solve(pairs, start, tolerance, max_steps)
     return star.with_team_name(ratings).select(
         "team_name", *named(matches=f"weight - {PRIOR_MATCHES}"), home_advantage.alias("home_advantage"), "rating"
     )
@@ -64,10 +84,12 @@ def _pairs(facts: DataFrame) -> DataFrame:
 
 
 def _solve(pairs: DataFrame, state: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    step_size, last_norm = 1.0, float("inf")
+    """Take steps until the gaps are small. The first has size 0 and only measures the starting point."""
+    momentum = step_size = last_norm = 0.0
     for step in range(max_steps):
+        scalars = {"momentum": momentum, "step_size": step_size}
         state, sums = materialize_with(
-            _with_gap_slope(state, pairs),
+            pairs.sparkSession.sql(_STEP, scalars, state=state, pairs=pairs),
             worst="coalesce(max(abs(gap)), 0)",
             norm="sum(weight * gap * gap)",
             curvature="sum(weight * gap * gap_slope)",
@@ -75,20 +97,9 @@ def _solve(pairs: DataFrame, state: DataFrame, tolerance: float, max_steps: int)
         log.info("Step %d: the equations are off by at most %.6f.", step, sums["worst"])
         if sums["worst"] <= tolerance:
             return state
-        momentum, last_norm = sums["norm"] / last_norm, sums["norm"]
-        step_size = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / step_size)
-        direction, slope = f"(gap + {momentum!r}D * direction)", f"(gap_slope + {momentum!r}D * slope)"
-        moved = {"rating": f"rating + {step_size!r}D * {direction}", "gap": f"gap - {step_size!r}D * {slope}"}
-        state = state.select("team_key", "weight", *named(**moved, direction=direction, slope=slope))
+        norm, curvature = sums["norm"], sums["curvature"]
+        if step:
+            momentum = norm / last_norm
+            curvature -= momentum * norm / step_size
+        step_size, last_norm = norm / curvature, norm
     raise NotConvergedError(f"The ratings did not settle within {max_steps} steps.")
-
-
-def _with_gap_slope(state: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add `gap_slope`: how fast each team's gap would close if all ratings moved along their gaps."""
-    pulls = pairs.join(state.selectExpr("team_key AS opponent_key", "gap"), "opponent_key")
-    own_values = {name: f"max({name})" for name in _STATE[1:]}
-    return (
-        state.unionByName(pulls.selectExpr("team_key", "matches * gap AS pull"), allowMissingColumns=True)
-        .groupBy("team_key")
-        .agg(*named(**own_values, gap_slope="max(gap) - sum(pull) / max(weight)"))
-    )

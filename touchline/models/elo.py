@@ -1,20 +1,41 @@
 """Elo-style ratings from results alone, so that teams the source never rated get one too."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.functions.dates import MATCH_YEAR
 from touchline.functions.scores import expected_score
 from touchline.operators.sides import both_sides, decided
-from touchline.plans.lineage import scratch_store
+from touchline.plans.lineage import materialize, scratch_path, scratch_store
 from touchline.sources.tables import Star
 
-START_RATING = 1500.0
+START_RATING = 1500
 # A year moves a rating by YEAR_WEIGHT * (score - expected score) / (matches + DAMPING_MATCHES).
 YEAR_WEIGHT = 400
 DAMPING_MATCHES = 10
 
+_LEAD = f"nvl(own.rating, {START_RATING}) - nvl(other.rating, {START_RATING})"
+
+# The rating of every team seen so far after one more year, with its matches in that year.
+_AFTER_YEAR = f"""
+    WITH surprises AS (
+        SELECT pair.*, score - pair.matches * {expected_score(_LEAD)} AS surprise
+        FROM {{pairs}} pair
+        LEFT JOIN {{ratings}} own ON own.team_key = pair.team_key
+        LEFT JOIN {{ratings}} other ON other.team_key = pair.opponent_key
+    ), terms AS (
+        SELECT stack(2, team_key, surprise, opponent_key, -surprise) AS (team_key, surprise), matches, NULL AS rating
+        FROM surprises
+        UNION ALL
+        SELECT team_key, 0, 0, rating FROM {{ratings}}
+    )
+    SELECT team_key, sum(matches) AS matches,
+           nvl(max(rating), {START_RATING})
+               + {YEAR_WEIGHT} * sum(surprise) / (sum(matches) + {DAMPING_MATCHES}) AS rating
+    FROM terms
+    GROUP BY team_key
+"""
+
 
 def elo_from_results(star: Star) -> DataFrame:
     """Each team's number of decided matches in every year in which it has one, and its rating after it.
@@ -22,37 +43,22 @@ def elo_from_results(star: Star) -> DataFrame:
     Ratings stand still within a year. So the facts are read once, into one row per year and pair of
     teams, and each year then takes one job over its own pairs and the ratings of the year before.
     """
-    work = scratch_store(star.facts.sparkSession, "elo")
+    spark = star.facts.sparkSession
     pairs = (
         both_sides(decided(star.facts))
         .where("team_key < opponent_key")
         .groupBy(*named(year=MATCH_YEAR), "team_key", "opponent_key")
         .agg(*named(matches="count(*)", score="count_if(won) + count_if(drawn) / 2"))
     )
-    history = []
+    work = scratch_store(spark, "pairs")
     with work.transaction():
         work.create("pairs", pairs.schema, partition_by="year")
         work.append("pairs", pairs)
-        work.create("ratings", pairs.selectExpr("team_key", "year", "matches", "score AS rating").schema)
-        for year in work.partitions("pairs"):
-            ratings = _after_year(work.read("ratings"), work.read("pairs", [year]))
-            work.replace("ratings", ratings.withColumn("year", F.lit(year)))
-            history += work.folders("ratings")
-    played = work.read_folders("ratings", history).where("matches > 0")
-    return star.with_team_name(played).select("team_name", "year", "matches", "rating")
-
-
-def _after_year(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rating of every team seen so far after one more year, with its matches in that year."""
-    for key in ("team_key", "opponent_key"):
-        pairs = pairs.join(ratings.selectExpr(f"team_key AS {key}", f"rating AS {key}_rating"), key, "left")
-    lead = f"nvl(team_key_rating, {START_RATING}D) - nvl(opponent_key_rating, {START_RATING}D)"
-    surprises = pairs.selectExpr("*", f"score - matches * {expected_score(lead)} AS surprise").selectExpr(
-        "matches", "stack(2, team_key, surprise, opponent_key, -surprise) AS (team_key, surprise)"
-    )
-    change = f"{YEAR_WEIGHT} * sum(surprise) / (sum(matches) + {DAMPING_MATCHES})"
-    return (
-        surprises.unionByName(ratings.select("team_key", "rating"), allowMissingColumns=True)
-        .groupBy("team_key")
-        .agg(*named(matches="nvl(sum(matches), 0)", rating=f"nvl(max(rating), {START_RATING}D) + nvl({change}, 0)"))
-    )
+
+    years, folder = work.partitions("pairs"), scratch_path(spark, "ratings")
+    ratings = unrated = pairs.selectExpr("team_key", "matches", "score AS rating", "year").where("false")
+    for year in years:
+        after_year = spark.sql(_AFTER_YEAR, pairs=work.read("pairs", [year]), ratings=ratings)
+        ratings = materialize(after_year, f"{folder}/year={year}")
+    history = spark.read.schema(unrated.schema).parquet(folder) if years else unrated
+    return star.with_team_name(history.where("matches > 0")).select("team_name", "year", "matches", "rating")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from touchline.errors import TouchlineError
 from touchline.functions.columns import named
 from touchline.sources.files import Folder
-from touchline.sources.store import TableStore
+from touchline.sources.store import NO_SUCCESS_FILE, TableStore
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
@@ -42,16 +42,16 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from shared storage.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back from a new folder in shared storage, by default any.
 
     Unlike a cache, the written table survives lost executors. Unlike `checkpoint()`, it lets later
     steps read only the columns they need, and it gives the optimizer a measured size, so that it is
     broadcast only if it really is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    path = path or scratch_path(spark, "rows")
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,6 +37,8 @@ STORED_MEASURES = (*SCORE, *(name for name in MEASURES if name not in SCORE))
 # A match is identified by its day and its two teams: by name in the feed, by key in the warehouse.
 MATCH_NAMES = ("match_date", "home_team", "away_team")
 MATCH_KEYS = ("date_key", "home_team_key", "away_team_key")
+# All that a load needs of a feed row to decide whether and under which keys it is stored.
+IDENTITY_COLUMNS = ("row_id", "division_name", *MATCH_NAMES)
 
 # The longest text, in code points, that the warehouse stores in each column.
 MAX_LENGTH = {

@@ -22,6 +22,8 @@ from touchline.sources.files import Folder
 Partitions = Collection[int] | None
 
 WRITE_PREFIX = "write-"
+# Nothing reads a folder before its write has returned, so Hadoop's marker file would only cost time.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class TableStore:
@@ -170,17 +172,14 @@ def _write(rows: DataFrame, folder: str, partition_by: str | None) -> tuple[int,
 
     Rebalancing merges small partitions and splits large ones, so a busy year is written by many tasks.
     """
+    if partition_by is not None:
+        rows = rows.withColumn("part", F.expr(partition_by))
+    keys = [] if partition_by is None else ["part"]
     written = Observation()
+    figures = named(rows="count(*)", **{key: f"collect_set({key})" for key in keys})
+    even = rows.hint("rebalance", *keys).observe(written, *figures)
+    even.write.options(**NO_SUCCESS_FILE).partitionBy(*keys).parquet(folder)
+    count = written.get["rows"]
     if partition_by is None:
-        rows.hint("rebalance").observe(written, *named(rows="count(*)")).write.parquet(folder)
-        count = written.get["rows"]
         return count, {folder: None} if count else {}
-    (
-        rows.withColumn("part", F.expr(partition_by))
-        .hint("rebalance", "part")
-        .observe(written, *named(rows="count(*)", parts="collect_set(part)"))
-        .write.partitionBy("part")
-        .parquet(folder)
-    )
-    figures = written.get
-    return figures["rows"], {f"{folder}/part={part}": part for part in sorted(figures["parts"])}
+    return count, {f"{folder}/part={part}": part for part in sorted(written.get["part"])}

@@ -5,7 +5,7 @@ that hold such rows. Match ids and all other values stay as they are.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from touchline.feed import quarantine
 from touchline.feed.screening import Extent, ScreenedFeed
 from touchline.functions.columns import named
-from touchline.functions.dates import MATCH_YEAR, SEASON_STYLES, from_date_key, season_label
+from touchline.functions.dates import SEASON_STYLES, from_date_key, season_label
 from touchline.operators.copies import last_copies
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
-from touchline.schema import DIVISIONS, FACTS, FEED_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
+from touchline.schema import DIVISIONS, FACTS, FOREIGN_KEYS, IDENTITY_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.warehouse.dimensions import load_dimensions
-from touchline.warehouse.facts import append_facts, with_dimension_keys, with_match_keys
+from touchline.warehouse.facts import append_facts, stored_among, with_dimension_keys, with_match_keys
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def ignored_corrections(star: Star, loadable: DataFrame) -> DataFrame:
         *named(first="min_by(offered, row_id)", unanimous="min(offered) = max(offered)")
     )
     disputed = materialize(
-        per_match.join(_stored_scores(offers, star.teams, star.facts), list(MATCH_NAMES), "left")
+        _with_stored_score(per_match, star.teams, star.facts)
         .where("NOT unanimous OR stored != first")
         .select(*MATCH_NAMES, *named(kept_from="nvl2(stored, 'warehouse', 'feed')", kept="nvl(stored, first)"))
     )
@@ -57,24 +57,25 @@ def upsert_feed(store: TableStore, screened: ScreenedFeed) -> DataFrame:
     An unknown match is inserted whole; a stored one gets only its full-time goals and result replaced.
     Returns the inserted and updated matches with their stored score and the one they had before.
     """
-    teams = store.read(TEAMS)
-    stored = _stored_scores(screened.loadable, teams, store.read(FACTS, screened.extent.years))
-    latest = last_copies(screened.loadable.select(*FEED_COLUMNS), MATCH_NAMES, "row_id")
-    differing = latest.join(stored, list(MATCH_NAMES), "left").where(f"NOT stored <=> {_SCORE}")
+    latest = last_copies(screened.loadable.select(*IDENTITY_COLUMNS, *SCORE), MATCH_NAMES, "row_id")
+    compared = _with_stored_score(latest, store.read(TEAMS), store.read(FACTS, screened.extent.years))
     changes, figures = materialize_with(
-        differing, years=_years_of("match_id IS NOT NULL"), **Extent.aggregates("match_id IS NULL")
+        compared.where(f"NOT stored <=> {_SCORE}").drop(*MATCH_KEYS),
+        years="collect_set(IF(match_id IS NULL, NULL, year(match_date)))",
+        **Extent.aggregates("match_id IS NULL"),
     )
     years = figures.pop("years")
-    unknown, extent = changes.where("match_id IS NULL").select(*FEED_COLUMNS), Extent(**figures)
+    unknown, extent = changes.where("match_id IS NULL"), Extent(**figures)
     steps = {
         "quarantine": lambda: quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected),
         "dimensions": lambda: load_dimensions(store, unknown, extent),
-        "updates": lambda: _update_facts(store, changes.where("match_id IS NOT NULL"), SCORE, years),
+        "updates": lambda: _set_scores(store, changes.where("match_id IS NOT NULL"), years),
     }
     with store.transaction():
         side_by_side(store.spark, steps)
         if extent.rows:
-            append_facts(store, with_dimension_keys(unknown, Star(store.read)), "row_id", extent.row_ids)
+            keys = with_dimension_keys(unknown, Star(store.read)).select("row_id", "season", *FOREIGN_KEYS)
+            append_facts(store, screened.loadable.join(keys, "row_id"), "row_id", extent.row_ids)
 
     changed = with_match_keys(changes.select(*MATCH_NAMES, "row_id", "match_id", "stored"), store.read(TEAMS))
     now = store.read(FACTS, {*years, *extent.years}).select(*MATCH_KEYS, *SCORE)
@@ -99,44 +100,37 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
     division = F.col("division_name")
     style = F.coalesce(*(F.when(division == name, style) for name, style in styles.items()), "season_style")
     restyled = store.read(DIVISIONS).withColumn("season_style", style)
-    relabelled = (
-        store.read(FACTS)
-        .join(restyled.where(division.isin(*styles)), "division_key")
-        .withColumns({"old_season": F.col("season"), "full_date": from_date_key()})
-        .withColumn("season", season_label("full_date"))
-        .where("season != old_season")
-        .select("match_id", "date_key", "division_name", "full_date", "old_season", "season")
-    )
-    changes, figures = materialize_with(relabelled, years=_years_of("true"))
+    chosen, label = restyled.where(division.isin(*styles)), season_label("full_date")
+
+    def matches_of_chosen(years: list[int] | None = None) -> DataFrame:
+        return store.read(FACTS, years).join(chosen, "division_key")
+
+    shown = ("match_id", "division_name", "full_date", "season AS old_season")
+    mislabelled = matches_of_chosen().withColumn("full_date", from_date_key()).where(F.col("season") != label)
+    changes, figures = materialize_with(mislabelled.selectExpr(*shown), years="collect_set(year(full_date))")
     years = figures["years"]
+    rewritten = store.read(FACTS, years).join(chosen, "division_key", "left").withColumn("full_date", from_date_key())
     with store.transaction():
         store.replace(DIVISIONS, restyled)
-        _update_facts(store, changes, ["season"], years)
-    now = store.read(FACTS, years).selectExpr("match_id", "season AS new_season")
-    return changes.join(now, "match_id").select("match_id", "division_name", "full_date", "old_season", "new_season")
+        if years:
+            store.replace(FACTS, rewritten.withColumn("season", F.coalesce(label, "season")), years)
+    return changes.join(matches_of_chosen(years).selectExpr("match_id", "season AS new_season"), "match_id")
 
 
-def _stored_scores(matches: DataFrame, teams: DataFrame, facts: DataFrame) -> DataFrame:
-    """Those of the named matches that are stored, each once, with `match_id` and the `stored` score.
+def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add `match_id` and the `stored` score to distinct named matches; both are null for an unknown one."""
+    keyed = materialize(with_match_keys(matches, teams))
+    stored = stored_among(facts, keyed).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored")
+    return keyed.join(stored, list(MATCH_KEYS), "left")
 
-    Their keys are written out first: if they are few, Spark broadcasts them and only scans the facts.
-    """
-    known = materialize(with_match_keys(matches.select(*MATCH_NAMES).distinct(), teams).dropna())
-    return facts.join(known, list(MATCH_KEYS)).selectExpr(*MATCH_NAMES, "match_id", "date_key", f"{_SCORE} AS stored")
 
-
-def _update_facts(store: TableStore, changes: DataFrame, columns: Sequence[str], years: list[int]) -> None:
-    """Set columns of the facts to the non-null values that `changes` has for their `match_id`."""
+def _set_scores(store: TableStore, corrected: DataFrame, years: list[int]) -> None:
+    """Rewrite the years' facts with the scores that `corrected` has for their `match_id`."""
     if not years:
         return
-    new_values = changes.selectExpr("match_id", *(f"{name} AS new_{name}" for name in columns))
-    joined = store.read(FACTS, years).join(new_values, "match_id", "left")
-    updated = joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in columns})
-    log.info("Rewrote %d facts to change %s.", store.replace(FACTS, updated, years), ", ".join(columns))
-
-
-def _years_of(condition: str) -> str:
-    return f"collect_set(IF({condition}, {MATCH_YEAR}, NULL))"
+    joined = store.read(FACTS, years).join(corrected.selectExpr("match_id", f"{_SCORE} AS new"), "match_id", "left")
+    updated = joined.withColumns({name: F.coalesce(f"new.{name}", name) for name in SCORE})
+    log.info("Rewrote %d facts of %d years to correct scores.", store.replace(FACTS, updated, years), len(years))
 
 
 def _flat(score: str, prefix: str) -> list[str]:

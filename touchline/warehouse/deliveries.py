@@ -3,16 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.feed import quarantine
 from touchline.feed.screening import COLUMN_LIMIT, Extent, ScreenedFeed
 from touchline.functions.columns import named
+from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
+from touchline.schema import IDENTITY_COLUMNS
 from touchline.sources.store import TableStore
 from touchline.warehouse import facts
 from touchline.warehouse.dimensions import load_dimensions
-from touchline.warehouse.loading import new_facts
+from touchline.warehouse.loading import new_match_keys
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +39,30 @@ def load_deliveries(store: TableStore, screened: ScreenedFeed) -> DataFrame:
     All deliveries are checked in one aggregation before anything is written, and the accepted ones are
     loaded together. Returns the delivery log, which holds the latest outcome of each delivery.
     """
-    findings, figures = materialize_with(delivery_statuses(screened), refused="count_if(status = 'refused')")
+    statuses, figures = materialize_with(delivery_statuses(screened), refused="count_if(status = 'refused')")
     log.log(logging.WARNING if figures["refused"] else logging.INFO, "Refused %d deliveries.", figures["refused"])
-    accepted = screened.loadable.join(findings.where("status = 'loaded'"), "delivery_id", "left_semi")
+    steps = {
+        "quarantine": lambda: quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected),
+        "insert": lambda: _insert(store, screened.loadable, statuses.where("status = 'loaded'")),
+    }
     with store.transaction():
-        quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected)
-        inserted = _insert(store, accepted).groupBy("delivery_id").agg(F.count("*").alias("rows_inserted"))
-        outcomes = findings.join(inserted, "delivery_id", "left").fillna(0, ["rows_inserted"])
+        inserted = side_by_side(store.spark, steps)["insert"]
+        counts = inserted.groupBy("delivery_id").agg(*named(rows_inserted="count(*)"))
+        outcomes = statuses.join(counts, "delivery_id", "left").fillna(0, ["rows_inserted"])
         store.create(LOG_TABLE, outcomes.schema)
-        earlier = store.read(LOG_TABLE).join(findings, "delivery_id", "left_anti")
+        earlier = store.read(LOG_TABLE).join(statuses, "delivery_id", "left_anti")
         store.replace(LOG_TABLE, outcomes.unionByName(earlier))
     return store.read(LOG_TABLE)
 
 
-def _insert(store: TableStore, matches: DataFrame) -> DataFrame:
-    """Load typed feed rows and return those that became facts."""
-    extent = Extent.of(matches)
+def _insert(store: TableStore, loadable: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Load the rows of the given deliveries and return those that became facts."""
+    accepted = loadable.join(deliveries, "delivery_id", "left_semi")
+    accepted, figures = materialize_with(accepted.select(*IDENTITY_COLUMNS), **Extent.aggregates())
+    extent = Extent(**figures)
     if not extent.rows:
-        return matches
-    load_dimensions(store, matches, extent)
-    new = materialize(new_facts(store, matches, extent, keep=["delivery_id"]))
+        return loadable.where("false")
+    load_dimensions(store, accepted, extent)
+    new = loadable.join(materialize(new_match_keys(store, accepted, extent)), "row_id")
     facts.append_facts(store, new, "row_id", extent.row_ids)
     return new

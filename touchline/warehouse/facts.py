@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline.errors import UnmappedNamesError
 from touchline.functions.dates import season_label, to_date_key
-from touchline.operators.copies import first_copies
 from touchline.operators.ranking import with_row_numbers
 from touchline.plans.lineage import materialize_with
-from touchline.schema import FACTS, MATCH_KEYS, SCHEMAS
+from touchline.schema import FACTS, MATCH_KEYS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 
 log = logging.getLogger(__name__)
 
-# All columns of a fact but its id.
-FACT_VALUES = tuple(name for name in SCHEMAS[FACTS].names if name != "match_id")
-
 # The store's mark for a number that no match id is above. It saves each load a scan of all ids.
 ID_CEILING = "match_id_ceiling"
 
@@ -40,13 +36,13 @@ def with_dimension_keys(matches: DataFrame, star: Star) -> DataFrame:
     return keyed.withColumn("season", season_label("match_date"))
 
 
-def check_mapped(mapped: DataFrame, strict: bool) -> DataFrame:
+def check_mapped(mapped: DataFrame, strict: bool, copies: str = "1") -> DataFrame:
     """Write out key-mapped rows, counting those whose home team, away team or division has no key.
 
-    The three counts are logged; if `strict`, any such row is an error.
+    The three counts are logged; if `strict`, any such row is an error. A row counts `copies` times.
     """
     keys = {"home teams": "home_team_key", "away teams": "away_team_key", "divisions": "division_key"}
-    lacking = {label: f"count_if({key} IS NULL)" for label, key in keys.items()}
+    lacking = {label: f"coalesce(sum(IF({key} IS NULL, {copies}, 0)), 0)" for label, key in keys.items()}
     checked, counts = materialize_with(mapped, **lacking)
     summary = ", ".join(f"{count} {label}" for label, count in counts.items())
     if strict and any(counts.values()):
@@ -56,18 +52,12 @@ def check_mapped(mapped: DataFrame, strict: bool) -> DataFrame:
 
 
 def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored facts of the matches in `offered`, a written table with their keys.
+    """The stored facts of the matches whose keys `offered` holds, each once.
 
     An outer or anti join from the offers would always shuffle the whole history. In this semi join,
     Spark broadcasts the offers if their files are small, and the history is then only scanned.
     """
-    return stored.join(offered.select(*MATCH_KEYS).distinct(), list(MATCH_KEYS), "left_semi")
-
-
-def unstored_matches(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first feed row of each match that is not stored. Both steps share one shuffle."""
-    first_rows = first_copies(keyed, MATCH_KEYS, "row_id")
-    return first_rows.join(stored.select(*MATCH_KEYS), list(MATCH_KEYS), "left_anti")
+    return stored.join(offered.select(*MATCH_KEYS), list(MATCH_KEYS), "left_semi")
 
 
 def append_facts(store: TableStore, rows: DataFrame, order: str, bounds: tuple[int, int]) -> int:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feed import quarantine
+from touchline.functions import cells
 from touchline.functions.columns import named
-from touchline.operators.copies import first_copies
+from touchline.functions.dates import MATCH_YEAR
 from touchline.plans.concurrency import side_by_side
-from touchline.plans.lineage import materialize_with
+from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import ELO_MEASURES, ELO_TYPE, FACTS, FOREIGN_KEYS, MATCH_KEYS, MAX_LENGTH, RESULT_MEASURES
 from touchline.sources.store import TableStore
 from touchline.warehouse import facts
@@ -26,48 +27,44 @@ def load_staged(store: TableStore, staged: DataFrame) -> DataFrame:
         rows="count(*)",
         lowest="coalesce(min(stage_id), 0)",
         highest="coalesce(max(stage_id), 0)",
+        years=f"collect_set(IF(reason IS NULL, {MATCH_YEAR}, NULL))",
     )
-    wanted = checked.where("reason IS NULL AND NOT already_stored")
-    typed = wanted.withColumns({name: F.col(name).try_cast(ELO_TYPE) for name in ELO_MEASURES})
-    winners = first_copies(typed.select("stage_id", *facts.FACT_VALUES), MATCH_KEYS, "stage_id")
-    broken = checked.where("reason IS NOT NULL").drop("already_stored")
+    offered = checked.where("reason IS NULL").groupBy(*MATCH_KEYS).agg(*named(first_id="min(stage_id)"))
+    stored = facts.stored_among(store.read(FACTS, figures["years"]), offered)
+    new = materialize(offered.join(stored, list(MATCH_KEYS), "left_anti"))
 
-    earlier_folders = store.folders(FACTS)
+    once = staged.distinct()
+    winners = once.join(new.selectExpr("first_id AS stage_id"), "stage_id")
+    typed = winners.withColumns({name: F.col(name).try_cast(ELO_TYPE) for name in ELO_MEASURES})
+    broken = once.join(checked.select("stage_id", "reason").dropna(), "stage_id")
     writes = {
-        FACTS: lambda: facts.append_facts(store, winners, "stage_id", (figures["lowest"], figures["highest"])),
-        quarantine.STAGED_ROWS: lambda: quarantine.set_aside(store, quarantine.STAGED_ROWS, broken),
+        "facts": lambda: facts.append_facts(store, typed, "stage_id", (figures["lowest"], figures["highest"])),
+        "quarantine": lambda: quarantine.set_aside(store, quarantine.STAGED_ROWS, broken),
     }
+    earlier_folders = store.folders(FACTS)
     with store.transaction():
-        reported(FACTS, figures["rows"], side_by_side(store.spark, writes)[FACTS])
+        reported(FACTS, figures["rows"], side_by_side(store.spark, writes)["facts"])
 
-    new_facts = store.read_added(FACTS, earlier_folders)
-    first_ids = wanted.groupBy(*MATCH_KEYS).agg(*named(stage_id="min(stage_id)"))
-    inserted = first_ids.join(new_facts, list(MATCH_KEYS)).select("stage_id", "match_id", *ELO_MEASURES)
-    outcome = """CASE WHEN reason IS NOT NULL THEN reason WHEN already_stored THEN 'already_stored'
-                      WHEN match_id IS NULL THEN 'repeat' ELSE 'inserted' END AS outcome"""
-    findings = checked.select("stage_id", "reason", "already_stored")
-    return findings.join(inserted, "stage_id", "left").selectExpr("stage_id", outcome, *ELO_MEASURES)
+    added = store.read_added(FACTS, earlier_folders).join(new, list(MATCH_KEYS))
+    outcome = """CASE WHEN reason IS NOT NULL THEN reason WHEN first_id IS NULL THEN 'already_stored'
+                      WHEN first_id < stage_id THEN 'repeat' ELSE 'inserted' END AS outcome"""
+    return (
+        checked.join(new, list(MATCH_KEYS), "left")
+        .join(added.selectExpr("first_id AS stage_id", *ELO_MEASURES), "stage_id", "left")
+        .selectExpr("stage_id", outcome, *ELO_MEASURES)
+    )
 
 
 def _checked(store: TableStore, staged: DataFrame) -> DataFrame:
-    """Add `reason`, the first constraint that a row breaks, and whether its match is `already_stored`."""
-    rows = staged.distinct()
+    """Each `stage_id` once, with its match's keys and in `reason` the first constraint that it breaks."""
+    lacks_key = " OR ".join(f"{name} IS NULL" for name in ("season", *FOREIGN_KEYS))
+    too_long = [f"length({name}) > {MAX_LENGTH[name]}" for name in ("season", *RESULT_MEASURES)]
+    too_large = [f"(nanvl({name}, NULL) IS NOT NULL AND {cells.as_elo(name)} IS NULL)" for name in ELO_MEASURES]
+    breach = f"CASE WHEN {lacks_key} THEN 'null_key' WHEN {' OR '.join(too_long + too_large)} THEN 'column_limit' END"
+    rows = staged.select("stage_id", *FOREIGN_KEYS, *named(breach=breach)).distinct()
+
     for column, (table, key) in FOREIGN_KEYS.items():
         known = store.read(table).selectExpr(f"{key} AS {column}", f"true AS known_{column}")
         rows = rows.join(known, column, "left")
-    stored = facts.stored_among(store.read(FACTS), staged).selectExpr(*MATCH_KEYS, "true AS stored")
-    rows = rows.join(stored, list(MATCH_KEYS), "left")
-
-    breaches = {
-        "null_key": [f"{name} IS NULL" for name in ("season", *FOREIGN_KEYS)],
-        "column_limit": [
-            *(f"length({name}) > {MAX_LENGTH[name]}" for name in ("season", *RESULT_MEASURES)),
-            *(
-                f"(nanvl({name}, NULL) IS NOT NULL AND try_cast({name} AS {ELO_TYPE.simpleString()}) IS NULL)"
-                for name in ELO_MEASURES
-            ),
-        ],
-        "unknown_key": [f"known_{name} IS NULL" for name in FOREIGN_KEYS],
-    }
-    cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{reason}'" for reason, tests in breaches.items())
-    return rows.select(*staged.columns, *named(reason=f"CASE {cases} END", already_stored="stored IS NOT NULL"))
+    unknown = " OR ".join(f"known_{column} IS NULL" for column in FOREIGN_KEYS)
+    return rows.select("stage_id", *MATCH_KEYS, *named(reason=f"coalesce(breach, IF({unknown}, 'unknown_key', NULL))"))
