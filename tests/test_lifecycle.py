@@ -47,14 +47,14 @@ def test_a_table_without_rows_calls_for_a_load(store, small_folder, empty_folder
 
 @pytest.mark.parametrize(("commits", "facts_stored"), [(2, 0), (3, 2), (4, 4)])
 def test_a_stopped_build_is_finished_by_the_next(spark, store, commits, facts_stored):
-    rows = feed(spark, *({"home_team": name} for name in "DCDBA"))
+    inputs = feed(spark, *({"home_team": name} for name in "DCDBA")), known_name_fixes(spark)
     store.after_commit("stop", Mock(side_effect=[None] * (commits - 1) + [InterruptedError]))
     with pytest.raises(InterruptedError):
-        lifecycle.build_from_feed(store, rows, known_name_fixes(spark), AS_OF, installments=2)
+        lifecycle.build_from_feed(store, lambda: inputs, AS_OF, installments=2)
 
     restarted = TableStore(spark, store.location)
     assert restarted.read(FACTS).count() == facts_stored
-    assert lifecycle.build_from_feed(restarted, rows, known_name_fixes(spark), AS_OF).state is State.INTERRUPTED
+    assert lifecycle.build_from_feed(restarted, lambda: inputs, AS_OF).state is State.INTERRUPTED
     assert [name for _, name in stored(restarted, "match_id", "home_team")] == list("DCBA")
     assert lifecycle.inspect(restarted).state is State.POPULATED
 

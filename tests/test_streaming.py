@@ -7,15 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, arrow_table, feed, feed_rows, match, star_tables, values
+from tests.support import AS_OF, arrow_table, feed, feed_rows, match, star_of, star_tables, stored, values
 from touchline.errors import LostProgressError
+from touchline.feed import quarantine
 from touchline.feed.cleaning import known_name_fixes
+from touchline.operators.sides import appearances
 from touchline.schema import FACTS, SCHEMAS
 from touchline.sources.store import TableStore
 from touchline.streaming import matches, monitors
 from touchline.streaming.arrivals import read_arrivals
 from touchline.streaming.queries import backfill
 from touchline.streaming.sink import StreamJob
+from touchline.views.trends import season_totals_so_far
+from touchline.warehouse import layout, loading
 
 
 class Inbox:
@@ -61,6 +65,24 @@ def test_division_figures_ignore_repeats_and_replayed_batches(spark, store, tmp_
     assert values(reopened(store).read(matches.DIVISION_STATS)) == [("D1", 2, 4, 2.0)]
 
 
+def test_the_warehouse_gets_a_replayed_batch_once_and_a_failed_one_not_at_all(spark, store, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path)
+    layout.create_tables(store)
+
+    def job() -> StreamJob:
+        return matches.warehouse_load(inbox.stream, reopened(store), known_name_fixes(spark), None)
+
+    inbox.deliver(feed_rows({}, {"match_date": "2999-01-01"}))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(loading, "load_facts", lambda *_: crash())
+        job().catch_up()
+    assert set(loading.row_counts(reopened(store)).values()) == {0}
+    crash_after_storing(job())
+    job().catch_up()
+    assert stored(reopened(store), "home_team", "away_team") == [("Ash", "Birch")]
+    assert values(reopened(store).read(quarantine.FEED_ROWS), "row_id", "reason") == [(2, "bad_date")]
+
+
 def test_a_monitor_counts_a_replayed_batch_once_and_a_very_late_row_too(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path)
 
@@ -98,6 +120,20 @@ def test_a_late_match_restates_its_own_season_only(spark, store, tmp_path):
     assert store.folders(matches.RUNNING_TOTALS, [2020]) == other_season
 
 
+def test_team_buckets_change_no_total_and_spare_other_teams(spark, store, tmp_path):
+    early = [match(f"Host {number}", f"Guest {number}", day="2020-02-01") for number in range(12)]
+    played = [*early, match("Host 0", "Guest 1")]
+    facts, inbox = star_tables(played)[FACTS], Inbox(spark, tmp_path, FACTS)
+    folders = []
+    for delivery in (facts[:-1], facts[-1:]):
+        inbox.deliver(delivery)
+        matches.running_totals(inbox.stream, store, team_buckets=6).catch_up()
+        folders.append(set(store.folders(matches.RUNNING_TOTALS)))
+    at_once = season_totals_so_far(appearances(star_of(spark, *played).facts))
+    assert values(store.read(matches.RUNNING_TOTALS)) == values(at_once)
+    assert len(folders[0]) > 2 >= len(folders[0] - folders[1])
+
+
 def test_a_backfill_brings_every_row_once_in_ordered_batches(spark, store):
     batches = []
 

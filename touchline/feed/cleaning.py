@@ -42,13 +42,17 @@ LACKS_CRITICAL_CELL = " OR ".join(cells.is_missing(name) for name in (*MATCH_NAM
 
 def known_name_fixes(spark: SparkSession) -> DataFrame:
     """The built-in repair list as a table."""
-    return small_table(spark, list(KNOWN_NAME_FIXES.items()), SCHEMAS["team_name_fixes"].simpleString())
+    return small_table(spark, list(KNOWN_NAME_FIXES.items()), SCHEMAS["team_name_fixes"])
 
 
-def failed_rule(as_of: date) -> Column:
-    """The first rule that a delivered row fails; null if it is clean. Matches after `as_of` are unplayed."""
+def failed_rule(as_of: date | None) -> Column:
+    """The first rule that a delivered row fails; null if it is clean.
+
+    Matches after `as_of`, or after the current day if that is None, have not been played yet.
+    """
     goals_valid = " AND ".join(cells.is_number_from_zero(name) for name in ("ft_home_goals", "ft_away_goals"))
-    played = f"{cells.as_date('match_date')} <= DATE '{as_of.isoformat()}'"
+    last_day = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
+    played = f"{cells.as_date('match_date')} <= {last_day}"
     failures = (LACKS_CRITICAL_CELL, f"NOT ({goals_valid})", f"({played}) IS NOT TRUE")
     cases = " ".join(f"WHEN {failure} THEN '{rule}'" for rule, failure in zip(RULES, failures, strict=True))
     return F.expr(f"CASE {cases} END")

@@ -1,4 +1,4 @@
-"""Choosing one whole row among the copies of a key."""
+"""Copies of a key: choosing one among offered rows, and finding those that are stored already."""
 
 from collections.abc import Callable, Sequence
 
@@ -16,6 +16,20 @@ def last_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def stored_copies(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is offered. `offered` should hold each key once and come from a written table.
+
+    An outer or anti join from the offers would always shuffle the whole history. In this semi join,
+    Spark broadcasts the offers if their files are small, and the history is then only scanned.
+    """
+    return stored.join(offered.select(*key), list(key), "left_semi")
+
+
+def without_stored(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered rows whose key is not stored, found by way of `stored_copies`."""
+    return offered.join(stored_copies(stored, offered, key), list(key), "left_anti")
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, pick: Callable[..., Column]) -> DataFrame:
     """An aggregate, not a window: each task reduces its copies first, however many one key has."""
     others = F.struct(*(name for name in rows.columns if name not in key))

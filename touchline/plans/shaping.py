@@ -1,4 +1,4 @@
-"""Two nudges for plans whose cost lies in parsing text."""
+"""Nudges for plans whose cost lies in parsing text, and the size estimate that guides them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_BYTES_PER_SPLIT / 2 else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size; for a plain scan, that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -49,6 +49,11 @@ class TableStore:
         """The sorted partitions to which rows of a table have been written."""
         return sorted(set(self._manifest["tables"][name]["folders"].values()) - {None})
 
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The partitions of a table into which the rows would go."""
+        partition_by = self._manifest["tables"][name]["partition_by"]
+        return {partition for (partition,) in rows.selectExpr(partition_by).distinct().collect()}
+
     def folders(self, name: str, partitions: Partitions = None) -> list[str]:
         """The folders of a table that can hold rows of the given partitions; all of them by default."""
         return [

@@ -41,9 +41,9 @@ def require_columns(rows: DataFrame, names: Collection[str]) -> None:
         raise MissingColumnsError(f"The input lacks required columns: {', '.join(absent)}.")
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
     """A few rows, such as the summary of a job, as a DataFrame. Arrow spares it the Python workers."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -2,7 +2,7 @@
 
 A repeat or a late match can come years after the original, so no watermark could ever clear Spark's
 state store. What has been seen is kept in yearly Parquet partitions instead, of which a batch reads
-only those that it touches.
+only those that it touches. An `as_of` of None means the day on which each batch runs.
 """
 
 from datetime import date
@@ -15,10 +15,10 @@ from touchline.feed.screening import screen
 from touchline.functions.columns import named
 from touchline.functions.dates import SEASON_YEAR
 from touchline.functions.scores import MATCH_GOALS
-from touchline.operators.copies import first_copies
+from touchline.operators.copies import first_copies, without_stored
 from touchline.operators.sides import appearances
 from touchline.plans.lineage import materialize_with
-from touchline.schema import MATCH_NAMES
+from touchline.schema import IDENTITY_COLUMNS, MATCH_NAMES
 from touchline.sources.store import TableStore
 from touchline.sources.tables import small_table
 from touchline.streaming.sink import StreamJob
@@ -32,52 +32,59 @@ RUNNING_TOTALS = "live_running_totals"
 _DIVISION_STATS_COLUMNS = "division_name string, total_matches bigint, total_goals bigint, avg_goals_per_match double"
 
 
-def warehouse_load(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> StreamJob:
+def warehouse_load(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date | None) -> StreamJob:
     """Load every batch into the warehouse as the batch job would, dimensions, facts and quarantine at once."""
     return StreamJob("warehouse_load", feed, store, lambda batch: load_feed(store, screen(batch, fixes, as_of)))
 
 
-def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date) -> StreamJob:
+def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of: date | None) -> StreamJob:
     """Keep `live_division_stats`: matches and goals per division, counting only each match's first row."""
     with store.transaction():
         store.create(DIVISION_STATS, StructType.fromDDL(_DIVISION_STATS_COLUMNS))
 
     def apply(batch: DataFrame) -> None:
-        rows = cleaning.loadable_rows(batch, fixes, as_of)
-        rows = rows.selectExpr("row_id", *MATCH_NAMES, "division_name", f"{MATCH_GOALS} AS goals")
-        rows, figures = materialize_with(rows, years="collect_set(year(match_date))")
-        store.create(SEEN_MATCHES, rows.schema, partition_by="year(match_date)")
-        earlier = store.folders(SEEN_MATCHES)
-        seen = store.read(SEEN_MATCHES, figures["years"])
-        store.append(SEEN_MATCHES, first_copies(rows, MATCH_NAMES, "row_id").join(seen, list(MATCH_NAMES), "left_anti"))
-
-        new = store.read_added(SEEN_MATCHES, earlier)
+        new = _remember_new_matches(store, cleaning.loadable_rows(batch, fixes, as_of))
+        increments = new.selectExpr("division_name", "1L AS total_matches", "goals AS total_goals")
         totals = named(
             total_matches="sum(total_matches)",
             total_goals="sum(total_goals)",
             avg_goals_per_match="sum(total_goals) / sum(total_matches)",
         )
-        increments = new.selectExpr("division_name", "1L AS total_matches", "goals AS total_goals")
         together = increments.unionByName(store.read(DIVISION_STATS).select(*increments.columns))
         store.replace(DIVISION_STATS, together.groupBy("division_name").agg(*totals))
 
     return StreamJob(DIVISION_STATS, feed, store, apply)
 
 
-def running_totals(facts: DataFrame, store: TableStore) -> StreamJob:
+def running_totals(facts: DataFrame, store: TableStore, team_buckets: int = 1) -> StreamJob:
     """Keep `live_running_totals`: each appearance with its team's points and goals so far in the season.
 
-    A late match changes the rows after it, so a batch sums the seasons that it touches again, from
-    their stored rows and its own. Other seasons are neither read nor written.
+    The table is partitioned by season and by `team_buckets` groups of teams, a number that is fixed
+    when it is created. A late match changes the rows after it, so a batch sums the partitions that it
+    touches again, from their stored rows and its own. The others are neither read nor written.
     """
-    no_facts = small_table(store.spark, [], facts.schema.simpleString())
-    with store.transaction():
-        store.create(RUNNING_TOTALS, trends.season_totals_so_far(appearances(no_facts)).schema, SEASON_YEAR)
+    if RUNNING_TOTALS not in store.tables():
+        columns = trends.season_totals_so_far(appearances(small_table(store.spark, [], facts.schema))).schema
+        partition = f"{SEASON_YEAR} * {team_buckets} + pmod(hash(team_key), {team_buckets})"
+        with store.transaction():
+            store.create(RUNNING_TOTALS, columns, partition)
 
     def apply(batch: DataFrame) -> None:
-        years = batch.selectExpr(f"collect_set({SEASON_YEAR})").first()[0]
-        stored = store.read(RUNNING_TOTALS, years).select(*trends.SEASON_LOG_COLUMNS)
-        log = stored.unionByName(appearances(batch).select(*trends.SEASON_LOG_COLUMNS))
-        store.replace(RUNNING_TOTALS, trends.season_totals_so_far(log), years)
+        arrived = appearances(batch).select(*trends.SEASON_LOG_COLUMNS)
+        touched = store.partitions_of(RUNNING_TOTALS, arrived)
+        season_log = store.read(RUNNING_TOTALS, touched).select(*arrived.columns).unionByName(arrived)
+        store.replace(RUNNING_TOTALS, trends.season_totals_so_far(season_log), touched)
 
     return StreamJob(RUNNING_TOTALS, facts, store, apply)
+
+
+def _remember_new_matches(store: TableStore, loadable: DataFrame) -> DataFrame:
+    """Store and return the first row of each match that has not been seen before."""
+    rows = loadable.selectExpr(*IDENTITY_COLUMNS, f"{MATCH_GOALS} AS goals")
+    offered, figures = materialize_with(
+        first_copies(rows, MATCH_NAMES, "row_id"), years="collect_set(year(match_date))"
+    )
+    store.create(SEEN_MATCHES, rows.schema, partition_by="year(match_date)")
+    earlier_folders = store.folders(SEEN_MATCHES)
+    store.append(SEEN_MATCHES, without_stored(offered, store.read(SEEN_MATCHES, figures["years"]), MATCH_NAMES))
+    return store.read_added(SEEN_MATCHES, earlier_folders)

@@ -1,7 +1,7 @@
 """Streams that watch the feed's quality and punctuality.
 
 Both are streaming aggregates without a watermark: every row counts however late it comes, and the
-state still stays small, with one entry per day or week.
+state still stays small, with one entry per day or week. An `as_of` of None means the current day.
 """
 
 from datetime import date
@@ -25,25 +25,27 @@ ON_TIME_DAYS = 7
 STATE_PARTITIONS = 4
 
 
-def clean_audit(feed: DataFrame, store: TableStore, as_of: date) -> StreamJob:
+def clean_audit(feed: DataFrame, store: TableStore, as_of: date | None) -> StreamJob:
     """Keep `daily_clean_audit`: per UTC day of receipt, the rows received, dropped by each rule and kept."""
     checked = feed.withColumns({"received_day": utc_day("received_at"), "failed_rule": cleaning.failed_rule(as_of)})
     return _keep_current(checked.groupBy("received_day").agg(*audits.rule_counts()), store, CLEAN_AUDIT)
 
 
-def late_arrivals(feed: DataFrame, store: TableStore, as_of: date, on_time_days: int = ON_TIME_DAYS) -> StreamJob:
+def late_arrivals(feed: DataFrame, store: TableStore, as_of: date | None) -> StreamJob:
     """Keep `weekly_late_arrivals`: per Monday-to-Sunday week of matches, the clean rows on time and late."""
     delays = cleaning.passing_rows(feed, as_of).select(
         F.trunc("match_date", "week").alias("week_start"),
         F.datediff(utc_day("received_at"), "match_date").alias("delay"),
     )
     figures = named(
-        on_time_rows=f"count_if(delay <= {on_time_days})",
-        late_rows=f"count_if(delay > {on_time_days})",
+        on_time_rows=f"count_if(delay <= {ON_TIME_DAYS})",
+        late_rows=f"count_if(delay > {ON_TIME_DAYS})",
         max_delay_days="max(delay)",
     )
     return _keep_current(delays.groupBy("week_start").agg(*figures), store, LATE_ARRIVALS)
 
 
 def _keep_current(aggregate: DataFrame, store: TableStore, table: str) -> StreamJob:
+    with store.transaction():
+        store.create(table, aggregate.schema)
     return StreamJob(table, aggregate, store, partial(store.replace, table), "complete", STATE_PARTITIONS)

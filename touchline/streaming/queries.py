@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.feed.queries import AS_OF, read_feed
 from touchline.plans.lineage import scratch_path, scratch_store
+from touchline.plans.shaping import estimated_bytes
 from touchline.schema import FACTS, MATCH_NAMES, SCORE
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, read_star, read_table
@@ -23,6 +24,9 @@ from touchline.warehouse.queries import working_copy
 
 SLICES = 3
 
+# Spread over some twenty seasons, this gives partitions of running totals of about one file each.
+FACT_BYTES_PER_TEAM_BUCKET = 16 * 2**30
+
 
 def backfill(
     table: DataFrame,
@@ -70,7 +74,8 @@ def stream_division_stats(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's cumulative season points and goals, kept current as facts arrive in load order."""
     star = read_star(spark, folder)
-    store = backfill(star.facts, "match_id", scratch_store(spark, "totals"), matches.running_totals)
+    job = partial(matches.running_totals, team_buckets=estimated_bytes(star.facts) // FACT_BYTES_PER_TEAM_BUCKET + 1)
+    store = backfill(star.facts, "match_id", scratch_store(spark, "totals"), job)
     return star.with_team_name(store.read(matches.RUNNING_TOTALS)).select(
         "match_id", "team_name", "season", "full_date", "points_earned", "cumulative_points", "cumulative_goals"
     )

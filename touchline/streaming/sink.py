@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a table store exactly once."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from touchline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -69,9 +72,10 @@ class StreamJob:
 def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
     """A stream takes its own copy of the session's settings when it starts."""
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, number or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _starting:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, number or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -14,14 +14,14 @@ from touchline.feed import quarantine
 from touchline.feed.screening import Extent, ScreenedFeed
 from touchline.functions.columns import named
 from touchline.functions.dates import SEASON_STYLES, from_date_key, season_label
-from touchline.operators.copies import last_copies
+from touchline.operators.copies import last_copies, stored_copies
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import DIVISIONS, FACTS, FOREIGN_KEYS, IDENTITY_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.warehouse.dimensions import load_dimensions
-from touchline.warehouse.facts import append_facts, stored_among, with_dimension_keys, with_match_keys
+from touchline.warehouse.facts import append_facts, with_dimension_keys, with_match_keys
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,7 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
 def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `match_id` and the `stored` score to distinct named matches; both are null for an unknown one."""
     keyed = materialize(with_match_keys(matches, teams))
-    stored = stored_among(facts, keyed).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored")
+    stored = stored_copies(facts, keyed, MATCH_KEYS).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored")
     return keyed.join(stored, list(MATCH_KEYS), "left")
 
 

@@ -71,13 +71,15 @@ def load_dates(store: TableStore, extent: Extent) -> Loaded:
 def _insert_named(store: TableStore, table: str, offered: DataFrame, name: str, key: str) -> Loaded:
     """Insert the rows whose name is new, with keys above all stored ones.
 
-    Keys follow the order of the names, with gaps between partitions. So tasks need no common counter,
+    Each task numbers its part of a written table in its own range. So tasks need no common counter,
     and one that is run again hands out the same keys.
     """
-    offered, figures = materialize_with(offered, rows="count(*)")
     stored = store.read(table)
-    first_free = stored.selectExpr(f"coalesce(max({key}), 0) + 1").scalar()
-    new = offered.join(stored, name, "left_anti").orderBy(name)
-    with store.transaction():
-        inserted = store.append(table, new.withColumn(key, first_free + F.monotonically_increasing_id()))
-    return reported(table, figures["rows"], inserted)
+    looked_up = offered.join(stored.select(name, key), name, "left")
+    looked_up, counts = materialize_with(looked_up, offered="count(*)", new=f"count_if({key} IS NULL)")
+    if counts["new"]:
+        first_free = stored.selectExpr(f"coalesce(max({key}), 0) + 1").scalar()
+        new = looked_up.where(f"{key} IS NULL").sortWithinPartitions(name)
+        with store.transaction():
+            store.append(table, new.withColumn(key, first_free + F.monotonically_increasing_id()))
+    return reported(table, counts["offered"], counts["new"])

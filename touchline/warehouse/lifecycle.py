@@ -108,10 +108,10 @@ def build(store: TableStore, load: Callable[[], dict[str, Loaded]]) -> Inspectio
 
 
 def build_from_feed(
-    store: TableStore, feed: DataFrame, fixes: DataFrame, as_of: date, installments: int = 1
+    store: TableStore, open_feed: Callable[[], tuple[DataFrame, DataFrame]], as_of: date, installments: int = 1
 ) -> Inspection:
-    """`build` from the raw feed, which is not read if the warehouse is populated."""
-    return build(store, lambda: load_feed(store, screen(feed, fixes, as_of), installments=installments))
+    """`build` from the raw feed and name repairs that `open_feed` returns; it is only called for a load."""
+    return build(store, lambda: load_feed(store, screen(*open_feed(), as_of), installments=installments))
 
 
 def build_from_csv(

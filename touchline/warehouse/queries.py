@@ -7,6 +7,7 @@ The folder is never changed. Each job works on a new warehouse, or on a copy of
 from collections.abc import Collection, Mapping
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def csv_warehouse_build(spark: SparkSession, folder: str, as_of: date = AS_OF) -
 def warehouse_initial_load(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Load the raw feed into a new warehouse, publish its views and list its facts by name."""
     store = scratch_store(spark, "warehouse")
-    lifecycle.build_from_feed(store, *read_feed(spark, folder), as_of)
+    lifecycle.build_from_feed(store, partial(read_feed, spark, folder), as_of)
     publishing.publish_and_follow(store)
     shown = ("match_id", *MATCH_NAMES, "division_name", "season_style", "season", *STORED_MEASURES)
     return facts.named_facts(Star(store.read)).select(*shown)
@@ -89,10 +90,10 @@ def warehouse_load_restart(spark: SparkSession, folder: str, as_of: date = AS_OF
 
     first_try.after_commit("rehearsal", stop_once_facts_are_stored)
     with suppress(_Stopped):
-        lifecycle.build_from_feed(first_try, *read_feed(spark, folder), as_of, installments=2)
+        lifecycle.build_from_feed(first_try, partial(read_feed, spark, folder), as_of, installments=2)
 
     store = TableStore(spark, first_try.location)
-    lifecycle.build_from_feed(store, *read_feed(spark, folder), as_of)
+    lifecycle.build_from_feed(store, partial(read_feed, spark, folder), as_of)
     return integrity.control_totals(Star(store.read))
 
 
@@ -126,7 +127,7 @@ def warehouse_reset_reload(spark: SparkSession, folder: str, as_of: date = AS_OF
     observe("before")
     lifecycle.reset(store, confirm=True)
     observe("reset")
-    lifecycle.build_from_feed(store, *read_feed(spark, folder), as_of)
+    lifecycle.build_from_feed(store, partial(read_feed, spark, folder), as_of)
     publishing.publish_and_follow(store)
     observe("reloaded")
     columns = "phase string, table_name string, table_exists boolean, row_count bigint, views_present int"

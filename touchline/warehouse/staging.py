@@ -7,6 +7,7 @@ from touchline.feed import quarantine
 from touchline.functions import cells
 from touchline.functions.columns import named
 from touchline.functions.dates import MATCH_YEAR
+from touchline.operators.copies import without_stored
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import ELO_MEASURES, ELO_TYPE, FACTS, FOREIGN_KEYS, MATCH_KEYS, MAX_LENGTH, RESULT_MEASURES
@@ -30,8 +31,7 @@ def load_staged(store: TableStore, staged: DataFrame) -> DataFrame:
         years=f"collect_set(IF(reason IS NULL, {MATCH_YEAR}, NULL))",
     )
     offered = checked.where("reason IS NULL").groupBy(*MATCH_KEYS).agg(*named(first_id="min(stage_id)"))
-    stored = facts.stored_among(store.read(FACTS, figures["years"]), offered)
-    new = materialize(offered.join(stored, list(MATCH_KEYS), "left_anti"))
+    new = materialize(without_stored(offered, store.read(FACTS, figures["years"]), MATCH_KEYS))
 
     once = staged.distinct()
     winners = once.join(new.selectExpr("first_id AS stage_id"), "stage_id")
