@@ -96,7 +96,8 @@ def test_screening_counts_and_keeps_rejected_rows_unchanged_and_once(spark, stor
         {"division_name": "LONG1"},
     )
     assert result.dropped == {"null_critical": 1, "bad_goals": 1, "bad_date": 0, "column_limit": 1}
-    assert (result.received, result.missing_cells["ft_result"], result.missing_cells["home_red"]) == (4, 1, 4)
+    missing = result.missing_cells()
+    assert (result.received, missing["ft_result"], missing["home_red"], missing["match_date"]) == (4, 1, 4, 0)
     quarantine.sort_out(store, result)
     quarantine.sort_out(store, result)
     assert values(store.read(quarantine.LOADABLE_ROWS), "row_id") == [(1,)]

@@ -1,6 +1,7 @@
 """Loads, their keys and ids, and corrections to what is stored."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -78,6 +79,13 @@ def test_loading_again_adds_only_unknown_matches_and_changes_nothing_stored(spar
     assert [row[1:] for row in by_id] == [("Ash", 2), ("Cedar", 2)]
 
 
+def test_the_calendar_reaches_back_to_the_earliest_valid_day(spark, warehouse):
+    days = [date(1678, 1, 1), date(1700, 3, 1)]
+    loaded = load_feed(warehouse, screened(spark, *({"match_date": day.isoformat()} for day in days)))
+    assert loaded["dim_date"].inserted == (days[1] - days[0]).days + 1
+    assert stored(warehouse, "match_date", "season") == [(days[0], "1677-78"), (days[1], "1699-00")]
+
+
 def test_ids_rise_with_source_positions_that_span_all_bigints(spark, warehouse):
     positions = {"Last": 2**63 - 1, "First": -(2**63), "Middle": 0}
     load_feed(warehouse, screened(spark, *({"home_team": name, "row_id": at} for name, at in positions.items())))

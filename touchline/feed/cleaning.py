@@ -104,24 +104,24 @@ def as_stored(measure: str) -> str:
     return f"IF({cells.is_missing(measure)}, NULL, {convert(measure)})"
 
 
-def passing_rows(feed: DataFrame, as_of: date) -> DataFrame:
+def passing_rows(feed: DataFrame, as_of: date | None) -> DataFrame:
     """The clean rows with team names still as delivered, for jobs that don't use them. Works on streams."""
     require_columns(feed, FEED_COLUMNS)
     return with_plain_text(feed.where(failed_rule(as_of).isNull()))
 
 
-def clean_rows(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
+def clean_rows(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> DataFrame:
     """The clean rows with cleaned names and a parsed date; numbers are still as delivered."""
     return with_clean_names(passing_rows(feed, as_of), fixes)
 
 
-def loadable_rows(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
+def loadable_rows(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> DataFrame:
     """The loadable rows with warehouse types, repeated matches included."""
     typed = with_typed_measures(clean_rows(on_all_cores(feed), fixes, as_of))
     return keep_where(typed, "fit").drop("fit")
 
 
-def clean_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
+def clean_matches(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> DataFrame:
     """The identity and unrounded full-time score of every clean row."""
     # Clean goals are never below zero; `abs` only turns a delivered "-0" into 0.
     goals = {name: f"abs(try_cast({name} AS DOUBLE))" for name in ("ft_home_goals", "ft_away_goals")}
@@ -129,7 +129,7 @@ def clean_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
     return rows.select("row_id", "division_name", *MATCH_NAMES, *named(**goals), "ft_result")
 
 
-def first_wins_matches(feed: DataFrame, fixes: DataFrame, as_of: date) -> DataFrame:
+def first_wins_matches(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> DataFrame:
     """One typed row per match: the first loadable one in source order, never filled from later ones."""
     rows = loadable_rows(feed, fixes, as_of).select(*FEED_COLUMNS)
     winners = first_copies(rows, MATCH_NAMES, "row_id")

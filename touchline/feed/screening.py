@@ -20,8 +20,6 @@ log = logging.getLogger(__name__)
 COLUMN_LIMIT = "column_limit"
 REASONS = (*cleaning.RULES, COLUMN_LIMIT)
 
-_DELIVERED_CELLS = {name: f"delivered[{index}]" for index, name in enumerate(SOURCE_COLUMNS)}
-
 
 @dataclass(frozen=True)
 class Extent:
@@ -60,16 +58,18 @@ class Extent:
 
 @dataclass(frozen=True)
 class ScreenedFeed:
-    """Every feed row, cleaned, typed and written to shared storage, with the figures of that pass.
-
-    In `rows`, `reason` is null for loadable rows, and `delivered` holds a rejected row's original cells.
-    """
+    """Every feed row, cleaned, typed and written to shared storage."""
 
     rows: DataFrame
-    received: int
-    missing_cells: dict[str, int]
+    """`reason` is null for loadable rows, and `delivered` holds a rejected row's original cells."""
     dropped: dict[str, int]
+    """The number of rejected rows for each reason."""
     extent: Extent
+    """That of the loadable rows."""
+
+    @property
+    def received(self) -> int:
+        return self.extent.rows + sum(self.dropped.values())
 
     @property
     def loadable(self) -> DataFrame:
@@ -77,12 +77,24 @@ class ScreenedFeed:
 
     @property
     def rejected(self) -> DataFrame:
-        restored = {name: F.expr(cell) for name, cell in _DELIVERED_CELLS.items()}
+        restored = {name: F.expr(f"delivered[{index}]") for index, name in enumerate(SOURCE_COLUMNS)}
         return self.rows.where("reason IS NOT NULL").withColumns(restored).drop("delivered")
 
+    def missing_cells(self) -> dict[str, int]:
+        """Count and log the missing cells of each source column over all rows, rejected ones included."""
+        nulls = ", ".join(f"count(*) - count({name})" for name in SOURCE_COLUMNS)
+        in_loadable = self.loadable.selectExpr(f"posexplode(array({nulls}))")
+        in_rejected = self.rows.selectExpr("posexplode(delivered)").where(cells.is_missing("col")).groupBy("pos")
+        counts = dict.fromkeys(SOURCE_COLUMNS, 0)
+        for position, count in in_loadable.union(in_rejected.count()).collect():
+            counts[SOURCE_COLUMNS[position]] += count
+        for name, count in counts.items():
+            log.info("Missing cells in %-14s %5.1f%%", name, 100 * count / max(self.received, 1))
+        return counts
 
-def screen(feed: DataFrame, fixes: DataFrame, as_of: date) -> ScreenedFeed:
-    """Check and type all rows, and log missing-cell shares and the rows that each rule drops.
+
+def screen(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> ScreenedFeed:
+    """Check and type all rows, and log how many each rule drops.
 
     Parsing text is the costly part of a load, so it happens once; later steps read typed columns.
     """
@@ -95,29 +107,13 @@ def screen(feed: DataFrame, fixes: DataFrame, as_of: date) -> ScreenedFeed:
         .withColumn("delivered", F.expr("IF(reason IS NULL, NULL, delivered)"))
         .drop("fit")
     )
-    missing = {
-        name: f"count_if(IF(reason IS NULL, {name} IS NULL, {cells.is_missing(cell)}))"
-        for name, cell in _DELIVERED_CELLS.items()
-    }
-    dropped = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
-    extent = Extent.aggregates("reason IS NULL")
-    rows, figures = materialize_with(typed, received="count(*)", **missing, **dropped, **extent)
-    screened = ScreenedFeed(
-        rows,
-        figures["received"],
-        {name: figures[name] for name in missing},
-        {name: figures[name] for name in dropped},
-        Extent(**{name: figures[name] for name in extent}),
-    )
-    _log_figures(screened)
-    return screened
+    counts = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
+    rows, figures = materialize_with(typed, **counts, **Extent.aggregates("reason IS NULL"))
+    dropped = {reason: figures.pop(reason) for reason in REASONS}
+    screened = ScreenedFeed(rows, dropped, Extent(**figures))
 
-
-def _log_figures(screened: ScreenedFeed) -> None:
-    log.info("Received %d rows.", screened.received)
-    for name, count in screened.missing_cells.items():
-        log.info("Missing cells in %-14s %5.1f%%", name, 100 * count / max(screened.received, 1))
     left = screened.received
-    for reason, count in screened.dropped.items():
+    for reason, count in dropped.items():
         log.info("Rule %s: %d -> %d rows (dropped %d).", reason, left, left - count, count)
         left -= count
+    return screened

@@ -94,6 +94,8 @@ def _within_one_edit(forms: DataFrame) -> DataFrame:
         forms.where("form != ''")
         .selectExpr("form", "explode(sequence(1, length(form))) AS position")
         .withColumn("rest", F.expr("concat(left(form, position - 1), substr(form, position + 1))"))
+        # Size estimates ignore `explode`, so Spark might otherwise broadcast fifty times what it expects.
+        .hint("merge")
     )
     replaced = deletions.join(deletions.withColumnRenamed("form", "other_form"), ["position", "rest"])
     shortened = deletions.selectExpr("form", "rest AS other_form")

@@ -2,8 +2,9 @@
 
 Passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number grows only with the logarithm of the longest chain. Minima
-come from partial aggregates, so no task gathers the neighbours of a hub. Before each pass, every task
-merges the links that it happens to hold, which removes most of them without a shuffle.
+come from partial aggregates, so no task gathers the neighbours of a hub. Before each pass, the links
+are cut into equal ranges and every task merges its own, which saves most passes when neighbours tend
+to have nearby keys.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,8 @@ def lowest_connected(links: DataFrame, max_passes: int = 200, block_size: int =
     `links` has the bigint columns `high` and `low`, with `high` above `low`.
     """
     for _ in range(max_passes):
-        links = materialize(_merged_within_tasks(links.select("high", "low").distinct(), block_size))
+        in_ranges = links.select("high", "low").distinct().repartitionByRange("high", "low")
+        links = materialize(_merged_within_tasks(in_ranges, block_size))
         if _only_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))

@@ -7,6 +7,7 @@ from touchline.functions.columns import named
 from touchline.functions.scores import MATCH_GOALS
 from touchline.operators.ranking import leaderboard
 from touchline.operators.sides import appearances
+from touchline.plans.lineage import materialize
 from touchline.reports.extracts import matches_in_division
 from touchline.sources.tables import Star
 from touchline.views import totals, trends
@@ -87,7 +88,7 @@ def team_season_slice(star: Star, season: str, teams: DataFrame) -> DataFrame:
     among all teams of each match's division, so choosing teams never changes a value.
     """
     facts = star.facts.where(F.col("season") == season)
-    curves = trends.season_totals_so_far(appearances(facts).join(teams, "team_key", "left_semi"))
+    curves = trends.season_totals_so_far(appearances(facts).join(materialize(teams), "team_key", "left_semi"))
     ranked = curves.join(trends.season_ranks(facts), ["season", "division_key", "team_key"], "left")
     return star.with_team_name(star.with_division_name(ranked)).select(
         "team_name",

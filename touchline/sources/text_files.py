@@ -38,10 +38,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Per file: `first_line`, `first_line_no` and its number of `lines`."""
-    return lines.groupBy("file_name").agg(
-        *named(first_line="min_by(line_text, line_no)", first_line_no="min(line_no)", lines="count(*)")
-    )
+    """Per file: `first_line`, `first_line_no` and its number of `lines`.
+
+    The numbers are aggregated without the text, which is then fetched only for lines that can be first.
+    """
+    files = lines.groupBy("file_name").agg(*named(first_line_no="min(line_no)", lines="count(*)"))
+    early = lines.where(F.col("line_no") <= files.selectExpr("max(first_line_no)").scalar())
+    return files.join(early.groupBy("file_name").agg(*named(first_line="min_by(line_text, line_no)")), "file_name")
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
