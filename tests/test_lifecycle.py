@@ -12,7 +12,7 @@ from touchline.errors import IntegrityError, PartialSchemaError, ResetNotConfirm
 from touchline.feed.cleaning import known_name_fixes
 from touchline.schema import DATES, DIVISIONS, FACTS, SOURCE_COLUMNS, TEAMS
 from touchline.sources.store import TableStore
-from touchline.sources.tables import Star
+from touchline.sources.tables import Star, read_star, table_path
 from touchline.sql_definitions import definition
 from touchline.views import publishing
 from touchline.views.queries import publish_views
@@ -100,6 +100,17 @@ def test_published_views_show_later_loads(spark, store):
     assert values(spark.sql("SELECT * FROM win_ratio_per_team")) == [("Ash", 1.0), ("Birch", 0.0)]
 
 
+def test_views_over_a_plain_folder_show_new_files_after_a_refresh(spark, tmp_path):
+    tables = star_tables([match("Ash", "Birch"), match("Ash", "Birch", result="A", day="2020-01-05")])
+    first, second = tables.pop(FACTS)
+    for name, rows in (tables | {FACTS: [first]}).items():
+        frame(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
+    publishing.publish(read_star(spark, str(tmp_path)))
+    frame(spark, FACTS, [second]).write.parquet(table_path(str(tmp_path), FACTS), mode="append")
+    spark.sql("REFRESH TABLE win_ratio_per_team")
+    assert values(spark.table("win_ratio_per_team")) == [("Ash", 0.5), ("Birch", 0.5)]
+
+
 def test_the_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     source = tmp_path / "matches.csv"

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import is_query
+from touchline.operators.copies import without_stored
 from touchline.operators.sides import appearances
+from touchline.plans.lineage import materialize
+from touchline.plans.shaping import estimated_bytes
 from touchline.reports import queries as reports
+from touchline.schema import MATCH_KEYS
 from touchline.sources.tables import read_star
 from touchline.views import queries as views
 
@@ -72,3 +76,11 @@ def test_a_name_lookup_too_large_to_broadcast_splits_a_dominant_team(spark, sett
     )
     star = read_star(spark, odd_folder)
     assert "skew=true" in final_plan(star.with_team_name(appearances(star.facts.repartition(4))))
+
+
+def test_a_small_load_does_not_shuffle_the_stored_matches(spark, settings, medium_folder):
+    facts = read_star(spark, medium_folder).facts
+    offered = materialize(facts.select(*MATCH_KEYS).where("date_key = 20200104"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(offered)})
+    text = plan(without_stored(offered, facts, MATCH_KEYS))
+    assert "hashpartitioning" not in text.partition("BroadcastHashJoin")[2] and "LeftSemi, BuildRight" in text

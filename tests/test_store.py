@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import values
-from touchline.errors import ConcurrentChangeError, TouchlineError
+from touchline.errors import ConcurrentChangeError, MissingTableError, TouchlineError
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, shared_folder, temporary_scratch
 from touchline.sources.store import TableStore
@@ -60,6 +60,16 @@ def test_changes_need_a_transaction(filled):
         filled.drop("numbers")
 
 
+def test_an_unknown_table_is_named(filled):
+    with pytest.raises(MissingTableError, match="letters"):
+        filled.read("letters")
+
+
+def test_a_store_can_be_moved(spark, filled, tmp_path):
+    moved = local_path(filled.location).rename(tmp_path / "new place")
+    assert numbers(TableStore(spark, str(moved))) == list(range(6))
+
+
 def test_the_second_of_two_writers_is_refused(filled):
     other = reopened(filled)
     with filled.transaction():

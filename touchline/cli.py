@@ -46,7 +46,9 @@ def load(store: TableStore, args: argparse.Namespace) -> None:
 
 def adopt(store: TableStore, args: argparse.Namespace) -> None:
     """Start the warehouse from a folder with the four tables as Parquet, without copying them."""
-    layout.clone_tables(store, args.source)
+    with store.transaction():
+        layout.clone_tables(store, args.source)
+        integrity.verify(Star(store.read))
 
 
 def status(store: TableStore, _: argparse.Namespace) -> None:
@@ -63,10 +65,10 @@ def check(store: TableStore, _: argparse.Namespace) -> None:
 
 def sql(store: TableStore, args: argparse.Namespace) -> None:
     """Run a SQL query over the warehouse's tables and views."""
-    for table in store.tables():
-        store.read(table).createOrReplaceTempView(table)
-    publishing.publish_and_follow(store)
-    unpivoted.publish_unpivoted(Star(store.read))
+    star = Star(store.read)
+    publishing.publish_tables(store)
+    publishing.publish(star)
+    unpivoted.publish_unpivoted(star)
     result = store.spark.sql(args.query)
     if args.output:
         result.write.parquet(args.output)

@@ -9,6 +9,10 @@ class MissingColumnsError(TouchlineError):
     """An input lacks columns that the job needs."""
 
 
+class MissingTableError(TouchlineError):
+    """A store lacks a table that the job needs."""
+
+
 class PartialSchemaError(TouchlineError):
     """Only some of the warehouse's tables exist, so loading could hide or destroy data."""
 

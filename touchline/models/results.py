@@ -22,7 +22,7 @@ from touchline.sources.tables import Star
 # Result -> the column with its chance. A result's class is its position here.
 CHANCES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
 
-_ELO_LEAD = clamped("int(round(double(home_elo - away_elo) / 10))", -100, 100)
+_ELO_LEAD = clamped("int(rint(double(home_elo - away_elo) / 10))", -100, 100)
 FEATURES = {
     "elo_lead": _ELO_LEAD,
     "elo_distance": f"abs({_ELO_LEAD})",
@@ -41,7 +41,8 @@ def predict_match_result(star: Star, test_from: date = TEST_FROM) -> Scored:
         chance: f"try_divide(sum(IF(label = {index}, weight, 0)), sum(weight))"
         for index, chance in enumerate(CHANCES.values())
     }
-    cells, figures = training_cells(rated.where(f"NOT {is_later(test_from)}"), FEATURES, _CLASS, True, **shares)
+    earlier = rated.where(f"NOT {is_later(test_from)}")
+    cells, figures = training_cells(earlier, FEATURES, _CLASS, by_label=True, **shares)
     baseline = {chance: F.lit(figures[chance]).cast("double") for chance in shares}
 
     later = rated.where(is_later(test_from) if figures["rows"] else "false")

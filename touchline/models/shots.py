@@ -17,7 +17,7 @@ SHOT_FEATURES = {
     "scored": clamped("goals_scored", 0, 10),
     "conceded": clamped("goals_conceded", 0, 10),
     "score_unknown": "int(goals_scored IS NULL)",
-    "elo_lead": clamped("int(round(double(elo - opponent_elo) / 25))", -30, 30),
+    "elo_lead": clamped("int(rint(double(elo - opponent_elo) / 25))", -30, 30),
     "form_lead": clamped("bigint(form5) - opponent_form5", -15, 15),
     "at_home": "int(is_home)",
 }

@@ -1,7 +1,7 @@
 """What the learned models share: the split in time, training on cells and scoring on later matches."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +21,9 @@ TEST_FROM = date(2021, 7, 1)
 # Keeps the fit defined when features are constant or move together, without noticeably shrinking it.
 RIDGE = 1e-4
 
+# Higher goal or shot counts are slips in the data, of which one could spoil a fit; they count as this.
+HIGHEST_COUNT = 100
+
 
 @dataclass(frozen=True)
 class Scored:
@@ -58,7 +61,7 @@ def training_cells(
     return cells.select(vectors.alias("features"), "label", "weight"), figures
 
 
-def linear_term(features: Mapping[str, str], weights, intercept: float) -> str:
+def linear_term(features: Mapping[str, str], weights: Iterable[float], intercept: float) -> str:
     """SQL for a fitted linear function, so that scoring is a plain projection in generated code."""
     products = (f"{float(weight)!r}D * ({sql})" for weight, sql in zip(weights, features.values(), strict=True))
     return f"({float(intercept)!r}D + {' + '.join(products)})"
@@ -66,7 +69,8 @@ def linear_term(features: Mapping[str, str], weights, intercept: float) -> str:
 
 def fit_count(rows: DataFrame, features: Mapping[str, str], label: str) -> tuple[Column, float | None]:
     """Fit a count by least squares. Returns the estimate, at least 0, and the mean; nulls without rows."""
-    cells, figures = training_cells(rows, features, label, mean="try_divide(sum(weight * label), sum(weight))")
+    count = clamped(label, 0, HIGHEST_COUNT)
+    cells, figures = training_cells(rows, features, count, mean="try_divide(sum(weight * label), sum(weight))")
     if not figures["rows"]:
         return F.lit(None).cast("double"), None
     model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(cells)

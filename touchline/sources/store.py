@@ -10,12 +10,13 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.errors import ConcurrentChangeError
+from touchline.errors import ConcurrentChangeError, MissingTableError
 from touchline.functions.columns import named
 from touchline.sources.files import Folder
 
@@ -47,20 +48,16 @@ class TableStore:
 
     def partitions(self, name: str) -> list[int]:
         """The sorted partitions to which rows of a table have been written."""
-        return sorted(set(self._manifest["tables"][name]["folders"].values()) - {None})
+        return sorted(set(self._table(name)["folders"].values()) - {None})
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
         """The partitions of a table into which the rows would go."""
-        partition_by = self._manifest["tables"][name]["partition_by"]
+        partition_by = self._table(name)["partition_by"]
         return {partition for (partition,) in rows.selectExpr(partition_by).distinct().collect()}
 
     def folders(self, name: str, partitions: Partitions = None) -> list[str]:
         """The folders of a table that can hold rows of the given partitions; all of them by default."""
-        return [
-            folder
-            for folder, partition in self._manifest["tables"][name]["folders"].items()
-            if partitions is None or partition is None or partition in partitions
-        ]
+        return [folder if ":/" in folder else f"{self.location}/{folder}" for folder in self._listed(name, partitions)]
 
     def read(self, name: str, partitions: Partitions = None) -> DataFrame:
         """The rows of a table. `partitions` only skips folders: rows of others may be included."""
@@ -78,9 +75,9 @@ class TableStore:
             return self.spark.range(0).select(*named(**nulls)).where("false")
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def mark(self, key: str, default=None):
-        """A small JSON value that a job stored together with its changes, such as its progress."""
-        return self._manifest["marks"].get(key, default)
+    def mark(self, key: str) -> Any:
+        """A small JSON value that a job stored together with its changes, such as its progress; else None."""
+        return self._manifest["marks"].get(key)
 
     def after_commit(self, key: str, listener: Callable[[], None] | None) -> None:
         """Call the listener after every commit. It replaces the one under the same key; None removes it."""
@@ -121,7 +118,7 @@ class TableStore:
         """Drop a table if it exists. Its files stay where they are."""
         self._draft()["tables"].pop(name, None)
 
-    def set_mark(self, key: str, value) -> None:
+    def set_mark(self, key: str, value: Any) -> None:
         """Store a mark; None removes it."""
         marks = self._draft()["marks"]
         marks.pop(key, None)
@@ -137,12 +134,14 @@ class TableStore:
         self._draft()["tables"][name]["folders"][Folder(self.spark, path).path] = None
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table, creating it with their schema if need be. Returns their number."""
+        """Add rows to a table, creating it with their schema if need be. Returns their number.
+
+        Columns are matched by name, and those that the table doesn't have are left out.
+        """
         self.create(name, rows.schema)
-        table = self._draft()["tables"][name]
-        folder = f"{self.location}/{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
-        count, folders = _write(rows.to(self._schema(name)), folder, table["partition_by"])
-        table["folders"].update(folders)
+        table, folder = self._table(name), f"{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
+        count, partitions = _write(rows.to(self._schema(name)), f"{self.location}/{folder}", table["partition_by"])
+        table["folders"].update({folder if part is None else f"{folder}/part={part}": part for part in partitions})
         return count
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
@@ -153,12 +152,22 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, partitions: Partitions = None) -> int:
         """Put the rows in place of what `read(name, partitions)` returns."""
         self.create(name, rows.schema)
-        for folder in self.folders(name, partitions):
-            del self._draft()["tables"][name]["folders"][folder]
+        for folder in self._listed(name, partitions):
+            del self._table(name)["folders"][folder]
         return self.append(name, rows)
 
+    def _table(self, name: str) -> dict:
+        if name not in self._manifest["tables"]:
+            raise MissingTableError(f"There is no table {name} at {self.location}.")
+        return self._manifest["tables"][name]
+
+    def _listed(self, name: str, partitions: Partitions) -> list[str]:
+        """Folders as the manifest names them: linked ones in full, its own relative, so a store can be moved."""
+        folders = self._table(name)["folders"]
+        return [folder for folder, part in folders.items() if partitions is None or part is None or part in partitions]
+
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(json.loads(self._manifest["tables"][name]["schema"])).toNullable()
+        return StructType.fromJson(json.loads(self._table(name)["schema"])).toNullable()
 
     def _draft(self) -> dict:
         if not self._in_transaction:
@@ -172,19 +181,17 @@ class TableStore:
             raise ConcurrentChangeError(f"Another job has changed {self.location}; open it again and retry.")
 
 
-def _write(rows: DataFrame, folder: str, partition_by: str | None) -> tuple[int, dict[str, int | None]]:
-    """Write evenly sized files. Returns the row count and each folder that got rows, with its partition.
+def _write(rows: DataFrame, folder: str, partition_by: str | None) -> tuple[int, list[int | None]]:
+    """Write evenly sized files. Returns the row count and the partitions that got rows, None standing for all.
 
     Rebalancing merges small partitions and splits large ones, so a busy year is written by many tasks.
     """
-    if partition_by is not None:
-        rows = rows.withColumn("part", F.expr(partition_by))
-    keys = [] if partition_by is None else ["part"]
     written = Observation()
-    figures = named(rows="count(*)", **{key: f"collect_set({key})" for key in keys})
-    even = rows.hint("rebalance", *keys).observe(written, *figures)
-    even.write.options(**NO_SUCCESS_FILE).partitionBy(*keys).parquet(folder)
-    count = written.get["rows"]
     if partition_by is None:
-        return count, {folder: None} if count else {}
-    return count, {f"{folder}/part={part}": part for part in sorted(written.get["part"])}
+        even = rows.hint("rebalance").observe(written, *named(rows="count(*)"))
+        even.write.options(**NO_SUCCESS_FILE).parquet(folder)
+        return written.get["rows"], [None] if written.get["rows"] else []
+    even = rows.withColumn("part", F.expr(partition_by)).hint("rebalance", "part")
+    even = even.observe(written, *named(rows="count(*)", parts="collect_set(part)"))
+    even.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(folder)
+    return written.get["rows"], sorted(written.get["parts"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.slicing import slice_bounds
+from touchline.plans.shaping import on_all_cores
 from touchline.sources.files import Folder
 
 
@@ -29,7 +30,7 @@ def replay(table: DataFrame, order: str, folder: str, slices: int) -> Iterator[D
     spark = table.sparkSession
     starts = [lowest for lowest, _ in slice_bounds(table, order, slices)]
     slice_number = sum(((F.col(order) >= start).cast("int") for start in starts[1:]), F.lit(0))
-    table.withColumn("slice", slice_number).write.partitionBy("slice").parquet(f"{folder}/waiting")
+    on_all_cores(table).withColumn("slice", slice_number).write.partitionBy("slice").parquet(f"{folder}/waiting")
     files = Folder(spark, folder)
     files.make_child("arrived")
     arrivals = read_arrivals(spark, f"{folder}/arrived", table.schema)

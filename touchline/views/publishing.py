@@ -29,7 +29,10 @@ _LISTENER = "views"
 
 
 def publish(star: Star) -> None:
-    """Create or replace the twelve session views. Each is a plan over the tables and holds no rows."""
+    """Create or replace the twelve session views. Each is a plan over the tables and holds no rows.
+
+    As with any Parquet table, files that are added to a plain folder show after `REFRESH TABLE`.
+    """
 
     def create(name: str) -> None:
         VIEWS[name](star).createOrReplaceTempView(name)
@@ -52,6 +55,12 @@ def publish_and_follow(store: TableStore) -> None:
     store.after_commit(_LISTENER, follow)
 
 
+def publish_tables(store: TableStore) -> None:
+    """Make all of a store's tables, as they are now, queryable by name."""
+    for table in store.tables():
+        store.read(table).createOrReplaceTempView(table)
+
+
 def withdraw(store: TableStore) -> None:
     """Drop the twelve views and stop following the warehouse."""
     store.after_commit(_LISTENER, None)

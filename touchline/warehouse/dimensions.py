@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.feed.screening import Extent
 from touchline.functions.columns import named
 from touchline.functions.dates import default_season_style, to_date_key
+from touchline.functions.names import has_non_ascii
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize_with
 from touchline.schema import DATES, DIVISIONS, TEAMS
@@ -75,8 +76,14 @@ def _insert_named(store: TableStore, table: str, offered: DataFrame, name: str,
     and one that is run again hands out the same keys.
     """
     stored = store.read(table)
-    looked_up = offered.join(stored.select(name, key), name, "left")
-    looked_up, counts = materialize_with(looked_up, offered="count(*)", new=f"count_if({key} IS NULL)")
+    looked_up, counts = materialize_with(
+        offered.join(stored.select(name, key), name, "left").withColumn("non_ascii", has_non_ascii(name)),
+        offered="count(*)",
+        new=f"count_if({key} IS NULL)",
+        non_ascii=f"count_if({key} IS NULL AND non_ascii)",
+    )
+    if counts["non_ascii"]:
+        log.warning("%s: %d new names hold non-ASCII characters and may be misdecoded.", table, counts["non_ascii"])
     if counts["new"]:
         first_free = stored.selectExpr(f"coalesce(max({key}), 0) + 1").scalar()
         new = looked_up.where(f"{key} IS NULL").sortWithinPartitions(name)
