@@ -40,12 +40,14 @@ def test_initial_load_without_a_loadable_row(spark, empty_folder, caplog):
     assert "no loadable row" in caplog.text
 
 
-def test_incremental_load(spark, small_folder):
-    facts = queries.warehouse_incremental_load(spark, small_folder)
-    assert_as_defined(facts.drop("match_id"), small_folder, "incrementally_loaded_facts")
+@pytest.mark.parametrize("tables", ["small_folder", "odd_folder"])
+def test_incremental_load(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    facts = queries.warehouse_incremental_load(spark, folder)
+    assert_as_defined(facts.drop("match_id"), folder, "incrementally_loaded_facts")
     old = [match_id for (match_id,) in values(facts.where("NOT is_new"), "match_id")]
-    assert old == sorted(row["match_id"] for row in read_rows(small_folder, FACTS))
-    ids = old + ids_in_source_order(facts.where("is_new"), small_folder)
+    assert old == sorted(row["match_id"] for row in read_rows(folder, FACTS))
+    ids = old + ids_in_source_order(facts.where("is_new"), folder)
     assert ids == sorted(set(ids))
 
 

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import is_query, match, run_sql, star_of, values
+from tests.made_up_league import league_matches, style_of
+from tests.support import is_query, match, run_sql, star_of, star_tables, values, write_tables
 from touchline.errors import NotConvergedError
-from touchline.models import adjusted_rating, elo, groups, queries, results, shots
+from touchline.models import adjusted_rating, elo, groups, queries, results, shots, styles
 from touchline.schema import FACTS
 from touchline.sources.tables import Star, read_star
 from touchline.sql_definitions import definition
@@ -24,6 +25,17 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def league_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("league"), **star_tables(league_matches()))
+
+
+@pytest.fixture(params=["medium_folder", "league_folder"])
+def learnable(request) -> str:
+    """A folder whose matches hold a pattern to learn."""
+    return request.getfixturevalue(request.param)
+
+
 def select(folder: str, relation: str, condition: str = "true") -> pd.DataFrame:
     sql = f"SELECT *, year(full_date) AS year, {LATER} AS later FROM ({definition(relation)}) WHERE {condition}"
     return run_sql(folder, sql).to_pandas()
@@ -109,9 +121,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, folder):
             assert sum(reading <= value for reading in exact) >= (share - 0.01) * count - 1
 
 
-def test_result_chances_beat_the_training_shares(spark, medium_folder):
-    matches = select(medium_folder, "named_matches", RATED)
-    scored = results.predict_match_result(read_star(spark, medium_folder))
+def test_result_chances_beat_the_training_shares(spark, learnable):
+    matches = select(learnable, "named_matches", RATED)
+    scored = results.predict_match_result(read_star(spark, learnable))
     rows = scored.rows.toPandas()
     chances = rows[["p_home", "p_draw", "p_away"]].to_numpy()
     assert sorted(rows.match_id) == sorted(matches[matches.later].match_id)
@@ -122,9 +134,9 @@ def test_result_chances_beat_the_training_shares(spark, medium_folder):
     assert loss <= 0.98 * baseline
 
 
-def test_expected_goals_beat_the_training_mean(spark, medium_folder):
-    sides = select(medium_folder, "match_sides", "goals_scored IS NOT NULL AND on_target BETWEEN 0 AND shots")
-    rows = queries.expected_goals_model(spark, medium_folder).toPandas()
+def test_expected_goals_beat_the_training_mean(spark, learnable):
+    sides = select(learnable, "match_sides", "goals_scored IS NOT NULL AND on_target BETWEEN 0 AND shots")
+    rows = queries.expected_goals_model(spark, learnable).toPandas()
     later = sides[sides.later][["match_id", "side", "team_name", "goals_scored"]]
     assert sorted(rows.iloc[:, :4].values.tolist()) == sorted(later.values.tolist())
     baseline = ((rows.goals - sides[~sides.later].goals_scored.mean()) ** 2).mean()
@@ -132,9 +144,9 @@ def test_expected_goals_beat_the_training_mean(spark, medium_folder):
     assert rows.expected_goals.sum() == pytest.approx(rows.goals.sum(), rel=0.1)
 
 
-def test_estimated_shots_beat_the_training_mean(spark, medium_folder):
-    sides = select(medium_folder, "match_sides")
-    rows = queries.impute_missing_shots(spark, medium_folder).toPandas().merge(sides, on=["match_id", "side"])
+def test_estimated_shots_beat_the_training_mean(spark, learnable):
+    sides = select(learnable, "match_sides")
+    rows = queries.impute_missing_shots(spark, learnable).toPandas().merge(sides, on=["match_id", "side"])
     recorded = rows.shots >= 0
     assert len(rows) == len(sides) and (rows.estimated_shots >= 0).all()
     assert rows.recorded_shots.equals(rows.shots.where(recorded))
@@ -170,13 +182,13 @@ def test_chances_stay_valid_when_training_lacks_a_result(spark, seen):
     assert min(chances) >= 0 and sum(chances) == pytest.approx(1)
 
 
-def test_styles_are_tight_and_every_team_is_nearest_its_own(spark, medium_folder):
+def test_styles_are_tight_and_every_team_is_nearest_its_own(spark, learnable):
     traits = ["shots", "on_target", "corners", "fouls", "yellow"]
-    recorded = select(medium_folder, "team_appearances").dropna(subset=traits).groupby("team_name")
+    recorded = select(learnable, "team_appearances").dropna(subset=traits).groupby("team_name")
     means = recorded[traits].mean()[recorded.size() >= 100]
-    rows = queries.team_style_clusters(spark, medium_folder).toPandas().set_index("team_name").sort_index()
+    rows = queries.team_style_clusters(spark, learnable).toPandas().set_index("team_name").sort_index()
     assert list(rows.index) == list(means.index) and np.allclose(rows.drop(columns="cluster"), means)
-    points = (means - means.mean()) / means.std(ddof=0)
+    points = ((means - means.mean()) / means.std(ddof=0)).fillna(0)
     centres = points.groupby(rows.cluster).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
@@ -184,6 +196,17 @@ def test_styles_are_tight_and_every_team_is_nearest_its_own(spark, medium_folder
     assert distances[range(len(rows)), rows.cluster].sum() <= 0.45 * (points**2).to_numpy().sum()
 
 
+def test_planted_styles_are_found_although_one_trait_is_constant(spark, league_folder):
+    clusters = values(queries.team_style_clusters(spark, league_folder), "team_name", "cluster")
+    assert len({(style_of(team), cluster) for team, cluster in clusters}) == 4
+
+
+def test_a_single_team_is_its_own_style(spark):
+    recorded = dict.fromkeys(["home_shots", "home_target", "home_corners", "home_fouls", "home_yellow"], 2)
+    star = star_of(spark, match("Ash", "Birch", **recorded))
+    assert values(styles.team_style_clusters(star, min_matches=1), "team_name", "cluster") == [("Ash", 0)]
+
+
 @pytest.mark.parametrize("name", [name for name, query in vars(queries).items() if is_query(query)])
 def test_no_matches_give_no_rows(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).collect() == []

@@ -33,12 +33,13 @@ def team_style_clusters(star: Star, styles: int = STYLES, min_matches: int = MIN
     )
     profiles, figures = materialize_with(
         profiles,
-        teams="count(*)",
         **{f"centre_{name}": f"avg({name})" for name in means},
-        **{f"spread_{name}": f"IF(min({name}) = max({name}), double('inf'), stddev_pop({name}))" for name in means},
+        **{f"spread_{name}": f"IF(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in means},
     )
-    if figures["teams"]:
-        scaled = [(F.col(name) - figures[f"centre_{name}"]) / figures[f"spread_{name}"] for name in means]
+    # A trait in which all teams are alike adds nothing to a distance; with no other, there is one style.
+    varying = [name for name in means if figures[f"spread_{name}"]]
+    scaled = [(F.col(name) - figures[f"centre_{name}"]) / figures[f"spread_{name}"] for name in varying]
+    if scaled:
         clustered = _with_cluster(profiles.withColumn("features", array_to_vector(F.array(*scaled))), styles)
     else:
         clustered = profiles.withColumn("cluster", F.lit(0))

@@ -109,9 +109,15 @@ class TableStore:
         for listener in list(self._listeners.values()):
             listener()
 
-    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty table unless it exists. `partition_by` is SQL for an int with few values."""
-        table = {"schema": schema.json(), "partition_by": partition_by, "folders": {}}
+    def create(
+        self, name: str, schema: StructType, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Create an empty table unless it exists.
+
+        `partition_by` is SQL for an int with few values. Within the files of a partitioned table, rows
+        are ordered by the `sort_by` columns, so that filters on them skip most Parquet pages.
+        """
+        table = {"schema": schema.json(), "partition_by": partition_by, "sort_by": list(sort_by), "folders": {}}
         self._draft()["tables"].setdefault(name, table)
 
     def drop(self, name: str) -> None:
@@ -140,7 +146,7 @@ class TableStore:
         """
         self.create(name, rows.schema)
         table, folder = self._table(name), f"{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
-        count, partitions = _write(rows.to(self._schema(name)), f"{self.location}/{folder}", table["partition_by"])
+        count, partitions = _write(rows.to(self._schema(name)), f"{self.location}/{folder}", table)
         table["folders"].update({folder if part is None else f"{folder}/part={part}": part for part in partitions})
         return count
 
@@ -181,17 +187,21 @@ class TableStore:
             raise ConcurrentChangeError(f"Another job has changed {self.location}; open it again and retry.")
 
 
-def _write(rows: DataFrame, folder: str, partition_by: str | None) -> tuple[int, list[int | None]]:
+def _write(rows: DataFrame, folder: str, table: dict) -> tuple[int, list[int | None]]:
     """Write evenly sized files. Returns the row count and the partitions that got rows, None standing for all.
 
     Rebalancing merges small partitions and splits large ones, so a busy year is written by many tasks.
     """
     written = Observation()
-    if partition_by is None:
+    if table["partition_by"] is None:
         even = rows.hint("rebalance").observe(written, *named(rows="count(*)"))
         even.write.options(**NO_SUCCESS_FILE).parquet(folder)
         return written.get["rows"], [None] if written.get["rows"] else []
-    even = rows.withColumn("part", F.expr(partition_by)).hint("rebalance", "part")
-    even = even.observe(written, *named(rows="count(*)", parts="collect_set(part)"))
+    even = (
+        rows.withColumn("part", F.expr(table["partition_by"]))
+        .hint("rebalance", "part")
+        .observe(written, *named(rows="count(*)", parts="collect_set(part)"))
+        .sortWithinPartitions("part", *table["sort_by"])
+    )
     even.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(folder)
     return written.get["rows"], sorted(written.get["parts"])

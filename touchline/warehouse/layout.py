@@ -9,16 +9,19 @@ from touchline.schema import FACTS, SCHEMAS, STAR_TABLES
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, table_path
 
+_FACT_LAYOUT = {"partition_by": MATCH_YEAR, "sort_by": ("division_key", "date_key")}
+
 
 def create_tables(store: TableStore, tables: Collection[str] = STAR_TABLES) -> None:
     """Create the tables that don't exist yet, with their declared schemas. Nothing is ever dropped.
 
     Facts are partitioned by the year of the match. The day is part of a match's identity, so a load
     looks for known matches only in the years it brings, and no correction moves a row elsewhere.
+    Sorting the files by division and day does the work of indexes on those columns.
     """
     with store.transaction():
         for name in tables:
-            store.create(name, SCHEMAS[name], MATCH_YEAR if name == FACTS else None)
+            store.create(name, SCHEMAS[name], **(_FACT_LAYOUT if name == FACTS else {}))
 
 
 def clone_tables(store: TableStore, folder: str, tables: Collection[str] = STAR_TABLES) -> None:
