@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import is_query
 from touchline.operators.copies import without_stored
 from touchline.operators.sides import appearances
-from touchline.plans.lineage import materialize
+from touchline.plans.lineage import lookup_table, materialize
 from touchline.plans.shaping import estimated_bytes
 from touchline.reports import queries as reports
 from touchline.schema import MATCH_KEYS
@@ -84,3 +84,10 @@ def test_a_small_load_does_not_shuffle_the_stored_matches(spark, settings, mediu
     settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(offered)})
     text = plan(without_stored(offered, facts, MATCH_KEYS))
     assert "hashpartitioning" not in text.partition("BroadcastHashJoin")[2] and "LeftSemi, BuildRight" in text
+
+
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
+def test_a_lookup_table_is_broadcast_only_within_its_limit(spark, settings, max_bytes, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = spark.range(1000).join(lookup_table(spark.range(100), max_bytes), "id")
+    assert ("BroadcastExchange" in plan(joined)) == is_broadcast and joined.count() == 100

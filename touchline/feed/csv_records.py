@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import cells, names
 from touchline.functions.columns import named
-from touchline.plans.lineage import materialize
+from touchline.plans.lineage import lookup_table
 from touchline.plans.shaping import keep_where, on_all_cores
 from touchline.schema import SOURCE_COLUMNS
 from touchline.sources.text_files import first_lines
@@ -61,13 +61,9 @@ def header_check(lines: DataFrame) -> DataFrame:
 
 
 def parse(lines: DataFrame) -> ParsedFiles:
-    """Split the lines into records, refused files and malformed lines. No type is inferred.
-
-    The headers are written out first. That tells Spark whether they are few enough to broadcast, and
-    if they are not, lets it split the join for a very long file.
-    """
+    """Split the lines into records, refused files and malformed lines. No type is inferred."""
     positions = f"transform({_SOURCE_COLUMN_ARRAY}, name -> CAST(array_position(columns, name) - 1 AS INT))"
-    headers = materialize(
+    headers = lookup_table(
         _headers(lines).select(
             "file_name", "first_line_no", "missing_columns", *named(width="size(columns)", positions=positions)
         )

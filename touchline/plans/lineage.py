@@ -16,6 +16,8 @@ from touchline.functions.columns import named
 from touchline.sources.files import Folder
 from touchline.sources.store import NO_SUCCESS_FILE, TableStore
 
+MAX_LOOKUP_BYTES = 256 * 2**20
+
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
@@ -62,6 +64,16 @@ def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    """`materialize` the small side of a join whose other side is so costly to shuffle that a large broadcast pays.
+
+    It is marked for broadcast only if its measured size as text is within `max_bytes`. Beyond that the
+    join shuffles, and Spark can split its skewed partitions.
+    """
+    stored, figures = materialize_with(rows, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return stored.hint("broadcast") if figures["size"] <= max_bytes else stored
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.plans.lineage import materialize
+from touchline.plans.lineage import lookup_table, materialize
 
 # Added to the numbers in folder names, so that all have as many digits and sort as text.
 _PIECE_BASE = 10**18
@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(*named(size="count(*)", last="max(serial)"))
     in_folder = F.sum("size").over(Window.orderBy("file_name", "block")) - F.col("last")
     in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last")
-    shifts = materialize(blocks.withColumns({"in_folder": in_folder, "in_file": in_file}))
+    shifts = lookup_table(blocks.withColumns({"in_folder": in_folder, "in_file": in_file}))
     return lines.join(shifts, ["file_name", "block"]).selectExpr(
         "serial + in_folder AS line_id", "file_name", "serial + in_file AS line_no", "line_text"
     )
@@ -56,7 +56,7 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     opens_piece = ~F.lag("file_name").over(in_range).eqNullSafe(F.col("file_name"))
     header_and_line = "array(IF(opens_piece, first_line, NULL), IF(line_no > first_line_no, line_text, NULL))"
     (
-        lines.join(materialize(first_lines(lines)), "file_name")
+        lines.join(lookup_table(first_lines(lines)), "file_name")
         .repartitionByRange("line_id")
         .sortWithinPartitions("line_id")
         .select("*", *named(range="spark_partition_id()", serial="monotonically_increasing_id()"))

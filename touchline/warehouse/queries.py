@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.feed import cleaning
 from touchline.feed.queries import AS_OF, read_feed
 from touchline.feed.screening import Extent, screen
+from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import scratch_path, scratch_store
 from touchline.schema import (
     DATES,
@@ -100,8 +101,11 @@ def warehouse_load_restart(spark: SparkSession, folder: str, as_of: date = AS_OF
 def repeated_load_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Offer the same feed twice, and count the rows offered to and inserted in each table each time."""
     store = scratch_store(spark, "warehouse")
-    layout.copy_tables(store, read_star(spark, folder))
-    screened = screen(*read_feed(spark, folder), as_of)
+    steps = {
+        "copy": lambda: layout.copy_tables(store, read_star(spark, folder)),
+        "screen": lambda: screen(*read_feed(spark, folder), as_of),
+    }
+    screened = side_by_side(spark, steps)["screen"]
     runs, after = [], row_counts(store)
     for run in (1, 2):
         loaded = load_feed(store, screened)
@@ -137,9 +141,10 @@ def warehouse_reset_reload(spark: SparkSession, folder: str, as_of: date = AS_OF
 def refresh_materialized_views(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Store the heaviest views, load the feed, refresh them and show what changed in the monthly goals."""
     store = working_copy(spark, folder)
-    materialized.refresh(store)
+    steps = {"views": lambda: materialized.refresh(store), "screen": lambda: screen(*read_feed(spark, folder), as_of)}
+    screened = side_by_side(spark, steps)["screen"]
     before = store.read("mv_team_mom_goals")
-    load_feed(store, screen(*read_feed(spark, folder), as_of))
+    load_feed(store, screened)
     materialized.refresh(store)
     key = ["team_name", "season", "year", "month"]
     return materialized.with_change(store.read("mv_team_mom_goals"), before, key)
