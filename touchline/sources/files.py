@@ -36,11 +36,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """`create_file` with the text in UTF-8."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. Returns False if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.rename(draft, name)
