@@ -1,0 +1,18 @@
+"""Column expressions over arrays of spans: structs with a `start` from 0 and an exclusive `end`."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+    """The text with the spans replaced. They are ordered by start; one that overlaps an earlier one extends it."""
+
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
+        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], before, replacement(span)))
+        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return F.aggregate(spans, nothing, add, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
