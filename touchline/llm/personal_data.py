@@ -39,12 +39,14 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The mentions in order. Of overlapping ones, the one that starts first counts, then the longer."""
-    mentions: list[Mention] = []
-    for mention in sorted(chain(_patterned(text), _names(text)), key=lambda found: (found.start, -found.end)):
-        if not mentions or mention.start >= mentions[-1].end:
-            mentions.append(mention)
-    return mentions
+    """The mentions in order. The stricter patterns go first and blank out what they find, so none overlap."""
+    mentions = []
+    for kind, pattern, canonical in (_ADDRESSES if "@" in text else ()) + (_NUMBERS if _DIGIT.search(text) else ()):
+        matches = pattern.finditer(text)
+        found = [Mention(*match.span(1), kind, value) for match in matches if (value := canonical(match[1]))]
+        mentions += found
+        text = _blanked(text, found)
+    return sorted(chain(mentions, _names(text)))
 
 
 def luhn_remainder(digits: str) -> int:
@@ -57,14 +59,12 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
-def _patterned(text: str) -> Iterator[Mention]:
-    if "@" in text:
-        yield from (Mention(*match.span(1), "email", match[1].lower()) for match in _EMAIL.finditer(text))
-    if _DIGIT.search(text):
-        for kind, pattern, canonical in _NUMBERS:
-            for match in pattern.finditer(text):
-                if value := canonical(match[1]):
-                    yield Mention(*match.span(1), kind, value)
+def _blanked(text: str, mentions: list[Mention]) -> str:
+    parts, read = [], 0
+    for start, end, *_ in mentions:
+        parts += [text[read:start], "#" * (end - start)]
+        read = end
+    return "".join(parts) + text[read:]
 
 
 def _plain(written: str) -> str:
@@ -93,6 +93,7 @@ def _ipv6(written: str) -> str | None:
         return None
 
 
+_ADDRESSES = (("email", _EMAIL, str.lower),)
 _NUMBERS = (
     ("iban", _IBAN, _iban),
     ("ipv4", _IPV4, _ipv4),
