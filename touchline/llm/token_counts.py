@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     for a BPE file the counts are therefore not those of its merges. Ties go as in that tokenizer: of
     paths with equal scores, the one whose last piece is longest wins. A character without a piece counts
     as its UTF-8 bytes if the model has byte pieces; otherwise a run of them is one token. Scores are
-    summed in double precision, and no start or end token is counted.
+    summed in double precision, as `tokenizers` does, and no start or end token is counted.
 
     A null or empty text has 0 tokens and score 0. Texts of any length are counted whole. Null and
     repeated ids stay as they are, other columns are ignored, and no rows give no rows. Nothing is shuffled.
