@@ -43,7 +43,7 @@ def test_a_window_with_too_much_room_takes_the_head_of_the_next_piece():
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name):
     encoder = IdEncoder(Path(vocabulary_path(name)).read_bytes())
-    encoder._cache.MOST_WORDS = 50
+    encoder._cache.MOST_BYTES = 2000
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
     tokenizer.encode_special_tokens = True
 

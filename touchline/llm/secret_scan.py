@@ -17,16 +17,13 @@ from pyspark.sql import functions as F
 
 from touchline.llm.spans import replace_spans
 from touchline.llm.tasks import ids_and_texts, per_text
-from touchline.llm.vocabularies import SharedVocabulary
+from touchline.llm.vocabularies import BYTE_LEVEL_SPLIT, SharedVocabulary
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
 MAX_CHARACTERS_PER_TOKEN = 1.8
 PLACEHOLDER = "<REDACTED>"
 
-# How the byte-level rank files split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
@@ -112,4 +109,4 @@ def _is_random(candidate: str, encoding: tiktoken.Encoding, max_ratio: float, st
 
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("secret-scan", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=merges, special_tokens={})

@@ -1,19 +1,21 @@
 """Token ids from a `tokenizers` definition, as little-endian unsigned 32-bit integers."""
 
 import json
-import os
+import re
 import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from touchline.llm.vocabularies import WordCache, bytes_and_borders
+from touchline.llm.vocabularies import BYTE_LEVEL_SPLIT, WordCache, bytes_and_borders
 
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 4096
+# Regex engines may differ on recent characters; Latin, Greek and Cyrillic ones have long been settled.
+_BEYOND_SETTLED = re.compile(r"[^\x00-\u04ff]")
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_OTHER_ASCII = ~_IS_ALPHANUMERIC & (np.arange(256) < 128)
 
@@ -27,17 +29,18 @@ class IdEncoder:
     """Gives the ids that the tokenizer gives for whole texts. Strings of special tokens are ordinary text.
 
     A plain byte-level tokenizer never joins a letter or digit with the space or punctuation after it.
-    Texts are cut there and each distinct word is encoded once, which is several times faster.
+    Texts are cut there and each distinct word is encoded once. Where tiktoken is sure to merge the same
+    vocabulary in the same way, it does that work, in a fraction of the time.
     """
 
     def __init__(self, definition: bytes):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._works_by_word = _is_plain_byte_level(json.loads(definition))
+        settings = json.loads(definition)
+        self._works_by_word = _is_plain_byte_level(settings)
+        self._ranked = _as_ranks(settings["model"], self._tokenizer) if self._works_by_word else None
         self._cache = WordCache(self._word_starts, self._encode_words, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -56,10 +59,35 @@ class IdEncoder:
         return starts
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield as_bytes(encoding.ids)
+        for word in words:
+            if self._ranked and (word.isascii() or not _BEYOND_SETTLED.search(word)):
+                yield as_bytes(self._ranked.encode_ordinary(word))
+            else:
+                yield as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
+
+
+def _as_ranks(model: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """A byte-level vocabulary for tiktoken; None unless that gives the same ids.
+
+    tiktoken joins the neighbours that spell the lowest id, and `tokenizers` those with the earliest rule. Both
+    are the same if ids follow the rules and every token encodes as itself, for then two neighbours can only
+    spell a token by being the two halves of its rule.
+    """
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "ignore_merges", "end_of_word_suffix"))):
+        return None
+    # Printable bytes stand for themselves, and the others for the characters from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(0x100)) - set(printable))
+    byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
+    merged = ["".join(rule).replace(" ", "") for rule in model["merges"]]
+    encoded = {token: tokenizer.model.tokenize(token) for token in (*byte_of, *merged)}
+    if any([part.value for part in parts] != [token] for token, parts in encoded.items()):
+        return None
+    ids = [encoded[token][0].id for token in merged]
+    if ids != sorted(set(ids)):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): parts[0].id for token, parts in encoded.items()}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

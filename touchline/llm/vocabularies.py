@@ -3,7 +3,6 @@
 import hashlib
 import os
 from collections.abc import Callable, Iterable
-from itertools import islice
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -15,6 +14,9 @@ from touchline.errors import TouchlineError
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# How byte-level tokenizers split a text before merging.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 T = TypeVar("T")
 
 _loaded: dict[tuple, object] = {}
@@ -48,13 +50,12 @@ class SharedVocabulary(Generic[T]):
 
 
 class WordCache:
-    """Cuts texts into words and remembers, for a bounded number of short words, what `compute` gave.
+    """Cuts texts into words and remembers, for a bounded amount of them, what `compute` gave.
 
     `word_starts` marks the bytes of UTF-8 text at which a word begins; each text begins one anyway.
     """
 
-    MOST_WORDS = 500_000
-    LONGEST_WORD = 48
+    MOST_BYTES = 32 * 2**20
 
     def __init__(
         self,
@@ -64,8 +65,7 @@ class WordCache:
     ):
         self._word_starts = word_starts
         self._compute = compute
-        self._value_type = value_type
-        self._known: dict[str, object] = {}
+        self._words, self._values = pa.array([], pa.large_string()), pa.array([], value_type)
 
     def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of all words in order, and the borders between the texts' words, from 0 to their number."""
@@ -74,21 +74,16 @@ class WordCache:
         is_border[text_borders] = True
         borders = np.flatnonzero(is_border)
         words = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(content))
-        encoded = words.dictionary_encode()
-        values = self._values(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return values.take(encoded.indices), np.searchsorted(borders, text_borders)
-
-    def _values(self, words: list[str]) -> pa.Array:
-        values = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            values[place] = value
-            if len(words[place]) <= self.LONGEST_WORD:
-                self._known[words[place]] = value
-        if len(self._known) > self.MOST_WORDS:
+        # A dictionary lists values in order of appearance, so its entries after the known words are the new ones.
+        known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = self._compute(encoded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        values = pa.concat_arrays([self._values, pa.array(new, self._values.type)])
+        self._words, self._values = encoded.dictionary, values
+        while self._words.nbytes + self._values.nbytes > self.MOST_BYTES:
             # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), self.MOST_WORDS // 2))
-        return pa.array(values, self._value_type)
+            self._words, self._values = (kept[: len(kept) * 3 // 4] for kept in (self._words, self._values))
+        return values.take(encoded.indices[known:]), np.searchsorted(borders, text_borders)
 
 
 def bytes_and_borders(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
