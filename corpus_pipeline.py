@@ -9,7 +9,6 @@ judged by their own text, and no rows give no rows.
 """
 
 import argparse
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a placeholder for each secret. `n_chars` follows where the text changes."""
-    name = f"spans_{uuid.uuid4().hex}"
-    scanned = docs.withColumn(name, secret_scan.secret_spans("text", vocabulary_path(queries.SECRET_SCAN_RANKS)))
-    cleaned = scanned.withColumn("text", secret_scan.redacted(F.col("text"), F.col(name)))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size(name) > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned.drop(name)
+    redaction = secret_scan.redaction("text", vocabulary_path(queries.SECRET_SCAN_RANKS))
+    changes = {"text": redaction, "n_chars": F.length(redaction)}
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def scan(spark, texts: list[str]) -> list[list[tuple]]:
-    found = secret_scan.find_secrets(documents(spark, list(enumerate(texts))), vocabulary_path(queries.SECRET_SCAN_RANKS))
+    docs = documents(spark, list(enumerate(texts)))
+    found = secret_scan.find_secrets(docs, vocabulary_path(queries.SECRET_SCAN_RANKS))
     return [list(map(tuple, spans)) for _, spans in values(found)]
 
 
@@ -82,6 +83,6 @@ def test_odd_rows_and_redaction(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (8, leak)]))
     counts = secret_scan.find_secrets(docs, ranks).select("doc_id", F.size("spans"))
     assert values(counts) == in_order([*((key, 0) for key, _ in ODD_DOCUMENTS), (8, 3)])
-    cleaned = docs.select("doc_id", secret_scan.redacted(F.col("text"), secret_scan.secret_spans("text", ranks), "#"))
+    cleaned = docs.select("doc_id", F.coalesce(secret_scan.redaction("text", ranks, placeholder="#"), "text"))
     assert values(cleaned) == in_order([*ODD_DOCUMENTS, (8, ODD_DOCUMENTS[-1][1] + " 😀 token = '#', #")])
     assert scan(spark, []) == []

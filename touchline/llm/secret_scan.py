@@ -13,9 +13,7 @@ from functools import partial
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from touchline.llm.spans import replace_spans
 from touchline.llm.tasks import ids_and_texts, per_text
 from touchline.llm.vocabularies import BYTE_LEVEL_SPLIT, SharedVocabulary
 
@@ -59,18 +57,28 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_ratio: float = MAX_CHARAC
     ties by kind as listed. A null or empty text has none, and long texts are searched whole. Null and
     repeated ids stay as they are, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
-    return ids_and_texts(docs).select("doc_id", secret_spans("text", ranks_file, max_ratio).alias("spans"))
-
-
-def secret_spans(text: Column | str, ranks_file: str, max_ratio: float = MAX_CHARACTERS_PER_TOKEN) -> Column:
-    """The spans of `find_secrets` as a column."""
     scan = partial(_scan, SharedVocabulary(ranks_file, _encoding), max_ratio)
-    return per_text(text, scan, "array<struct<kind: string, start: int, end: int>>")
-
-
-def redacted(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with a placeholder for every run of overlapping spans. A null text stays null."""
-    return replace_spans(text, spans, lambda span: F.lit(placeholder))
+    spans = per_text("text", scan, "array<struct<kind: string, start: int, end: int>>")
+    return ids_and_texts(docs).select("doc_id", spans.alias("spans"))
+
+
+def redaction(
+    text: Column | str, ranks_file: str, max_ratio: float = MAX_CHARACTERS_PER_TOKEN, placeholder: str = PLACEHOLDER
+) -> Column:
+    """The text with a placeholder for every run of overlapping secrets; null if it has none."""
+    return per_text(text, partial(_redact, SharedVocabulary(ranks_file, _encoding), max_ratio, placeholder), "string")
+
+
+def _redact(
+    vocabulary: SharedVocabulary[tiktoken.Encoding], max_ratio: float, placeholder: str, texts: pa.Array
+) -> Iterator[str | None]:
+    for text, spans in zip(texts.to_pylist(), _scan(vocabulary, max_ratio, texts), strict=True):
+        kept, read = [], 0
+        for _, start, end in spans:
+            if start >= read:
+                kept.append(text[read:start])
+            read = max(read, end)
+        yield placeholder.join([*kept, text[read:]]) if spans else None
 
 
 def _scan(vocabulary: SharedVocabulary[tiktoken.Encoding], max_ratio: float, texts: pa.Array) -> Iterator[list]:
