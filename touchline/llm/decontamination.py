@@ -19,12 +19,11 @@ from touchline.plans.lineage import materialize
 
 # Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
 _WORDS = r"regexp_extract_all(text, r'[0-9A-Za-z\x{80}-\x{10FFFF}]+', 0)"
+# With starts and ends each sorted, the windows leave a gap wherever a start lies beyond the end before it.
 _MERGED_SPANS = """
-    aggregate(windows, CAST(array() AS array<struct<start: int, end: int>>), (spans, next) ->
-        IF(next.start <= try_element_at(spans, -1).end,
-           array_append(slice(spans, 1, size(spans) - 1), named_struct(
-               'start', element_at(spans, -1).start, 'end', greatest(element_at(spans, -1).end, next.end))),
-           array_append(spans, next)))
+    zip_with(filter(starts, (start, i) -> coalesce(start > get(ends, i - 1), true)),
+             filter(ends, (end, i) -> coalesce(get(starts, i + 1) > end, true)),
+             (start, end) -> named_struct('start', start, 'end', end))
 """
 
 
@@ -122,7 +121,8 @@ def _extended_hits(selected: DataFrame, fingerprints: DataFrame, windows: DataFr
 def _per_document(hits: DataFrame) -> DataFrame:
     gathered = hits.groupBy("row", "doc_id", "n_words").agg(
         *named(
-            windows="sort_array(collect_set(IF(length IS NULL, NULL, struct(start, start + length AS end))))",
+            starts="sort_array(collect_list(start) FILTER (WHERE length IS NOT NULL))",
+            ends="sort_array(collect_list(start + length))",
             item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
         )
     )
