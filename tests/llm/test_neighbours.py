@@ -40,7 +40,8 @@ def test_many_shards_and_blocks_reach_the_wanted_recall(spark, wanted):
     matrix = np.random.default_rng(1).normal(size=(1500, 24))
     table = vectors(spark, list(enumerate(matrix.tolist())))
     settings = ForestSettings(trees=16, recall=wanted, shard_rows=400, block_queries=10)
-    assert recall(nearest_neighbours(table.where("vec_id % 50 = 0"), table, 5, settings), np.arange(1500), matrix) >= wanted
+    found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, 5, settings)
+    assert recall(found, np.arange(1500), matrix) >= wanted
 
 
 def test_queries_with_close_neighbours_compare_few_vectors():
@@ -52,6 +53,16 @@ def test_queries_with_close_neighbours_compare_few_vectors():
     assert forest.compared < 50 * 25
 
 
+def test_a_shard_without_close_neighbours_is_left_early_once_others_have_some():
+    matrix = np.random.default_rng(3).normal(size=(5001, 32))
+    compared = []
+    for floor in (-1, 0.9):
+        forest = PrefixForest(np.arange(1, 5001), matrix[1:], ForestSettings())
+        forest.search(matrix[0], 0, 5, floor)
+        compared.append(forest.compared)
+    assert compared[1] < 10 and compared[0] > 500
+
+
 def test_ties_odd_vectors_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(0, [3.0, 4.0]), (7, [6.0, 8.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [1e300, 0.0]), (4, [0.0, -1e-300])]

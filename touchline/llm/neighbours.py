@@ -7,10 +7,13 @@ its current k-th would have been met with the wanted probability. So there is no
 recall holds for any data: queries with close neighbours stop early, others search on.
 
 Vectors are dealt by id into shards and queries into blocks, both of bounded size. Each block searches
-the forest of each shard, and the shards' answers are merged.
+the forest of each shard, and the shards' answers are merged. With several shards, a first pass only
+descends. What it finds bounds each query's k-th cosine from below, so that the second pass leaves the
+many shards without a close neighbour after a few steps.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from math import acos, ceil, pi
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import named
 from touchline.llm.arrays import joined_ranges
 from touchline.llm.tasks import ship_package, shuffle_partitions
-from touchline.plans.lineage import materialize_with
+from touchline.plans.lineage import materialize, materialize_with
 
 HASH_BITS = 48
 
@@ -58,24 +61,40 @@ def nearest_neighbours(
         raise ValueError(f"k must be positive, and trees from 1 to {2 ** (64 - HASH_BITS)}.")
     vectors, shards = _dealt(vectors, "shard", settings.shard_rows)
     queries, blocks = _dealt(queries, "block", settings.block_queries)
-    cell = ["shard", "block", "dimensions"]
-    tasks = max(shuffle_partitions(vectors.sparkSession), min(shards * blocks, 2**20))
-    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    indexed = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
+    search = partial(_search_all_shards, vectors=vectors, shards=shards, blocks=blocks, k=k)
+    unbounded = queries.withColumn("floor", F.lit(-1.0))
+    if shards == 1:
+        return _ranked(search(unbounded, settings), k)
+    first = materialize(_ranked(search(unbounded, replace(settings, recall=0.0)), k))
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    found = search(queries.join(floors, "vec_id", "left").fillna({"floor": -1.0}), settings)
+    return _ranked(found.unionByName(first.drop("rank")).distinct(), k)
+
+
+def _search_all_shards(
+    queries: DataFrame, settings: ForestSettings, vectors: DataFrame, shards: int, blocks: int, k: int
+) -> DataFrame:
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         answers = []
         if block.num_rows and shard.num_rows:
             forest = PrefixForest(*_as_matrix(shard), settings)
-            for query_id, query in zip(*_as_matrix(block), strict=True):
-                answers += [(query_id, *answer) for answer in zip(*forest.search(query, query_id, k), strict=True)]
+            for query_id, query, floor in zip(*_as_matrix(block), block["floor"].to_pylist(), strict=True):
+                ids, scores = forest.search(query, query_id, k, floor)
+                answers += [(query_id, *answer) for answer in zip(ids, scores, strict=True)]
         return pa.Table.from_struct_array(pa.array(answers, _ANSWERS))
 
     ship_package(vectors.sparkSession)
+    cell = ["shard", "block", "dimensions"]
+    tasks = max(shuffle_partitions(vectors.sparkSession), min(shards * blocks, 2**20))
+    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    indexed = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     cells = asking.repartition(tasks, *cell).groupBy(*cell).cogroup(indexed.repartition(tasks, *cell).groupBy(*cell))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    return cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def _ranked(answers: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class PrefixForest:
@@ -95,8 +114,11 @@ class PrefixForest:
         self._strings, self._rows = strings.ravel(), rows.ravel()
         self.compared = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the nearest vectors found, nearest first. `compared` counts the cosines taken."""
+    def search(self, query: np.ndarray, own_id: int, k: int, floor: float = -1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the nearest vectors found, nearest first, leaving out those below `floor`.
+
+        `compared` counts the cosines taken.
+        """
         strings = _sign_strings(self._planes @ query) | self._tree_numbers
         low = high = np.searchsorted(self._strings, strings)
         seen, norm = self._ids == own_id, np.sqrt(np.einsum("i,i->", query, query))
@@ -112,11 +134,12 @@ class PrefixForest:
             self.compared += len(new)
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
-            good = cosines >= (scores[-1] if len(scores) == k else -np.inf)
+            good = np.maximum(cosines, -1.0) >= floor
             ids, scores = np.concatenate([ids, self._ids[new[good]]]), np.concatenate([scores, cosines[good]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(scores) == k and self._chance_to_miss(scores[-1], depth) < 1 - self._settings.recall:
+            floor = scores[-1] if len(scores) == k else floor
+            if self._chance_to_miss(floor, depth) < 1 - self._settings.recall:
                 break
         return ids, scores
 
