@@ -4,11 +4,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 from touchline.session import build_session
 from touchline.sources.store import TableStore
+from touchline.warehouse import layout
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,6 +66,26 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def warehouse(store) -> TableStore:
+    layout.create_tables(store)
+    return store
+
+
+@pytest.fixture
+def written_plans(settings, monkeypatch) -> list[str]:
+    """The physical plans of all that is written as Parquet until the test ends."""
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer: DataFrameWriter, path: str, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return plans
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

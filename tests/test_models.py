@@ -79,6 +79,17 @@ def test_adjusted_ratings_solve_their_equations(spark, folder):
     assert (per_team.sum() / (per_team.size() + 10) - rated.rating).abs().max() <= 0.001
 
 
+def test_rating_steps_leave_the_pairs_where_they_are_and_split_hubs(spark, settings, monkeypatch, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    star = star_of(spark, *(match("Hub", f"Club {number}", (number, 1)) for number in range(5)))
+    whole = dict(values(adjusted_rating.opponent_adjusted_rating(star), "team_name", "rating"))
+    monkeypatch.setattr(adjusted_rating, "PAIRS_PER_PART", 2)
+    assert dict(values(adjusted_rating.opponent_adjusted_rating(star), "team_name", "rating")) == pytest.approx(whole)
+    steps = [plan for plan in written_plans if "InMemoryTableScan" in plan]
+    pair_sides = [plan.partition("InMemoryTableScan")[0].rpartition("SortMergeJoin")[2] for plan in steps]
+    assert len(steps) > 2 and not any("Exchange" in side for side in pair_sides)
+
+
 def test_unsettled_ratings_are_an_error(spark, odd_folder):
     with pytest.raises(NotConvergedError):
         adjusted_rating.opponent_adjusted_rating(read_star(spark, odd_folder), max_steps=1)
@@ -155,6 +166,19 @@ def test_estimated_shots_beat_the_training_mean(spark, learnable):
     assert ((holdout.shots - holdout.estimated_shots) ** 2).mean() <= 0.9 * ((holdout.shots - mean) ** 2).mean()
 
 
+def test_large_counts_are_learned_as_they_are(spark):
+    counts = {"home_shots": 300, "away_shots": 300}
+    days = ("2020-01-04", "2022-01-04")
+    played = [
+        match("Ash", "Birch", (hits, hits), day=day, home_target=hits, away_target=hits, **counts)
+        for day in days
+        for hits in (120, 280)
+    ]
+    estimates, goals = shots.impute_shots(star_of(spark, *played)), shots.expected_goals(star_of(spark, *played))
+    assert values(estimates.rows, "estimated_shots") == [(pytest.approx(300),)] * 8 and estimates.baseline_loss == 0
+    assert (goals.loss, goals.baseline_loss) == pytest.approx((0, 80**2), abs=0.01)
+
+
 @pytest.mark.parametrize(
     ("model", "answer", "other_value", "output"),
     [

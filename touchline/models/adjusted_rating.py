@@ -4,6 +4,7 @@ A team's rating is the sum, over its matches, of its margin plus the opponent's
 matches plus `PRIOR_MATCHES`. Together these equations are a sparse, symmetric, positive definite
 system. It is solved by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989),
 whose sums can all be taken while a step's vectors are written, so that each step is one Spark action.
+The table of pairs, by far the largest, is partitioned once; only the teams' vectors move in every step.
 """
 
 import logging
@@ -22,26 +23,31 @@ log = logging.getLogger(__name__)
 # Each team counts as having drawn this many more matches against an average one.
 PRIOR_MATCHES = 10
 
+# The pairs of an opponent that has met more teams than this are dealt over several tasks.
+PAIRS_PER_PART = 1_000_000
+
 # One step. Per team, `gap` is the right side of its equation minus the left, `direction` is the way its
 # rating moves, `slope` is how fast that move closes the gap, and `gap_slope` is how fast the gap would
 # close if all ratings moved along their gaps. Sums over teams weigh each by `weight`.
 _STEP = """
     WITH aimed AS (
-        SELECT team_key, weight, rating, gap,
+        SELECT team_key, parts, weight, rating, gap,
                gap + :momentum * direction AS direction, gap_slope + :momentum * slope AS slope
         FROM {state}
     ), moved AS (
-        SELECT team_key, weight, rating + :step_size * direction AS rating, gap - :step_size * slope AS gap,
+        SELECT team_key, parts, weight, rating + :step_size * direction AS rating, gap - :step_size * slope AS gap,
                direction, slope
         FROM aimed
     ), terms AS (
         SELECT *, NULL AS pull FROM moved
         UNION ALL
-        SELECT pair.team_key, NULL, NULL, NULL, NULL, NULL, matches * gap
-        FROM {pairs} pair LEFT JOIN moved ON moved.team_key = pair.opponent_key
+        SELECT team_key, NULL, NULL, NULL, NULL, NULL, NULL, matches * gap
+        FROM {pairs}
+        LEFT JOIN (SELECT team_key AS opponent_key, gap, explode(sequence(0, parts - 1)) AS part FROM moved)
+            USING (opponent_key, part)
     )
     SELECT team_key, max(weight) AS weight, max(rating) AS rating, max(gap) AS gap, max(direction) AS direction,
-           max(slope) AS slope, max(gap) - sum(pull) / max(weight) AS gap_slope
+           max(parts) AS parts, max(slope) AS slope, max(gap) - sum(pull) / max(weight) AS gap_slope
     FROM terms
     GROUP BY team_key
 """
@@ -57,9 +63,15 @@ def opponent_adjusted_rating(star: Star, tolerance: float = 0.0005, max_steps: i
     start = pairs.groupBy("team_key").agg(
         weight.alias("weight"),
         ((F.sum("margin") - home_advantage * F.sum("home_surplus")) / weight).alias("gap"),
+        *named(parts=f"int(ceil(count(*) / {PAIRS_PER_PART}))"),
         *named(rating="0D", direction="0D", slope="0D", gap_slope="0D"),
     )
-    ratings = _solve(pairs, start, tolerance, max_steps)
+    start = materialize(start)
+    by_opponent = _by_opponent(pairs, start)
+    try:
+        ratings = _solve(by_opponent, start, tolerance, max_steps)
+    finally:
+        by_opponent.unpersist()
     return star.with_team_name(ratings).select(
         "team_name", *named(matches=f"weight - {PRIOR_MATCHES}"), home_advantage.alias("home_advantage"), "rating"
     )
@@ -83,6 +95,19 @@ def _pairs(facts: DataFrame) -> DataFrame:
     )
 
 
+def _by_opponent(pairs: DataFrame, teams: DataFrame) -> DataFrame:
+    """The pairs, cached in the order of a step's join. A lost block is rebuilt from the written table."""
+    hubs = teams.where("parts > 1").selectExpr("team_key AS opponent_key", "parts")
+    parted = pairs.join(hubs, "opponent_key", "left").selectExpr(
+        "team_key", "opponent_key", "matches", "pmod(hash(team_key), coalesce(parts, 1)) AS part"
+    )
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = parted.repartition(partitions, "opponent_key", "part").sortWithinPartitions("opponent_key", "part").cache()
+    # Spark knows how a cache is partitioned only once it is filled.
+    cached.count()
+    return cached
+
+
 def _solve(pairs: DataFrame, state: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     """Take steps until the gaps are small. The first has size 0 and only measures the starting point."""
     momentum = step_size = last_norm = 0.0

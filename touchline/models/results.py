@@ -7,27 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.models.training import (
-    RIDGE,
-    TEST_FROM,
-    Scored,
-    clamped,
-    evaluated,
-    is_later,
-    linear_term,
-    training_cells,
-)
+from touchline.models.training import RIDGE, TEST_FROM, Scored, evaluated, is_later, known, linear_term, training_cells
 from touchline.sources.tables import Star
 
 # Result -> the column with its chance. A result's class is its position here.
 CHANCES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
 
-_ELO_LEAD = clamped("int(rint(double(home_elo - away_elo) / 10))", -100, 100)
+_ELO_LEAD = "int(rint(double(home_elo - away_elo) / 10))"
 FEATURES = {
     "elo_lead": _ELO_LEAD,
     "elo_distance": f"abs({_ELO_LEAD})",
-    "form3_lead": clamped("bigint(home_form3) - away_form3", -9, 9),
-    "form5_lead": clamped("bigint(home_form5) - away_form5", -15, 15),
+    "form3_lead": known("bigint(home_form3) - away_form3"),
+    "form5_lead": known("bigint(home_form5) - away_form5"),
 }
 
 _CLASS = f"instr('{''.join(CHANCES)}', ft_result) - 1"

@@ -3,22 +3,22 @@
 from datetime import date
 
 from touchline.functions.columns import named
-from touchline.models.training import TEST_FROM, Scored, clamped, evaluated, fit_count, is_later, squared_error
+from touchline.models.training import TEST_FROM, Scored, evaluated, fit_count, is_later, known, squared_error
 from touchline.operators.sides import both_sides
 from touchline.sources.tables import Star
 
 GOAL_FEATURES = {
-    "hits": clamped("on_target", 0, 50),
-    "misses": clamped("shots - on_target", 0, 50),
+    "hits": "on_target",
+    "misses": "shots - on_target",
     "at_home": "int(is_home)",
 }
 
 SHOT_FEATURES = {
-    "scored": clamped("goals_scored", 0, 10),
-    "conceded": clamped("goals_conceded", 0, 10),
+    "scored": known("goals_scored"),
+    "conceded": known("goals_conceded"),
     "score_unknown": "int(goals_scored IS NULL)",
-    "elo_lead": clamped("int(rint(double(elo - opponent_elo) / 25))", -30, 30),
-    "form_lead": clamped("bigint(form5) - opponent_form5", -15, 15),
+    "elo_lead": known("int(rint(double(elo - opponent_elo) / 25))"),
+    "form_lead": known("bigint(form5) - opponent_form5"),
     "at_home": "int(is_home)",
 }
 

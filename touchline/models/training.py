@@ -21,9 +21,6 @@ TEST_FROM = date(2021, 7, 1)
 # Keeps the fit defined when features are constant or move together, without noticeably shrinking it.
 RIDGE = 1e-4
 
-# Higher goal or shot counts are slips in the data, of which one could spoil a fit; they count as this.
-HIGHEST_COUNT = 100
-
 
 @dataclass(frozen=True)
 class Scored:
@@ -39,9 +36,9 @@ def is_later(test_from: date) -> str:
     return f"(date_key >= {test_from:%Y%m%d})"
 
 
-def clamped(sql: str, lowest: int, highest: int) -> str:
-    """SQL for a feature that stays within its plausible range and is 0 where it is unknown."""
-    return f"least(greatest(coalesce({sql}, 0), {lowest}), {highest})"
+def known(sql: str) -> str:
+    """SQL for a feature that is 0 where it is unknown."""
+    return f"coalesce({sql}, 0)"
 
 
 def training_cells(
@@ -49,8 +46,8 @@ def training_cells(
 ) -> tuple[DataFrame, dict]:
     """Collapse rows with equal features into one weighted row each, ready for MLlib.
 
-    The features are clamped whole numbers, so the number of cells has a fixed bound: the facts are
-    scanned once, and however long the optimizer runs, it only sees the cells. A cell's `label` is the
+    The features are whole numbers, mostly small ones, so cells are far fewer than rows: the facts are
+    scanned once, and the optimizer, which is distributed too, only sees the cells. A cell's `label` is the
     mean of its rows, or with `by_label`, part of what makes rows equal. Also returns the number of
     `rows` and further `totals` over the cells.
     """
@@ -69,8 +66,7 @@ def linear_term(features: Mapping[str, str], weights: Iterable[float], intercept
 
 def fit_count(rows: DataFrame, features: Mapping[str, str], label: str) -> tuple[Column, float | None]:
     """Fit a count by least squares. Returns the estimate, at least 0, and the mean; nulls without rows."""
-    count = clamped(label, 0, HIGHEST_COUNT)
-    cells, figures = training_cells(rows, features, count, mean="try_divide(sum(weight * label), sum(weight))")
+    cells, figures = training_cells(rows, features, label, mean="try_divide(sum(weight * label), sum(weight))")
     if not figures["rows"]:
         return F.lit(None).cast("double"), None
     model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(cells)
