@@ -89,7 +89,7 @@ def test_a_bucket_is_never_cut_between_steps(monkeypatch):
 def test_odd_rows(spark, size, radius):
     docs = [*ODD_DOCUMENTS, (8, "THE\vsame\fwords,  twice.\r\n"), (9, "two words")]
     groups = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, docs)), size, radius)
-    found = [(key, value % 2**64, first) for key, value, first in values(groups, "doc_id", "fingerprint", "component_id")]
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
     assert in_order(found) == components_by_hand(docs, size, radius)
 
 

@@ -87,7 +87,7 @@ def test_a_crowded_format_gets_distinct_surrogates_that_are_nobody_s(spark):
 def test_the_sample_loses_all_its_personal_data_and_nothing_else(spark, medium_folder):
     before = dict(sample_documents(medium_folder))
     after = dict(values(queries.pseudonymized_documents(spark, medium_folder), "doc_id", "text"))
-    real, made_up = ({found for text in texts.values() for found in IN_SAMPLE.findall(text)} for texts in (before, after))
+    real, made_up = (set(IN_SAMPLE.findall(" ".join(texts.values()))) for texts in (before, after))
     assert len(real) == len(made_up) > 30 and not real & made_up
     assert {key: IN_SAMPLE.sub("", text) for key, text in after.items()} == {
         key: IN_SAMPLE.sub("", text) for key, text in before.items()

@@ -51,7 +51,9 @@ def foreign_archive(path: Path, records: list[bytes], index_name="index.cdx", me
 
 def test_sample_pages_come_back_with_their_sizes_and_digests(spark, small_folder):
     payloads = {row["page_id"]: row["html"].encode() for row in read_rows(small_folder, "pages")}
-    expected = [(key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in payloads.items()]
+    expected = [
+        (key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in payloads.items()
+    ]
     result = queries.archive_round_trip(spark, small_folder)
     assert values(result, "page_id", "payload_bytes", "payload_digest") == sorted(expected)
 
