@@ -14,6 +14,11 @@ TEAMS = ["Hub", "", "ash", "Ash", "Åsh", "A\N{COMBINING RING ABOVE}sh", 'Elm, "
 TEAMS += [f"Club {number}" for number in range(14)]
 DIVISIONS = ["ROM", "ROM2", "SWE", "SWE2", " ROM", "USA"]
 
+# Repeated, too long, chained, circular, shared, idle and unknown entries.
+NEW_FIXES = [("ash", "Club 1"), ("ash", "Ash"), ("ash", "x" * 51), ("Åsh", "Ash"), ("Club 2", "Club 3")]
+NEW_FIXES += [("Club 3", "Club 4"), ("Club 5", "Club 6"), ("Club 6", "Club 5"), ("Club 7", "New"), ("Club 8", "New")]
+NEW_FIXES += [("Club 9", "Club 9"), ("Idle", "Hub"), ("club 10", "Hub"), ("", "\U0001d400" * 50)]
+
 ODD_CELLS = {
     "team": [None, "NA", " NA", "  ", "\tAsh\xa0", "Ash\u200b", "Old Ash", "Older Ash", "Ã…sh", "\U0001d400" * 50,
              "x" * 51, "New\u2003Town", "Newt Town"],
@@ -39,6 +44,9 @@ def odd_tables() -> dict[str, list[dict]]:
         "staged_matches": _staged(chance, tables["fact_matches"]),
         "match_csv_lines": _csv_lines(chance, feed),
         "team_name_fixes": [{"bad_name": bad, "good_name": good} for bad, good in fixes.items()],
+        "new_name_fixes": [
+            {"fix_id": 3 * number, "bad_name": bad, "good_name": good} for number, (bad, good) in enumerate(NEW_FIXES)
+        ],
     }
 
 

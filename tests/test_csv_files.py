@@ -6,12 +6,18 @@ import pytest
 
 from tests.support import AS_OF, assert_same, frame, in_order, read_rows, run_sql, stored, values, write_tables
 from touchline.feed import csv_records, quarantine, queries
+from touchline.feed.cleaning import known_name_fixes
 from touchline.functions.cells import NULL_TOKENS
 from touchline.schema import SOURCE_COLUMNS
+from touchline.sources.store import TableStore
+from touchline.sources.tables import read_table
 from touchline.sources.text_files import read_lines, write_csv_files
 from touchline.sql_definitions import definition
 from touchline.warehouse import lifecycle
+from touchline.warehouse.line_accounts import load_and_account
+from touchline.warehouse.loading import load_csv
 from touchline.warehouse.queries import csv_warehouse_build
+from touchline.warehouse.suspects import SUSPECT_NAMES
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
@@ -86,7 +92,7 @@ def test_a_long_file_is_restored_in_ordered_pieces_that_each_have_the_header(spa
     texts = ["header", *(f"line {number}" for number in range(400))]
     lines = [{"line_id": 5 * n, "file_name": "f", "line_no": n + 1, "line_text": text} for n, text in enumerate(texts)]
     write_csv_files(frame(spark, "match_csv_lines", lines[::-1]), str(tmp_path / "csv"))
-    pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("csv/*/part-*"))]
+    pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("csv/pieces/*/part-*"))]
     assert len(pieces) > 1 and {piece[0] for piece in pieces} == {"header"}
     assert [line for piece in pieces for line in piece[1:]] == texts[1:]
 
@@ -114,3 +120,58 @@ def test_the_build_quarantines_what_it_cannot_load_and_goes_on(spark, tmp_path):
     assert values(store.read(quarantine.CSV_RECORDS), "line_no", "reason") == [(4, "bad_goals")]
     assert [name[-5:] for (name,) in values(store.read(quarantine.CSV_FILES), "file_name")] == ["3.csv"]
     assert values(spark.sql("SELECT * FROM division_stats")) == [("F1", 1, 4.0)]
+
+
+def test_lines_that_are_not_utf8_are_quarantined_with_their_bytes(spark, warehouse, tmp_path):
+    lines = [HEADER.encode()] + [
+        f"D1,2020-01-04,{team},Ash,,,,,,,1,0,H\r".encode(encoding)
+        for team, encoding in (("Köln", "latin-1"), ("Küln", "latin-1"), ("Köln", "utf-8"), ("Köln", "utf-8"))
+    ]
+    files = tmp_path / "a folder"
+    files.mkdir()
+    (files / "a+b.csv").write_bytes(b"\n".join([*lines, b"\r", b'"cut', b"D1,never", b"\xe9"]))
+    (files / "c.csv").write_bytes(lines[0] + b",\xe9\n" + lines[3])
+    accounts = load_and_account(warehouse, str(files), known_name_fixes(spark), AS_OF)
+    assert [row[2:] for row in values(accounts, "file_name", "line_no", "outcome", "line_hex", "home_team")] == [
+        ("not_utf8", lines[1].hex().upper(), None),
+        ("not_utf8", lines[2].hex().upper(), None),
+        ("inserted", None, "Köln"),
+        *((outcome, None, None) for outcome in ("repeat", "empty", "malformed", "rejected")),
+        ("not_utf8", "E9", None),
+        ("refused_file", None, None),
+    ]
+    assert values(warehouse.read(quarantine.CSV_FILES), "file_name", "reason") == [(f"file:{files}/c.csv", "not_utf8")]
+    assert values(warehouse.read(SUSPECT_NAMES)) == [("Köln", 2, 4, None, "added", 1)]
+
+
+def test_hidden_and_empty_files_are_reported(spark, warehouse, tmp_path):
+    files = tmp_path / "csv"
+    (files / "_drafts").mkdir(parents=True)
+    for name in ("_2020.csv", ".2021.csv", "_drafts/2022.csv", "header only.csv"):
+        (files / name).write_text(HEADER)
+    (files / "no bytes.csv").touch()
+    load_csv(warehouse, str(files), known_name_fixes(spark), AS_OF)
+    reported = values(warehouse.read(quarantine.CSV_FILES), "file_name", "reason")
+    assert [(name.partition("/csv/")[2], reason) for name, reason in reported] == [
+        *((name, "hidden_file") for name in (".2021.csv", "_2020.csv", "_drafts/2022.csv")),
+        ("no bytes.csv", "empty_file"),
+    ]
+
+
+def test_every_refused_file_is_logged_and_kept(spark, tmp_path, caplog):
+    header = HEADER.removesuffix(",away_red")
+    lines = [{"line_id": n, "file_name": f"{n:02}.csv", "line_no": 1, "line_text": header} for n in range(30)]
+    location = str(tmp_path / "quarantine")
+    assert queries.read_match_csv(spark, write_tables(tmp_path, match_csv_lines=lines), location).isEmpty()
+    kept = values(TableStore(spark, location).read(quarantine.CSV_FILES), "file_name", "missing_columns")
+    assert kept == [(line["file_name"], "away_red") for line in lines]
+    assert caplog.text.count("missing_columns away_red") == 30 and location in caplog.text
+
+
+def test_restored_lines_keep_the_file_name_and_number_of_the_archive(spark, settings, odd_folder, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    archived = read_table(spark, odd_folder, "match_csv_lines").where("line_no NOT IN (2, 30)")
+    write_csv_files(archived, str(tmp_path / "csv"))
+    shown = ("file_name", "line_no", "line_text")
+    expected = {(*place, text.removeprefix("\N{BYTE ORDER MARK}")) for *place, text in values(archived, *shown)}
+    assert set(values(read_lines(spark, str(tmp_path / "csv")), *shown)) == expected

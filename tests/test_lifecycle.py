@@ -12,7 +12,7 @@ from touchline.errors import IntegrityError, PartialSchemaError, ResetNotConfirm
 from touchline.feed.cleaning import known_name_fixes
 from touchline.schema import DATES, DIVISIONS, FACTS, SOURCE_COLUMNS, TEAMS
 from touchline.sources.store import TableStore
-from touchline.sources.tables import Star, read_star, table_path
+from touchline.sources.tables import Star, table_path
 from touchline.sql_definitions import definition
 from touchline.views import publishing
 from touchline.views.queries import publish_views
@@ -38,6 +38,31 @@ def test_a_partial_schema_aborts_and_names_both_sets_of_tables(store, small_fold
     assert TableStore(store.spark, store.location).tables() == [TEAMS]
 
 
+def test_a_table_that_lost_its_folder_is_missing(spark, store, small_folder, tmp_path):
+    layout.clone_tables(store, small_folder, [TEAMS, DATES, DIVISIONS])
+    layout.clone_tables(store, str(tmp_path / "gone"), [FACTS])
+    with pytest.raises(PartialSchemaError, match=r"dim_date.*dim_division.*dim_team.*lacks \['fact_matches'\]"):
+        lifecycle.build(store, must_not_load)
+
+
+@pytest.mark.parametrize("ending", ["", ".parquet"])
+def test_plain_tables_at_the_location_count_until_a_reset(spark, tmp_path, ending):
+    def found() -> tuple[State, list[str]]:
+        inspection = lifecycle.inspect(TableStore(spark, str(tmp_path)))
+        return inspection.state, inspection.missing
+
+    for name, rows in star_tables([match("Ash", "Birch")]).items():
+        if name == FACTS:
+            assert found() == (State.PARTIAL, [FACTS])
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}{ending}")
+    files = set(tmp_path.rglob("*"))
+    store = lifecycle.build_from_csv(spark, "never read", str(tmp_path), AS_OF)
+    assert found() == (State.POPULATED, []) and set(tmp_path.rglob("*")) == files
+    assert values(spark.table("division_stats")) == [("D1", 1, 1.0)]
+    lifecycle.reset(store, confirm=True)
+    assert found()[0] is State.FRESH and files < set(tmp_path.rglob("*"))
+
+
 def test_a_table_without_rows_calls_for_a_load(store, small_folder, empty_folder):
     layout.clone_tables(store, small_folder, [TEAMS, DATES, DIVISIONS])
     layout.clone_tables(store, empty_folder, [FACTS])
@@ -100,14 +125,14 @@ def test_published_views_show_later_loads(spark, store):
     assert values(spark.sql("SELECT * FROM win_ratio_per_team")) == [("Ash", 1.0), ("Birch", 0.0)]
 
 
-def test_views_over_a_plain_folder_show_new_files_after_a_refresh(spark, tmp_path):
+def test_views_over_a_plain_folder_show_new_files_at_once(spark, tmp_path):
     tables = star_tables([match("Ash", "Birch"), match("Ash", "Birch", result="A", day="2020-01-05")])
     first, second = tables.pop(FACTS)
     for name, rows in (tables | {FACTS: [first]}).items():
         frame(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
-    publishing.publish(read_star(spark, str(tmp_path)))
+    publishing.publish_folder(spark, str(tmp_path))
+    assert values(spark.table("win_ratio_per_team")) == [("Ash", 1.0), ("Birch", 0.0)]
     frame(spark, FACTS, [second]).write.parquet(table_path(str(tmp_path), FACTS), mode="append")
-    spark.sql("REFRESH TABLE win_ratio_per_team")
     assert values(spark.table("win_ratio_per_team")) == [("Ash", 0.5), ("Birch", 0.5)]
 
 
@@ -123,6 +148,11 @@ def test_the_command_line(spark, tmp_path, capsys, monkeypatch):
     assert run("status") == (0, "POPULATED\ndim_team 2\ndim_division 1\ndim_date 1\nfact_matches 1\n")
     assert run("restate", "AUG_MAY", "SWE") == (0, "")
     assert "|2019-20|Ash " in run("sql", "SELECT season, team_name FROM v_team_season_ranking WHERE win_rank = 1")[1]
+    assert run("serve", "from_the_command_line") == (0, "")
+    repair = {"fix_id": 1, "bad_name": "Ash", "good_name": "Elm"}
+    frame(spark, "new_name_fixes", [repair]).write.parquet(f"{tmp_path}/fix")
+    assert run("merge", f"{tmp_path}/fix") == (0, "")
+    assert values(spark.table("from_the_command_line.win_ratio_per_team")) == [("Birch", 0.0), ("Elm", 1.0)]
     assert run("reset") == (1, "")
     assert run("reset", "--confirm") == (0, "")
     assert run("status") == (0, "FRESH\n")

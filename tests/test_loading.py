@@ -12,16 +12,10 @@ from touchline.schema import DIVISIONS, FACTS, MATCH_NAMES, SCORE, STAR_TABLES
 from touchline.sources.tables import Star, read_table
 from touchline.sql_definitions import definition
 from touchline.views import materialized
-from touchline.warehouse import corrections, deliveries, integrity, layout, queries, staging
+from touchline.warehouse import corrections, deliveries, integrity, queries, staging
 from touchline.warehouse.loading import load_facts, load_feed
 
 
-@pytest.fixture
-def warehouse(store):
-    layout.create_tables(store)
-    return store
-
-
 def ids_in_source_order(facts, folder: str) -> list[int]:
     winners = run_sql(folder, definition("first_wins_matches")).to_pylist()
     position = {tuple(row[name] for name in MATCH_NAMES): row["row_id"] for row in winners}

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.support import is_query
 from touchline.operators.copies import without_stored
@@ -52,17 +51,9 @@ def test_the_season_filter_reaches_every_scan_of_the_facts(spark, settings, smal
 
 
 @pytest.mark.parametrize("query", [views.team_season_ranking, reports.season_league_table])
-def test_ranking_aggregates_the_facts_once(spark, settings, monkeypatch, small_folder, query):
-    settings({"spark.sql.maxMetadataStringLength": 1000})
-    plans, write = [], DataFrameWriter.parquet
-
-    def recorded_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
-    plans.append(final_plan(query(spark, small_folder)))
-    assert "".join(plans).count("fact_matches.parquet") == 1
+def test_ranking_aggregates_the_facts_once(spark, written_plans, small_folder, query):
+    last = final_plan(query(spark, small_folder))
+    assert "".join([*written_plans, last]).count("fact_matches.parquet") == 1
 
 
 def test_a_name_lookup_too_large_to_broadcast_splits_a_dominant_team(spark, settings, odd_folder):

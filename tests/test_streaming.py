@@ -120,6 +120,32 @@ def test_a_late_match_restates_its_own_season_only(spark, store, tmp_path):
     assert store.folders(matches.RUNNING_TOTALS, [2020]) == other_season
 
 
+def test_matches_in_order_are_only_appended_and_a_late_one_sums_up_only_its_teams(spark, store, tmp_path, monkeypatch):
+    rounds = [
+        [match("Ash", "Birch", (None, 2), day="2020-02-01"), match("Elm", "Fir", day="2020-02-01")],
+        [match("Birch", "Ash", (None, None), day="2020-02-01"), match("Elm", "Fir", day="2020-03-01")],
+        [match("Ash", "Birch", day="2020-01-04")],
+        [match("Ash", "Elm", day="2020-04-04")],
+    ]
+    played = [one for batch in rounds for one in batch]
+    facts, inbox, summed, kept_files = iter(star_tables(played)[FACTS]), Inbox(spark, tmp_path, FACTS), [], []
+    job = matches.running_totals(inbox.stream, store)
+    monkeypatch.setattr(
+        matches.trends,
+        "season_totals_so_far",
+        lambda sides, earlier: summed.append(sides.count()) or season_totals_so_far(sides, earlier),
+    )
+    for batch in rounds:
+        before = set(store.folders(matches.RUNNING_TOTALS))
+        inbox.deliver([next(facts) for _ in batch])
+        job.catch_up()
+        kept_files.append(before <= set(store.folders(matches.RUNNING_TOTALS)))
+    assert summed == [4, 4, 6, 2] and kept_files == [True, True, False, True]
+    assert store.read(matches.LAST_TOTALS).count() == 4 + 4 + 2 + 2
+    at_once = season_totals_so_far(appearances(star_of(spark, *played).facts))
+    assert values(store.read(matches.RUNNING_TOTALS)) == values(at_once)
+
+
 def test_team_buckets_change_no_total_and_spare_other_teams(spark, store, tmp_path):
     early = [match(f"Host {number}", f"Guest {number}", day="2020-02-01") for number in range(12)]
     played = [*early, match("Host 0", "Guest 1")]

@@ -13,12 +13,15 @@ from touchline.functions.dates import SEASON_STYLES
 from touchline.schema import SCHEMAS
 from touchline.session import build_session
 from touchline.sources.store import TableStore
-from touchline.sources.tables import Star, read_parquet
+from touchline.sources.tables import Star, read_parquet, small_table
 from touchline.streaming import matches
 from touchline.streaming.arrivals import read_arrivals
-from touchline.views import materialized, publishing, unpivoted
+from touchline.views import materialized, publishing
 from touchline.warehouse import corrections, deliveries, integrity, layout, lifecycle, maintenance, staging
 from touchline.warehouse.loading import load_csv, load_feed, row_counts
+from touchline.warehouse.resubmissions import reload_corrections
+from touchline.warehouse.spellings import merge_spellings
+from touchline.warehouse.withdrawals import withdraw as withdraw_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,9 @@ def load(store: TableStore, args: argparse.Namespace) -> None:
         load_csv(store, args.source, _fixes(store, args), args.as_of)
     elif args.mode == "staged":
         staging.load_staged(store, read_parquet(store.spark, args.source, "staged_matches"))
+    elif args.mode == "corrections":
+        corrected = read_parquet(store.spark, args.source, "corrected_rows")
+        reload_corrections(store, corrected, _fixes(store, args), args.as_of)
     elif args.mode == "stream":
         arrivals = read_arrivals(store.spark, args.source, SCHEMAS["raw_matches"])
         matches.warehouse_load(arrivals, store, _fixes(store, args), args.as_of).catch_up()
@@ -65,10 +71,7 @@ def check(store: TableStore, _: argparse.Namespace) -> None:
 
 def sql(store: TableStore, args: argparse.Namespace) -> None:
     """Run a SQL query over the warehouse's tables and views."""
-    star = Star(store.read)
-    publishing.publish_tables(store)
-    publishing.publish(star)
-    unpivoted.publish_unpivoted(star)
+    publishing.publish_all(store)
     result = store.spark.sql(args.query)
     if args.output:
         result.write.parquet(args.output)
@@ -76,6 +79,22 @@ def sql(store: TableStore, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def serve(store: TableStore, args: argparse.Namespace) -> None:
+    """Keep the twelve views in a database of the catalog, for any SQL session."""
+    publishing.serve(store, args.database)
+
+
+def merge(store: TableStore, args: argparse.Namespace) -> None:
+    """Apply new name repairs to the stored teams and matches."""
+    merge_spellings(store, read_parquet(store.spark, args.source, "new_name_fixes"))
+
+
+def withdraw(store: TableStore, args: argparse.Namespace) -> None:
+    """Take deliveries of a loaded feed back out, and load the rows that they had blocked."""
+    screened = screen(read_parquet(store.spark, args.source, "raw_matches"), _fixes(store, args), args.as_of)
+    withdraw_deliveries(store, screened, small_table(store.spark, list(zip(args.deliveries)), "delivery_id bigint"))
+
+
 def restate(store: TableStore, args: argparse.Namespace) -> None:
     """Give divisions another season style and relabel their matches."""
     corrections.restate_seasons(store, dict.fromkeys(args.divisions, args.style))
@@ -105,7 +124,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
-        args.run(TableStore(build_session(), args.warehouse), args)
+        store = TableStore(build_session(), args.warehouse)
+        layout.recognise_plain_tables(store)
+        args.run(store, args)
     except Exception:
         log.exception("The command %r failed.", args.run.__name__)
         return 1
@@ -123,20 +144,22 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="the warehouse's folder, on any file system that Spark can reach")
     commands = parser.add_subparsers(title="commands", required=True)
     parsers = {}
-    for command in (build, load, adopt, status, check, sql, restate, refresh, compact, reset):
+    for command in (build, load, adopt, status, check, sql, serve, merge, withdraw, restate, refresh, compact, reset):
         parsers[command] = commands.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(run=command)
 
-    parsers[load].add_argument("mode", choices=("csv", "feed", "strict", "upsert", "staged", "stream"))
-    for command in (build, load, adopt):
+    parsers[load].add_argument("mode", choices=("csv", "feed", "strict", "upsert", "staged", "corrections", "stream"))
+    for command in (build, load, adopt, merge, withdraw):
         parsers[command].add_argument("source", help="the file or folder to read")
-    for command in (build, load):
+    for command in (build, load, withdraw):
         add = parsers[command].add_argument
         add("--as-of", type=date.fromisoformat, default=date.today(), help="later matches are rejected")
         add("--name-fixes", help="Parquet with bad_name and good_name; by default the built-in list")
     parsers[sql].add_argument("query")
     parsers[sql].add_argument("--rows", type=int, default=20, help="how many rows to print")
     parsers[sql].add_argument("--output", help="write the whole result as Parquet to this new folder instead")
+    parsers[serve].add_argument("database")
+    parsers[withdraw].add_argument("deliveries", nargs="+", type=int)
     parsers[restate].add_argument("style", choices=SEASON_STYLES)
     parsers[restate].add_argument("divisions", nargs="+")
     parsers[reset].add_argument("--confirm", action="store_true")

@@ -33,13 +33,13 @@ class ParsedFiles:
     records: DataFrame
     """`row_id`, `file_name`, `line_no` and the source columns as text, with missing cells null."""
     refused_files: DataFrame
-    """Files that lack source columns, with the names of those."""
+    """Files that give no records, with the `reason` and the source columns that their header lacks."""
     malformed_lines: DataFrame
-    """Lines of accepted files with broken quoting or too many fields."""
+    """Lines of accepted files that are not UTF-8 or have broken quoting or too many fields, with their bytes."""
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a line with their quoting undone; null if the quoting is broken."""
+    """The fields of a line with their quoting undone; null if the line is, or if the quoting is broken."""
     unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"regexp_extract_all(concat(',', {line}), r',({_FIELD})', 1)"
     return F.expr(
@@ -60,19 +60,25 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse(lines: DataFrame) -> ParsedFiles:
-    """Split the lines into records, refused files and malformed lines. No type is inferred."""
+def parse(lines: DataFrame, unread_files: DataFrame | None = None) -> ParsedFiles:
+    """Split the lines into records, refused files and malformed lines. No type is inferred.
+
+    Bytes that are not UTF-8 are never replaced or guessed at. `unread_files` count as refused too.
+    """
     positions = f"transform({_SOURCE_COLUMN_ARRAY}, name -> CAST(array_position(columns, name) - 1 AS INT))"
     headers = lookup_table(
         _headers(lines).select(
-            "file_name", "first_line_no", "missing_columns", *named(width="size(columns)", positions=positions)
+            "file_name",
+            "first_line_no",
+            "missing_columns",
+            *named(width="size(columns)", positions=positions, header_is_utf8="is_valid_utf8(first_line)"),
         )
     )
     split = (
         on_all_cores(lines)
         .join(headers.where("missing_columns = ''"), "file_name")
         .where(r"line_no > first_line_no AND line_text NOT IN ('', '\r')")
-        .withColumn("text", _without_carriage_return("line_text"))
+        .withColumn("text", _decoded("line_text"))
         .withColumn("fields", split_fields("text"))
     )
     well_formed = keep_where(split, "size(fields) BETWEEN 1 AND width")
@@ -80,11 +86,16 @@ def parse(lines: DataFrame) -> ParsedFiles:
     records = well_formed.select("line_id", "file_name", "line_no", *named(**by_header)).selectExpr(
         "line_id AS row_id", "file_name", "line_no", *(f"{cells.as_text(name)} AS {name}" for name in by_header)
     )
-    reason = "CASE WHEN fields IS NULL THEN 'broken_quoting' WHEN size(fields) > width THEN 'too_many_fields' END"
+    reason = """CASE WHEN text IS NULL THEN 'not_utf8' WHEN fields IS NULL THEN 'broken_quoting'
+                     WHEN size(fields) > width THEN 'too_many_fields' END"""
+    as_found = named(line_bytes="binary(line_text)", line_text="try_validate_utf8(line_text)", reason=reason)
+    refused = headers.where("missing_columns != ''").selectExpr(
+        "file_name", "missing_columns", "IF(header_is_utf8, 'missing_columns', 'not_utf8') AS reason"
+    )
     return ParsedFiles(
         records,
-        headers.where("missing_columns != ''").select("file_name", "missing_columns"),
-        split.select("file_name", "line_no", "line_text", *named(reason=reason)).where("reason IS NOT NULL"),
+        refused if unread_files is None else refused.unionByName(unread_files, allowMissingColumns=True),
+        split.select("file_name", "line_no", *as_found).where("reason IS NOT NULL"),
     )
 
 
@@ -94,7 +105,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     missing = f"array_join(sort_array(array_except({_SOURCE_COLUMN_ARRAY}, columns)), ',')"
     return (
         first_lines(lines)
-        .withColumn("text", F.regexp_replace(_without_carriage_return("first_line"), r"\A\x{FEFF}", ""))
+        .withColumn("text", F.regexp_replace(_decoded("first_line"), r"\A\x{FEFF}", ""))
         .withColumn("columns", F.transform(fields, _normalised_name))
         .withColumn("missing_columns", F.expr(missing))
     )
@@ -105,5 +116,7 @@ def _normalised_name(field: Column) -> Column:
     return F.coalesce(*(F.when(name == alias, column) for alias, column in COLUMN_ALIASES.items()), name)
 
 
-def _without_carriage_return(line: str) -> Column:
-    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+def _decoded(line: str) -> Column:
+    """A line without its final carriage return; null if it is not UTF-8."""
+    text = rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    return F.expr(f"IF(is_valid_utf8({line}), {text}, NULL)")

@@ -1,12 +1,15 @@
 """Keeping what cannot be loaded, unchanged and with its reason, so that the source can correct it.
 
-Each quarantine table has a key, so running a job again doubles no rows.
+A row is known by its place in the source together with its content. So running a job again doubles no
+rows, and a later feed or file that reuses a place loses none.
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.feed.csv_records import ParsedFiles
 from touchline.feed.screening import ScreenedFeed
@@ -20,41 +23,54 @@ STAGED_ROWS = "quarantine_staged_rows"
 CSV_FILES = "quarantine_csv_files"
 CSV_LINES = "quarantine_csv_lines"
 CSV_RECORDS = "quarantine_csv_records"
+STRAY_CORRECTIONS = "quarantine_stray_corrections"
 LOADABLE_ROWS = "loadable_feed_rows"
 
-KEYS = {
+PLACES = {
     FEED_ROWS: ("row_id",),
     STAGED_ROWS: ("stage_id",),
     CSV_FILES: ("file_name",),
     CSV_LINES: ("file_name", "line_no"),
     CSV_RECORDS: ("file_name", "line_no"),
+    STRAY_CORRECTIONS: ("correction_id",),
 }
 
-_FILES_NAMED_IN_LOG = 20
+# No part of a row's content: a verdict, and a position that a CSV record has only among the files of one load.
+_DERIVED = ("reason", "row_id")
 
 
 def set_aside(store: TableStore, table: str, rows: DataFrame) -> int:
     """Add rows to one of the quarantine tables. Returns how many were not there yet."""
     with store.transaction():
-        added = store.append_missing(table, rows, KEYS[table])
-    log.log(logging.WARNING if added else logging.INFO, "Set %d rows aside in %s.", added, table)
+        added = _append_unseen(store, table, rows, PLACES[table])
+    log.log(logging.WARNING if added else logging.INFO, "Set %d rows aside in %s at %s.", added, table, store.location)
     return added
 
 
 def set_aside_unreadable(store: TableStore, parsed: ParsedFiles) -> None:
-    """Quarantine refused CSV files and malformed lines, and name the first refused files in the log."""
+    """Quarantine refused CSV files and malformed lines, and name every refused file in the log."""
     found = {CSV_FILES: parsed.refused_files, CSV_LINES: parsed.malformed_lines}
     with store.transaction():
         side_by_side(store.spark, {table: partial(set_aside, store, table, rows) for table, rows in found.items()})
-    for file in parsed.refused_files.take(_FILES_NAMED_IN_LOG):
-        log.warning("Refused %s, which lacks the columns %s.", file.file_name, file.missing_columns)
+    for file in parsed.refused_files.toLocalIterator():
+        log.warning("Refused %s: %s %s", file.file_name, file.reason, file.missing_columns or "")
 
 
 def sort_out(store: TableStore, screened: ScreenedFeed) -> None:
     """Store the rejected rows of a feed and, apart from them, the loadable ones, without loading any."""
     writes = {
         FEED_ROWS: lambda: set_aside(store, FEED_ROWS, screened.rejected),
-        LOADABLE_ROWS: lambda: store.append_missing(LOADABLE_ROWS, screened.loadable, KEYS[FEED_ROWS]),
+        LOADABLE_ROWS: lambda: _append_unseen(store, LOADABLE_ROWS, screened.loadable, PLACES[FEED_ROWS]),
     }
     with store.transaction():
         side_by_side(store.spark, writes)
+
+
+def _append_unseen(store: TableStore, table: str, rows: DataFrame, place: Sequence[str]) -> int:
+    store.create(table, rows.schema)
+    stored = store.read(table)
+    cells = [F.col(name) for name in stored.columns if name not in _DERIVED]
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*cells, *map(F.isnull, cells)).alias("_content")
+    offered = rows.to(stored.schema).select("*", content)
+    return store.append(table, offered.join(stored.select(*place, content), [*place, "_content"], "left_anti"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.feed import audits, cleaning, csv_records, quarantine, team_names
 from touchline.feed.screening import screen
 from touchline.functions.dates import default_season_style, season_label, to_date_key
-from touchline.plans.lineage import scratch_store
+from touchline.plans.lineage import scratch_path, scratch_store
 from touchline.schema import MATCH_NAMES, SCORE, TEAMS
+from touchline.sources.store import TableStore
 from touchline.sources.tables import read_table
 
 # The last day that the feed covers; later matches in it are fixtures, not results.
@@ -25,16 +26,20 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return csv_records.header_check(read_table(spark, folder, "match_csv_lines"))
 
 
-def read_match_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the archived CSV files. Refused files and malformed lines are quarantined."""
+def read_match_csv(spark: SparkSession, folder: str, quarantine_location: str | None = None) -> DataFrame:
+    """The records of the archived CSV files. Every refused file is logged with its missing columns.
+
+    Refused files and malformed lines are quarantined in the store at `quarantine_location`. Without one they
+    go to a scratch store, whose path is logged and which lasts as long as the application.
+    """
     parsed = csv_records.parse(read_table(spark, folder, "match_csv_lines"))
-    quarantine.set_aside_unreadable(scratch_store(spark, "quarantine"), parsed)
+    quarantine.set_aside_unreadable(TableStore(spark, quarantine_location or scratch_path(spark, "quarantine")), parsed)
     return parsed.records.drop("row_id")
 
 
 def malformed_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of accepted CSV files that give no record, with the reason, for the source to correct."""
-    return csv_records.parse(read_table(spark, folder, "match_csv_lines")).malformed_lines
+    return csv_records.parse(read_table(spark, folder, "match_csv_lines")).malformed_lines.drop("line_bytes")
 
 
 def null_coverage_report(spark: SparkSession, folder: str) -> DataFrame:

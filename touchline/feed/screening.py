@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.feed import cleaning
 from touchline.functions import cells
 from touchline.functions.columns import named
+from touchline.functions.dates import key_of_day
 from touchline.plans.lineage import materialize_with
 from touchline.plans.shaping import on_all_cores
 from touchline.schema import FEED_COLUMNS, SOURCE_COLUMNS
@@ -52,8 +53,8 @@ class Extent:
         return self.first_row_id, self.last_row_id
 
     @property
-    def years(self) -> range:
-        return range(self.first_day.year, self.last_day.year + 1) if self.rows else range(0)
+    def date_keys(self) -> tuple[int | None, int | None]:
+        return (key_of_day(self.first_day), key_of_day(self.last_day)) if self.rows else (None, None)
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,8 @@ class ScreenedFeed:
     """The number of rejected rows for each reason."""
     extent: Extent
     """That of the loadable rows."""
+    suspect_rows: int
+    """The number of complete rows with a team name beyond ASCII."""
 
     @property
     def received(self) -> int:
@@ -108,9 +111,11 @@ def screen(feed: DataFrame, fixes: DataFrame, as_of: date | None) -> ScreenedFee
         .drop("fit")
     )
     counts = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
-    rows, figures = materialize_with(typed, **counts, **Extent.aggregates("reason IS NULL"))
-    dropped = {reason: figures.pop(reason) for reason in REASONS}
-    screened = ScreenedFeed(rows, dropped, Extent(**figures))
+    names = "concat(home_team, away_team)"
+    suspect = f"count_if(NOT reason <=> 'null_critical' AND octet_length({names}) > length({names}))"
+    rows, figures = materialize_with(typed, **counts, suspect=suspect, **Extent.aggregates("reason IS NULL"))
+    dropped, suspect_rows = {reason: figures.pop(reason) for reason in REASONS}, figures.pop("suspect")
+    screened = ScreenedFeed(rows, dropped, Extent(**figures), suspect_rows)
 
     left = screened.received
     for reason, count in dropped.items():

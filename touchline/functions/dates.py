@@ -1,5 +1,7 @@
 """Date keys and season labels."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,17 @@ def to_date_key(day: str) -> Column:
 
 def from_date_key(key: str = "date_key") -> Column:
     """The day that a date key spells. Analytics use this to save the join with the date dimension."""
-    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+    return F.expr(day_of_key(key))
+
+
+def day_of_key(key: str = "date_key") -> str:
+    """`from_date_key` as SQL."""
+    return f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)"
+
+
+def key_of_day(day: date) -> int:
+    """`to_date_key` for a single day."""
+    return day.year * 10000 + day.month * 100 + day.day
 
 
 def utc_day(moment: str) -> Column:

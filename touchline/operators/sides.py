@@ -7,8 +7,7 @@ per side takes a single scan and no shuffle, and Catalyst prunes the measures th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import named
-from touchline.functions.dates import from_date_key
+from touchline.functions.dates import day_of_key
 
 # Column of a side -> the fact column that it comes from.
 _SIDE_COLUMNS = {
@@ -29,11 +28,14 @@ _SIDE_COLUMNS = {
 }
 _SELF_PLAY = "home_team_key = away_team_key"
 _SIDE_WON = "ft_result = IF(is_home, 'H', 'A')"
+_TEAM_WON = f"{_SIDE_WON} OR ({_SELF_PLAY} AND ft_result = 'A')"
+_IS_HOME = "explode(array(true, false))"
+_COUNTS_ONCE = f"is_home OR NOT ({_SELF_PLAY})"
 
 
 def both_sides(facts: DataFrame) -> DataFrame:
     """Exactly two rows per match. A team listed against itself gets both."""
-    return _from_side(_two_rows(facts), _SIDE_WON)
+    return _two_rows(facts).selectExpr(*_side_columns(_SIDE_WON))
 
 
 def appearances(facts: DataFrame) -> DataFrame:
@@ -41,8 +43,13 @@ def appearances(facts: DataFrame) -> DataFrame:
 
     A team listed against itself appears once, with the home values, and wins on either 'H' or 'A'.
     """
-    rows = _two_rows(facts).where(f"is_home OR NOT ({_SELF_PLAY})")
-    return _from_side(rows, f"{_SIDE_WON} OR ({_SELF_PLAY} AND ft_result = 'A')")
+    return _two_rows(facts).where(_COUNTS_ONCE).selectExpr(*_side_columns(_TEAM_WON))
+
+
+def select_sides(table: str, self_play_once: bool) -> str:
+    """`appearances` or `both_sides` of a named fact table, as a SQL query."""
+    won, kept = (_TEAM_WON, _COUNTS_ONCE) if self_play_once else (_SIDE_WON, "true")
+    return f"SELECT {', '.join(_side_columns(won))} FROM (SELECT *, {_IS_HOME} AS is_home FROM {table}) WHERE {kept}"
 
 
 def decided(facts: DataFrame) -> DataFrame:
@@ -51,28 +58,22 @@ def decided(facts: DataFrame) -> DataFrame:
 
 
 def _two_rows(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("is_home", F.expr("explode(array(true, false))"))
+    return facts.withColumn("is_home", F.expr(_IS_HOME))
 
 
-def _from_side(rows: DataFrame, won: str) -> DataFrame:
+def _side_columns(won: str) -> list[str]:
     measures = {
         name: f"IF(is_home, {source.format(own='home', other='away')}, "
         f"{source.format(own='away', other='home')})"
         for name, source in _SIDE_COLUMNS.items()
     }
-    return rows.select(
-        "match_id",
-        "date_key",
-        from_date_key().alias("full_date"),
-        "season",
-        "division_key",
-        "is_home",
-        *named(
-            side="IF(is_home, 'home', 'away')",
-            self_play=_SELF_PLAY,
-            won=f"({won}) IS TRUE",
-            drawn="ft_result <=> 'D'",
-            points=f"CASE WHEN {won} THEN 3 WHEN ft_result = 'D' THEN 1 ELSE 0 END",
-            **measures,
-        ),
-    )
+    derived = {
+        "side": "IF(is_home, 'home', 'away')",
+        "self_play": _SELF_PLAY,
+        "won": f"({won}) IS TRUE",
+        "drawn": "ft_result <=> 'D'",
+        "points": f"CASE WHEN {won} THEN 3 WHEN ft_result = 'D' THEN 1 ELSE 0 END",
+        **measures,
+    }
+    of_match = ["match_id", "date_key", f"{day_of_key()} AS full_date", "season", "division_key", "is_home"]
+    return [*of_match, *(f"{sql} AS {name}" for name, sql in derived.items())]

@@ -23,8 +23,8 @@ def team_scorecard(star: Star, min_matches: int = totals.MIN_MATCHES_WITH_DATA)
         total = f"coalesce(sum({own}), 0) + coalesce(sum({mirrored}), 0)"
         return f"try_divide({total}, count({own}) + count({mirrored}))"
 
-    def if_covered(ratio: Column, recorded: str) -> Column:
-        return F.when(F.expr(f"count_if({recorded}) >= {min_matches}"), ratio)
+    def if_covered(ratio: str, recorded: str) -> str:
+        return f"IF(count_if({recorded}) >= {min_matches}, {ratio}, NULL)"
 
     record = {
         "matches_played": "count(*)",
@@ -33,12 +33,11 @@ def team_scorecard(star: Star, min_matches: int = totals.MIN_MATCHES_WITH_DATA)
         "win_ratio": totals.WIN_RATIO,
     }
     ratios = {
-        "shooting_accuracy": if_covered(totals.shooting_accuracy(), totals.HAS_SHOTS_AND_TARGET),
+        "shooting_accuracy": if_covered(totals.SHOOTING_ACCURACY, totals.HAS_SHOTS_AND_TARGET),
         "goals_per_shot": if_covered(totals.goals_per("shots"), totals.HAS_SHOTS),
-        "aggressiveness_score": if_covered(totals.aggressiveness_score(), totals.HAS_CARDS),
+        "aggressiveness_score": if_covered(totals.AGGRESSIVENESS_SCORE, totals.HAS_CARDS),
     }
-    aggregates = [*named(**record), *(ratio.alias(name) for name, ratio in ratios.items())]
-    figures = totals.per_team(star, appearances(star.facts), *aggregates)
+    figures = totals.per_team(star, appearances(star.facts), *named(**record, **ratios))
     return figures.select("team_name", *record, totals.performance_tier(), *ratios)
 
 

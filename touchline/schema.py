@@ -107,4 +107,11 @@ SCHEMAS = {
         line_id=LongType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
     ),
     "team_name_fixes": _schema(bad_name=StringType(), good_name=StringType()),
+    "new_name_fixes": _schema(fix_id=LongType(), bad_name=StringType(), good_name=StringType()),
+    "corrected_rows": _schema(
+        correction_id=LongType(), row_id=LongType(), **dict.fromkeys(SOURCE_COLUMNS, StringType())
+    ),
 }
+
+# Stored with each fact that a feed inserted, so that a delivery can be taken back; null for other facts.
+FACT_SOURCE = _schema(source_row_id=LongType(), source_delivery_id=LongType())

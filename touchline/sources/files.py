@@ -1,17 +1,31 @@
 """Small files and folder listings on any file system that the cluster's Hadoop client reaches."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """A file as a DataFrame reports it, spelled as `Folder.path` is."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def all_exist(spark: SparkSession, paths: Iterable[str]) -> bool:
+    """Whether every path names a file or folder."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop_paths = map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths)
+    return all(path.getFileSystem(settings).exists(path) for path in hadoop_paths)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Meant for metadata; Spark moves the data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(given)
@@ -23,6 +37,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def files_other_than(self, known: Collection[str]) -> Iterator[str]:
+        """The files at any depth that are not among the `known` ones. Each subfolder costs one listing."""
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        # One call that describes a whole listing is far faster than a call for each entry.
+        describe = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        waiting = [self.path]
+        while waiting:
+            if (path := waiting.pop()) in known:
+                continue
+            entry = self._hadoop_path(path)
+            if self._fs.isDirectory(entry):
+                listing = describe(to_paths(self._fs.listStatus(entry)))[1:-1]
+                waiting += [f"{path}/{name}" for name in f",{listing}".split(f",{path}/")[1:]]
+            elif self._fs.exists(entry):
+                yield path
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._entry(name))

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from touchline.errors import ConcurrentChangeError, MissingTableError
 from touchline.functions.columns import named
-from touchline.sources.files import Folder
+from touchline.sources import catalog
+from touchline.sources.files import Folder, plain_path
 
 Partitions = Collection[int] | None
 
@@ -42,10 +43,21 @@ class TableStore:
         else:
             self._manifest = {"version": 0, "tables": {}, "marks": {}}
 
+    def in_session(self, spark: SparkSession) -> "TableStore":
+        """The store as it is now, for reading through another session."""
+        other = copy.copy(self)
+        other.spark = spark
+        return other
+
     def tables(self) -> list[str]:
         """The sorted names of the tables that exist."""
         return sorted(self._manifest["tables"])
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a table, without its audit columns."""
+        audit_columns = self._table(name).get("audit_columns", ())
+        return StructType([field for field in self._stored_schema(name) if field.name not in audit_columns])
+
     def partitions(self, name: str) -> list[int]:
         """The sorted partitions to which rows of a table have been written."""
         return sorted(set(self._table(name)["folders"].values()) - {None})
@@ -56,24 +68,29 @@ class TableStore:
         return {partition for (partition,) in rows.selectExpr(partition_by).distinct().collect()}
 
     def folders(self, name: str, partitions: Partitions = None) -> list[str]:
-        """The folders of a table that can hold rows of the given partitions; all of them by default."""
-        return [folder if ":/" in folder else f"{self.location}/{folder}" for folder in self._listed(name, partitions)]
+        """The folders of a table that can hold rows of the given partitions; all of them by default.
+
+        A folder that `rewrite` has taken files from is given as its remaining files.
+        """
+        return [self._in_full(folder) for folder in self._listed(name, partitions)]
 
     def read(self, name: str, partitions: Partitions = None) -> DataFrame:
         """The rows of a table. `partitions` only skips folders: rows of others may be included."""
         return self.read_folders(name, self.folders(name, partitions))
 
+    def read_located(self, name: str, partitions: Partitions = None) -> DataFrame:
+        """`read` with the audit columns, and with the `file` of each row as `rewrite` wants it."""
+        folders = self.folders(name, partitions)
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        return self._read(folders, self._stored_schema(name)).withColumn("file", file)
+
     def read_added(self, name: str, earlier_folders: Collection[str]) -> DataFrame:
         """The rows that were written to a table since it consisted of the given folders."""
         return self.read_folders(name, sorted(set(self.folders(name)) - set(earlier_folders)))
 
     def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders."""
-        schema = self._schema(name)
-        if not folders:
-            nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-            return self.spark.range(0).select(*named(**nulls)).where("false")
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read(folders, self.schema(name))
 
     def mark(self, key: str) -> Any:
         """A small JSON value that a job stored together with its changes, such as its progress; else None."""
@@ -86,10 +103,11 @@ class TableStore:
             self._listeners[key] = listener
 
     @contextmanager
-    def transaction(self) -> Iterator[None]:
+    def transaction(self, deferred: bool = False) -> Iterator[None]:
         """Publish the block's changes at once when it ends, or none of them if it raises.
 
-        Reads inside the block see its changes. A nested block is part of the outer one.
+        Reads inside the block see its changes. A nested block is part of the outer one. The changes of
+        a `deferred` block hold for this object only, until the next commit publishes them too.
         """
         if self._in_transaction:
             yield
@@ -98,7 +116,7 @@ class TableStore:
         self._in_transaction = True
         try:
             yield
-            if self._manifest == before:
+            if deferred or self._manifest == before:
                 return
             self._publish()
         except BaseException:
@@ -106,18 +124,27 @@ class TableStore:
             raise
         finally:
             self._in_transaction = False
+        catalog.follow(self, [name for name in self.tables() if self._table(name) != before["tables"].get(name)])
         for listener in list(self._listeners.values()):
             listener()
 
     def create(
-        self, name: str, schema: StructType, partition_by: str | None = None, sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        audit_columns: StructType | None = None,
     ) -> None:
         """Create an empty table unless it exists.
 
-        `partition_by` is SQL for an int with few values. Within the files of a partitioned table, rows
-        are ordered by the `sort_by` columns, so that filters on them skip most Parquet pages.
+        `partition_by` is SQL for an int with few values. Each file of a partitioned table holds one ordered
+        range of the `sort_by` columns, so that filters on them, and changes to the rows found, skip most
+        files. `audit_columns` are stored with the rows, but only `read_located` shows them.
         """
-        table = {"schema": schema.json(), "partition_by": partition_by, "sort_by": list(sort_by), "folders": {}}
+        audit = audit_columns or StructType()
+        layout = {"partition_by": partition_by, "sort_by": list(sort_by), "audit_columns": audit.names}
+        table = {"schema": StructType([*schema, *audit]).json(), **layout, "folders": {}}
         self._draft()["tables"].setdefault(name, table)
 
     def drop(self, name: str) -> None:
@@ -145,10 +172,7 @@ class TableStore:
         Columns are matched by name, and those that the table doesn't have are left out.
         """
         self.create(name, rows.schema)
-        table, folder = self._table(name), f"{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
-        count, partitions = _write(rows.to(self._schema(name)), f"{self.location}/{folder}", table)
-        table["folders"].update({folder if part is None else f"{folder}/part={part}": part for part in partitions})
-        return count
+        return self._add(name, rows, arranged=False)
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key the table lacks, so that a rerun doubles nothing."""
@@ -162,6 +186,34 @@ class TableStore:
             del self._table(name)["folders"][folder]
         return self.append(name, rows)
 
+    def rewrite(self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> int:
+        """Put `change(rows)` in place of the rows of some files, without shuffling them. Returns their number."""
+        retired = set(map(plain_path, files))
+        if not retired:
+            return 0
+        parents = {file[:end] for file in retired for end, character in enumerate(f"{file}/") if character == "/"}
+        folders = self._draft()["tables"][name]["folders"]
+        for folder in [folder for folder in folders if self._in_full(folder) in parents]:
+            others = set(map(plain_path, self.read_folders(name, [self._in_full(folder)]).inputFiles())) - retired
+            partition = folders.pop(folder)
+            folders.update({file.removeprefix(f"{self.location}/"): partition for file in sorted(others)})
+        return self._add(name, change(self._read(sorted(retired), self._stored_schema(name))), arranged=True)
+
+    def _add(self, name: str, rows: DataFrame, arranged: bool) -> int:
+        table, folder = self._table(name), f"{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
+        count, partitions = _write(rows.to(self._stored_schema(name)), f"{self.location}/{folder}", table, arranged)
+        table["folders"].update({folder if part is None else f"{folder}/part={part}": part for part in partitions})
+        return count
+
+    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
+            return self.spark.range(0).select(*named(**nulls)).where("false")
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _in_full(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.location}/{folder}"
+
     def _table(self, name: str) -> dict:
         if name not in self._manifest["tables"]:
             raise MissingTableError(f"There is no table {name} at {self.location}.")
@@ -172,7 +224,7 @@ class TableStore:
         folders = self._table(name)["folders"]
         return [folder for folder, part in folders.items() if partitions is None or part is None or part in partitions]
 
-    def _schema(self, name: str) -> StructType:
+    def _stored_schema(self, name: str) -> StructType:
         return StructType.fromJson(json.loads(self._table(name)["schema"])).toNullable()
 
     def _draft(self) -> dict:
@@ -187,21 +239,20 @@ class TableStore:
             raise ConcurrentChangeError(f"Another job has changed {self.location}; open it again and retry.")
 
 
-def _write(rows: DataFrame, folder: str, table: dict) -> tuple[int, list[int | None]]:
+def _write(rows: DataFrame, folder: str, table: dict, arranged: bool) -> tuple[int, list[int | None]]:
     """Write evenly sized files. Returns the row count and the partitions that got rows, None standing for all.
 
-    Rebalancing merges small partitions and splits large ones, so a busy year is written by many tasks.
+    Both ranges and rebalancing merge small partitions and split large ones, so a busy year is written by
+    many tasks. Rows that come from the table's own files are `arranged` already.
     """
     written = Observation()
     if table["partition_by"] is None:
-        even = rows.hint("rebalance").observe(written, *named(rows="count(*)"))
+        even = (rows if arranged else rows.hint("rebalance")).observe(written, *named(rows="count(*)"))
         even.write.options(**NO_SUCCESS_FILE).parquet(folder)
         return written.get["rows"], [None] if written.get["rows"] else []
-    even = (
-        rows.withColumn("part", F.expr(table["partition_by"]))
-        .hint("rebalance", "part")
-        .observe(written, *named(rows="count(*)", parts="collect_set(part)"))
-        .sortWithinPartitions("part", *table["sort_by"])
-    )
+    rows, order = rows.withColumn("part", F.expr(table["partition_by"])), ["part", *table["sort_by"]]
+    if not arranged:
+        rows = rows.repartitionByRange(*order) if table["sort_by"] else rows.hint("rebalance", "part")
+    even = rows.observe(written, *named(rows="count(*)", parts="collect_set(part)")).sortWithinPartitions(*order)
     even.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(folder)
     return written.get["rows"], sorted(written.get["parts"])

@@ -79,7 +79,11 @@ class Star:
 
     def where(self, condition: Column | str) -> "Star":
         """The same dimensions around only the facts that meet the condition."""
-        return Star(lambda name: self.facts.where(condition) if name == FACTS else self.table(name))
+        return self.around(self.facts.where(condition))
+
+    def around(self, facts: DataFrame) -> "Star":
+        """The same dimensions around other facts."""
+        return Star(lambda name: facts if name == FACTS else self.table(name))
 
     def with_team_name(self, rows: DataFrame, key: str = "team_key", name: str = "team_name") -> DataFrame:
         """Add the name of the team in column `key` as column `name`."""

@@ -1,7 +1,8 @@
 """Between folders of text files and tables with one row per line.
 
 Such a table has `line_id` (order over all files), `file_name`, `line_no` and `line_text`. Only line
-feeds end a line; a carriage return before one stays in the text.
+feeds end a line; a carriage return before one stays in the text. The text keeps the bytes of the file,
+even where they are not UTF-8.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,20 +10,40 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.plans.lineage import lookup_table, materialize
+from touchline.sources.files import Folder, plain_path
+from touchline.sources.store import NO_SUCCESS_FILE
+from touchline.sources.tables import small_table
 
 # Added to the numbers in folder names, so that all have as many digits and sort as text.
 _PIECE_BASE = 10**18
 
+# What a folder of restored files holds: their pieces, and the table that says where each piece is from.
+_PIECES = "pieces"
+_ORIGINS = "origins-of-pieces.parquet"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all UTF-8 files under a folder, with the files in the order of their paths.
+    """The numbered lines of all files under a folder, with the files in the order of their paths.
 
     A large file is read in blocks by many tasks. Lines are counted per block, and the counts, one row
-    per block that Spark listed, turn positions within a block into line numbers.
+    per block that Spark listed, turn positions within a block into line numbers. Lines that
+    `write_csv_files` restored get the file name and number that they have in the archive.
+    """
+    return read_folder(spark, folder)[0]
+
+
+def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """`read_lines`, and the `file_name` of every file that gives no line, with the `reason`.
+
+    That is 'empty_file', or 'hidden_file' where Spark will not read it: writers mark unfinished files by a
+    name that starts with `_` or `.`.
     """
+    is_restored = Folder(spark, folder).has(_ORIGINS)
+    root = f"{folder}/{_PIECES}" if is_restored else folder
+    texts = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
+        texts.selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
@@ -32,9 +53,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     in_folder = F.sum("size").over(Window.orderBy("file_name", "block")) - F.col("last")
     in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last")
     shifts = lookup_table(blocks.withColumns({"in_folder": in_folder, "in_file": in_file}))
-    return lines.join(shifts, ["file_name", "block"]).selectExpr(
+    numbered = lines.join(shifts, ["file_name", "block"]).selectExpr(
         "serial + in_folder AS line_id", "file_name", "serial + in_file AS line_no", "line_text"
     )
+    listed = set(map(plain_path, texts.inputFiles()))
+    files = [(file, "empty_file") for file in listed]
+    files += [(file, "hidden_file") for file in Folder(spark, root).files_other_than(listed)]
+    unread = small_table(spark, files, "file_name string, reason string").join(shifts, "file_name", "left_anti")
+    return _as_archived(numbered, spark.read.parquet(f"{folder}/{_ORIGINS}")) if is_restored else numbered, unread
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -50,22 +76,38 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def write_csv_files(lines: DataFrame, folder: str) -> None:
     """Restore archived CSV lines as files in a new folder, whose paths sort in the order of `line_id`.
 
-    No task writes all of a long file: it is cut into pieces, each of which starts with its header.
+    No task writes all of a long file: it is cut into pieces of consecutive lines, each of which starts with
+    its header.
     """
     in_range = Window.partitionBy("range").orderBy("serial")
-    opens_piece = ~F.lag("file_name").over(in_range).eqNullSafe(F.col("file_name"))
-    header_and_line = "array(IF(opens_piece, first_line, NULL), IF(line_no > first_line_no, line_text, NULL))"
-    (
+    follows = F.lag(F.expr("(file_name, line_no + 1)")).over(in_range).eqNullSafe(F.expr("(file_name, line_no + 0)"))
+    pieces = materialize(
         lines.join(lookup_table(first_lines(lines)), "file_name")
         .repartitionByRange("line_id")
         .sortWithinPartitions("line_id")
         .select("*", *named(range="spark_partition_id()", serial="monotonically_increasing_id()"))
-        .withColumn("opens_piece", opens_piece)
+        .withColumn("opens_piece", ~follows)
         .withColumn("piece", F.expr(f"max(IF(opens_piece, serial + {_PIECE_BASE}, NULL))").over(in_range))
-        .selectExpr("piece", "serial", f"posexplode({header_and_line}) AS (slot, text)")
+        .withColumn("first_line", F.expr("IF(opens_piece, first_line, NULL)"))
+    )
+    header_and_line = "array(first_line, IF(line_no > first_line_no, line_text, NULL))"
+    (
+        pieces.selectExpr("piece", "serial", f"posexplode({header_and_line}) AS (slot, text)")
         .where("text IS NOT NULL")
+        .repartition("piece")
         .sortWithinPartitions("piece", "serial", "slot")
         .select("piece", "text")
-        .write.partitionBy("piece")
-        .text(folder, lineSep="\n")
+        .write.options(**NO_SUCCESS_FILE)
+        .partitionBy("piece")
+        .text(f"{folder}/{_PIECES}", lineSep="\n")
     )
+    second_line = "greatest(line_no, first_line_no + 1) AS second_line_no"
+    origins = pieces.where("opens_piece").selectExpr("piece", "file_name", "first_line_no", second_line)
+    materialize(origins, f"{folder}/{_ORIGINS}")
+
+
+def _as_archived(lines: DataFrame, origins: DataFrame) -> DataFrame:
+    piece = r"bigint(regexp_extract(file_name, r'/piece=(\d+)/[^/]*$', 1)) AS piece"
+    line_no = "IF(line_no = 1, first_line_no, second_line_no + line_no - 2) AS line_no"
+    of_pieces = lines.selectExpr("* EXCEPT (file_name)", piece)
+    return of_pieces.join(lookup_table(origins), "piece").selectExpr("line_id", "file_name", line_no, "line_text")

@@ -8,6 +8,7 @@ only those that it touches. An `as_of` of None means the day on which each batch
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.feed import cleaning
@@ -15,10 +16,11 @@ from touchline.feed.screening import screen
 from touchline.functions.columns import named
 from touchline.functions.dates import SEASON_YEAR
 from touchline.functions.scores import MATCH_GOALS
-from touchline.operators.copies import first_copies, without_stored
+from touchline.operators.copies import first_copies, last_copies, stored_copies, without_stored
 from touchline.operators.sides import appearances
-from touchline.plans.lineage import materialize_with
+from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import IDENTITY_COLUMNS, MATCH_NAMES
+from touchline.sources.changes import delete_groups
 from touchline.sources.store import TableStore
 from touchline.sources.tables import small_table
 from touchline.streaming.sink import StreamJob
@@ -28,7 +30,10 @@ from touchline.warehouse.loading import load_feed
 DIVISION_STATS = "live_division_stats"
 SEEN_MATCHES = "live_division_matches"
 RUNNING_TOTALS = "live_running_totals"
+LAST_TOTALS = "live_last_totals"
 
+_TEAM_SEASON = ["team_key", "season"]
+_PLAYED = "struct(date_key, match_id)"
 _DIVISION_STATS_COLUMNS = "division_name string, total_matches bigint, total_goals bigint, avg_goals_per_match double"
 
 
@@ -59,25 +64,50 @@ def division_stats(feed: DataFrame, store: TableStore, fixes: DataFrame, as_of:
 def running_totals(facts: DataFrame, store: TableStore, team_buckets: int = 1) -> StreamJob:
     """Keep `live_running_totals`: each appearance with its team's points and goals so far in the season.
 
-    The table is partitioned by season and by `team_buckets` groups of teams, a number that is fixed
-    when it is created. A late match changes the rows after it, so a batch sums the partitions that it
-    touches again, from their stored rows and its own. The others are neither read nor written.
+    Matches that come in playing order go on from their teams' entries in `live_last_totals`, and are only
+    appended. A late match changes the rows after it, so its two teams' seasons are summed again and only the
+    files that held them are rewritten. Both tables are partitioned by season and by `team_buckets` groups of
+    teams, a number that is fixed when they are created.
     """
-    if RUNNING_TOTALS not in store.tables():
-        columns = trends.season_totals_so_far(appearances(small_table(store.spark, [], facts.schema))).schema
+    if LAST_TOTALS not in store.tables():
+        none = trends.season_totals_so_far(appearances(small_table(store.spark, [], facts.schema)))
         partition = f"{SEASON_YEAR} * {team_buckets} + pmod(hash(team_key), {team_buckets})"
         with store.transaction():
-            store.create(RUNNING_TOTALS, columns, partition)
+            store.create(RUNNING_TOTALS, none.schema, partition, ["team_key"])
+            store.create(LAST_TOTALS, _last_totals(none).schema, partition)
+            if store.folders(RUNNING_TOTALS):
+                store.append(LAST_TOTALS, _last_totals(store.read(RUNNING_TOTALS)))
 
     def apply(batch: DataFrame) -> None:
-        arrived = appearances(batch).select(*trends.SEASON_LOG_COLUMNS)
-        touched = store.partitions_of(RUNNING_TOTALS, arrived)
-        season_log = store.read(RUNNING_TOTALS, touched).select(*arrived.columns).unionByName(arrived)
-        store.replace(RUNNING_TOTALS, trends.season_totals_so_far(season_log), touched)
+        sides = appearances(batch).select(*trends.SEASON_LOG_COLUMNS)
+        arrivals = materialize(sides.groupBy(*_TEAM_SEASON).agg(*named(first_played=f"min({_PLAYED})")))
+        touched = store.partitions_of(RUNNING_TOTALS, arrivals)
+        entries = stored_copies(store.read(LAST_TOTALS, touched), arrivals, _TEAM_SEASON)
+        known = last_copies(entries, _TEAM_SEASON, "version").join(arrivals, _TEAM_SEASON)
+        known, figures = materialize_with(
+            known.withColumn("is_late", F.expr(f"first_played < {_PLAYED}")),
+            late="count_if(is_late)",
+            version="coalesce(max(version), 0)",
+        )
+        if figures["late"]:
+            late = known.where("is_late").select(*_TEAM_SEASON)
+            restated = stored_copies(store.read(RUNNING_TOTALS, touched), late, _TEAM_SEASON)
+            sides = sides.unionByName(restated.select(*sides.columns))
+            delete_groups(store, RUNNING_TOTALS, late, touched)
+        earlier_folders = store.folders(RUNNING_TOTALS)
+        store.append(RUNNING_TOTALS, trends.season_totals_so_far(sides, earlier=known.where("NOT is_late")))
+        written = store.read_added(RUNNING_TOTALS, earlier_folders)
+        store.append(LAST_TOTALS, _last_totals(written, figures["version"] + 1))
 
     return StreamJob(RUNNING_TOTALS, facts, store, apply)
 
 
+def _last_totals(totals: DataFrame, version: int = 0) -> DataFrame:
+    """The last row of each team and season, as an entry that supersedes those of lower versions."""
+    last = F.max(F.struct("date_key", "match_id", *trends.RUNNING_SUMS)).alias("last")
+    return totals.groupBy(*_TEAM_SEASON).agg(last).selectExpr(*_TEAM_SEASON, "last.*", f"{version}L AS version")
+
+
 def _remember_new_matches(store: TableStore, loadable: DataFrame) -> DataFrame:
     """Store and return the first row of each match that has not been seen before."""
     rows = loadable.selectExpr(*IDENTITY_COLUMNS, f"{MATCH_GOALS} AS goals")

@@ -1,63 +1,119 @@
-"""The three heaviest views, stored as tables in the warehouse and refreshed after loads."""
+"""The three heaviest views, stored as tables in the warehouse and refreshed after loads and corrections.
+
+A refresh compares the fact files with those that it saw last. It computes again only the groups in which
+a changed fact counts, from the days and seasons that those groups span, and rewrites only the files of
+the stored views that hold them.
+"""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import MATCH_YEAR, SEASON_YEAR
+from touchline.functions.columns import named
+from touchline.functions.dates import SEASON_YEAR
+from touchline.operators.sides import appearances
 from touchline.plans.concurrency import side_by_side
-from touchline.schema import FACTS
+from touchline.plans.lineage import materialize, materialize_with
+from touchline.schema import FACTS, FOREIGN_KEYS, SCORE
+from touchline.sources.changes import delete_groups
+from touchline.sources.files import all_exist
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.views import trends
+from touchline.warehouse.facts import stored_on
 
 log = logging.getLogger(__name__)
 
+# The store's mark for the fact folders that the stored views reflect, and for the first and last date key under
+# the seasons of each year. Labels need not agree with days, so only this tells which days a season spans.
+_REFLECTED = "materialized_facts"
+
+_USED_COLUMNS = ("match_id", "season", *FOREIGN_KEYS, *SCORE)
+_MONTH_OF_FACT = "int(date_key DIV 10000 * 12 + date_key DIV 100 % 100)"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The facts that were added, removed or altered, and the stored ones that can share a group with them."""
+
+    star: Star
+    """The dimensions around the changed facts, in their old and their new form."""
+    of_their_seasons: DataFrame
+    of_nearby_months: DataFrame
+
 
 @dataclass(frozen=True)
 class StoredView:
-    """How a view is computed and which facts each of its yearly partitions depends on."""
+    """How a view is computed whole, how its changed groups are, and how its table is laid out."""
 
     compute: Callable[[Star], DataFrame]
-    row_year: str
-    """SQL for the partition of a row of the view."""
-    fact_year: str
-    """SQL for the partition that a fact counts in."""
-    years_back: int = 0
-    """How many earlier partitions a row looks into."""
+    recompute: Callable[[Changes], tuple[DataFrame, DataFrame]]
+    """Gives the stale groups, in columns of the view, and their new rows."""
+    partition_by: str
+    sort_by: str
+
+
+def _rank_again(changes: Changes) -> tuple[DataFrame, DataFrame]:
+    star, key = changes.star, ["season", "division_key"]
+    groups = materialize(star.with_division_name(star.facts.select(*key).distinct()))
+    facts = changes.of_their_seasons.join(groups, key, "left_semi")
+    return groups.drop("division_key"), trends.team_season_ranking(star.around(facts))
+
+
+def _sum_up_again(changes: Changes) -> tuple[DataFrame, DataFrame]:
+    star, key = changes.star, ["season", "team_key"]
+    groups = materialize(star.with_team_name(appearances(star.facts).select(*key).distinct()))
+    sides = appearances(changes.of_their_seasons).join(groups, key, "left_semi")
+    return groups.drop("team_key"), trends.team_running_totals(star, sides)
+
+
+def _compare_months_again(changes: Changes) -> tuple[DataFrame, DataFrame]:
+    """A changed month and the one after it are stale; computing them takes the one before it too."""
+    star, key = changes.star, ["team_key", "number"]
+    nearby = appearances(star.facts).selectExpr("team_key", "date_key", "explode(array(-1, 0, 1)) AS step")
+    months = nearby.groupBy("team_key", *named(number=f"{_MONTH_OF_FACT} + step")).agg(*named(stale="max(step) >= 0"))
+    calendar = named(year="int((number - 1) DIV 12)", month="(number - 1) % 12 + 1")
+    months = materialize(star.with_team_name(months).select("*", *calendar))
+    sides = appearances(changes.of_nearby_months).withColumn("number", F.expr(_MONTH_OF_FACT))
+    rows = trends.team_mom_goals(star, sides.join(months, key, "left_semi"))
+    groups = months.where("stale").select("team_name", "year", "month")
+    return groups, rows.join(groups, groups.columns, "left_semi")
 
 
 STORED_VIEWS = {
-    "mv_team_season_ranking": StoredView(trends.team_season_ranking, SEASON_YEAR, SEASON_YEAR),
-    "mv_team_running_totals": StoredView(trends.team_running_totals, SEASON_YEAR, SEASON_YEAR),
-    "mv_team_mom_goals": StoredView(trends.team_mom_goals, "year", MATCH_YEAR, years_back=1),
+    "mv_team_season_ranking": StoredView(trends.team_season_ranking, _rank_again, SEASON_YEAR, "division_name"),
+    "mv_team_running_totals": StoredView(trends.team_running_totals, _sum_up_again, SEASON_YEAR, "team_name"),
+    "mv_team_mom_goals": StoredView(trends.team_mom_goals, _compare_months_again, "year", "team_name"),
 }
 
-# The store's mark for the fact folders that the stored views reflect.
-_REFLECTED = "materialized_fact_folders"
-
 
 def refresh(store: TableStore) -> None:
     """Bring the stored views up to date in one transaction, creating them if need be.
 
-    If facts were only added since the last refresh, just the years that they touch are computed again.
-    After a correction or a compaction, all are.
+    They are computed whole the first time, after `mark_stale`, or if fact files that they reflect are gone.
     """
     current, reflected = store.folders(FACTS), store.mark(_REFLECTED)
-    if reflected is None or not set(reflected) <= set(current):
-        touched = dict.fromkeys(STORED_VIEWS)
+    removed = sorted(set(reflected["folders"]) - set(current)) if reflected else []
+    if reflected and all_exist(store.spark, removed):
+        added = store.read_added(FACTS, reflected["folders"])
+        spans = _season_spans(added, reflected["spans"])
+        changes = _changes(store, added, store.read_folders(FACTS, removed) if removed else None, spans)
+        steps = {name: partial(_update, store, name, changes) for name in STORED_VIEWS if changes}
     else:
-        added = store.read_added(FACTS, reflected)
-        years = (F.collect_set(F.expr(view.fact_year)).alias(name) for name, view in STORED_VIEWS.items())
-        touched = {name: years for name, years in added.agg(*years).first().asDict().items() if years}
-    star = Star(store.read)
+        spans = _season_spans(store.read(FACTS), {})
+        steps = {name: partial(_store_whole, store, name) for name in STORED_VIEWS}
     with store.transaction():
-        side_by_side(store.spark, {name: partial(_recompute, store, star, name, touched[name]) for name in touched})
-        store.set_mark(_REFLECTED, current)
+        side_by_side(store.spark, steps)
+        store.set_mark(_REFLECTED, {"folders": current, "spans": spans})
+
+
+def mark_stale(store: TableStore) -> None:
+    """Have the next refresh compute everything, as it must after names have changed."""
+    store.set_mark(_REFLECTED, None)
 
 
 def with_change(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
@@ -69,16 +125,46 @@ def with_change(after: DataFrame, before: DataFrame, key: list[str]) -> DataFram
     return compared.select(*after.columns, change.alias("change"))
 
 
-def _recompute(store: TableStore, star: Star, name: str, touched: Collection[int] | None) -> None:
-    """Replace the partitions that facts of the `touched` years reach into; all if that is None."""
+def _season_spans(facts: DataFrame, known: dict[str, list[int]]) -> dict[str, list[int]]:
+    spans = dict(known)
+    for year, *keys in facts.groupBy(F.expr(SEASON_YEAR)).agg(F.min("date_key"), F.max("date_key")).collect():
+        keys += spans.get(str(year), [])
+        spans[str(year)] = [min(keys), max(keys)]
+    return spans
+
+
+def _changes(
+    store: TableStore, added: DataFrame, removed: DataFrame | None, spans: dict[str, list[int]]
+) -> Changes | None:
+    changed = added.select(*_USED_COLUMNS)
+    if removed is not None:
+        # A fact that a rewrite has only copied is in both.
+        changed = changed.union(removed.select(*_USED_COLUMNS)).groupBy(*_USED_COLUMNS).count().where("count = 1")
+    changed, reach = materialize_with(
+        changed.to(store.schema(FACTS)),
+        years=f"collect_set({SEASON_YEAR})",
+        seasons="array(min(season), max(season))",
+        months=f"array(min({_MONTH_OF_FACT}) - 1, max({_MONTH_OF_FACT}) + 1)",
+    )
+    if not reach["years"]:
+        return None
+    days = [key for year in reach["years"] for key in spans[str(year)]]
+    first, last = ((number - 1) // 12 * 10000 + ((number - 1) % 12 + 1) * 100 for number in reach["months"])
+    return Changes(
+        Star(store.read).around(changed),
+        stored_on(store, (min(days), max(days))).where(F.col("season").between(*reach["seasons"])),
+        stored_on(store, (first + 1, last + 31)),
+    )
+
+
+def _store_whole(store: TableStore, name: str) -> None:
     view = STORED_VIEWS[name]
-    if touched is None:
-        stale, rows = None, view.compute(star)
-    else:
-        reach = range(view.years_back + 1)
-        stale = {year + step for year in touched for step in reach}
-        needed = {year - step for year in stale for step in reach}
-        rows = view.compute(star.where(F.expr(view.fact_year).isin(needed)))
-        rows = rows.where(F.expr(view.row_year).isin(stale))
-    store.create(name, rows.schema, view.row_year)
-    log.info("%s: wrote %d rows.", name, store.replace(name, rows, stale))
+    rows = view.compute(Star(store.read))
+    store.create(name, rows.schema, view.partition_by, [view.sort_by])
+    log.info("%s: computed all %d rows.", name, store.replace(name, rows))
+
+
+def _update(store: TableStore, name: str, changes: Changes) -> None:
+    groups, rows = STORED_VIEWS[name].recompute(changes)
+    copied = delete_groups(store, name, groups, store.partitions_of(name, groups))
+    log.info("%s: computed %d rows and copied %d that share their files.", name, store.append(name, rows), copied)

@@ -1,14 +1,21 @@
-"""Publishing the views under their fixed names for SQL users."""
+"""Publishing the views under their fixed names for SQL users, in a session or in a database of the catalog.
+
+The views hold no rows. They read four base views named after the warehouse's tables, and are resolved
+anew in every query, so they always show what is stored.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.concurrency import side_by_side
-from touchline.schema import STAR_TABLES
+from touchline.schema import SCHEMAS, STAR_TABLES
+from touchline.sources import catalog
+from touchline.sources.files import Folder
 from touchline.sources.store import TableStore
-from touchline.sources.tables import Star
-from touchline.views import totals, trends
+from touchline.sources.tables import table_path
+from touchline.views import totals, trends, unpivoted
+from touchline.views.statements import view_statements
 
 VIEWS = {
     "avg_goals_per_team": totals.avg_goals_per_team,
@@ -25,49 +32,57 @@ VIEWS = {
     "v_team_performance_tier": totals.team_performance_tier,
 }
 
-_LISTENER = "views"
-
 
-def publish(star: Star) -> None:
-    """Create or replace the twelve session views. Each is a plan over the tables and holds no rows.
+def publish_folder(spark: SparkSession, folder: str) -> None:
+    """Create or replace the twelve session views over a folder of plain Parquet tables, new files included."""
+    for name in STAR_TABLES:
+        query = catalog.select_files([Folder(spark, table_path(folder, name)).path], SCHEMAS[name])
+        catalog.create_view(spark, name, query, location=None)
+    _create_views(spark, location=None)
 
-    As with any Parquet table, files that are added to a plain folder show after `REFRESH TABLE`.
-    """
 
-    def create(name: str) -> None:
-        VIEWS[name](star).createOrReplaceTempView(name)
+def publish_and_follow(store: TableStore) -> None:
+    """Create or replace the twelve session views over a warehouse. They follow every commit of this application."""
+    side_by_side(store.spark, {name: partial(catalog.show_table, store, name) for name in STAR_TABLES})
+    _create_views(store.spark, store.location)
 
-    side_by_side(star.facts.sparkSession, {name: partial(create, name) for name in VIEWS})
 
+def publish_all(store: TableStore) -> None:
+    """`publish_and_follow`, and likewise the warehouse's other tables and `unpivoted_matches`."""
+    publish_and_follow(store)
+    for table in set(store.tables()) - set(STAR_TABLES):
+        catalog.show_table(store, table)
+    catalog.create_view(store.spark, unpivoted.VIEW_NAME, unpivoted.statement(), store.location)
 
-def publish_and_follow(store: TableStore) -> None:
-    """Publish the views over a warehouse, and again whenever a commit to `store` changes its tables."""
-    shown = None
 
-    def follow() -> None:
-        nonlocal shown
-        current = [store.folders(name) for name in STAR_TABLES]
-        if current != shown:
-            publish(Star(store.read))
-            shown = current
+def serve(store: TableStore, database: str) -> None:
+    """Create or replace the twelve views and their base views in a database, which is created if need be.
 
-    follow()
-    store.after_commit(_LISTENER, follow)
+    They last as long as the catalog. The warehouse records the database, so every later job that shares
+    the catalog keeps them current. After a load by a job that doesn't, serve them again.
+    """
+    folder = catalog.literal(f"{store.location}/_databases/{database}")
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.quoted(database)} LOCATION {folder}")
+    with store.transaction():
+        store.set_mark(catalog.SERVED, {**(store.mark(catalog.SERVED) or {}), database: [*STAR_TABLES, *VIEWS]})
+    side_by_side(store.spark, {name: partial(catalog.show_table, store, name, database) for name in STAR_TABLES})
+    _create_views(store.spark, store.location, database)
 
 
-def publish_tables(store: TableStore) -> None:
-    """Make all of a store's tables, as they are now, queryable by name."""
-    for table in store.tables():
-        store.read(table).createOrReplaceTempView(table)
+def published(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
+    """Those of the twelve views that exist in the session or the database, queried by name."""
+    names = {name: catalog.quoted(database, name) if database else name for name in VIEWS}
+    return {name: spark.table(in_full) for name, in_full in names.items() if spark.catalog.tableExists(in_full)}
 
 
-def withdraw(store: TableStore) -> None:
-    """Drop the twelve views and stop following the warehouse."""
-    store.after_commit(_LISTENER, None)
-    for name in VIEWS:
-        store.spark.catalog.dropTempView(name)
+def listing(spark: SparkSession, database: str | None = None) -> list[tuple[str, str, int]]:
+    """Each published view's name, its column names joined by commas, and its number of rows."""
+    views = published(spark, database)
+    counts = side_by_side(spark, {name: view.count for name, view in views.items()})
+    return [(name, ",".join(view.columns), counts[name]) for name, view in views.items()]
 
 
-def published(spark: SparkSession) -> dict[str, DataFrame]:
-    """Those of the twelve views that exist in the session, queried by name."""
-    return {name: spark.table(name) for name in VIEWS if spark.catalog.tableExists(name)}
+def _create_views(spark: SparkSession, location: str | None, database: str | None = None) -> None:
+    statements = view_statements(f"{catalog.quoted(database)}." if database else "")
+    create = partial(catalog.create_view, spark, location=location, database=database)
+    side_by_side(spark, {name: partial(create, name, query) for name, query in statements.items()})

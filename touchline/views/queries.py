@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.concurrency import side_by_side
 from touchline.sources.tables import read_star, small_table
 from touchline.views import publishing, totals, trends, unpivoted
 
@@ -69,15 +68,11 @@ def team_performance_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivoted_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the view that shows every match from each team's side."""
-    return unpivoted.publish_unpivoted(read_star(spark, folder))
+    return unpivoted.publish_unpivoted(spark, folder)
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the twelve views, replace them as a rerun would, and list each one's columns and size."""
-    star = read_star(spark, folder)
-    publishing.publish(star)
-    publishing.publish(star)
-    views = publishing.published(spark)
-    counts = side_by_side(spark, {name: view.count for name, view in views.items()})
-    listing = [(name, ",".join(view.columns), counts[name]) for name, view in views.items()]
-    return small_table(spark, listing, "view_name string, column_names string, row_count bigint")
+    publishing.publish_folder(spark, folder)
+    publishing.publish_folder(spark, folder)
+    return small_table(spark, publishing.listing(spark), "view_name string, column_names string, row_count bigint")

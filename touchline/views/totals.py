@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.functions.ratios import rounded_ratio
+from touchline.functions.ratios import ratio_sql
 from touchline.functions.scores import HOME_MARGIN, MATCH_GOALS
 from touchline.operators.sides import appearances, both_sides
 from touchline.sources.tables import Star
@@ -25,48 +25,77 @@ HAS_SHOTS = "shots IS NOT NULL"
 HAS_SHOTS_AND_TARGET = "shots IS NOT NULL AND on_target IS NOT NULL"
 HAS_CARDS = "fouls IS NOT NULL AND yellow IS NOT NULL AND red IS NOT NULL"
 
+# Shots on target per shot; and the mean of 0.5 per yellow card, 1 per red card and 0.1 per foul, summed in tenths.
+SHOOTING_ACCURACY = ratio_sql(
+    f"sum(on_target) FILTER (WHERE {HAS_SHOTS_AND_TARGET})", f"sum(shots) FILTER (WHERE {HAS_SHOTS_AND_TARGET})", 3
+)
+AGGRESSIVENESS_SCORE = ratio_sql("sum(5L * yellow + 10L * red + fouls)", f"10 * count_if({HAS_CARDS})", 2)
 
-def shooting_accuracy() -> Column:
-    """Aggregate: shots on target per shot, over the matches that record both."""
-    both = f"FILTER (WHERE {HAS_SHOTS_AND_TARGET})"
-    return rounded_ratio(f"sum(on_target) {both}", f"sum(shots) {both}", 3)
+WIN_RECORD = {"matches_played": "count(*)", "wins": "count_if(won)", "win_ratio": WIN_RATIO}
+GOAL_AVERAGES = {
+    "matches_played": "count(*)",
+    "avg_goals_scored": "avg(goals_scored)",
+    "avg_goals_conceded": "avg(goals_conceded)",
+    "avg_total_goals": "avg(CAST(goals_scored AS BIGINT) + goals_conceded)",
+}
+DIVISION_FIGURES = {"total_matches": "count(*)", "avg_goals_per_match": f"avg({MATCH_GOALS})"}
+GOAL_DIFFERENCE = {"goal_difference": f"coalesce(sum({HOME_MARGIN}), 0)"}
 
 
-def goals_per(attempts: str) -> Column:
-    """Aggregate: goals per attempt, over the matches that record that kind of attempt."""
-    return rounded_ratio(f"sum(goals_scored) FILTER (WHERE {attempts} IS NOT NULL)", f"sum({attempts})", 3)
+def goals_per(attempts: str) -> str:
+    """SQL aggregate: goals per attempt, over the matches that record that kind of attempt."""
+    return ratio_sql(f"sum(goals_scored) FILTER (WHERE {attempts} IS NOT NULL)", f"sum({attempts})", 3)
 
 
-def aggressiveness_score() -> Column:
-    """Aggregate: the mean of 0.5 per yellow card, 1 per red card and 0.1 per foul, summed in tenths."""
-    return rounded_ratio("sum(5L * yellow + 10L * red + fouls)", f"10 * count_if({HAS_CARDS})", 2)
+def shooting_figures(min_matches: int = MIN_MATCHES_WITH_DATA) -> dict[str, str]:
+    """The SQL aggregates of `team_shooting_efficiency`."""
+    return _totals(total_shots="shots", total_on_target="on_target") | {
+        "matches_with_shot_data": f"count_if({HAS_SHOTS_AND_TARGET})",
+        "shooting_accuracy": SHOOTING_ACCURACY,
+        "sufficient_data": f"count_if({HAS_SHOTS_AND_TARGET}) >= {min_matches}",
+    }
+
+
+def card_figures(min_matches: int = MIN_MATCHES_WITH_DATA) -> dict[str, str]:
+    """The SQL aggregates of `team_aggressiveness`."""
+    return _totals(total_fouls="fouls", total_yellow="yellow", total_red="red") | {
+        "matches_with_card_data": f"count_if({HAS_CARDS})",
+        "aggressiveness_score": AGGRESSIVENESS_SCORE,
+        "sufficient_data": f"count_if({HAS_CARDS}) >= {min_matches}",
+    }
+
+
+def scoring_figures(min_matches: int = MIN_MATCHES_WITH_DATA) -> dict[str, str]:
+    """The SQL aggregates of `team_scoring_efficiency`."""
+    return _totals(total_goals="goals_scored", total_shots="shots", total_on_target="on_target") | {
+        "matches_with_shot_data": f"count_if({HAS_SHOTS})",
+        "goals_per_shot": goals_per("shots"),
+        "goals_per_on_target": goals_per("on_target"),
+        "sufficient_data": f"count_if({HAS_SHOTS}) >= {min_matches}",
+    }
+
+
+def tier_rule(min_matches: int = MIN_MATCHES_FOR_TIER) -> str:
+    """SQL for the tier of the columns `matches_played` and `win_ratio`."""
+    return f"""CASE WHEN matches_played < {min_matches} THEN 'Insufficient Data'
+                    WHEN win_ratio >= {HIGH_TIER_FROM} THEN 'High'
+                    WHEN win_ratio >= {MID_TIER_FROM} THEN 'Mid'
+                    ELSE 'Low' END"""
 
 
 def performance_tier(min_matches: int = MIN_MATCHES_FOR_TIER) -> Column:
-    """The tier for the columns `matches_played` and `win_ratio`."""
-    return F.expr(
-        f"""CASE WHEN matches_played < {min_matches} THEN 'Insufficient Data'
-                 WHEN win_ratio >= {HIGH_TIER_FROM} THEN 'High'
-                 WHEN win_ratio >= {MID_TIER_FROM} THEN 'Mid'
-                 ELSE 'Low' END AS performance_tier"""
-    )
+    """`tier_rule` as the column `performance_tier`."""
+    return F.expr(tier_rule(min_matches)).alias("performance_tier")
 
 
 def win_records(star: Star) -> DataFrame:
     """Matches, wins and win ratio per team key. Unknown results count as played and not won."""
-    counts = named(matches_played="count(*)", wins="count_if(won)", win_ratio=WIN_RATIO)
-    return appearances(star.facts).groupBy("team_key").agg(*counts)
+    return appearances(star.facts).groupBy("team_key").agg(*named(**WIN_RECORD))
 
 
 def avg_goals_per_team(star: Star) -> DataFrame:
     """Mean goals for and against each team. A match against itself counts from both sides."""
-    averages = named(
-        matches_played="count(*)",
-        avg_goals_scored="avg(goals_scored)",
-        avg_goals_conceded="avg(goals_conceded)",
-        avg_total_goals="avg(CAST(goals_scored AS BIGINT) + goals_conceded)",
-    )
-    return per_team(star, both_sides(star.facts), *averages)
+    return per_team(star, both_sides(star.facts), *named(**GOAL_AVERAGES))
 
 
 def win_ratio_per_team(star: Star) -> DataFrame:
@@ -82,52 +111,28 @@ def team_performance_tier(star: Star, min_matches: int = MIN_MATCHES_FOR_TIER) -
 
 def division_stats(star: Star) -> DataFrame:
     """Matches and mean goals per match in each division."""
-    figures = named(total_matches="count(*)", avg_goals_per_match=f"avg({MATCH_GOALS})")
-    per_division = star.with_division_name(star.facts.groupBy("division_key").agg(*figures))
-    return per_division.select("division_name", "total_matches", "avg_goals_per_match")
+    per_division = star.with_division_name(star.facts.groupBy("division_key").agg(*named(**DIVISION_FIGURES)))
+    return per_division.select("division_name", *DIVISION_FIGURES)
 
 
 def team_shooting_efficiency(star: Star, min_matches: int = MIN_MATCHES_WITH_DATA) -> DataFrame:
     """Each team's shots, shots on target and accuracy."""
-    return per_team(
-        star,
-        appearances(star.facts),
-        *_totals(total_shots="shots", total_on_target="on_target"),
-        *named(matches_with_shot_data=f"count_if({HAS_SHOTS_AND_TARGET})"),
-        shooting_accuracy().alias("shooting_accuracy"),
-        *named(sufficient_data=f"count_if({HAS_SHOTS_AND_TARGET}) >= {min_matches}"),
-    )
+    return per_team(star, appearances(star.facts), *named(**shooting_figures(min_matches)))
 
 
 def team_aggressiveness(star: Star, min_matches: int = MIN_MATCHES_WITH_DATA) -> DataFrame:
     """Each team's fouls, cards and weighted aggressiveness score."""
-    return per_team(
-        star,
-        appearances(star.facts),
-        *_totals(total_fouls="fouls", total_yellow="yellow", total_red="red"),
-        *named(matches_with_card_data=f"count_if({HAS_CARDS})"),
-        aggressiveness_score().alias("aggressiveness_score"),
-        *named(sufficient_data=f"count_if({HAS_CARDS}) >= {min_matches}"),
-    )
+    return per_team(star, appearances(star.facts), *named(**card_figures(min_matches)))
 
 
 def team_scoring_efficiency(star: Star, min_matches: int = MIN_MATCHES_WITH_DATA) -> DataFrame:
     """Each team's goals per shot and per shot on target."""
-    return per_team(
-        star,
-        appearances(star.facts),
-        *_totals(total_goals="goals_scored", total_shots="shots", total_on_target="on_target"),
-        *named(matches_with_shot_data=f"count_if({HAS_SHOTS})"),
-        goals_per("shots").alias("goals_per_shot"),
-        goals_per("on_target").alias("goals_per_on_target"),
-        *named(sufficient_data=f"count_if({HAS_SHOTS}) >= {min_matches}"),
-    )
+    return per_team(star, appearances(star.facts), *named(**scoring_figures(min_matches)))
 
 
 def team_goal_difference(star: Star) -> DataFrame:
     """The summed home margin of every ordered pairing: A hosting B is apart from B hosting A."""
-    margin = named(goal_difference=f"coalesce(sum({HOME_MARGIN}), 0)")
-    pairings = star.facts.groupBy("home_team_key", "away_team_key").agg(*margin)
+    pairings = star.facts.groupBy("home_team_key", "away_team_key").agg(*named(**GOAL_DIFFERENCE))
     return star.with_both_team_names(pairings).select("home_team", "away_team", "goal_difference")
 
 
@@ -137,6 +142,5 @@ def per_team(star: Star, sides: DataFrame, *aggregates: Column) -> DataFrame:
     return star.with_team_name(figures).select("team_name", *figures.columns[1:])
 
 
-def _totals(**sources: str) -> list[Column]:
-    sums = {name: f"coalesce(sum({source}), 0)" for name, source in sources.items()}
-    return named(matches_played="count(*)", **sums)
+def _totals(**sources: str) -> dict[str, str]:
+    return {"matches_played": "count(*)"} | {name: f"coalesce(sum({source}), 0)" for name, source in sources.items()}

@@ -1,41 +1,40 @@
 """The match-by-side relation, published for analysts who write their own team queries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.sides import both_sides
-from touchline.sources.tables import Star
+from touchline.operators.sides import both_sides, select_sides
+from touchline.schema import DIVISIONS, FACTS, TEAMS
+from touchline.sources import catalog
+from touchline.sources.tables import Star, read_star
 
 VIEW_NAME = "unpivoted_matches"
+COLUMNS = (
+    "match_id", "side", "full_date", "season", "division_name", "team_name", "opponent_name", "self_play",
+    "goals_scored", "goals_conceded", "points", "elo", "shots", "on_target", "fouls", "corners", "yellow", "red",
+)
 
 
 def unpivoted_matches(star: Star) -> DataFrame:
     """Two named rows per match, one from each side."""
     sides = both_sides(star.facts)
     sides = star.with_team_name(star.with_division_name(sides))
-    return star.with_team_name(sides, "opponent_key", "opponent_name").select(
-        "match_id",
-        "side",
-        "full_date",
-        "season",
-        "division_name",
-        "team_name",
-        "opponent_name",
-        "self_play",
-        "goals_scored",
-        "goals_conceded",
-        "points",
-        "elo",
-        "shots",
-        "on_target",
-        "fouls",
-        "corners",
-        "yellow",
-        "red",
-    )
-
-
-def publish_unpivoted(star: Star) -> DataFrame:
-    """Create or replace the view `unpivoted_matches` and return it, queried by name."""
-    rows = unpivoted_matches(star)
-    rows.createOrReplaceTempView(VIEW_NAME)
-    return rows.sparkSession.table(VIEW_NAME)
+    return star.with_team_name(sides, "opponent_key", "opponent_name").select(*COLUMNS)
+
+
+def statement() -> str:
+    """`unpivoted_matches` as SQL over the published tables."""
+    return f"""
+        SELECT {", ".join(COLUMNS)} FROM ({select_sides(FACTS, self_play_once=False)})
+        LEFT JOIN {DIVISIONS} USING (division_key)
+        LEFT JOIN {TEAMS} USING (team_key)
+        LEFT JOIN {TEAMS} opponents (opponent_key, opponent_name) USING (opponent_key)"""
+
+
+def publish_unpivoted(spark: SparkSession, folder: str) -> DataFrame:
+    """Create or replace the view `unpivoted_matches` over a folder of tables and return it, queried by name.
+
+    For a warehouse, `publishing.publish_all` gives one that follows its loads.
+    """
+    unpivoted_matches(read_star(spark, folder)).createOrReplaceTempView(VIEW_NAME)
+    catalog.note_session_view(spark, VIEW_NAME, location=None)
+    return spark.table(VIEW_NAME)

@@ -1,13 +1,13 @@
 """Changes to what is already stored: corrected scores and restated seasons.
 
-Both jobs first find the rows to change from a few narrow columns, and then rewrite only the years
-that hold such rows. Match ids and all other values stay as they are.
+Both jobs first find the rows to change from a few narrow columns, and then rewrite only the files
+that hold such rows, without shuffling them. Match ids and all other values stay as they are.
 """
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feed import quarantine
@@ -18,10 +18,12 @@ from touchline.operators.copies import last_copies, stored_copies
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import DIVISIONS, FACTS, FOREIGN_KEYS, IDENTITY_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
+from touchline.sources.changes import files_of, update_rows
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
+from touchline.warehouse import suspects
 from touchline.warehouse.dimensions import load_dimensions
-from touchline.warehouse.facts import append_facts, with_dimension_keys, with_match_keys
+from touchline.warehouse.facts import append_facts, stored_on, with_dimension_keys, with_match_keys
 
 log = logging.getLogger(__name__)
 
@@ -58,27 +60,27 @@ def upsert_feed(store: TableStore, screened: ScreenedFeed) -> DataFrame:
     Returns the inserted and updated matches with their stored score and the one they had before.
     """
     latest = last_copies(screened.loadable.select(*IDENTITY_COLUMNS, *SCORE), MATCH_NAMES, "row_id")
-    compared = _with_stored_score(latest, store.read(TEAMS), store.read(FACTS, screened.extent.years))
+    teams_before, days = store.read(TEAMS), screened.extent.date_keys
+    compared = _with_stored_score(latest, teams_before, stored_on(store, days), "file")
     changes, figures = materialize_with(
-        compared.where(f"NOT stored <=> {_SCORE}").drop(*MATCH_KEYS),
-        years="collect_set(IF(match_id IS NULL, NULL, year(match_date)))",
-        **Extent.aggregates("match_id IS NULL"),
+        compared.where(f"NOT stored <=> {_SCORE}").drop(*MATCH_KEYS), **Extent.aggregates("match_id IS NULL")
     )
-    years = figures.pop("years")
     unknown, extent = changes.where("match_id IS NULL"), Extent(**figures)
     steps = {
         "quarantine": lambda: quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected),
         "dimensions": lambda: load_dimensions(store, unknown, extent),
-        "updates": lambda: _set_scores(store, changes.where("match_id IS NOT NULL"), years),
+        "updates": lambda: update_rows(store, FACTS, changes.where("match_id IS NOT NULL"), "match_id", SCORE),
     }
     with store.transaction():
-        side_by_side(store.spark, steps)
+        log.info("Rewrote files with %d facts to correct scores.", side_by_side(store.spark, steps)["updates"])
+        earlier_folders = store.folders(FACTS)
         if extent.rows:
             keys = with_dimension_keys(unknown, Star(store.read)).select("row_id", "season", *FOREIGN_KEYS)
             append_facts(store, screened.loadable.join(keys, "row_id"), "row_id", extent.row_ids)
+        suspects.register(store, screened, teams_before, store.read_added(FACTS, earlier_folders))
 
     changed = with_match_keys(changes.select(*MATCH_NAMES, "row_id", "match_id", "stored"), store.read(TEAMS))
-    now = store.read(FACTS, {*years, *extent.years}).select(*MATCH_KEYS, *SCORE)
+    now = stored_on(store, days).select(*MATCH_KEYS, *SCORE)
     return changed.join(now, list(MATCH_KEYS)).selectExpr(
         *MATCH_NAMES,
         "IF(match_id IS NULL, 'inserted', 'updated') AS action",
@@ -100,38 +102,38 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
     division = F.col("division_name")
     style = F.coalesce(*(F.when(division == name, style) for name, style in styles.items()), "season_style")
     restyled = store.read(DIVISIONS).withColumn("season_style", style)
-    chosen, label = restyled.where(division.isin(*styles)), season_label("full_date")
-
-    def matches_of_chosen(years: list[int] | None = None) -> DataFrame:
-        return store.read(FACTS, years).join(chosen, "division_key")
-
-    shown = ("match_id", "division_name", "full_date", "season AS old_season")
-    mislabelled = matches_of_chosen().withColumn("full_date", from_date_key()).where(F.col("season") != label)
-    changes, figures = materialize_with(mislabelled.selectExpr(*shown), years="collect_set(year(full_date))")
-    years = figures["years"]
-    rewritten = store.read(FACTS, years).join(chosen, "division_key", "left").withColumn("full_date", from_date_key())
+    # No more rows than there are entries in `styles`.
+    chosen = restyled.where(division.isin(*styles)).collect()
+    is_chosen = F.col("division_key").isin([row.division_key for row in chosen])
+
+    def of_division(column: str) -> Column:
+        cases = (F.when(F.col("division_key") == row.division_key, row[column]) for row in chosen)
+        return F.coalesce(*cases, F.lit(None).cast("string"))
+
+    def relabelled(facts: DataFrame) -> DataFrame:
+        styled = facts.withColumns({"season_style": of_division("season_style"), "full_date": from_date_key()})
+        label = F.coalesce(season_label("full_date"), "season")
+        return styled.withColumns({"old_season": F.col("season"), "season": label})
+
+    mislabelled = relabelled(store.read_located(FACTS).where(is_chosen)).where("season != old_season")
+    name = of_division("division_name").alias("division_name")
+    changes = materialize(mislabelled.select("match_id", name, "full_date", "old_season", "file"))
+    steps = {
+        DIVISIONS: lambda: store.replace(DIVISIONS, restyled),
+        FACTS: lambda: store.rewrite(FACTS, files_of(changes), relabelled),
+    }
     with store.transaction():
-        store.replace(DIVISIONS, restyled)
-        if years:
-            store.replace(FACTS, rewritten.withColumn("season", F.coalesce(label, "season")), years)
-    return changes.join(matches_of_chosen(years).selectExpr("match_id", "season AS new_season"), "match_id")
+        log.info("Rewrote files with %d facts to restate seasons.", side_by_side(store.spark, steps)[FACTS])
+    now = store.read(FACTS).where(is_chosen).selectExpr("match_id", "season AS new_season")
+    return changes.drop("file").join(now, "match_id")
 
 
-def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `match_id` and the `stored` score to distinct named matches; both are null for an unknown one."""
+def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame, *more: str) -> DataFrame:
+    """Add `match_id`, the `stored` score and `more` columns to distinct named matches; null for an unknown one."""
     keyed = materialize(with_match_keys(matches, teams))
-    stored = stored_copies(facts, keyed, MATCH_KEYS).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored")
+    stored = stored_copies(facts, keyed, MATCH_KEYS).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored", *more)
     return keyed.join(stored, list(MATCH_KEYS), "left")
 
 
-def _set_scores(store: TableStore, corrected: DataFrame, years: list[int]) -> None:
-    """Rewrite the years' facts with the scores that `corrected` has for their `match_id`."""
-    if not years:
-        return
-    joined = store.read(FACTS, years).join(corrected.selectExpr("match_id", f"{_SCORE} AS new"), "match_id", "left")
-    updated = joined.withColumns({name: F.coalesce(f"new.{name}", name) for name in SCORE})
-    log.info("Rewrote %d facts of %d years to correct scores.", store.replace(FACTS, updated, years), len(years))
-
-
 def _flat(score: str, prefix: str) -> list[str]:
     return [f"{score}.{name} AS {prefix}_{name.removeprefix('ft_')}" for name in SCORE]

@@ -9,9 +9,9 @@ from touchline.feed.screening import COLUMN_LIMIT, Extent, ScreenedFeed
 from touchline.functions.columns import named
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
-from touchline.schema import IDENTITY_COLUMNS
+from touchline.schema import FACTS, IDENTITY_COLUMNS, TEAMS
 from touchline.sources.store import TableStore
-from touchline.warehouse import facts
+from touchline.warehouse import facts, suspects
 from touchline.warehouse.dimensions import load_dimensions
 from touchline.warehouse.loading import new_match_keys
 
@@ -45,8 +45,10 @@ def load_deliveries(store: TableStore, screened: ScreenedFeed) -> DataFrame:
         "quarantine": lambda: quarantine.set_aside(store, quarantine.FEED_ROWS, screened.rejected),
         "insert": lambda: _insert(store, screened.loadable, statuses.where("status = 'loaded'")),
     }
+    teams_before, earlier_folders = store.read(TEAMS), store.folders(FACTS)
     with store.transaction():
         inserted = side_by_side(store.spark, steps)["insert"]
+        suspects.register(store, screened, teams_before, store.read_added(FACTS, earlier_folders))
         counts = inserted.groupBy("delivery_id").agg(*named(rows_inserted="count(*)"))
         outcomes = statuses.join(counts, "delivery_id", "left").fillna(0, ["rows_inserted"])
         store.create(LOG_TABLE, outcomes.schema)

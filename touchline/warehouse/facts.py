@@ -22,6 +22,18 @@ ID_CEILING = "match_id_ceiling"
 _LAST_SPARSE_ID = 2**62
 
 
+def stored_on(store: TableStore, date_keys: tuple[int | None, int | None]) -> DataFrame:
+    """The located facts from one date key to another; none if these are None.
+
+    Folders of other years are not opened, and the bounds reach the scan of those that are.
+    """
+    first, last = date_keys
+    if first is None:
+        return store.read_located(FACTS, []).where("false")
+    years = range(first // 10000, last // 10000 + 1)
+    return store.read_located(FACTS, years).where(f"date_key BETWEEN {first} AND {last}")
+
+
 def with_match_keys(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Add the date key and both team keys to named matches; an unknown team gets a null key."""
     for side in ("home", "away"):
@@ -67,6 +79,7 @@ def append_facts(store: TableStore, rows: DataFrame, order: str, bounds: tuple[i
         numbered = rows.withColumn("_number", F.col(order) - lowest + 1)
     else:
         numbered = with_row_numbers(rows, order, "_number")
+    numbered = numbered.withColumnsRenamed({"row_id": "source_row_id", "delivery_id": "source_delivery_id"})
     with store.transaction():
         inserted = store.append(FACTS, numbered.withColumn("match_id", F.col("_number") + ceiling))
         if inserted:

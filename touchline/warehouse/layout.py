@@ -5,11 +5,18 @@ from functools import partial
 
 from touchline.functions.dates import MATCH_YEAR
 from touchline.plans.concurrency import side_by_side
-from touchline.schema import FACTS, SCHEMAS, STAR_TABLES
-from touchline.sources.store import TableStore
+from touchline.schema import FACT_SOURCE, FACTS, SCHEMAS, STAR_TABLES
+from touchline.sources.files import Folder
+from touchline.sources.store import WRITE_PREFIX, TableStore
 from touchline.sources.tables import Star, table_path
 
-_FACT_LAYOUT = {"partition_by": MATCH_YEAR, "sort_by": ("division_key", "date_key")}
+_FACT_LAYOUT = {"partition_by": MATCH_YEAR, "sort_by": ("division_key", "date_key"), "audit_columns": FACT_SOURCE}
+
+# Tables of the flat layout that came before the star schema.
+LEGACY_TABLES = ("matches", "teams")
+
+# The store's mark for the plain tables at its location that a reset has dropped.
+DROPPED_PLAIN_TABLES = "dropped_plain_tables"
 
 
 def create_tables(store: TableStore, tables: Collection[str] = STAR_TABLES) -> None:
@@ -17,7 +24,7 @@ def create_tables(store: TableStore, tables: Collection[str] = STAR_TABLES) -> N
 
     Facts are partitioned by the year of the match. The day is part of a match's identity, so a load
     looks for known matches only in the years it brings, and no correction moves a row elsewhere.
-    Sorting the files by division and day does the work of indexes on those columns.
+    Each file holds one range of divisions and days, which does the work of indexes on those columns.
     """
     with store.transaction():
         for name in tables:
@@ -43,6 +50,31 @@ def copy_tables(store: TableStore, source: Star, tables: Collection[str] = STAR_
         side_by_side(store.spark, {name: partial(store.append, name, source.table(name)) for name in tables})
 
 
+def plain_tables(store: TableStore) -> dict[str, list[str]]:
+    """The warehouse and legacy tables that lie at the location as plain Parquet, with their paths there."""
+    entries, found = Folder(store.spark, store.location).names(), {}
+    for name in (*STAR_TABLES, *LEGACY_TABLES):
+        inside = Folder(store.spark, f"{store.location}/{name}").names() if name in entries else []
+        paths = [f"{name}/{entry}" for entry in inside if not entry.startswith((WRITE_PREFIX, "_", "."))]
+        paths += [entry for entry in entries if entry == f"{name}.parquet"]
+        if paths:
+            found[name] = paths
+    return found
+
+
+def recognise_plain_tables(store: TableStore) -> None:
+    """Make `plain_tables` that the store neither has nor has dropped part of it. This writes nothing."""
+    known = {*store.tables(), *(store.mark(DROPPED_PLAIN_TABLES) or ())}
+    if known.issuperset(STAR_TABLES):
+        return
+    with store.transaction(deferred=True):
+        for name, paths in plain_tables(store).items():
+            if name in STAR_TABLES and name not in known:
+                create_tables(store, [name])
+                for path in paths:
+                    store.link(name, f"{store.location}/{path}")
+
+
 def _create_new(store: TableStore, tables: Collection[str]) -> None:
     existing = sorted(set(tables) & set(store.tables()))
     if existing:

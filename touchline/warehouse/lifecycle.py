@@ -11,21 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.errors import PartialSchemaError, ResetNotConfirmedError
 from touchline.feed.cleaning import known_name_fixes
 from touchline.feed.screening import screen
-from touchline.plans.lineage import temporary_scratch
+from touchline.plans.lineage import scratch_path, temporary_scratch
 from touchline.schema import DATES, DIVISIONS, FACTS, STAR_TABLES, TEAMS
+from touchline.sources import catalog
+from touchline.sources.files import all_exist
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.views import publishing
-from touchline.warehouse import integrity
+from touchline.warehouse import integrity, layout
 from touchline.warehouse.dimensions import Loaded
-from touchline.warehouse.layout import create_tables
 from touchline.warehouse.loading import load_csv, load_feed, row_counts
 
 log = logging.getLogger(__name__)
 
-# Tables of the flat layout that came before the star schema.
-LEGACY_TABLES = ("matches", "teams")
-
 # The store's mark for a build that has begun and has not yet been verified.
 _BUILD_OPEN = "build_open"
 
@@ -63,10 +61,13 @@ class Inspection:
 
 
 def inspect(store: TableStore) -> Inspection:
-    """Find the state of a warehouse. Reads at most one row of each table."""
+    """Find the state of a warehouse from what its location holds. Reads at most one row of each table.
+
+    A table that has lost a folder is missing, and one that lies there as plain Parquet is present.
+    """
     present, missing = _present_and_missing(store)
     if missing:
-        state = State.PARTIAL if present else State.FRESH
+        state = State.PARTIAL if _has_begun(store) else State.FRESH
     elif store.mark(_BUILD_OPEN):
         state = State.INTERRUPTED
     else:
@@ -77,12 +78,12 @@ def inspect(store: TableStore) -> Inspection:
 def ensure_tables(store: TableStore) -> None:
     """Create the four tables where none exists. If only some exist, somebody has to find out why."""
     present, missing = _present_and_missing(store)
-    if present and missing:
+    if missing and _has_begun(store):
         raise PartialSchemaError(
             f"The warehouse at {store.location} has the tables {present} but lacks {missing}. "
             "Restore the missing tables, or reset it."
         )
-    create_tables(store)
+    layout.create_tables(store)
 
 
 def build(store: TableStore, load: Callable[[], dict[str, Loaded]]) -> Inspection:
@@ -136,18 +137,42 @@ def build_from_csv(
 def reset(store: TableStore, *, confirm: bool = False) -> None:
     """Drop the views, the facts, the dimensions and all other tables, and forget every job's progress.
 
-    The files stay, because deleting them cannot be undone; no later load will see them.
+    That covers every view of this warehouse in this application's sessions and in the databases that it is
+    served in, and legacy tables there or at its location. The files stay, because deleting them cannot be
+    undone; no later load will see them.
     """
     if not confirm:
         raise ResetNotConfirmedError(f"Resetting {store.location} drops all its tables and must be confirmed.")
-    publishing.withdraw(store)
+    databases = catalog.databases_of(store)
+    catalog.drop_views(store)
+    plain = sorted(layout.plain_tables(store))
     with store.transaction():
-        for name in (FACTS, DIVISIONS, DATES, TEAMS, *LEGACY_TABLES, *store.tables()):
+        for name in (FACTS, DIVISIONS, DATES, TEAMS, *store.tables()):
             store.drop(name)
         store.clear_marks()
-    log.warning("The warehouse at %s was reset.", store.location)
+        store.set_mark(layout.DROPPED_PLAIN_TABLES, plain or None)
+    for database in databases:
+        _drop_legacy_tables(store.spark, database)
+    log.warning("The warehouse at %s was reset; plain tables dropped there: %s.", store.location, plain)
+
+
+def _drop_legacy_tables(spark: SparkSession, database: str) -> None:
+    for name in (catalog.quoted(database, table) for table in layout.LEGACY_TABLES):
+        if spark.catalog.tableExists(name):
+            kind = spark.catalog.getTable(name).tableType
+            if kind == "MANAGED":
+                # Spark would delete the files with the table, so the table is pointed away from them first.
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {catalog.literal(scratch_path(spark, 'nothing'))}")
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def _present_and_missing(store: TableStore) -> tuple[list[str], list[str]]:
-    required, existing = set(STAR_TABLES), set(store.tables())
-    return sorted(required & existing), sorted(required - existing)
+    layout.recognise_plain_tables(store)
+    listed = sorted(set(STAR_TABLES) & set(store.tables()))
+    present = [name for name in listed if all_exist(store.spark, store.folders(name))]
+    return present, sorted(set(STAR_TABLES) - set(present))
+
+
+def _has_begun(store: TableStore) -> bool:
+    """Whether any of the four tables exists, or did until it lost its files."""
+    return not set(STAR_TABLES).isdisjoint(store.tables())

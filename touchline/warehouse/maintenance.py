@@ -1,5 +1,7 @@
 """Upkeep of a table store that has taken many loads."""
 
+import re
+
 from touchline.sources.files import Folder
 from touchline.sources.store import WRITE_PREFIX, TableStore
 
@@ -12,7 +14,7 @@ def compact(store: TableStore, table: str) -> int:
     if len(store.folders(table, chosen)) < 2:
         return 0
     with store.transaction():
-        return store.replace(table, store.read(table, chosen), chosen)
+        return store.replace(table, store.read_located(table, chosen), chosen)
 
 
 def unused_folders(store: TableStore) -> list[str]:
@@ -21,7 +23,8 @@ def unused_folders(store: TableStore) -> list[str]:
     They are left by failed jobs, rewrites and resets. The library only lists them: whether running
     jobs or older readers still use them, and when to delete them, is for the operator to decide.
     """
-    used = {folder.partition("/part=")[0] for table in store.tables() for folder in store.folders(table)}
+    below_write = re.compile(rf"(/{WRITE_PREFIX}[0-9a-f]{{32}})/.*")
+    used = {below_write.sub(r"\1", folder) for table in store.tables() for folder in store.folders(table)}
     tables = [name for name in Folder(store.spark, store.location).names() if not name.startswith("_")]
     written = [
         f"{store.location}/{table}/{name}"

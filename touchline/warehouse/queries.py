@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.feed import cleaning
 from touchline.feed.queries import AS_OF, read_feed
 from touchline.feed.screening import Extent, screen
+from touchline.functions.dates import utc_day
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import scratch_path, scratch_store
 from touchline.schema import (
@@ -28,14 +29,30 @@ from touchline.schema import (
     STORED_MEASURES,
     TEAMS,
 )
+from touchline.sources.catalog import quoted
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, read_star, read_table, small_table
 from touchline.sources.text_files import write_csv_files
 from touchline.views import materialized, publishing
-from touchline.warehouse import corrections, deliveries, dimensions, facts, integrity, layout, lifecycle, staging
+from touchline.warehouse import (
+    corrections,
+    deliveries,
+    dimensions,
+    facts,
+    integrity,
+    layout,
+    lifecycle,
+    resubmissions,
+    spellings,
+    staging,
+    suspects,
+    withdrawals,
+)
 from touchline.warehouse.loading import load_feed, row_counts
 
 STYLE_CHANGES = {"ROM": "CALENDAR", "SWE": "AUG_MAY"}
+VIEW_DATABASE = "touchline"
+BAD_DELIVERY_DAYS = (date(2024, 3, 1), date(2024, 3, 31))
 
 
 class _Stopped(Exception):
@@ -101,14 +118,10 @@ def warehouse_load_restart(spark: SparkSession, folder: str, as_of: date = AS_OF
 def repeated_load_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Offer the same feed twice, and count the rows offered to and inserted in each table each time."""
     store = scratch_store(spark, "warehouse")
-    steps = {
-        "copy": lambda: layout.copy_tables(store, read_star(spark, folder)),
-        "screen": lambda: screen(*read_feed(spark, folder), as_of),
-    }
-    screened = side_by_side(spark, steps)["screen"]
+    layout.copy_tables(store, read_star(spark, folder))
     runs, after = [], row_counts(store)
     for run in (1, 2):
-        loaded = load_feed(store, screened)
+        loaded = load_feed(store, screen(*read_feed(spark, folder), as_of))
         before, after = after, row_counts(store)
         runs += [
             (run, name, before[name], loaded[name].offered, after[name] - before[name], after[name])
@@ -227,3 +240,56 @@ def upsert_score_corrections(spark: SparkSession, folder: str, as_of: date = AS_
 def restate_seasons(spark: SparkSession, folder: str, styles: Mapping[str, str] = STYLE_CHANGES) -> DataFrame:
     """Change the season style of some divisions, and list the matches that got another label."""
     return corrections.restate_seasons(working_copy(spark, folder), styles)
+
+
+def merge_team_spellings(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
+    """Apply new name repairs, by default the folder's, and list the matches that they rename or merge."""
+    entries = read_table(spark, folder, "new_name_fixes") if entries is None else entries
+    return spellings.merge_spellings(working_copy(spark, folder), entries)
+
+
+def register_suspect_names(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the feed, and list the team names that the load noted as possibly wrongly decoded."""
+    store = working_copy(spark, folder)
+    load_feed(store, screen(*read_feed(spark, folder), as_of))
+    return suspects.registered(store)
+
+
+def reload_corrected_rows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the feed and then the source's corrections, and list what became of each quarantined row."""
+    store, (feed, fixes) = working_copy(spark, folder), read_feed(spark, folder)
+    load_feed(store, screen(feed, fixes, as_of))
+    return resubmissions.reload_corrections(store, read_table(spark, folder, "corrected_rows"), fixes, as_of)
+
+
+def withdraw_deliveries(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, delivery_ids: DataFrame | None = None
+) -> DataFrame:
+    """Load the feed, take deliveries back, by default those of March 2024, and list the matches that this changes."""
+    store, (feed, fixes) = working_copy(spark, folder), read_feed(spark, folder)
+    screened = screen(feed, fixes, as_of)
+    load_feed(store, screened)
+    if delivery_ids is None:
+        delivery_ids = feed.where(utc_day("received_at").between(*BAD_DELIVERY_DAYS))
+    return withdrawals.withdraw(store, screened, delivery_ids)
+
+
+def serve_catalog_views(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, database: str = VIEW_DATABASE, location: str | None = None
+) -> DataFrame:
+    """Serve the views in a database, and list them as another session finds them before and after a load."""
+    location = location or scratch_path(spark, "warehouse")
+    store = TableStore(spark, location)
+    layout.clone_tables(store, folder)
+    publishing.serve(store, database)
+    reader, loader, found = spark.newSession(), spark.newSession(), []
+
+    def look(phase: str) -> None:
+        for name, *figures in publishing.listing(reader, database):
+            found.append((phase, name, *figures, reader.catalog.getTable(quoted(database, name)).isTemporary))
+
+    look("before")
+    load_feed(TableStore(loader, location), screen(*read_feed(loader, folder), as_of))
+    look("after")
+    columns = "phase string, view_name string, column_names string, row_count bigint, is_temporary boolean"
+    return small_table(spark, found, columns)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from touchline.feed import quarantine
 from touchline.functions import cells
 from touchline.functions.columns import named
-from touchline.functions.dates import MATCH_YEAR
 from touchline.operators.copies import without_stored
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
@@ -28,10 +27,12 @@ def load_staged(store: TableStore, staged: DataFrame) -> DataFrame:
         rows="count(*)",
         lowest="coalesce(min(stage_id), 0)",
         highest="coalesce(max(stage_id), 0)",
-        years=f"collect_set(IF(reason IS NULL, {MATCH_YEAR}, NULL))",
+        first_day="min(IF(reason IS NULL, date_key, NULL))",
+        last_day="max(IF(reason IS NULL, date_key, NULL))",
     )
     offered = checked.where("reason IS NULL").groupBy(*MATCH_KEYS).agg(*named(first_id="min(stage_id)"))
-    new = materialize(without_stored(offered, store.read(FACTS, figures["years"]), MATCH_KEYS))
+    stored = facts.stored_on(store, (figures["first_day"], figures["last_day"]))
+    new = materialize(without_stored(offered, stored, MATCH_KEYS))
 
     once = staged.distinct()
     winners = once.join(new.selectExpr("first_id AS stage_id"), "stage_id")
