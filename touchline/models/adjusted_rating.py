@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.errors import NotConvergedError
 from touchline.functions.columns import named
 from touchline.operators.sides import both_sides
-from touchline.plans.lineage import materialize_with
+from touchline.plans.lineage import materialize, materialize_with
 from touchline.sources.tables import Star
 
 log = logging.getLogger(__name__)
@@ -26,32 +26,6 @@ PRIOR_MATCHES = 10
 # The pairs of an opponent that has met more teams than this are dealt over several tasks.
 PAIRS_PER_PART = 1_000_000
 
-# One step. Per team, `gap` is the right side of its equation minus the left, `direction` is the way its
-# rating moves, `slope` is how fast that move closes the gap, and `gap_slope` is how fast the gap would
-# close if all ratings moved along their gaps. Sums over teams weigh each by `weight`.
-_STEP = """
-    WITH aimed AS (
-        SELECT team_key, parts, weight, rating, gap,
-               gap + :momentum * direction AS direction, gap_slope + :momentum * slope AS slope
-        FROM {state}
-    ), moved AS (
-        SELECT team_key, parts, weight, rating + :step_size * direction AS rating, gap - :step_size * slope AS gap,
-               direction, slope
-        FROM aimed
-    ), terms AS (
-        SELECT *, NULL AS pull FROM moved
-        UNION ALL
-        SELECT team_key, NULL, NULL, NULL, NULL, NULL, NULL, matches * gap
-        FROM {pairs}
-        LEFT JOIN (SELECT team_key AS opponent_key, gap, explode(sequence(0, parts - 1)) AS part FROM moved)
-            USING (opponent_key, part)
-    )
-    SELECT team_key, max(weight) AS weight, max(rating) AS rating, max(gap) AS gap, max(direction) AS direction,
-           max(parts) AS parts, max(slope) AS slope, max(gap) - sum(pull) / max(weight) AS gap_slope
-    FROM terms
-    GROUP BY team_key
-"""
-
 
 def opponent_adjusted_rating(star: Star, tolerance: float = 0.0005, max_steps: int = 1000) -> DataFrame:
     """Rate every team with a scored match against another, until no equation is off by over `tolerance`."""
@@ -112,9 +86,8 @@ def _solve(pairs: DataFrame, state: DataFrame, tolerance: float, max_steps: int)
     """Take steps until the gaps are small. The first has size 0 and only measures the starting point."""
     momentum = step_size = last_norm = 0.0
     for step in range(max_steps):
-        scalars = {"momentum": momentum, "step_size": step_size}
         state, sums = materialize_with(
-            pairs.sparkSession.sql(_STEP, scalars, state=state, pairs=pairs),
+            _step(pairs, state, momentum, step_size),
             worst="coalesce(max(abs(gap)), 0)",
             norm="sum(weight * gap * gap)",
             curvature="sum(weight * gap * gap_slope)",
@@ -128,3 +101,20 @@ def _solve(pairs: DataFrame, state: DataFrame, tolerance: float, max_steps: int)
             curvature -= momentum * norm / step_size
         step_size, last_norm = norm / curvature, norm
     raise NotConvergedError(f"The ratings did not settle within {max_steps} steps.")
+
+
+def _step(pairs: DataFrame, state: DataFrame, momentum: float, step_size: float) -> DataFrame:
+    """Move all ratings once.
+
+    Per team, `gap` is the right side of its equation minus the left, `direction` is the way its rating moves,
+    `slope` is how fast that move closes the gap, and `gap_slope` is how fast the gap would close if all ratings
+    moved along their gaps. Sums over teams weigh each by `weight`.
+    """
+    direction, slope = f"(gap + {momentum!r}D * direction)", f"(gap_slope + {momentum!r}D * slope)"
+    position = named(rating=f"rating + {step_size!r}D * {direction}", gap=f"gap - {step_size!r}D * {slope}")
+    moved = state.select("team_key", "parts", "weight", *position, *named(direction=direction, slope=slope))
+    opponents = moved.selectExpr("team_key AS opponent_key", "gap", "explode(sequence(0, parts - 1)) AS part")
+    pulls = pairs.join(opponents, ["opponent_key", "part"], "left").selectExpr("team_key", "matches * gap AS pull")
+    own = {name: f"max({name})" for name in moved.columns[1:]}
+    per_team = moved.unionByName(pulls, allowMissingColumns=True).groupBy("team_key")
+    return per_team.agg(*named(**own, gap_slope="max(gap) - sum(pull) / max(weight)"))
