@@ -21,9 +21,9 @@ from touchline.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier scores at the threshold or above. Without any label, none does."""
+    """The documents that the classifier scores at the threshold or above. If none has a label, all stay."""
     model = queries.trained_quality_model(spark, docs, sf_dir)
-    return docs.where(model.score("text") >= queries.QUALITY_THRESHOLD)
+    return docs.where(model.score("text") >= queries.QUALITY_THRESHOLD) if model.examples else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

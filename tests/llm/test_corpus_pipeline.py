@@ -68,6 +68,11 @@ def test_stages_take_odd_rows_and_none(spark, small_folder, name, stage):
         assert {(5, passage), (None, passage)} <= set(kept) <= set(rows)
 
 
+def test_without_any_label_no_document_is_rejected(spark, small_folder):
+    rows = [(-1, "$$$ !!!"), (None, None)]
+    assert values(corpus_pipeline.keep_good_quality(spark, documents(spark, rows), small_folder)) == in_order(rows)
+
+
 @pytest.mark.parametrize("query", [queries.document_licences, queries.benchmark_contamination])
 def test_native_operators_run_no_python_and_scan_the_documents_once(spark, written_plans, small_folder, query):
     plans = plan(query(spark, small_folder)) + "".join(written_plans)

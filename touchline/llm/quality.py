@@ -49,11 +49,12 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """The embedding table, and the softmax weights and biases of the labels 0 and 1."""
+    """The embedding table, the softmax weights and biases of the labels 0 and 1, and the size of the sample."""
 
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    examples: int
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1. A text without words, or null, is scored by the biases alone.
@@ -121,7 +122,7 @@ def _descend(bags: list[tuple[np.ndarray, np.ndarray]], targets: list[float], tr
             embeddings[rows] = vectors + np.outer(shares / (shares @ shares), rate * (output @ error))
         output += np.outer(mean, rate / 10 * error)
         bias += rate / 10 * error
-    return QualityModel(embeddings, output, bias)
+    return QualityModel(embeddings, output, bias, len(bags))
 
 
 class _Features(NamedTuple):
