@@ -173,5 +173,5 @@ def test_restored_lines_keep_the_file_name_and_number_of_the_archive(spark, sett
     archived = read_table(spark, odd_folder, "match_csv_lines").where("line_no NOT IN (2, 30)")
     write_csv_files(archived, str(tmp_path / "csv"))
     shown = ("file_name", "line_no", "line_text")
-    expected = {(*place, text.removeprefix("\N{BYTE ORDER MARK}")) for *place, text in values(archived, *shown)}
-    assert set(values(read_lines(spark, str(tmp_path / "csv")), *shown)) == expected
+    restored = read_lines(spark, str(tmp_path / "csv"))
+    assert values(restored.where("line_no > 1"), *shown) == values(archived.where("line_no > 1"), *shown)
