@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from touchline.feed.screening import ScreenedFeed
 from touchline.functions.columns import named
 from touchline.functions.names import has_non_ascii
-from touchline.operators.sides import appearances
 from touchline.schema import TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import small_table
@@ -45,10 +44,11 @@ def register(store: TableStore, screened: ScreenedFeed, teams_before: DataFrame,
         .groupBy("team_name")
         .agg(*figures)
     )
+    sides = new_facts.selectExpr("explode(array_distinct(array(home_team_key, away_team_key))) AS team_key")
     names = (
         sightings.join(teams_before.selectExpr("team_name", "true AS was_known"), "team_name", "left")
         .join(store.read(TEAMS), "team_name", "left")
-        .join(appearances(new_facts).groupBy("team_key").count(), "team_key", "left")
+        .join(sides.groupBy("team_key").count(), "team_key", "left")
         .select(*sightings.columns, *named(status=_STATUS, matches_added="coalesce(count, 0)"))
     )
     with store.transaction():
