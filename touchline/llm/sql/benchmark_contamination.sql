@@ -12,11 +12,12 @@ WITH texts AS (
            unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM split WHERE item_id IS NOT NULL AND len(words) > 0
 ), places AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split WHERE doc_id IS NOT NULL)
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + length)) AS place
-    FROM places CROSS JOIN (SELECT DISTINCT length AS wanted FROM windows)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT length) FROM windows)) AS wanted FROM places)
     JOIN windows ON phrase = array_to_string(next[1:wanted], ' ')
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT hits.item_id) AS n_items,
