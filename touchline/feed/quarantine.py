@@ -35,7 +35,7 @@ PLACES = {
     STRAY_CORRECTIONS: ("correction_id",),
 }
 
-# No part of a row's content: a verdict, and a position that a CSV record has only among the files of one load.
+# No part of a row's content: its reason, and a position that a CSV record has only among the files of one load.
 _DERIVED = ("reason", "row_id")
 
 

@@ -130,7 +130,8 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
 
 def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame, *more: str) -> DataFrame:
     """Add `match_id`, the `stored` score and `more` columns to distinct named matches; null for an unknown one."""
-    keyed = materialize(with_match_keys(matches, teams))
+    keyed, days = materialize_with(with_match_keys(matches, teams), first="min(date_key)", last="max(date_key)")
+    facts = facts.where(F.col("date_key").between(days["first"], days["last"]))
     stored = stored_copies(facts, keyed, MATCH_KEYS).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored", *more)
     return keyed.join(stored, list(MATCH_KEYS), "left")
 

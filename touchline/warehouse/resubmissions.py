@@ -75,5 +75,6 @@ def _load(store: TableStore, screened: ScreenedFeed) -> DataFrame:
 
 def _status_with_matches(store: TableStore) -> DataFrame:
     status, shown = store.read(STATUS_TABLE), (*MATCH_NAMES, "division_name", "season", *SCORE)
-    matches = facts.named_facts(Star(store.read).around(stored_copies(store.read(FACTS), status, MATCH_KEYS)))
+    stored = facts.stored_on(store, status.selectExpr("min(date_key)", "max(date_key)").first())
+    matches = facts.named_facts(Star(store.read).around(stored_copies(stored, status, MATCH_KEYS)))
     return status.join(matches.select(*MATCH_KEYS, *shown), list(MATCH_KEYS), "left").drop(*MATCH_KEYS)
