@@ -52,7 +52,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was kept from the classifier."""
+    """Every document's quality score and predicted label, and whether its label was kept from the classifier."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     scores = quality.score_quality(docs, trained_quality_model(spark, docs, sf_dir))
     predicted = f"int(score >= {QUALITY_THRESHOLD}) AS predicted"
