@@ -32,9 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null ids come last, ties go by a hash of the text, and of rows equal in both any one stays.
     """
     groups = simhash.near_duplicate_groups(docs.select("doc_id", "text", _identity().alias("row")), carried=["row"])
-    kept = groups.groupBy("group_key").agg(F.min("row").alias("row")).select("row")
-    rows = docs.select(_identity().alias("row"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["row"]).join(kept, "row", "left_semi").select("document.*")
+    kept = groups.groupBy("group_key").agg(F.min("row").alias("row")).select("row.*")
+    rows = docs.select(_identity().alias("row"), F.struct("*").alias("document")).select("row.*", "document")
+    # With plain key columns and an inner join, both steps share one shuffle of the texts.
+    return rows.dropDuplicates(kept.columns).join(kept, kept.columns).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _identity() -> Column:
     """What tells rows apart where ids are null or repeated. It orders them by id, nulls last."""
-    return F.expr("struct(doc_id IS NULL AS has_no_id, doc_id AS id, xxhash64(text) AS text_hash)")
+    return F.expr("struct(doc_id IS NULL AS has_no_id, coalesce(doc_id, 0) AS id, xxhash64(text) AS text_hash)")
 
 
 def main() -> None:
