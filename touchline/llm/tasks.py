@@ -20,7 +20,7 @@ from touchline.plans.lineage import shared_folder
 from touchline.plans.shaping import on_all_cores
 from touchline.sources.files import Folder
 
-BYTES_PER_STEP = 4 * 2**20
+BYTES_PER_STEP = 2 * 2**20
 ROWS_PER_STEP = 2000
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -88,7 +88,9 @@ def rows_of(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[t
 
 def text_steps(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of texts of a few megabytes. A longer text is a run of its own."""
-    return slices_of_weight(pc.binary_length(texts).to_numpy(), BYTES_PER_STEP)
+    yield from slices_of_weight(pc.binary_length(texts).to_numpy(), BYTES_PER_STEP)
+    # Workers outlive their tasks, and Arrow's allocator would hold on to what the steps have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -55,7 +55,7 @@ class WordCache:
     `word_starts` marks the bytes of UTF-8 text at which a word begins; each text begins one anyway.
     """
 
-    MOST_BYTES = 32 * 2**20
+    MOST_BYTES = 12 * 2**20
 
     def __init__(
         self,
