@@ -16,6 +16,8 @@ ID_BYTES = 4
 
 # Regex engines may differ on recent characters; Latin, Greek and Cyrillic ones have long been settled.
 _BEYOND_SETTLED = re.compile(r"[^\x00-\u04ff]")
+# A special token that keeps words apart in one call. No real id ends in a byte of this one.
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**32 - 1
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_OTHER_ASCII = ~_IS_ALPHANUMERIC & (np.arange(256) < 128)
 
@@ -58,12 +60,22 @@ class IdEncoder:
             starts[1:] = ends_letter[:-1] & _IS_OTHER_ASCII[content[1:]]
         return starts
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for word in words:
-            if self._ranked and (word.isascii() or not _BEYOND_SETTLED.search(word)):
-                yield as_bytes(self._ranked.encode_ordinary(word))
-            else:
-                yield as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not self._ranked or not words:
+            return list(map(self._encode_word, words))
+        unsettled = []
+        if _BEYOND_SETTLED.search("".join(words)):
+            unsettled = [(place, word) for place, word in enumerate(words) if _BEYOND_SETTLED.search(word)]
+        for place, _ in unsettled:
+            words[place] = ""
+        ids = self._ranked.encode_to_numpy(_SEPARATOR.join(words), allowed_special="all")
+        encoded = ids.astype("<u4").tobytes().split(as_bytes([_SEPARATOR_ID]))
+        for place, word in unsettled:
+            encoded[place] = self._encode_word(word)
+        return encoded
+
+    def _encode_word(self, word: str) -> bytes:
+        return as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 def _as_ranks(model: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
@@ -87,7 +99,8 @@ def _as_ranks(model: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     if ids != sorted(set(ids)):
         return None
     ranks = {bytes(map(byte_of.get, token)): parts[0].id for token, parts in encoded.items()}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    separator = {_SEPARATOR: _SEPARATOR_ID}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=separator)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
