@@ -56,6 +56,12 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(name):
     agrees()
 
 
+def test_very_long_unbroken_runs_are_encoded():
+    texts = [" " * 1_100_000 + "x", "ab" * 50_000]
+    encoder = IdEncoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_bytes())
+    assert list(encoder.encode(pa.array(texts))) == list(map(as_bytes, token_ids(texts)))
+
+
 def test_every_id_of_the_sample_lies_in_one_piece_of_a_nearly_full_sequence(spark, small_folder):
     docs = dict(sample_documents(small_folder))
     ids = {key: [*own, 0] for key, own in zip(docs, token_ids(docs.values()), strict=True)}

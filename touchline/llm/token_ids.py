@@ -16,6 +16,8 @@ ID_BYTES = 4
 
 # Regex engines may differ on recent characters; Latin, Greek and Cyrillic ones have long been settled.
 _BEYOND_SETTLED = re.compile(r"[^\x00-\u04ff]")
+# tiktoken's regex engine runs out of stack in a very long run of white space.
+_LONGEST_RANKED_WORD = 2000
 # A special token that keeps words apart in one call. No real id ends in a byte of this one.
 _SEPARATOR, _SEPARATOR_ID = "\uffff", 2**32 - 1
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -63,14 +65,14 @@ class IdEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if not self._ranked or not words:
             return list(map(self._encode_word, words))
-        unsettled = []
-        if _BEYOND_SETTLED.search("".join(words)):
-            unsettled = [(place, word) for place, word in enumerate(words) if _BEYOND_SETTLED.search(word)]
-        for place, _ in unsettled:
+        unusual = []
+        if _BEYOND_SETTLED.search("".join(words)) or max(map(len, words)) > _LONGEST_RANKED_WORD:
+            unusual = [(place, word) for place, word in enumerate(words) if not _suits_tiktoken(word)]
+        for place, _ in unusual:
             words[place] = ""
         ids = self._ranked.encode_to_numpy(_SEPARATOR.join(words), allowed_special="all")
         encoded = ids.astype("<u4").tobytes().split(as_bytes([_SEPARATOR_ID]))
-        for place, word in unsettled:
+        for place, word in unusual:
             encoded[place] = self._encode_word(word)
         return encoded
 
@@ -78,6 +80,10 @@ class IdEncoder:
         return as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
 
+def _suits_tiktoken(word: str) -> bool:
+    return len(word) <= _LONGEST_RANKED_WORD and not _BEYOND_SETTLED.search(word)
+
+
 def _as_ranks(model: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     """A byte-level vocabulary for tiktoken; None unless that gives the same ids.
 
