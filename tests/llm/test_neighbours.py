@@ -61,6 +61,7 @@ def test_a_shard_without_close_neighbours_is_left_early_once_others_have_some():
         forest.search(matrix[0], 0, 5, floor)
         compared.append(forest.compared)
     assert compared[1] < 10 and compared[0] > 500
+    assert forest.search(matrix[7], 0, 5, floor=0.999)[0].tolist() == [7]
 
 
 def test_ties_odd_vectors_and_repeated_rows(spark):

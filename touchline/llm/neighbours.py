@@ -2,7 +2,7 @@
 
 The index is the LSH forest of Bawa, Condie and Ganesan (2005): each tree is a sorted array of long
 strings of hyperplane signs. A query descends to its longest matching prefix, and all trees then ascend
-together, a bit at a time. It stops, as in Aumüller et al., "PUFFINN" (2019), once a vector as near as
+together to shorter ones. It stops, as in Aumüller et al., "PUFFINN" (2019), once a vector as near as
 its current k-th would have been met with the wanted probability. So there is no cap on candidates, and
 recall holds for any data: queries with close neighbours stop early, others search on.
 
@@ -28,6 +28,7 @@ from touchline.plans.lineage import materialize, materialize_with
 
 HASH_BITS = 48
 
+_VALUES_PER_STEP = 2**15
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))
@@ -103,6 +104,8 @@ class PrefixForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self._ids, self._vectors, self._settings = ids, vectors, settings
         self._norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self._units = (vectors / self._norms[:, None]).astype(np.float32)
+        self._rough_error = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self._planes = np.random.default_rng(settings.seed).normal(size=(settings.trees, HASH_BITS, vectors.shape[1]))
         self._tree_numbers = np.arange(settings.trees, dtype=np.uint64) << np.uint64(HASH_BITS)
         strings = np.empty((settings.trees, len(ids)), np.uint64)
@@ -122,8 +125,11 @@ class PrefixForest:
         strings = _sign_strings(self._planes @ query) | self._tree_numbers
         low = high = np.searchsorted(self._strings, strings)
         seen, norm = self._ids == own_id, np.sqrt(np.einsum("i,i->", query, query))
-        ids, scores = self._ids[:0], np.empty(0)
-        for depth in range(self._longest_prefix(strings, low), -1, -1):
+        ids, scores, unit = self._ids[:0], np.empty(0), (query / norm).astype(np.float32)
+        depth = HASH_BITS + 1
+        while (depth := min(depth - 1, self._longest_prefix(strings, low, high))) >= 0:
+            if depth < HASH_BITS and self._chance_to_miss(floor, depth + 1) < 1 - self._settings.recall:
+                break
             open_bits = np.uint64(2 ** (HASH_BITS - depth) - 1)
             lower = np.searchsorted(self._strings, strings & ~open_bits)
             higher = np.searchsorted(self._strings, strings | open_bits, side="right")
@@ -132,6 +138,7 @@ class PrefixForest:
             new = np.flatnonzero(met & ~seen)
             low, high, seen[new] = lower, higher, True
             self.compared += len(new)
+            new = new[self._rough_cosines(new, unit) >= floor - self._rough_error]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
             good = np.maximum(cosines, -1.0) >= floor
@@ -139,13 +146,17 @@ class PrefixForest:
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             floor = scores[-1] if len(scores) == k else floor
-            if self._chance_to_miss(floor, depth) < 1 - self._settings.recall:
-                break
         return ids, scores
 
-    def _longest_prefix(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """In a sorted array, a string's longest match is next to the place where it would be inserted."""
-        beside = self._strings.take([places - 1, places], mode="clip")
+    def _rough_cosines(self, rows: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Single precision rules most candidates out cheaply, in steps that fit the processor's cache."""
+        step = _VALUES_PER_STEP // len(unit) + 1
+        parts = [self._units.take(rows[at : at + step], axis=0) @ unit for at in range(0, len(rows) + 1, step)]
+        return np.concatenate(parts)
+
+    def _longest_prefix(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+        """In a sorted array, the longest match that has not been met lies next to the range of those that have."""
+        beside = self._strings.take([low - 1, high], mode="clip")
         return HASH_BITS - int((beside ^ strings).min()).bit_length()
 
     def _chance_to_miss(self, cosine: float, depth: int) -> float:
