@@ -29,6 +29,8 @@ from touchline.plans.lineage import materialize, materialize_with
 HASH_BITS = 48
 
 _VALUES_PER_STEP = 2**15
+# Deep levels cost more to look up than their few candidates cost to compare, so several are taken at once.
+_FEW_CANDIDATES, _SPARSE_LEVELS = 128, 3
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))
@@ -130,6 +132,8 @@ class PrefixForest:
         while (depth := min(depth - 1, self._longest_prefix(strings, low, high))) >= 0:
             if depth < HASH_BITS and self._chance_to_miss(floor, depth + 1) < 1 - self._settings.recall:
                 break
+            if np.count_nonzero(seen) < _FEW_CANDIDATES:
+                depth = max(depth - _SPARSE_LEVELS, 0)
             open_bits = np.uint64(2 ** (HASH_BITS - depth) - 1)
             lower = np.searchsorted(self._strings, strings & ~open_bits)
             higher = np.searchsorted(self._strings, strings | open_bits, side="right")
