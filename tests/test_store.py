@@ -1,4 +1,4 @@
-"""The table store, its upkeep, and scratch tables."""
+"""The table store and scratch tables."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +11,6 @@ from touchline.errors import ConcurrentChangeError, MissingTableError, Touchline
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, shared_folder, temporary_scratch
 from touchline.sources.store import TableStore
-from touchline.warehouse import maintenance
 
 
 def numbers(store: TableStore, partitions=None) -> list[int]:
@@ -43,7 +42,6 @@ def test_a_failed_transaction_leaves_no_trace(spark, filled):
         raise ZeroDivisionError
     for store in (filled, reopened(filled)):
         assert (store.tables(), numbers(store), store.mark("progress")) == (["numbers"], list(range(6)), None)
-    assert len(maintenance.unused_folders(filled)) == 2
 
 
 def test_replacing_partitions_keeps_the_others_and_open_readers(spark, filled):
@@ -79,17 +77,6 @@ def test_the_second_of_two_writers_is_refused(filled):
     assert reopened(filled).mark("writer") == "first"
 
 
-def test_compaction_merges_only_scattered_partitions_and_deletes_nothing(spark, filled):
-    with filled.transaction():
-        filled.append("numbers", spark.range(6, 7))
-    folders = filled.folders("numbers")
-    assert maintenance.compact(filled, "numbers") == 3
-    assert maintenance.compact(filled, "numbers") == 0
-    assert numbers(filled) == list(range(7)) and len(filled.folders("numbers")) == 3
-    assert all(local_path(folder).exists() for folder in folders)
-    assert maintenance.unused_folders(filled) == [folders[-1].removesuffix("/part=0")]
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_temporary_ones_go_away(spark):
     lasting = local_path(materialize(spark.range(3)).inputFiles()[0])
     with temporary_scratch(spark):

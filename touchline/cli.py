@@ -17,7 +17,7 @@ from touchline.sources.tables import Star, read_parquet, small_table
 from touchline.streaming import matches
 from touchline.streaming.arrivals import read_arrivals
 from touchline.views import materialized, publishing
-from touchline.warehouse import corrections, deliveries, integrity, layout, lifecycle, maintenance, staging
+from touchline.warehouse import corrections, deliveries, integrity, layout, lifecycle, staging
 from touchline.warehouse.loading import load_csv, load_feed, row_counts
 from touchline.warehouse.resubmissions import reload_corrections
 from touchline.warehouse.spellings import merge_spellings
@@ -105,14 +105,6 @@ def refresh(store: TableStore, _: argparse.Namespace) -> None:
     materialized.refresh(store)
 
 
-def compact(store: TableStore, _: argparse.Namespace) -> None:
-    """Merge the files of many small loads, then print the folders that are no longer needed."""
-    for table in store.tables():
-        maintenance.compact(store, table)
-    for folder in maintenance.unused_folders(store):
-        print(folder)
-
-
 def reset(store: TableStore, args: argparse.Namespace) -> None:
     """Drop all views and tables."""
     lifecycle.reset(store, confirm=args.confirm)
@@ -144,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="the warehouse's folder, on any file system that Spark can reach")
     commands = parser.add_subparsers(title="commands", required=True)
     parsers = {}
-    for command in (build, load, adopt, status, check, sql, serve, merge, withdraw, restate, refresh, compact, reset):
+    for command in (build, load, adopt, status, check, sql, serve, merge, withdraw, restate, refresh, reset):
         parsers[command] = commands.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(run=command)
 
