@@ -12,7 +12,7 @@ from touchline.schema import DIVISIONS, FACTS, TEAMS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, read_star
 from touchline.views import materialized
-from touchline.warehouse import corrections, integrity, layout, resubmissions, spellings, suspects, withdrawals
+from touchline.warehouse import corrections, facts, integrity, layout, resubmissions, spellings, suspects, withdrawals
 from touchline.warehouse.loading import load_feed
 
 
@@ -117,6 +117,19 @@ def test_a_load_notes_suspect_names_once(spark, store, caplog):
     assert folders(store) == before and suspects.SUSPECT_NAMES in caplog.text
 
 
+def test_a_load_stopped_after_its_dimensions_still_notes_its_teams_as_added(spark, store, monkeypatch):
+    layout.copy_tables(store, star_of(spark, match("Köln", "Birch")))
+    rows = screened(spark, {"home_team": "KÃ¶ln", "away_team": "Köln"})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(facts, "append_facts", lambda *_: 1 / 0)
+        load_feed(store, rows)
+    restarted = TableStore(spark, store.location)
+    assert restarted.read(TEAMS).count() == 3 and suspects.registered(restarted).isEmpty()
+    load_feed(restarted, rows)
+    assert values(suspects.registered(restarted), "team_name", "status") == [("KÃ¶ln", "added"), ("Köln", "known")]
+    assert restarted.mark(suspects.LAST_KNOWN_TEAM) is None
+
+
 def test_corrections_close_quarantined_rows_or_leave_them_open(spark, warehouse):
     load_feed(warehouse, screened(spark, *[{"match_date": "never"}] * 5, {}))
     new_match = {"home_team": "Elm", "division_name": "SWE"}

@@ -77,7 +77,8 @@ def upsert_feed(store: TableStore, screened: ScreenedFeed) -> DataFrame:
         if extent.rows:
             keys = with_dimension_keys(unknown, Star(store.read)).select("row_id", "season", *FOREIGN_KEYS)
             append_facts(store, screened.loadable.join(keys, "row_id"), "row_id", extent.row_ids)
-        suspects.register(store, screened, teams_before, store.read_added(FACTS, earlier_folders))
+        suspects.mark_known_teams(store, screened, teams_before)
+        suspects.register(store, screened, store.read_added(FACTS, earlier_folders))
 
     changed = with_match_keys(changes.select(*MATCH_NAMES, "row_id", "match_id", "stored"), store.read(TEAMS))
     now = stored_on(store, days).select(*MATCH_KEYS, *SCORE)

@@ -48,7 +48,8 @@ def load_deliveries(store: TableStore, screened: ScreenedFeed) -> DataFrame:
     teams_before, earlier_folders = store.read(TEAMS), store.folders(FACTS)
     with store.transaction():
         inserted = side_by_side(store.spark, steps)["insert"]
-        suspects.register(store, screened, teams_before, store.read_added(FACTS, earlier_folders))
+        suspects.mark_known_teams(store, screened, teams_before)
+        suspects.register(store, screened, store.read_added(FACTS, earlier_folders))
         counts = inserted.groupBy("delivery_id").agg(*named(rows_inserted="count(*)"))
         outcomes = statuses.join(counts, "delivery_id", "left").fillna(0, ["rows_inserted"])
         store.create(LOG_TABLE, outcomes.schema)

@@ -14,12 +14,13 @@ from touchline.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 SUSPECT_NAMES = "suspect_team_names"
+# The store's mark for the highest team key from before a load whose suspect names are still to be recorded.
+LAST_KNOWN_TEAM = "last_known_team_key"
 
 _COLUMNS = (
     "team_name string, appearances bigint, first_row_id bigint, first_delivery_id bigint, status string,"
     " matches_added bigint"
 )
-_STATUS = "CASE WHEN was_known THEN 'known' WHEN team_key IS NOT NULL THEN 'added' ELSE 'not_loaded' END"
 
 
 def registered(store: TableStore) -> DataFrame:
@@ -27,7 +28,13 @@ def registered(store: TableStore) -> DataFrame:
     return store.read(SUSPECT_NAMES) if SUSPECT_NAMES in store.tables() else small_table(store.spark, [], _COLUMNS)
 
 
-def register(store: TableStore, screened: ScreenedFeed, teams_before: DataFrame, new_facts: DataFrame) -> None:
+def mark_known_teams(store: TableStore, screened: ScreenedFeed, teams_before: DataFrame) -> None:
+    """Call in the transaction that adds a feed's teams, so that they still count as added after a restart."""
+    if screened.suspect_rows and store.mark(LAST_KNOWN_TEAM) is None:
+        store.set_mark(LAST_KNOWN_TEAM, teams_before.selectExpr("coalesce(max(team_key), 0)").first()[0])
+
+
+def register(store: TableStore, screened: ScreenedFeed, new_facts: DataFrame) -> None:
     """Record the cleaned names with non-ASCII characters in a loaded feed's complete rows, rejected ones included.
 
     A name is recorded once, with the figures of the load that first brought it: its `appearances`, its
@@ -45,13 +52,16 @@ def register(store: TableStore, screened: ScreenedFeed, teams_before: DataFrame,
         .agg(*figures)
     )
     sides = new_facts.selectExpr("explode(array_distinct(array(home_team_key, away_team_key))) AS team_key")
+    last_known = store.mark(LAST_KNOWN_TEAM)
+    is_new = "false" if last_known is None else f"team_key > {last_known}"
+    status = f"CASE WHEN team_key IS NULL THEN 'not_loaded' WHEN {is_new} THEN 'added' ELSE 'known' END"
     names = (
-        sightings.join(teams_before.selectExpr("team_name", "true AS was_known"), "team_name", "left")
-        .join(store.read(TEAMS), "team_name", "left")
+        sightings.join(store.read(TEAMS), "team_name", "left")
         .join(sides.groupBy("team_key").count(), "team_key", "left")
-        .select(*sightings.columns, *named(status=_STATUS, matches_added="coalesce(count, 0)"))
+        .select(*sightings.columns, *named(status=status, matches_added="coalesce(count, 0)"))
     )
     with store.transaction():
         added = store.append_missing(SUSPECT_NAMES, names, ["team_name"])
+        store.set_mark(LAST_KNOWN_TEAM, None)
     message = "%d rows have team names that may be wrongly decoded; see the table %s, where %d are new."
     log.warning(message, screened.suspect_rows, SUSPECT_NAMES, added)
