@@ -64,14 +64,20 @@ def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, also returning the bytes of the rows as text, which compression cannot hide."""
+    stored, figures = materialize_with(rows, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return stored, figures["size"]
+
+
 def lookup_table(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     """`materialize` the small side of a join whose other side is so costly to shuffle that a large broadcast pays.
 
     It is marked for broadcast only if its measured size as text is within `max_bytes`. Beyond that the
     join shuffles, and Spark can split its skewed partitions.
     """
-    stored, figures = materialize_with(rows, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    return stored.hint("broadcast") if figures["size"] <= max_bytes else stored
+    stored, size = materialize_sized(rows)
+    return stored.hint("broadcast") if size <= max_bytes else stored
 
 
 def shared_folder(spark: SparkSession) -> str:
