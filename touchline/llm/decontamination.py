@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.llm.joins import broadcast_if_small
+from touchline.llm.joins import sparse_lookup
 from touchline.llm.tasks import ids_and_texts, whole_text
-from touchline.plans.lineage import materialize
+from touchline.plans.lineage import materialize, materialize_with
 
 # Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
 _WORDS = r"regexp_extract_all(text, r'[0-9A-Za-z\x{80}-\x{10FFFF}]+', 0)"
@@ -40,13 +40,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     type. Items that share an id count as one, and an item without one hits words but is not listed. Other
     columns are ignored. No documents give no rows, and an empty benchmark gives no hits.
 
-    Texts are read once and never shuffled. The benchmark is broadcast while its measured size allows.
+    Texts are read once and never shuffled. The benchmark is broadcast while its measured size allows. Beyond
+    that, only the words around likely hits are shuffled, salted so that no common passage fills a task.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must be from 1 to window.")
-    windows = broadcast_if_small(_benchmark_windows(benchmark, window))
+    windows, figures = materialize_with(_benchmark_windows(benchmark, window), shortest="min(length)")
     # Items shorter than a window are all found through their first words, as many as the shortest has.
-    shortest = windows.agg(F.min("length")).first()[0] or window
+    shortest = figures["shortest"] or window
     tests = windows.selectExpr(
         "length", "split(phrase, ' ') AS words", f"IF(length = {window}, {window}, {shortest}) AS span"
     )
@@ -55,7 +56,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     words = ids_and_texts(docs).selectExpr("monotonically_increasing_id() AS row", "doc_id", f"{_WORDS} AS words")
     selected = _winnow(words.withColumn("span", F.explode(F.lit(sorted({shortest, window})))), gram)
-    hits = _extended_hits(selected, broadcast_if_small(fingerprints), windows, window)
+    hits = _extended_hits(selected, fingerprints, windows, window)
     # Writing the few rows fixes their numbers, which a repeated task might deal differently.
     return _per_document(materialize(hits))
 
@@ -94,27 +95,24 @@ def _winnow(texts: DataFrame, gram: int) -> DataFrame:
 
 
 def _extended_hits(selected: DataFrame, fingerprints: DataFrame, windows: DataFrame, window: int) -> DataFrame:
-    """The occurrences of windows. Each document also keeps its first row, hit or not, so that none is lost.
-
-    Rows with nothing to look up get keys of their own, which match nothing and spread over a shuffle.
-    """
+    """The occurrences of windows. Each document also keeps its first row, hit or not, so that none is lost."""
     near = selected.select(
         "row",
         "doc_id",
         "place",
+        "fingerprint",
         *named(
             n_words="size(words)",
             is_first="coalesce(window_start, 0) = 0",
-            fingerprint="coalesce(fingerprint, row)",
             context_start=f"greatest(place - {window}, 0)",
             context=f"slice(words, greatest(place - {window}, 0) + 1, {2 * window})",
         ),
     )
-    hit = near.join(fingerprints, "fingerprint", "left").where("is_first OR reaches IS NOT NULL")
+    hit = sparse_lookup(near, fingerprints, "fingerprint", "row", "place", also="is_first")
     extended = hit.withColumn("reach", F.explode_outer("reaches")).withColumn("start", F.expr("place - reach.back"))
     phrase = _phrase("slice(context, start - context_start + 1, reach.length)")
-    phrases = extended.withColumn("phrase", F.expr(f"IF(start >= 0, {phrase}, concat('#', row))"))
-    found = phrases.join(windows, "phrase", "left").where("is_first OR length IS NOT NULL")
+    phrases = extended.withColumn("phrase", F.expr(f"IF(start >= 0, {phrase}, NULL)")).drop("context", "reaches")
+    found = sparse_lookup(phrases, windows, "phrase", "row", "start", also="is_first")
     return found.select("row", "doc_id", "n_words", "start", "length", "item_ids")
 
 

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.tasks import shuffle_partitions
-from touchline.plans.lineage import lookup_table
+from touchline.plans.lineage import lookup_table, materialize, materialize_sized
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A Bloom filter has at most this many words of 64 bits. With ten million keys, it passes about 1% of other keys.
+FILTER_WORDS = 2**21
+
+_BITS_PER_KEY = 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -29,3 +33,42 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], *spread
     salted = rows.withColumn("_salt", salt(rows, *spread_by))
     wanted = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(wanted, [*key, "_salt"], "left").drop("_salt")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str, also: str = "false") -> DataFrame:
+    """Join a table with one row per key to rows of which few match. Those that meet `also` stay without a match.
+
+    The table is broadcast if its measured size allows it. Otherwise a Bloom filter of its keys removes most
+    rows before the shuffle, and the others are salted. Either way, `rows` is read once.
+    """
+    stored, size = materialize_sized(table)
+    marked = stored.withColumn("_found", F.lit(True))
+    if size <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(marked), key, "left")
+    else:
+        candidates = _screened(rows, stored, key).where(f"_possible OR {also}").drop("_possible")
+        joined = salted_lookup(materialize(candidates), marked, [key], *spread_by)
+    return joined.where(f"_found OR {also}").drop("_found")
+
+
+def without_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not listed. `rows` may be read twice, so it should be a stored table.
+
+    If the list is too large to broadcast, only the rows that its Bloom filter cannot clear are shuffled.
+    """
+    stored, size = materialize_sized(listed.select(key).distinct())
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key, "left_anti")
+    screened = _screened(rows, stored, key)
+    cleared = screened.where("_possible").join(stored, key, "left_anti")
+    return screened.where("NOT _possible").unionByName(cleared).drop("_possible")
+
+
+def _screened(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add `_possible`, which is false only if the table lacks the row's key. All bits of a key lie in one word."""
+    hashed = f"xxhash64({key})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {FILTER_WORDS}").alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    words = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return looked_up.select(*rows.columns, F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0 AS _possible"))
