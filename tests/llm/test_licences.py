@@ -3,20 +3,22 @@
 import hashlib
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, sample_documents, with_clashing_columns
 from tests.support import in_order, values
-from touchline.llm import queries
-from touchline.llm.licence_catalogue import ALL_RIGHTS_RESERVED, bundled_licences, read_licences
-from touchline.llm.licences import scan_licences
+from touchline.llm import joins, queries
+from touchline.llm.licence_catalogue import ALL_RIGHTS_RESERVED, LONG_LICENCE_DIGESTS, bundled_licences, read_licences
+from touchline.llm.licences import known_digests, scan_licences
 from touchline.sources.tables import small_table
 
 MIT, BSD, APACHE = (
     files("touchline.llm").joinpath(f"licence_texts/{name}.txt").read_text()
     for name in ("MIT", "BSD-3-Clause", "Apache-2.0")
 )
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 SAMPLE_NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "All rights reserved.": ALL_RIGHTS_RESERVED,
@@ -43,6 +45,20 @@ def test_entire_texts_match_however_they_are_written_but_not_with_other_terms(sp
     assert [licence for _, licence in found] == [licence for _, licence in cases]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system keeps no licence texts.")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for licence in LONG_LICENCE_DIGESTS:
+        text = (SYSTEM_LICENCES / (licence.removesuffix(".0") if "GPL" in licence else licence)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2021 Ash Ltd.").replace("icense", "icence")
+        cases += [(text, licence), (terms.upper(), licence), (f"© 2020 Birch\n{filled_in}", licence)]
+        cases += [(text.replace(" not ", " "), None)]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = values(scan_licences(docs, bundled_licences(spark)), "doc_id", "licence")
+    assert [licence for _, licence in found] == [licence for _, licence in cases]
+
+
 def test_every_notice_in_the_sample_is_found(spark, medium_folder):
     expected = [
         (doc_id, sorted({SAMPLE_NOTICES[line] for line in text.split("\n") if line in SAMPLE_NOTICES}))
@@ -52,7 +68,9 @@ def test_every_notice_in_the_sample_is_found(spark, medium_folder):
     assert values(queries.document_licences(spark, medium_folder), "doc_id", "notices") == sorted(expected)
 
 
-def test_odd_rows_against_a_folder_of_licences(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_odd_rows_against_a_folder_of_licences(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     for name, text in {"B": "the SAME words twice", "A": "The same\nwords; twice!", "Blank": "© 2020"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
@@ -65,5 +83,5 @@ def test_odd_rows_against_a_folder_of_licences(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [(1, MIT)]])
 def test_empty_tables(spark, rows):
-    known = small_table(spark, [(None, None)] * len(rows), "licence string, text string")
+    known = known_digests(small_table(spark, [(None, None)] * len(rows), "licence string, text string"))
     assert values(scan_licences(documents(spark, rows), known), "licence", "notices") == [(None, [])] * len(rows)

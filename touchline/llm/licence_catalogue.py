@@ -1,4 +1,4 @@
-"""Known licence texts: short licences and headers kept with the library, one-line notices, or a folder of files."""
+"""Digests of known licences: those kept with the library, with headers and one-line notices, or a folder's."""
 
 import re
 from collections.abc import Iterator
@@ -7,6 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.licences import known_digests
 from touchline.sources.tables import small_table
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -45,19 +46,56 @@ NOTICE_LEADS = (
     "This work is licensed under",
     "This project is licensed under",
 )
+# What `known_digests` gives for the published texts of long licences. A second digest is that of the text up
+# to "END OF TERMS AND CONDITIONS", since the appendix is often left out.
+LONG_LICENCE_DIGESTS = {
+    "Apache-2.0": (
+        "369e24a7cfa9e031f3daa06fb5b89dd9e7152a95810ab5ad8f17f66fc8bb2fdc",
+        "117ba58acbe3f4051d4b32e11935e06a4e3aa704435e5010ed3fadae4fd35ab1",
+    ),
+    "CC0-1.0": ("ed78ea5d18c0a99d8711aa8faa340801d456162c444ef8d2f694da5ab08bd7a4",),
+    "GFDL-1.2": ("d0abe9a5939b1afef41afc22c63d1eb0336295b151b2aa409a9a50e52bfc2311",),
+    "GFDL-1.3": ("6a5ed59358de00c85cf005e6f956be688c4ec1f682ebe94698eb51ae5caf0607",),
+    "GPL-1.0": (
+        "10b8265f5e0b2ef5308985c3fe059d9ec1d4e3db45ef98a86533b06591932dea",
+        "43073c1d572682e0f5c7b840a76c34cf1396f75d263815d252f323d517116528",
+    ),
+    "GPL-2.0": (
+        "5c313f318c3baac774e6f5697e52ba192c93e556dbe9b14986799a0e4a0712e0",
+        "6a87c9745029ab1f7871ffc02aaeb863be6d076f155bcac379a8297aa6e743a6",
+    ),
+    "GPL-3.0": (
+        "fd2f22501b1f9f5fa45ec57442c9bffd9047f22bf719f96983936d3944d6bc79",
+        "ad2944ba93cde4b79d4aea89c60c5b670524379a64a6a29ece549328df7293c8",
+    ),
+    "LGPL-2.0": (
+        "30122195d7fb722e264cf98c055957aae742daf03e331c79610e451b809ec30a",
+        "4612f42f468519ab656888e2ddd13d540e5cd08f57ee65db3eade4946a97072d",
+    ),
+    "LGPL-2.1": (
+        "01a2add241f681b857b164abfe7c82dfbb4bdc2a5fbdec03cff6d3a748815920",
+        "39a9857645d21d211d1c659c423524e7af6f0ede82b707c27ef2d5ffbee8ad7d",
+    ),
+    "LGPL-3.0": ("41d0b4e499f6c1a7c9b30cec8734e7aee616509efcd5c8c911f833eb223ddad2",),
+    "MPL-1.1": ("75c5874d5f79f8f8050b593cf3d730524fd425ee42498b5bc4cd4e51c882ac85",),
+    "MPL-2.0": ("9cda16938fe54bd5317ef047ba1020ef61cd695ff906b04308ca82e91f1edbd5",),
+}
 
 _CLAUSE_NUMBER = re.compile(r"^\d\. ", re.MULTILINE)
 
 
 def bundled_licences(spark: SparkSession) -> DataFrame:
-    """`licence` and `text` of the short licences, standard headers and one-line notices that the library knows."""
-    return small_table(spark, [*_full_texts(), *_notices()], "licence string, text string")
+    """`licence` and `digest` of the licences, standard headers and one-line notices that the library knows."""
+    short = small_table(spark, [*_full_texts(), *_notices()], "licence string, text string")
+    long = [(licence, digest) for licence, digests in LONG_LICENCE_DIGESTS.items() for digest in digests]
+    return known_digests(short).unionByName(small_table(spark, long, "licence string, digest string"))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """`licence` and `text` of a folder with a file per licence, such as the SPDX list's `GPL-3.0-only.txt`."""
+    """`licence` and `digest` of a folder with a file per licence, such as the SPDX list's `GPL-3.0-only.txt`."""
     texts = spark.read.text(folder, wholetext=True)
-    return texts.selectExpr(r"regexp_replace(_metadata.file_name, r'\.txt$', '') AS licence", "value AS text")
+    licence = r"regexp_replace(_metadata.file_name, r'\.txt$', '') AS licence"
+    return known_digests(texts.selectExpr(licence, "value AS text"))
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.llm.joins import broadcast_if_small
+from touchline.llm.joins import sparse_lookup
 from touchline.llm.tasks import ids_and_texts, whole_text
 from touchline.plans.lineage import materialize
 
@@ -48,9 +48,9 @@ _NOT_WORDING = r"[^a-z\n\p{L}\p{N}]+"
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per input row: `doc_id`, its text's `digest`, the `licence` that it is, and its `notices`.
 
-    `known` has the columns `licence` and `text`. `licence` is set where the entire text is a known one.
-    `notices` are the distinct, sorted licences of the lines that are a known text by themselves, such as
-    "Released under the MIT License."
+    `known` has the columns `licence` and `digest`, as `known_digests` gives them. `licence` is set where the
+    entire text is a known one. `notices` are the distinct, sorted licences of the lines that are a known text
+    by themselves, such as "Released under the MIT License."
 
     A null or empty text has the digest of nothing and never matches; long texts are digested whole. If
     several licences share a text, the first by name stands for it. Null and repeated ids stay as they
@@ -67,9 +67,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = parts.where("line_no = 0 OR part != ''").select(
         "row", "doc_id", *named(is_whole="line_no = 0", digest="sha2(part, 256)")
     )
-    matched = digests.join(broadcast_if_small(known_digests(known)), "digest", "left")
+    licences = known.groupBy("digest").agg(*named(licence="min(licence)"))
     # Writing the few rows fixes their numbers, which a repeated task might deal differently.
-    findings = materialize(matched.where("is_whole OR licence IS NOT NULL"))
+    findings = materialize(sparse_lookup(digests, licences, "digest", "row", also="is_whole"))
     per_row = findings.groupBy("row", "doc_id").agg(
         *named(
             digest="any_value(digest) FILTER (WHERE is_whole)",
@@ -80,11 +80,10 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     return per_row.drop("row")
 
 
-def known_digests(known: DataFrame) -> DataFrame:
-    """One `licence` per `digest` of the known texts."""
+def known_digests(texts: DataFrame) -> DataFrame:
+    """`licence` and `digest` for each row of `licence` and `text` that has any wording."""
     wording = F.replace(canonical_lines(whole_text("text")), F.lit("\n"))
-    texts = known.select("licence", wording.alias("wording")).where("wording != ''")
-    return texts.groupBy(*named(digest="sha2(wording, 256)")).agg(*named(licence="min(licence)"))
+    return texts.where(wording != "").select("licence", F.sha2(wording, 256).alias("digest"))
 
 
 def canonical_lines(text: Column) -> Column:
