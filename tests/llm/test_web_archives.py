@@ -6,6 +6,7 @@ import hashlib
 import json
 import zipfile
 from pathlib import Path
+from typing import BinaryIO
 
 import pyarrow as pa
 import pytest
@@ -36,7 +37,9 @@ def plain_record(number: int) -> bytes:
     return f"{head}\r\n\r\nbody\r\n\r\n{number}\r\n\r\n".encode()
 
 
-def foreign_archive(path: Path, records: list[bytes], index_name="index.cdx", method=zipfile.ZIP_STORED) -> None:
+def foreign_archive(
+    path: Path | BinaryIO, records: list[bytes], index_name="index.cdx", method=zipfile.ZIP_STORED
+) -> None:
     offsets = [sum(map(len, records[:count])) for count in range(len(records))]
     lines = [
         f"key 2025 {json.dumps({'filename': 'ä.warc', 'offset': str(offset), 'length': len(record)})}\n".encode()
@@ -117,6 +120,15 @@ def test_directories_are_read_as_by_zipfile(monkeypatch, tmp_path, zip64_from):
         assert {m.name: file.read_at(m.stored_bytes, m.offset) for m in zip_directory.members(file)} == contents
 
 
+def test_records_beyond_four_gigabytes_are_read_by_range(spark, tmp_path):
+    # The file starts with a hole, which takes no space on disk.
+    with open(tmp_path / "far.wacz", "wb") as file:
+        file.seek(2**32)
+        foreign_archive(file, [plain_record(1), plain_record(2)])
+    records = read_back(spark, tmp_path).selectExpr("url", "payload", f"offset > {2**32}", "error")
+    assert values(records) == [(f"urn:{number}", b"body\r\n\r\n%d" % number, True, None) for number in (1, 2)]
+
+
 def test_foreign_archives_are_read_and_damage_is_reported_without_losing_the_rest(spark, tmp_path):
     capture = warc_records.Capture(1, "u", "")
     forged = warc_records.format_record(capture, b"x", warc_records.payload_digest(b"y"), None, queries.CAPTURED_AT)
