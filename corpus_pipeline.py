@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, packing, queries, secret_scan, simhash
-from touchline.llm.joins import broadcast_if_small
+from touchline.llm.joins import without_listed
 from touchline.llm.vocabularies import vocabulary_path
 from touchline.plans.lineage import materialize
 from touchline.session import build_session
@@ -42,9 +42,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The documents in which no window of a benchmark item occurs."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     found = decontamination.find_contamination(docs.select(_identity().alias("doc_id"), "text"), benchmark)
-    contaminated = broadcast_if_small(found.where("n_hit > 0").selectExpr("doc_id AS row").distinct())
+    contaminated = found.where("n_hit > 0").selectExpr("doc_id AS row")
     rows = docs.select(_identity().alias("row"), F.struct("*").alias("document"))
-    return rows.join(contaminated, "row", "left_anti").select("document.*")
+    return without_listed(rows, contaminated, "row").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
