@@ -30,8 +30,12 @@ def shape(text: str) -> str:
         ("+44 20 7946 0958 or +442079460958", [("phone", "20 7946 0958"), ("phone", "2079460958")]),
         ("+1 (202) 555-0143 19.0.2.1", [("phone", "(202) 555-0143"), ("ipv4", "19.0.2.1")]),
         ("4111 1111 1111 1111, 378282246310005", [("card", "4111 1111 1111 1111"), ("card", "378282246310005")]),
+        ("Since 2020 4111 1111 1111 1111", [("card", "4111 1111 1111 1111")]),
         ("At 192.0.2.17. Or 2001:db8::7.", [("ipv4", "192.0.2.17"), ("ipv6", "2001:db8::7")]),
         ("DE89 3704 0044 0532 0130 00, 078-05-1120", [("iban", "DE89 3704 0044 0532 0130 00"), ("ssn", "078-05-1120")]),
+        ("IBAN AT61 1904 3002 3457 3201 BIC ABCDATWW", [("iban", "AT61 1904 3002 3457 3201")]),
+        ("BE68 5390 0754 7034 NO9386011117947", [("iban", "BE68 5390 0754 7034"), ("iban", "NO9386011117947")]),
+        ("To SD21 2901 0501 2340 01.", [("iban", "SD21 2901 0501 2340 01")]),
         ("Mary J. O'Neil met Mr. Quux.", [("given_name", "Mary"), ("family_name", "O'Neil"), ("family_name", "Quux")]),
         ("Ελένη Παπαδάκη", [("given_name", "Ελένη"), ("family_name", "Παπαδάκη")]),
         ("Version 1.2.3.4.5, 999.1.1.1, 12:30:45, 2020-01-04, 1700000000000, a@b, New York. Anna. Then", []),

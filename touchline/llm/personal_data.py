@@ -8,12 +8,40 @@ from typing import NamedTuple
 
 from touchline.llm.person_names import ABBREVIATED_TITLES, FULL_TITLES, GIVEN_NAMES
 
+# Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 _EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)+)")
-_IBAN = re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+# Only its country's length keeps a number from running into what follows, such as "BIC".
+_IBAN_FORMS = [
+    *(rf"(?:{codes.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()),
+    r"....(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+_IBAN = re.compile(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})({'|'.join(_IBAN_FORMS)})\b")
 _IPV4 = re.compile(r"(?<!\w)(?<![0-9]\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])")
 _IPV6 = re.compile(r"(?<![\w:])([0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!\w|:\w)")
+# A year right before a card number is not its first group.
 _CARD = re.compile(
-    r"(?<!\w)([0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w)",
+    r"(?<!\w)(?!(?:19|20)[0-9]{2}(?: [0-9]{4}){4}(?!\w))"
+    r"([0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w)",
 )
 _SSN = re.compile(r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])")
 # A country's calling code is not part of the mention, so a number is the same with and without it.
