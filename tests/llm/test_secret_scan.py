@@ -22,7 +22,7 @@ PATTERNS = {
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -57,6 +57,11 @@ def test_patterns_hold_on_shuffled_fragments(spark):
     assert [[span for span in spans if span[0] != "random"] for spans in scan(spark, texts)] == expected
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    texts = ["é Password: 'hunter2'", f"token={'0f' * 12}", "secret=short"]
+    assert scan(spark, texts) == [[("assign", 2, 20)], [("assign", 0, 30), ("hex", 6, 30)], []]
+
+
 def test_random_strings_are_exposed(spark):
     random = Random(4)
     keys = ["".join(random.choices(string.ascii_letters + string.digits, k=random.randint(24, 60))) for _ in range(500)]

@@ -25,6 +25,7 @@ PLACEHOLDER = "<REDACTED>"
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
+_WHOLE_ASSIGNMENT, _VALUE = 0, 2
 _SHORTEST_VALUE = 6
 # Every access key and every hex run lies inside a candidate, so only candidates are searched for them.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
@@ -47,7 +48,7 @@ _HARMLESS_LEADS = ("base64,", "sha256:", "SHA256:", "sha256=", "h1:")
 def find_secrets(docs: DataFrame, ranks_file: str, max_ratio: float = MAX_CHARACTERS_PER_TOKEN) -> DataFrame:
     """One row per input row: `doc_id` and the `spans` of its secrets, each with `kind`, `start` and `end`.
 
-    - `assign`: a value of six or more characters given to a password, secret, token or API key.
+    - `assign`: a password, secret, token or API key given six or more characters, from its name to its value's end.
     - `access`: `AKIA` and sixteen or more capitals or digits.
     - `hex`: 24 or more lower-case hex digits.
     - `random`: any other string of 20 or more base64 characters with fewer than `max_ratio` characters
@@ -57,7 +58,7 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_ratio: float = MAX_CHARAC
     ties by kind as listed. A null or empty text has none, and long texts are searched whole. Null and
     repeated ids stay as they are, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
-    scan = partial(_scan, SharedVocabulary(ranks_file, _encoding), max_ratio)
+    scan = partial(_scan, SharedVocabulary(ranks_file, _encoding), max_ratio, _WHOLE_ASSIGNMENT)
     spans = per_text("text", scan, "array<struct<kind: string, start: int, end: int>>")
     return ids_and_texts(docs).select("doc_id", spans.alias("spans"))
 
@@ -65,14 +66,17 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_ratio: float = MAX_CHARAC
 def redaction(
     text: Column | str, ranks_file: str, max_ratio: float = MAX_CHARACTERS_PER_TOKEN, placeholder: str = PLACEHOLDER
 ) -> Column:
-    """The text with a placeholder for every run of overlapping secrets; null if it has none."""
+    """The text with a placeholder for every run of overlapping secrets; null if it has none.
+
+    An assignment keeps its name and loses only its value.
+    """
     return per_text(text, partial(_redact, SharedVocabulary(ranks_file, _encoding), max_ratio, placeholder), "string")
 
 
 def _redact(
     vocabulary: SharedVocabulary[tiktoken.Encoding], max_ratio: float, placeholder: str, texts: pa.Array
 ) -> Iterator[str | None]:
-    for text, spans in zip(texts.to_pylist(), _scan(vocabulary, max_ratio, texts), strict=True):
+    for text, spans in zip(texts.to_pylist(), _scan(vocabulary, max_ratio, _VALUE, texts), strict=True):
         kept, read = [], 0
         for _, start, end in spans:
             if start >= read:
@@ -81,14 +85,17 @@ def _redact(
         yield placeholder.join([*kept, text[read:]]) if spans else None
 
 
-def _scan(vocabulary: SharedVocabulary[tiktoken.Encoding], max_ratio: float, texts: pa.Array) -> Iterator[list]:
+def _scan(
+    vocabulary: SharedVocabulary[tiktoken.Encoding], max_ratio: float, assign_group: int, texts: pa.Array
+) -> Iterator[list]:
     for text in texts.to_pylist():
-        yield sorted(_spans(text, vocabulary.load(), max_ratio), key=lambda span: (span[1], KINDS.index(span[0])))
+        spans = _spans(text, vocabulary.load(), max_ratio, assign_group)
+        yield sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tuple[str, int, int]]:
+def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float, assign_group: int) -> list[tuple[str, int, int]]:
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
-    spans = [("assign", *match.span(2)) for match in assignments if len(match[2]) >= _SHORTEST_VALUE]
+    spans = [("assign", *match.span(assign_group)) for match in assignments if len(match[_VALUE]) >= _SHORTEST_VALUE]
     candidates = [match.span() for match in _CANDIDATE.finditer(text)]
     if not candidates:
         return spans
