@@ -77,6 +77,22 @@ def test_a_small_load_and_its_refresh_do_little_work(spark, store, small_folder,
     assert_views_are_current(store)
 
 
+def test_a_refresh_after_widespread_changes_writes_each_view_once(spark, store, written_plans, monkeypatch):
+    monkeypatch.setattr(materialized, "FEW_CHANGES", 1)
+    monkeypatch.setattr(materialized, "_MAX_FACTS_PER_RANGE", 2)
+    days = ("2019-11-02", "2019-12-07", "2020-01-04", "2020-03-07")
+    layout.copy_tables(store, star_of(spark, *(match("Ash", "Birch", day=day) for day in days)))
+    materialized.refresh(store)
+    load_feed(store, screened(spark, {"match_date": "2019-12-20"}, {"match_date": "2020-02-01"}))
+    written_plans.clear()
+    materialized.refresh(store)
+    assert not any("/mv_team" in plan for plan in written_plans)
+    for column, ranges in (("cumulative_points", "season"), ("mom_diff", "_year")):
+        (plan,) = (plan for plan in written_plans if column in plan)
+        assert re.findall(r"rangepartitioning\((\w+)", plan) == [ranges]
+    assert_views_are_current(store)
+
+
 def test_merging_spellings_keeps_the_first_of_coinciding_matches(spark, store):
     played = [match("Asch", "Birch", (3, 0)), match("Ash", "Birch"), match("Ash", "Asch"), match("Elm", "Ash")]
     layout.copy_tables(store, star_of(spark, *played, idle_teams=["Yew"]))

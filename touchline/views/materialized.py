@@ -2,7 +2,8 @@
 
 A refresh compares the fact files with those that it saw last. It computes again only the groups in which
 a changed fact counts, from the days and seasons that those groups span, and rewrites only the files of
-the stored views that hold them.
+the stored views that hold them. Many changes all over the history reach most groups and files, so the
+views are then computed whole, which moves far less data than picking those groups out.
 """
 
 import logging
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
@@ -24,7 +25,7 @@ from touchline.sources.files import all_exist
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star
 from touchline.views import trends
-from touchline.warehouse.facts import stored_on
+from touchline.warehouse.facts import stored_on, with_broadcast_teams
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,14 @@ log = logging.getLogger(__name__)
 # the seasons of each year. Labels need not agree with days, so only this tells which days a season spans.
 _REFLECTED = "materialized_facts"
 
+# A changed fact makes two teams' seasons stale, dozens of rows each. So changes are many from a small share on.
+FEW_CHANGES = 10_000
+FEW_CHANGES_SHARE = 0.02
+
+# A task sorts its range of a view twice, and these rows compress too well for shuffled bytes to bound that.
+_MAX_FACTS_PER_RANGE = 500_000
+_MIN_FACTS_PER_RANGE = 20_000
+
 _USED_COLUMNS = ("match_id", "season", *FOREIGN_KEYS, *SCORE)
 _MONTH_OF_FACT = "int(date_key DIV 10000 * 12 + date_key DIV 100 % 100)"
 
@@ -42,6 +51,7 @@ class Changes:
 
     star: Star
     """The dimensions around the changed facts, in their old and their new form."""
+    count: int
     of_their_seasons: DataFrame
     of_nearby_months: DataFrame
 
@@ -50,11 +60,13 @@ class Changes:
 class StoredView:
     """How a view is computed whole, how its changed groups are, and how its table is laid out."""
 
-    compute: Callable[[Star], DataFrame]
+    compute: Callable[..., DataFrame]
     recompute: Callable[[Changes], tuple[DataFrame, DataFrame]]
     """Gives the stale groups, in columns of the view, and their new rows."""
     partition_by: str
     sort_by: str
+    in_ranges: bool = False
+    """Whether `compute` takes `ranges`, so that its own shuffle also divides the rows into files."""
 
 
 def _rank_again(changes: Changes) -> tuple[DataFrame, DataFrame]:
@@ -86,15 +98,18 @@ def _compare_months_again(changes: Changes) -> tuple[DataFrame, DataFrame]:
 
 STORED_VIEWS = {
     "mv_team_season_ranking": StoredView(trends.team_season_ranking, _rank_again, SEASON_YEAR, "division_name"),
-    "mv_team_running_totals": StoredView(trends.team_running_totals, _sum_up_again, SEASON_YEAR, "team_name"),
-    "mv_team_mom_goals": StoredView(trends.team_mom_goals, _compare_months_again, "year", "team_name"),
+    "mv_team_running_totals": StoredView(
+        trends.team_running_totals, _sum_up_again, SEASON_YEAR, "team_name", in_ranges=True
+    ),
+    "mv_team_mom_goals": StoredView(trends.team_mom_goals, _compare_months_again, "year", "team_name", in_ranges=True),
 }
 
 
 def refresh(store: TableStore) -> None:
     """Bring the stored views up to date in one transaction, creating them if need be.
 
-    They are computed whole the first time, after `mark_stale`, or if fact files that they reflect are gone.
+    They are computed whole the first time, after `mark_stale`, after many changes all over the history, or if
+    fact files that they reflect are gone.
     """
     current, reflected = store.folders(FACTS), store.mark(_REFLECTED)
     removed = sorted(set(reflected["folders"]) - set(current)) if reflected else []
@@ -102,10 +117,13 @@ def refresh(store: TableStore) -> None:
         added = store.read_added(FACTS, reflected["folders"])
         spans = _season_spans(added, reflected["spans"])
         changes = _changes(store, added, store.read_folders(FACTS, removed) if removed else None, spans)
-        steps = {name: partial(_update, store, name, changes) for name in STORED_VIEWS if changes}
+        if changes and _are_widespread(store, changes):
+            steps = _whole_steps(store)
+        else:
+            steps = {name: partial(_update, store, name, changes) for name in STORED_VIEWS if changes}
     else:
         spans = _season_spans(store.read(FACTS), {})
-        steps = {name: partial(_store_whole, store, name) for name in STORED_VIEWS}
+        steps = _whole_steps(store)
     with store.transaction():
         side_by_side(store.spark, steps)
         store.set_mark(_REFLECTED, {"folders": current, "spans": spans})
@@ -117,11 +135,17 @@ def mark_stale(store: TableStore) -> None:
 
 
 def with_change(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
-    """Mark each row of a refreshed table as 'new', 'changed' or 'same'. Null equals only null."""
+    """Mark each row of a refreshed table as 'new', 'changed' or 'same'. Null equals only null.
+
+    Rows are shuffled by the first key column alone, whose groups must be small. Neighbours in a table sorted
+    by it then stay together, and compress far better than when a join scatters them.
+    """
     values = F.struct(*(name for name in after.columns if name not in key))
     earlier = F.col("_before")
     change = F.when(earlier.isNull(), "new").when(earlier == values, "same").otherwise("changed")
-    compared = after.join(before.select(*key, values.alias("_before")), key, "left")
+    both = after.withColumn("_is_after", F.lit(True)).unionByName(before.dropna(subset=key), allowMissingColumns=True)
+    of_key = F.first(F.when(F.isnull("_is_after"), values), ignorenulls=True).over(Window.partitionBy(*key))
+    compared = both.repartition(key[0]).withColumn("_before", of_key).where("_is_after")
     return compared.select(*after.columns, change.alias("change"))
 
 
@@ -142,6 +166,7 @@ def _changes(
         changed = changed.union(removed.select(*_USED_COLUMNS)).groupBy(*_USED_COLUMNS).count().where("count = 1")
     changed, reach = materialize_with(
         changed.to(store.schema(FACTS)),
+        count="count(*)",
         years=f"collect_set({SEASON_YEAR})",
         seasons="array(min(season), max(season))",
         months=f"array(min({_MONTH_OF_FACT}) - 1, max({_MONTH_OF_FACT}) + 1)",
@@ -152,16 +177,34 @@ def _changes(
     first, last = ((number - 1) // 12 * 10000 + ((number - 1) % 12 + 1) * 100 for number in reach["months"])
     return Changes(
         Star(store.read).around(changed),
+        reach["count"],
         stored_on(store, (min(days), max(days))).where(F.col("season").between(*reach["seasons"])),
         stored_on(store, (first + 1, last + 31)),
     )
 
 
-def _store_whole(store: TableStore, name: str) -> None:
-    view = STORED_VIEWS[name]
-    rows = view.compute(Star(store.read))
-    store.create(name, rows.schema, view.partition_by, [view.sort_by])
-    log.info("%s: computed all %d rows.", name, store.replace(name, rows))
+def _are_widespread(store: TableStore, changes: Changes) -> bool:
+    if changes.count <= FEW_CHANGES:
+        return False
+    stored = store.read(FACTS).count()
+    return changes.count > stored * FEW_CHANGES_SHARE and changes.of_their_seasons.count() > stored / 2
+
+
+def _whole_steps(store: TableStore) -> dict[str, Callable[[], None]]:
+    """Rows stay in their ranges only if the team names are broadcast, which their measured size decides."""
+    star = Star(store.read)
+    broadcast, stored = with_broadcast_teams(star), star.facts.count()
+    cores = store.spark.sparkContext.defaultParallelism
+    ranges = max(stored // _MAX_FACTS_PER_RANGE + 1, min(cores, stored // _MIN_FACTS_PER_RANGE))
+
+    def store_whole(name: str) -> None:
+        view = STORED_VIEWS[name]
+        arranged = view.in_ranges and broadcast is not None
+        rows = view.compute(broadcast, ranges=ranges) if arranged else view.compute(star)
+        store.create(name, rows.schema, view.partition_by, [view.sort_by])
+        log.info("%s: computed all %d rows.", name, store.replace(name, rows, arranged=arranged))
+
+    return {name: partial(store_whole, name) for name in STORED_VIEWS}
 
 
 def _update(store: TableStore, name: str, changes: Changes) -> None:
