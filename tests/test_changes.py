@@ -9,6 +9,7 @@ from tests.support import AS_OF, feed_rows, frame, match, screened, star_of, sto
 from touchline.feed import quarantine
 from touchline.feed.cleaning import known_name_fixes
 from touchline.schema import DIVISIONS, FACTS, TEAMS
+from touchline.sources import changes
 from touchline.sources.store import TableStore
 from touchline.sources.tables import Star, read_star
 from touchline.views import materialized
@@ -118,6 +119,18 @@ def test_merging_spellings_keeps_the_first_of_coinciding_matches(spark, store):
     assert_views_are_current(store)
 
 
+def test_updates_too_many_to_broadcast_copy_the_other_rows_without_a_shuffle(spark, store, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(changes, "MAX_BROADCAST_BYTES", -1)
+    with store.transaction():
+        store.append("scores", spark.range(100).selectExpr("id", "0 AS goals"))
+        some = store.read_located("scores").where("id < 10").selectExpr("id", "file", "7 AS goals")
+        assert changes.update_rows(store, "scores", some, "id", ["goals"], deleted="id < 3") == 97
+    assert values(store.read("scores")) == [(number, 7 if number < 10 else 0) for number in range(3, 100)]
+    located = store.read_located("scores")
+    assert set(changes.files_of(located.where("id < 10"))).isdisjoint(changes.files_of(located.where("id >= 10")))
+
+
 def test_a_load_notes_suspect_names_once(spark, store, caplog):
     layout.copy_tables(store, star_of(spark, match("Köln", "Birch")))
     rejected, incomplete = {"home_team": "é" * 60, "delivery_id": 2}, {"home_team": "Nîmes", "ft_result": None}

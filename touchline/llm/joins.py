@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.tasks import shuffle_partitions
+from touchline.operators.key_filters import FILTER_WORDS, with_possible
 from touchline.plans.lineage import lookup_table, materialize, materialize_sized
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# A Bloom filter has at most this many words of 64 bits. With ten million keys, it passes about 1% of other keys.
-FILTER_WORDS = 2**21
-
-_BITS_PER_KEY = 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -65,10 +62,4 @@ def without_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
 
 
 def _screened(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add `_possible`, which is false only if the table lacks the row's key. All bits of a key lie in one word."""
-    hashed = f"xxhash64({key})"
-    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {FILTER_WORDS}").alias("_word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    words = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    looked_up = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    return looked_up.select(*rows.columns, F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0 AS _possible"))
+    return with_possible(rows, table, [key], FILTER_WORDS)

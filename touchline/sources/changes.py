@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.plans.lineage import lookup_table
+from touchline.functions.columns import named
+from touchline.operators.key_filters import with_possible
+from touchline.plans.lineage import lookup_table, materialize_sized
 from touchline.sources.store import Partitions, TableStore
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -25,16 +27,25 @@ def update_rows(
 ) -> int:
     """Give the rows with a `key` in `changes` its `columns`, or remove them where the SQL `deleted` holds there.
 
+    If the changes are too many to broadcast, only the rows that their Bloom filter cannot clear are shuffled.
     Returns the number of rows written.
     """
-    values = F.struct(*columns, F.expr(deleted).alias("_deleted")).alias("_new")
+    files = files_of(changes)
+    if not files:
+        return 0
+    new, size = materialize_sized(changes.select(key, F.struct(*columns, *named(_deleted=deleted)).alias("_new")))
+
+    def updated(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        values = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in columns}
+        return rows.join(lookup, key, "left").where("_new._deleted IS NOT TRUE").withColumns(values).drop("_new")
 
     def change(rows: DataFrame) -> DataFrame:
-        joined = rows.join(lookup_table(changes.select(key, values), MAX_BROADCAST_BYTES), key, "left")
-        updated = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in columns}
-        return joined.where("_new._deleted IS NOT TRUE").withColumns(updated)
+        if size <= MAX_BROADCAST_BYTES:
+            return updated(rows, F.broadcast(new))
+        screened = with_possible(rows, new, [key])
+        return screened.where("NOT _possible").unionByName(updated(screened.where("_possible"), new))
 
-    return store.rewrite(table, files_of(changes), change)
+    return store.rewrite(table, files, change)
 
 
 def delete_groups(store: TableStore, table: str, groups: DataFrame, partitions: Partitions = None) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
+from touchline.operators.key_filters import possibly_among
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import FACTS, MATCH_KEYS, MATCH_NAMES, MAX_LENGTH, TEAMS
@@ -56,7 +57,8 @@ def merge_spellings(store: TableStore, entries: DataFrame) -> DataFrame:
         "old_away_team",
         "kept_match_id",
     )
-    survivors = outcomes.join(store.read(FACTS).withColumnRenamed("match_id", "kept_match_id"), "kept_match_id")
+    stored = store.read(FACTS).withColumnRenamed("match_id", "kept_match_id")
+    survivors = outcomes.join(possibly_among(stored, outcomes, ["kept_match_id"]), "kept_match_id")
     return named_facts(Star(store.read).around(survivors)).select(*outcomes.columns, *shown)
 
 
