@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import AS_OF, feed_rows, frame, match, screened, star_of, stored, values
+from tests.support import AS_OF, feed_rows, frame, match, screened, star_of, star_tables, stored, values, write_tables
 from touchline.feed import quarantine
 from touchline.feed.cleaning import known_name_fixes
 from touchline.schema import DIVISIONS, FACTS, TEAMS
@@ -52,6 +52,19 @@ def test_corrections_leave_the_files_of_other_divisions_untouched(spark, store,
     integrity.verify(Star(TableStore(spark, store.location).read), {FACTS: 40})
 
 
+def test_scores_in_linked_files_are_corrected_without_sorting_them(spark, store, tmp_path_factory, written_plans):
+    tables = star_tables([match("Ash", "Birch"), match("Elm", "Birch", day="2019-12-07")])
+    layout.clone_tables(store, write_tables(tmp_path_factory.mktemp("given"), **tables))
+    load_feed(store, screened(spark, {}))
+    written_plans.clear()
+    corrected = screened(spark, {"ft_home_goals": "8"}, {"match_date": "2020-01-04", "ft_home_goals": "9"})
+    assert values(corrections.upsert_feed(store, corrected), "action") == [("updated",)] * 2
+    (rewrite,) = (plan for plan in written_plans if re.search(r"fact_matches\.parquet.*ReadSchema.*home_elo", plan))
+    assert "Sort " not in rewrite
+    assert stored(store, "match_id", "ft_home_goals") == [(1, 9), (2, 1), (3, 8)]
+    assert values(facts.stored_on(store, (20190101, 20191231)), "match_id") == [(2,)]
+
+
 @pytest.mark.parametrize("is_linked", [True, False])
 def test_a_small_load_and_its_refresh_do_little_work(spark, store, small_folder, written_plans, caplog, is_linked):
     if is_linked:

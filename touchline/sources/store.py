@@ -190,21 +190,33 @@ class TableStore:
         return self._add(name, rows, arranged)
 
     def rewrite(self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> int:
-        """Put `change(rows)` in place of the rows of some files, without shuffling them. Returns their number."""
+        """Put `change(rows)` in place of the rows of some files, without shuffling them. Returns their number.
+
+        Files outside the partitions, such as linked ones, stay outside. Their rows stream from the old files to
+        the new ones, whereas dealing them out would make every task hold and sort all that it reads.
+        """
         retired = set(map(plain_path, files))
         if not retired:
             return 0
         parents = {file[:end] for file in retired for end, character in enumerate(f"{file}/") if character == "/"}
-        folders = self._draft()["tables"][name]["folders"]
+        folders, outside = self._draft()["tables"][name]["folders"], set()
         for folder in [folder for folder in folders if self._in_full(folder) in parents]:
-            others = set(map(plain_path, self.read_folders(name, [self._in_full(folder)]).inputFiles())) - retired
+            held = set(map(plain_path, self.read_folders(name, [self._in_full(folder)]).inputFiles()))
             partition = folders.pop(folder)
-            folders.update({file.removeprefix(f"{self.location}/"): partition for file in sorted(others)})
-        return self._add(name, change(self._read(sorted(retired), self._stored_schema(name))), arranged=True)
+            folders.update({file.removeprefix(f"{self.location}/"): partition for file in sorted(held - retired)})
+            if partition is None:
+                outside |= held & retired
+        schema, count = self._stored_schema(name), 0
+        if outside:
+            count += self._add(name, change(self._read(sorted(outside), schema)), arranged=True, partitioned=False)
+        if inside := sorted(retired - outside):
+            count += self._add(name, change(self._read(inside, schema)), arranged=True)
+        return count
 
-    def _add(self, name: str, rows: DataFrame, arranged: bool) -> int:
+    def _add(self, name: str, rows: DataFrame, arranged: bool, partitioned: bool = True) -> int:
         table, folder = self._table(name), f"{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
-        count, partitions = _write(rows.to(self._stored_schema(name)), f"{self.location}/{folder}", table, arranged)
+        layout = table if partitioned else {**table, "partition_by": None}
+        count, partitions = _write(rows.to(self._stored_schema(name)), f"{self.location}/{folder}", layout, arranged)
         table["folders"].update({folder if part is None else f"{folder}/part={part}": part for part in partitions})
         return count
 

@@ -15,6 +15,7 @@ from touchline.feed.screening import Extent, ScreenedFeed
 from touchline.functions.columns import named
 from touchline.functions.dates import SEASON_STYLES, from_date_key, season_label
 from touchline.operators.copies import last_copies, stored_copies
+from touchline.operators.key_filters import possibly_among
 from touchline.plans.concurrency import side_by_side
 from touchline.plans.lineage import materialize, materialize_with
 from touchline.schema import DIVISIONS, FACTS, FOREIGN_KEYS, IDENTITY_COLUMNS, MATCH_KEYS, MATCH_NAMES, SCORE, TEAMS
@@ -81,7 +82,7 @@ def upsert_feed(store: TableStore, screened: ScreenedFeed) -> DataFrame:
         suspects.register(store, screened, store.read_added(FACTS, earlier_folders))
 
     changed = with_match_keys(changes.select(*MATCH_NAMES, "row_id", "match_id", "stored"), store.read(TEAMS))
-    now = stored_on(store, days).select(*MATCH_KEYS, *SCORE)
+    now = possibly_among(stored_on(store, days).select(*MATCH_KEYS, *SCORE), changed, MATCH_KEYS)
     return changed.join(now, list(MATCH_KEYS)).selectExpr(
         *MATCH_NAMES,
         "IF(match_id IS NULL, 'inserted', 'updated') AS action",
@@ -132,7 +133,7 @@ def restate_seasons(store: TableStore, styles: Mapping[str, str]) -> DataFrame:
 def _with_stored_score(matches: DataFrame, teams: DataFrame, facts: DataFrame, *more: str) -> DataFrame:
     """Add `match_id`, the `stored` score and `more` columns to distinct named matches; null for an unknown one."""
     keyed, days = materialize_with(with_match_keys(matches, teams), first="min(date_key)", last="max(date_key)")
-    facts = facts.where(F.col("date_key").between(days["first"], days["last"]))
+    facts = possibly_among(facts.where(F.col("date_key").between(days["first"], days["last"])), keyed, MATCH_KEYS)
     stored = stored_copies(facts, keyed, MATCH_KEYS).selectExpr(*MATCH_KEYS, "match_id", f"{_SCORE} AS stored", *more)
     return keyed.join(stored, list(MATCH_KEYS), "left")
 
