@@ -88,6 +88,15 @@ def test_ids_rise_with_source_positions_that_span_all_bigints(spark, warehouse):
     assert stored(warehouse, "match_id", "home_team") == [(1, "First"), (2, "Middle"), (3, "Last")]
 
 
+def test_a_repeated_load_does_not_move_the_measures_of_its_rows(spark, warehouse, written_plans):
+    rows = screened(spark, {}, {"ft_home_goals": "5"}, {"home_team": "Elm"})
+    assert load_feed(warehouse, rows)[FACTS] == (3, 2)
+    written_plans.clear()
+    assert load_facts(warehouse, rows.loadable, rows.extent) == (3, 0)
+    assert written_plans and not any("ft_home_goals" in plan for plan in written_plans)
+    assert stored(warehouse, "home_team", "ft_home_goals") == [("Ash", 2), ("Elm", 2)]
+
+
 def test_names_without_a_key_fail_before_any_fact_is_written(spark, warehouse, small_folder):
     rows = screened(spark, {}, {})
     with pytest.raises(UnmappedNamesError, match="2 home teams, 2 away teams, 2 divisions"):
