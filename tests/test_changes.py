@@ -65,6 +65,18 @@ def test_scores_in_linked_files_are_corrected_without_sorting_them(spark, store,
     assert values(facts.stored_on(store, (20190101, 20191231)), "match_id") == [(2,)]
 
 
+def test_restating_sorts_no_linked_files_and_others_in_small_tasks(spark, store, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr("touchline.sources.store.FILE_BYTES_PER_SORT", 1)
+    layout.clone_tables(store, write_tables(tmp_path, **star_tables([match("Ash", "Birch")])))
+    load_feed(store, screened(spark, {"match_date": "2022-03-01"}, {"match_date": "2023-03-01"}))
+    written_plans.clear()
+    restated = corrections.restate_seasons(store, {"D1": "CALENDAR"})
+    assert values(restated, "match_id", "new_season") == [(1, "2020"), (2, "2022"), (3, "2023")]
+    linked, partitioned = (plan for plan in written_plans if "ft_home_goals" in plan)
+    assert "Sort " not in linked and partitioned.count("FileScan") == 2 and "Exchange" not in partitioned
+    assert store.partitions(FACTS) == [2022, 2023]
+
+
 @pytest.mark.parametrize("is_linked", [True, False])
 def test_a_small_load_and_its_refresh_do_little_work(spark, store, small_folder, written_plans, caplog, is_linked):
     if is_linked:

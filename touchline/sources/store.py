@@ -7,9 +7,11 @@ rows it was opened on, and no file is ever overwritten or deleted. One job write
 
 import copy
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from touchline.errors import ConcurrentChangeError, MissingTableError
 from touchline.functions.columns import named
+from touchline.plans.shaping import estimated_bytes
 from touchline.sources import catalog
 from touchline.sources.files import Folder, plain_path
 
@@ -27,6 +30,10 @@ WRITE_PREFIX = "write-"
 # Nothing reads a folder before its write has returned, so Hadoop's marker file would only cost time.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Rows take some twenty times their size in Parquet while a task sorts them.
+FILE_BYTES_PER_SORT = 8 * 2**20
+_MAX_SCANS = 32
+
 
 class TableStore:
     """The tables at a location. Changes are only allowed inside `with store.transaction():`."""
@@ -210,7 +217,7 @@ class TableStore:
         if outside:
             count += self._add(name, change(self._read(sorted(outside), schema)), arranged=True, partitioned=False)
         if inside := sorted(retired - outside):
-            count += self._add(name, change(self._read(inside, schema)), arranged=True)
+            count += self._add(name, change(self._read_for_sorting(inside, schema)), arranged=True)
         return count
 
     def _add(self, name: str, rows: DataFrame, arranged: bool, partitioned: bool = True) -> int:
@@ -226,6 +233,15 @@ class TableStore:
             return self.spark.range(0).select(*named(**nulls)).where("false")
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _read_for_sorting(self, files: Sequence[str], schema: StructType) -> DataFrame:
+        """Spark spreads every scan over all cores, so reading the files in several scans gives smaller tasks."""
+        rows = self._read(files, schema)
+        scans = math.ceil(estimated_bytes(rows) / FILE_BYTES_PER_SORT / self.spark.sparkContext.defaultParallelism)
+        if scans <= 1:
+            return rows
+        step = math.ceil(len(files) / min(scans, _MAX_SCANS))
+        return reduce(DataFrame.union, (self._read(files[at : at + step], schema) for at in range(0, len(files), step)))
+
     def _in_full(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
