@@ -170,3 +170,13 @@ def test_a_backfill_brings_every_row_once_in_ordered_batches(spark, store):
     assert len(batches) == 3 and [number for batch in batches for (number,) in batch] == list(range(90))
     with pytest.raises(LostProgressError):
         job(None, store).apply_once(feed(spark), 0)
+
+
+def test_a_backfill_of_running_totals_sorts_neither_its_input_nor_its_summaries(spark, store, written_plans):
+    days = ("2020-01-04", "2020-01-18", "2020-01-11", "2020-01-25", "2020-02-01", "2020-02-08")
+    facts = star_of(spark, *(match("Ash", "Birch", day=day) for day in days)).facts
+    totals = backfill(facts, "match_id", store, matches.running_totals).read(matches.RUNNING_TOTALS)
+    assert values(totals) == values(season_totals_so_far(appearances(facts)))
+    slices = [plan for plan in written_plans if "home_elo" in plan and "LocalTableScan" in plan]
+    summaries = [plan for plan in written_plans if "partial_min(" in plan]
+    assert len(slices) == len(summaries) == 3 and not any("Sort" in plan for plan in slices + summaries)

@@ -1,12 +1,14 @@
 """Files that arrive in a folder, as a stream; and replaying a stored table as such arrivals."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.slicing import slice_bounds
+from touchline.plans.concurrency import side_by_side
 from touchline.plans.shaping import on_all_cores
 from touchline.sources.files import Folder
 
@@ -25,16 +27,22 @@ def replay(table: DataFrame, order: str, folder: str, slices: int) -> Iterator[D
     """Let a table arrive in a new folder in consecutive slices of its `order` column, for a backfill.
 
     Yields the stream of arrivals each time one more slice has come in, and at least once. All slices
-    are written in one parallel pass, and each then appears at once, so no batch sees part of one.
+    are written side by side, each by a filter of its own so that no task has to hold and sort its rows.
+    Each then appears at once, so no batch sees part of one.
     """
     spark = table.sparkSession
-    starts = [lowest for lowest, _ in slice_bounds(table, order, slices)]
-    slice_number = sum(((F.col(order) >= start).cast("int") for start in starts[1:]), F.lit(0))
-    on_all_cores(table).withColumn("slice", slice_number).write.partitionBy("slice").parquet(f"{folder}/waiting")
+    bounds = slice_bounds(table, order, slices)
+
+    def write(number: int) -> None:
+        within = F.col(order).between(*bounds[number])
+        rows = on_all_cores(table).where(within if number else within | F.isnull(order))
+        rows.write.parquet(f"{folder}/waiting/{number}")
+
+    side_by_side(spark, {str(number): partial(write, number) for number in range(len(bounds))})
     files = Folder(spark, folder)
     files.make_child("arrived")
     arrivals = read_arrivals(spark, f"{folder}/arrived", table.schema)
-    for number in range(max(len(starts), 1)):
-        if starts and not files.rename(f"waiting/slice={number}", f"arrived/{number}"):
+    for number in range(max(len(bounds), 1)):
+        if bounds and not files.rename(f"waiting/{number}", f"arrived/{number}"):
             raise OSError(f"Slice {number} could not be moved into {folder}/arrived.")
         yield arrivals

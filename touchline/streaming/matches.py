@@ -33,7 +33,8 @@ RUNNING_TOTALS = "live_running_totals"
 LAST_TOTALS = "live_last_totals"
 
 _TEAM_SEASON = ["team_key", "season"]
-_PLAYED = "struct(date_key, match_id)"
+# Playing order as one number. Spark aggregates numbers in a hash table, but sorts all rows to aggregate structs.
+_PLAYED = f"(CAST(date_key AS DECIMAL(16, 0)) * {2**64} + match_id)"
 _DIVISION_STATS_COLUMNS = "division_name string, total_matches bigint, total_goals bigint, avg_goals_per_match double"
 
 
@@ -104,8 +105,9 @@ def running_totals(facts: DataFrame, store: TableStore, team_buckets: int = 1) -
 
 def _last_totals(totals: DataFrame, version: int = 0) -> DataFrame:
     """The last row of each team and season, as an entry that supersedes those of lower versions."""
-    last = F.max(F.struct("date_key", "match_id", *trends.RUNNING_SUMS)).alias("last")
-    return totals.groupBy(*_TEAM_SEASON).agg(last).selectExpr(*_TEAM_SEASON, "last.*", f"{version}L AS version")
+    last = (F.max_by(name, "_played").alias(name) for name in ("date_key", "match_id", *trends.RUNNING_SUMS))
+    entries = totals.withColumn("_played", F.expr(_PLAYED)).groupBy(*_TEAM_SEASON).agg(*last)
+    return entries.selectExpr("*", f"{version}L AS version")
 
 
 def _remember_new_matches(store: TableStore, loadable: DataFrame) -> DataFrame:
