@@ -97,6 +97,18 @@ def test_a_repeated_load_does_not_move_the_measures_of_its_rows(spark, warehouse
     assert stored(warehouse, "home_team", "ft_home_goals") == [("Ash", 2), ("Elm", 2)]
 
 
+def test_a_large_load_shuffles_its_measures_only_into_files(spark, warehouse, settings, written_plans, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 4000})
+    monkeypatch.setattr("touchline.warehouse.loading.FEW_ROWS", 0)
+    hosts = {-65: "Ash", -1: "Elm", 0: "Ash", 63: "Fir", 64: "Elm", 2**40: "Oak"}
+    rows = screened(spark, *({"row_id": row_id, "home_team": host} for row_id, host in hosts.items()))
+    assert load_feed(warehouse, rows)[FACTS] == (6, 4)
+    (plan,) = (plan for plan in written_plans if "rangepartitioning(part" in plan)
+    assert "_bits" in plan and "hashpartitioning" not in plan
+    assert values(warehouse.read_located(FACTS), "source_row_id") == [(-65,), (-1,), (63,), (2**40,)]
+    assert stored(warehouse, "home_team", "season") == [(host, "2023-24") for host in ("Ash", "Elm", "Fir", "Oak")]
+
+
 def test_names_without_a_key_fail_before_any_fact_is_written(spark, warehouse, small_folder):
     rows = screened(spark, {}, {})
     with pytest.raises(UnmappedNamesError, match="2 home teams, 2 away teams, 2 divisions"):
